@@ -1,0 +1,161 @@
+"""Folders on whatever file system the cluster uses, and this application's scratch space."""
+
+import re
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import Self
+
+from pyspark.sql import DataFrame, SparkSession
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+_scratch_roots: dict[tuple[str, str | None], str] = {}
+
+
+class Location:
+    """A path, reached through the Hadoop file system that Spark itself would use for it."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.path = str(path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __truediv__(self, name: str) -> Self:
+        return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
+
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
+    def is_folder(self) -> bool:
+        return self._files.isDirectory(self._path)
+
+    def encoded(self) -> str:
+        """The host and absolute path, percent-encoded as in Spark's `_metadata.file_path`."""
+        uri = self._files.makeQualified(self._path).toUri()
+        return (uri.getRawAuthority() or "") + uri.getRawPath().rstrip("/")
+
+    def names(self) -> list[str]:
+        """The sorted names in this folder; none if it does not exist."""
+        if not self.exists():
+            return []
+        return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
+
+    def size(self) -> int:
+        """Bytes stored at or below this path."""
+        return self._files.getContentSummary(self._path).getLength()
+
+    def read_text(self) -> str:
+        stream = self._files.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Add a file to this folder that appears whole or not at all. The name must be free."""
+        draft, target = self / f".{uuid.uuid4().hex}", self / name
+        stream = self._files.create(draft._path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if target.exists() or not self._files.rename(draft._path, target._path):
+            raise FileExistsError(f"{target.path} was written by another process")
+
+
+class OwnFolder(Location):
+    """A folder with a new, unique name. It is the only kind of path that this library removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)
+
+
+class Outputs:
+    """The folder in which a job leaves its tables: the given one, or else new scratch space."""
+
+    def __init__(self, spark: SparkSession, folder: str | None) -> None:
+        self.folder = str(folder) if folder else scratch_path(spark, "output")
+
+    def path(self, name: str) -> str:
+        return f"{self.folder}/{name}"
+
+    def write(self, name: str, frame: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Write a table that must not exist yet and return what was written."""
+        return write_and_read(frame.coalesce(1) if frame.isLocal() else frame, self.path(name), partition_by)
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """A new path in the cluster's shared folder. Its contents last until the application ends."""
+    return f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_path(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new path in the cluster's shared folder. Its contents last until the block ends."""
+    folder = OwnFolder(spark, scratch_root(spark), purpose)
+    try:
+        yield folder.path
+    finally:
+        folder.remove()
+
+
+def scratch_root(spark: SparkSession) -> str:
+    """This application's own folder below `spark.checkpoint.dir`.
+
+    Only a local session may leave that setting out; it then gets the machine's temporary folder.
+    """
+    context = spark.sparkContext
+    configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
+    key = (context.applicationId, configured)
+    if key not in _scratch_roots:
+        shared = configured or context.getCheckpointDir()
+        if not shared and not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+        root = OwnFolder(spark, shared or f"file://{tempfile.gettempdir()}", "pointfold")
+        root.remove_at_exit()
+        _scratch_roots[key] = root.path
+    return _scratch_roots[key]
+
+
+def materialize(frame: DataFrame, purpose: str) -> DataFrame:
+    """Compute a DataFrame once, into a scratch table that outlives any executor."""
+    return write_and_read(frame, scratch_path(frame.sparkSession, purpose))
+
+
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Like `materialize`, but partitions and the order within them are kept as they are."""
+    context = frame.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(scratch_root(frame.sparkSession))
+    return frame.checkpoint()
+
+
+def write_and_read(frame: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Write a new Parquet table and return what was written."""
+    frame.write.parquet(path, partitionBy=partition_by)
+    written = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return written.select(*frame.columns) if partition_by else written
+
+
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Cache a DataFrame for the length of a block. Lost partitions are recomputed."""
+    if frame.is_cached:
+        yield frame
+        return
+    frame.persist()
+    try:
+        yield frame
+    finally:
+        frame.unpersist()
