@@ -6,6 +6,7 @@ retained, and the retained points are regrouped into side clusters whenever they
 """
 
 from dataclasses import dataclass
+from typing import Self
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -47,6 +48,11 @@ class Settings:
         check_cluster_count(self.k, self.dimension)
         check_cluster_count(self.side_k, self.dimension)
 
+    @classmethod
+    def from_record(cls, record: dict) -> Self:
+        """The inverse of `dataclasses.asdict`."""
+        return cls(**{**record, "gate": Gate(**record["gate"]), "rule": StopRule(**record["rule"])})
+
     @property
     def side_k(self) -> int:
         return self.overcluster_factor * self.k

@@ -38,12 +38,12 @@ def run_incremental_job(
     run.add_text(lines)
     if not run.started:
         raise ValueError(f"{input_folder} holds no valid point")
-    with cached(latest_labels(run)) as labels:
-        write_label_json(labels, labels_path, mode)
-    write_report_csv(run.report(), report_path, mode)
+    export_run(run, labels_path, report_path, mode)
     return run
 
 
-def latest_labels(run: IncrementalRun) -> DataFrame:
-    """One label per id. If an id came in several chunks, the last of them decides."""
-    return run.labels().groupBy("point_id").agg(F.max_by("cluster_id", "round_id").alias("cluster_id"))
+def export_run(run: IncrementalRun, labels_path: str, report_path: str, mode: str | None = None) -> None:
+    """Write a run's labels as JSON and its report as CSV. An id's last chunk decides its label."""
+    with cached(run.labels().groupBy("point_id").agg(F.max_by("cluster_id", "round_id").alias("cluster_id"))) as labels:
+        write_label_json(labels, labels_path, mode)
+    write_report_csv(run.report(), report_path, mode)

@@ -1,6 +1,7 @@
 """A chunk-by-chunk clustering whose state lives in a folder and is saved after every chunk."""
 
 from dataclasses import asdict, dataclass, field
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -52,6 +53,14 @@ class IncrementalRun:
         if self.started and self._journal.latest["settings"] != asdict(settings):
             raise ValueError(f"the run at {path} was started with other settings: {self._journal.latest['settings']}")
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Self:
+        """The run at `path`, with the settings that it was started with."""
+        record = Journal(spark, path).latest
+        if record is None:
+            raise FileNotFoundError(f"no chunk has been clustered at {path}")
+        return cls(spark, path, Settings.from_record(record["settings"]))
+
     @property
     def path(self) -> str:
         return self._journal.path
