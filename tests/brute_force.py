@@ -68,6 +68,18 @@ def kmeans(points, k=None, first=None, centres=None, weights=None, max_iteration
     return Clustering(dict(zip(ids, dense)), dict(zip(ids, np.sqrt(gaps))), centres, sizes, trace)
 
 
+def online_kmeans(centres, chunks):
+    """(round_no, cluster_id, centre, points received) after each chunk."""
+    received, history = {name: [] for name in centres}, []
+    for round_no, chunk in chunks:
+        vectors = list(chunk.values())
+        for vector, position in zip(vectors, squared(vectors, list(centres.values())).argmin(axis=1)):
+            received[list(centres)[position]].append(vector)
+        centres = {name: np.mean(own, axis=0) if own else centres[name] for name, own in received.items()}
+        history += [(round_no, name, centre.tolist(), len(received[name])) for name, centre in centres.items()]
+    return history
+
+
 def summary(vectors):
     vectors = np.array(vectors)
     return np.array([np.full(vectors.shape[1], len(vectors)), vectors.sum(axis=0), (vectors**2).sum(axis=0)])

@@ -127,13 +127,7 @@ def test_compaction_relabels_adopted_points_too(spark, tables, tmp_path):
 
 def test_online_kmeans_learns_from_each_chunk_once(spark, tables, tmp_path, feed):
     feed("points", lambda stream: learn_from_stream(stream, tables.model("current"), f"{tmp_path}/model"))
-    centres, received, expected = read_model(tables.folder, "current"), defaultdict(list), []
-    for round_no, chunk in read_chunks(tables.folder):
-        vectors = list(chunk.values())
-        for vector, position in zip(vectors, brute_force.squared(vectors, list(centres.values())).argmin(axis=1)):
-            received[list(centres)[position]].append(vector)
-        centres.update({name: np.mean(own, axis=0) for name, own in received.items() if own})
-        expected += [(round_no, name, centre.tolist(), len(received[name])) for name, centre in centres.items()]
+    expected = brute_force.online_kmeans(read_model(tables.folder, "current"), read_chunks(tables.folder))
     assert_rows(published_models(spark, f"{tmp_path}/model"), expected)
 
 
