@@ -9,6 +9,8 @@ import pyarrow as pa
 TILE_PAIRS = 1 << 16
 # Below this many pairs, screening costs more than it saves.
 DIRECT_PAIRS = 1 << 11
+# Up to this many centres, scores are laid out centre by centre instead of point by point.
+FEW_CENTRES = 64
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
@@ -47,53 +49,29 @@ def squared_distances(
 def nearest(
     points: np.ndarray, centres: np.ndarray, variances: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Position of each point's nearest centre (ties: the first) and the squared distance to it.
+    """Position of each point's nearest centre (ties: the first) and the squared distance to it."""
+    return nearest_with_bound(points, centres, variances)[:2]
+
+
+def nearest_with_bound(
+    points: np.ndarray, centres: np.ndarray, variances: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """`nearest`, plus a lower bound on each point's squared distance to any other centre.
 
     A matrix product screens the centres. Points for which rounding could have changed the winner
     are compared with every centre directly, so the result equals that of a full comparison.
     """
     if len(centres) == 1 or len(points) * len(centres) <= DIRECT_PAIRS:
-        return _nearest_directly(points, centres, variances)
-    winner, runner_up = screen(points, centres, variances)
-    distance = squared_distances(
-        points, _rows(centres, winner), None if variances is None else _rows(variances, winner)
-    )
+        winner, distance = _nearest_directly(points, centres, variances)
+        return winner, distance, distance
+    winner, runner_up = _screen(points, centres, variances)
+    own_variances = None if variances is None else _rows(variances, winner)
+    distance = squared_distances(points, _rows(centres, winner), own_variances)
     unsure = np.flatnonzero(~(runner_up > distance))
     if len(unsure):
         winner[unsure], distance[unsure] = _nearest_directly(points[unsure], centres, variances)
-    return winner, distance
-
-
-def screen(
-    points: np.ndarray, centres: np.ndarray, variances: np.ndarray | None = None
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each point's likely nearest centre, and a lower bound on its squared distance to the rest.
-
-    Expands (x - c)^2 into x^2 - 2xc + c^2 and shrinks the two squares by more than the rounding
-    error of the whole sum.
-    """
-    count, dimension = points.shape
-    shrink = 1 - 8 * (dimension + 4) * np.finfo(float).eps
-    origin = np.sort(centres, axis=0)[len(centres) // 2]
-    winner, runner_up = np.empty(count, dtype=np.intp), np.empty(count)
-    with np.errstate(over="ignore", invalid="ignore"):
-        centres = centres - origin
-        weights = np.ones((len(centres), 1)) if variances is None else 1 / variances
-        constant = (weights * centres**2).sum(axis=1, keepdims=True)
-        factors = np.hstack([-2 * weights * centres, shrink * weights, shrink * constant]).T
-
-        terms = np.empty((len(factors), count))
-        shifted = np.subtract(points.T, origin[:, None], out=terms[:dimension])
-        terms[dimension:-1] = np.einsum("ij,ij->j" if variances is None else "ij,ij->ij", shifted, shifted)
-        terms[-1] = 1
-
-        for tile in tiles(count, len(centres)):
-            bounds = terms[:, tile].T @ factors
-            flat, row_starts = bounds.ravel(), np.arange(0, bounds.size, len(centres))
-            winner[tile] = bounds.argmin(axis=1)
-            flat[row_starts + winner[tile]] = np.inf
-            runner_up[tile] = flat[row_starts + bounds.argmin(axis=1)]
-    return winner, runner_up
+        runner_up[unsure] = distance[unsure]
+    return winner, distance, runner_up
 
 
 def match(points: np.ndarray, means: np.ndarray, variances: np.ndarray, radius: float) -> np.ndarray:
@@ -184,6 +162,49 @@ def tiles(count: int, width: int) -> Iterator[slice]:
     return (slice(start, start + step) for start in range(0, count, step))
 
 
+def _screen(
+    points: np.ndarray, centres: np.ndarray, variances: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each point's likely nearest centre, and a lower bound on its squared distance to the rest.
+
+    Expands (x - c)^2 into x^2 - 2xc + c^2 and shrinks the two squares by more than the rounding
+    error of the whole sum.
+    """
+    count, dimension = points.shape
+    shrink = 1 - 8 * (dimension + 4) * np.finfo(float).eps
+    origin = np.sort(centres, axis=0)[len(centres) // 2]
+    winner, runner_up = np.empty(count, dtype=np.intp), np.empty(count)
+    with np.errstate(over="ignore", invalid="ignore"):
+        centres = centres - origin
+        weights = np.ones((len(centres), 1)) if variances is None else 1 / variances
+        constant = (weights * centres**2).sum(axis=1, keepdims=True)
+        factors = np.hstack([-2 * weights * centres, shrink * weights, shrink * constant])
+
+        terms = np.empty((factors.shape[1], count))
+        shifted = np.subtract(points.T, origin[:, None], out=terms[:dimension])
+        terms[dimension:-1] = np.einsum("ij,ij->j", shifted, shifted) if variances is None else shifted**2
+        terms[-1] = 1
+
+        for tile in tiles(count, len(centres)):
+            winner[tile], runner_up[tile] = _two_lowest(factors, terms[:, tile])
+    return winner, runner_up
+
+
+def _two_lowest(factors: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each column of `factors @ terms`, the row of its lowest value and its second-lowest value."""
+    columns = np.arange(terms.shape[1])
+    # NumPy reduces quickly only along long runs of memory, so the longer side is made contiguous.
+    if len(factors) > FEW_CENTRES:
+        product = terms.T @ factors.T
+        lowest = product.argmin(axis=1)
+        product[columns, lowest] = np.inf
+        return lowest, product[columns, product.argmin(axis=1)]
+    product = factors @ terms
+    lowest = ((product == product.min(axis=0)) * np.arange(len(factors), dtype=np.uint8)[:, None]).max(axis=0)
+    product[lowest, columns] = np.inf
+    return lowest, product.min(axis=0)
+
+
 def _rows(matrix: np.ndarray, positions: np.ndarray) -> np.ndarray:
     """`matrix[positions]`, laid out so that each coordinate is contiguous."""
     return matrix.T.take(positions, axis=1).T

@@ -39,9 +39,14 @@ def check_model_size(values: int, what: str) -> None:
         raise ModelTooLargeError(f"{what} would take more than {MAX_MODEL_VALUES} values")
 
 
+def max_model_rows(values_per_row: int) -> int:
+    """How many rows of a given width stay within the limit."""
+    return max(1, MAX_MODEL_VALUES // max(values_per_row, 1))
+
+
 def collect_bounded(frame: DataFrame, values_per_row: int, what: str) -> list[Row]:
     """Collect a table that is meant to be small, stopping as soon as it proves not to be."""
-    rows = frame.limit(MAX_MODEL_VALUES // values_per_row + 1).collect()
+    rows = frame.limit(max_model_rows(values_per_row) + 1).collect()
     check_model_size(len(rows) * values_per_row, what)
     return rows
 
@@ -75,11 +80,15 @@ class Centroids:
         return cls(np.arange(len(centres)), np.asarray(centres, dtype=float))
 
     @classmethod
-    def from_rows(cls, rows: list[Row], dimension: int) -> Self:
+    def from_rows(cls, rows: Iterable[Row], dimension: int) -> Self:
         """Build a model from (cluster_id, centroid) rows in any order."""
         rows = sorted(rows, key=lambda row: row["cluster_id"])
         return cls(_integers(rows, "cluster_id"), _matrix(rows, "centroid", dimension))
 
+    @classmethod
+    def from_frame(cls, frame: DataFrame, dimension: int) -> Self:
+        return cls.from_rows(collect_bounded(frame, dimension, "the centroids"), dimension)
+
     def take(self, selection: np.ndarray) -> Self:
         return type(self)(self.ids[selection], self.centres[selection])
 

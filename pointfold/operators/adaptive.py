@@ -7,21 +7,26 @@ first sweep, the second from the second at the latest, and so on; in practice a
 all of them (the parallel-in-time scheme of Lions, Maday and Turinici, 2001).
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from pointfold.functions.kernels import match_by_tier, moments, tally, to_matrix
-from pointfold.models import DEFAULT_GATE, MAX_MODEL_VALUES, RETAINED, Gate, Summaries, Tiers
+from pointfold.functions.kernels import match_by_tier, moments, tally
+from pointfold.models import DEFAULT_GATE, Gate, Summaries, Tiers, max_model_rows
+from pointfold.operators.blocks import Block, PointBlocks, pack, small_batches
+from pointfold.operators.scoring import placement_table
 from pointfold.sources.storage import checkpoint
 
 # The most points that are matched at once, before the summaries are brought up to date.
 MAX_STRIDE = 8192
 
+# Takes points and summary rows, adds the accepted points to the rows, and tells each point's row.
+Absorb = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
 
 def route_adaptively(
     points: DataFrame,
@@ -29,62 +34,65 @@ def route_adaptively(
     order: Sequence[Column | str],
     gate: Gate = DEFAULT_GATE,
     max_growth: float = 0.005,
-    tolerance: float = 0.0005,
+    main_tolerance: float = 0.0001,
+    side_tolerance: float = 0.003,
 ) -> tuple[DataFrame, Tiers]:
     """(point_id, tier, cluster_id) for every point, and the summaries with those points added.
 
     Within a slice, the summaries are updated before any has grown by more than `max_growth` of its
-    size. Sweeps end once the slices' gains change by at most `tolerance` of all points. With both
-    at 0 the result is that of updating after every single point.
+    size. Sweeps end once each tier's gains change by at most its tolerance, as a share of all
+    accepted points. With all three at 0 the result is that of updating after every single point.
     """
-    labels, _, _ = gate.targets(tiers)
-    labels = pa.concat_tables([pa.Table.from_pylist([{"tier": RETAINED}], labels.schema), labels])
     eligible = Tiers(gate.eligible(tiers.main), gate.eligible(tiers.side))
-    stored, dimension, n_main = eligible.totals, tiers.dimension, len(eligible.main)
-    settings = (n_main, gate.radius(dimension), gate.variance_floor, max_growth)
-
-    # Every slice has its own copy of the summaries, so their number is bounded by the model limit.
-    partitions = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_slices = max(1, min(partitions, MAX_MODEL_VALUES // max(stored.size, 1)))
-    ordered = points.repartitionByRange(n_slices, *order).sortWithinPartitions(*order)
-    slices = checkpoint(ordered.select("point_id", "features", F.spark_partition_id().alias("slice")))
-
-    def follow(batches: Iterator[pa.RecordBatch], starts: np.ndarray) -> Iterator[tuple]:
-        totals = {}
-        for batch in batches:
-            number = batch["slice"][0].as_py()
-            current = totals.setdefault(number, starts[number].copy())
-            found = _absorb_in_order(to_matrix(batch["features"], dimension), current, *settings)
-            yield number, batch["point_id"], found, current - starts[number]
-
-    def sweep(starts: np.ndarray) -> tuple[np.ndarray, int]:
-        def gain_of_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            size, last = 0, None
-            for number, ids, _, gain in follow(batches, starts):
-                size, last = size + len(ids), (number, gain.ravel())
-            if last:
-                yield pa.record_batch({"slice": [last[0]], "size": [size], "gain": [last[1]]})
-
-        gains, total = np.zeros_like(starts), 0
-        for number, size, gain in slices.mapInArrow(gain_of_slice, "slice long, size long, gain array<double>").collect():
-            gains[number], total = np.reshape(gain, stored.shape), total + size
-        return gains, total
-
-    gains = np.zeros((n_slices, *stored.shape))
-    for _ in range(n_slices):
-        assumed, starts = gains, np.cumsum(np.concatenate([stored[None], gains[:-1]]), axis=0)
-        gains, total = sweep(starts)
-        if np.abs(gains - assumed)[:-1, :, 0].sum() <= tolerance * total:
-            break
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, ids, found, _ in follow(batches, starts):
-            yield from labels.take(found + 1).add_column(0, "point_id", ids).to_batches()
-
-    placed = slices.mapInArrow(place, from_arrow_schema(labels.schema.insert(0, pa.field("point_id", pa.int64()))))
-    gained = gains.sum(axis=0)
-    added = Tiers(Summaries(eligible.main.ids, gained[:n_main]), Summaries(eligible.side.ids, gained[n_main:]))
-    return placed, tiers + added
+    stored, n_main = eligible.totals, len(eligible.main)
+    radius, floor = gate.radius(tiers.dimension), gate.variance_floor
+    absorb = partial(_absorb_in_order, n_main=n_main, radius=radius, variance_floor=floor, max_growth=max_growth)
+
+    with small_batches(points.sparkSession):
+        # Every slice has its own copy of the summaries, so the model limit bounds their number.
+        slices = _ordered_slices(points, tiers.dimension, order, max_model_rows(stored.size))
+        gains = np.zeros((slices.tasks, *stored.shape))
+        for _ in range(slices.tasks):
+            starts = np.cumsum(np.concatenate([stored[None], gains[:-1]]), axis=0)
+            assumed, gains = gains, _sweep(slices, starts, absorb)
+            changes, accepted = np.abs(gains - assumed)[:-1, :, 0].sum(axis=0), gains[:, :, 0].sum()
+            main_settled = changes[:n_main].sum() <= main_tolerance * accepted
+            if main_settled and changes[n_main:].sum() <= side_tolerance * accepted:
+                break
+
+    main_gain, side_gain = np.split(gains.sum(axis=0), [n_main])
+    gained = Tiers(Summaries(eligible.main.ids, main_gain), Summaries(eligible.side.ids, side_gain))
+    return _place(slices, starts, absorb, placement_table(tiers, gate)), tiers + gained
+
+
+def _ordered_slices(points: DataFrame, dimension: int, order: Sequence[Column | str], at_most: int) -> PointBlocks:
+    """Range partitions as groups. They are checkpointed, so that every sweep sees the same slices."""
+    too_many = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions")) > at_most
+    ranges = points.repartitionByRange(at_most, *order) if too_many else points.repartitionByRange(*order)
+    frame = checkpoint(pack(ranges.sortWithinPartitions(*order), dimension, F.spark_partition_id()))
+    return PointBlocks(frame, dimension, max(frame.rdd.getNumPartitions(), 1))
+
+
+def _sweep(slices: PointBlocks, starts: np.ndarray, absorb: Absorb) -> np.ndarray:
+    """What each slice adds to the summaries that it starts from."""
+
+    def gains(blocks: Iterator[Block]) -> Iterator[tuple[int, np.ndarray]]:
+        current = {}
+        for number, _, points in blocks:
+            absorb(points, current.setdefault(number, starts[number].copy()))
+        return ((number, totals - starts[number]) for number, totals in current.items())
+
+    return np.array(slices.total(gains, [starts.shape[1:]] * slices.tasks))
+
+
+def _place(slices: PointBlocks, starts: np.ndarray, absorb: Absorb, places: pa.Table) -> DataFrame:
+    def place(blocks: Iterator[Block]) -> Iterator[list]:
+        current = {}
+        for number, ids, points in blocks:
+            found = absorb(points, current.setdefault(number, starts[number].copy()))
+            yield [ids, *(column.combine_chunks() for column in places.take(found + 1))]
+
+    return slices.scan(place, places.schema.insert(0, pa.field("point_id", pa.int64())))
 
 
 def _absorb_in_order(
@@ -98,8 +106,8 @@ def _absorb_in_order(
         allowances = np.maximum(1, max_growth * totals[:, 0]).astype(int)
         received = np.bincount(found + 1, minlength=len(totals) + 1)[1:]
         # The matches hold up to the point with which some cluster uses up its allowance.
-        limits = [np.flatnonzero(found == row)[allowances[row] - 1] + 1 for row in np.flatnonzero(received >= allowances)]
-        taken = min(limits, default=len(found))
+        used_up = np.flatnonzero(received >= allowances)
+        taken = min((np.flatnonzero(found == row)[allowances[row] - 1] + 1 for row in used_up), default=len(found))
         accepted = np.flatnonzero(found[:taken] >= 0)
         totals += tally(found[accepted], ahead[accepted], len(totals))
         result[start : start + taken] = found[:taken]

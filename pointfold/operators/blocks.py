@@ -7,21 +7,21 @@ neither shuffled nor collected. The cache keeps its lineage: blocks lost with an
 
 import math
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass
+from contextlib import AbstractContextManager, ExitStack, contextmanager
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from pointfold.functions.kernels import rows_by_label, to_matrix
+from pointfold.session import overridden
 from pointfold.sources.storage import cached
 
-# Sizes, in coordinates: of a block, of the least work worth a task, and of a full task (128 MiB).
-BLOCK_VALUES = 1 << 19
-MIN_TASK_VALUES = 1 << 18
+# Sizes, in coordinates: of the least work that is worth a task, and of a full task (128 MiB).
+MIN_TASK_VALUES = 1 << 19
 FULL_TASK_VALUES = 1 << 24
 # Tasks hand their results straight back while these total at most this many numbers.
 DIRECT_RESULT_VALUES = 1 << 20
@@ -59,7 +59,7 @@ class PointBlocks:
     frame: DataFrame
     dimension: int
     tasks: int
-    groups: dict[int, Group]
+    groups: dict[int, Group] = field(default_factory=dict)
 
     def scan(self, work: Callable[[Iterator[Block]], Iterable[list]], schema: pa.Schema) -> DataFrame:
         """Give each task's blocks to `work`, which yields lists of columns in the given schema."""
@@ -72,17 +72,14 @@ class PointBlocks:
         return self.frame.mapInArrow(run, from_arrow_schema(schema))
 
     def total(
-        self,
-        measure: Callable[[int, np.ndarray, np.ndarray], Iterable[tuple[int, np.ndarray]]],
-        shapes: list[tuple[int, ...]],
+        self, measure: Callable[[Iterator[Block]], Iterable[tuple[int, np.ndarray]]], shapes: list[tuple[int, ...]]
     ) -> list[np.ndarray]:
-        """Add up, over all blocks, the (position in `shapes`, array) pairs that `measure` yields."""
+        """Give each task's blocks to `measure` and add up the (position in `shapes`, array) pairs it yields."""
 
         def add_up(blocks: Iterator[Block]) -> Iterator[list]:
             totals = {}
-            for block in blocks:
-                for key, values in measure(*block):
-                    totals[key] = totals.get(key, 0.0) + values
+            for key, values in measure(blocks):
+                totals[key] = totals.get(key, 0.0) + values
             yield [list(totals), [values.ravel() for values in totals.values()]]
 
         partial = self.scan(add_up, _TOTAL_SCHEMA)
@@ -104,31 +101,37 @@ class PointBlocks:
 
 @contextmanager
 def packed(points: DataFrame, dimension: int, group: Column | None = None) -> Iterator[PointBlocks]:
-    """Pack and cache points for the length of a block. `group` numbers separate sets of points."""
-    group = F.lit(0) if group is None else group.cast("int")
-    frame = points.select(group.alias("group"), "point_id", "features").mapInArrow(
-        lambda batches: _pack(_split_groups(batches, dimension)), from_arrow_schema(_BLOCK_SCHEMA)
-    )
-    with ExitStack() as caches:
-        census = (
-            caches.enter_context(cached(frame))
-            .groupBy("group")
-            .agg(
-                F.expr("sum(size) AS size"),
-                F.expr("min(struct(lowest_id, lowest_features)) AS lowest"),
-                F.expr("count_if(opens_task) AS tasks"),
-            )
-            .collect()
+    """Pack and cache points until the `with` ends. `group` numbers separate sets of points."""
+    spark = points.sparkSession
+    with small_batches(spark), ExitStack() as caches:
+        frame = caches.enter_context(cached(pack(points, dimension, F.lit(0) if group is None else group)))
+        census = frame.groupBy("group").agg(
+            F.expr("sum(size) AS size"),
+            F.expr("min(struct(lowest_id, lowest_features)) AS lowest"),
+            F.expr("count_if(opens_task) AS tasks"),
         )
-        groups = {row.group: Group(row.size, row.lowest[0], np.array(row.lowest[1])) for row in sorted(census)}
-        values = dimension * sum(row.size for row in census)
-        tasks = _task_count(values, points.sparkSession.sparkContext.defaultParallelism)
-        frame = frame.select("group", "ids", "coordinates")
-        if 2 * sum(row.tasks for row in census) < tasks:
+        rows = sorted(census.collect())
+        tasks = _task_count(dimension * sum(row.size for row in rows), spark.sparkContext.defaultParallelism)
+        frame = frame.selectExpr("group", "ids", "coordinates")
+        if 2 * sum(row.tasks for row in rows) < tasks:
+            # The source could not be split, which would leave most cores idle in every pass.
             frame = caches.enter_context(cached(frame.repartition(tasks)))
+        groups = {row.group: Group(row.size, row.lowest[0], np.array(row.lowest[1])) for row in rows}
         yield PointBlocks(frame.coalesce(tasks), dimension, tasks, groups)
 
 
+def pack(points: DataFrame, dimension: int, group: Column) -> DataFrame:
+    """The block rows of the points. Each task keeps the order of every group's points."""
+    return points.select(group.cast("int").alias("group"), "point_id", "features").mapInArrow(
+        lambda batches: _pack(_split_groups(batches, dimension)), from_arrow_schema(_BLOCK_SCHEMA)
+    )
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """Have tasks receive blocks one by one. Copying the default 64 MiB costs more than the work on it."""
+    return overridden(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "640k")
+
+
 def _task_count(values: int, cores: int) -> int:
     return max(1, min(cores, values // MIN_TASK_VALUES), values // FULL_TASK_VALUES)
 
@@ -137,8 +140,7 @@ def _split_groups(batches: Iterator[pa.RecordBatch], dimension: int) -> Iterator
     for batch in batches:
         ids, points = batch["point_id"].to_numpy(), to_matrix(batch["features"], dimension)
         for group, rows in rows_by_label(batch["group"].to_numpy()):
-            for piece in np.array_split(rows, math.ceil(len(rows) * dimension / BLOCK_VALUES)):
-                yield group, ids[piece], points[piece]
+            yield group, ids[rows], points[rows]
 
 
 def _pack(blocks: Iterable[Block]) -> Iterator[pa.RecordBatch]:
@@ -150,6 +152,6 @@ def _pack(blocks: Iterable[Block]) -> Iterator[pa.RecordBatch]:
 
 def _unpack(batches: Iterator[pa.RecordBatch], dimension: int) -> Iterator[Block]:
     for batch in batches:
-        for group, ids, coordinates in zip(*batch.columns):
+        for group, ids, coordinates in zip(batch["group"], batch["ids"], batch["coordinates"]):
             points = np.frombuffer(coordinates.as_buffer()).reshape((-1, dimension), order="F")
             yield group.as_py(), np.frombuffer(ids.as_buffer(), dtype=np.int64), points

@@ -10,6 +10,12 @@ from pointfold.sources.storage import materialize
 BROADCAST_VALUES = 1 << 19
 
 
+def if_small(frame: DataFrame, limit: int) -> DataFrame | None:
+    """The rows as a local DataFrame if there are at most `limit`, else None."""
+    head = frame.limit(limit + 1).toArrow()
+    return frame.sparkSession.createDataFrame(head, frame.schema) if head.num_rows <= limit else None
+
+
 def join_group_facts(
     rows: DataFrame,
     facts: DataFrame,
@@ -25,9 +31,8 @@ def join_group_facts(
     can only be few, and the small groups meet their facts in an ordinary shuffle.
     """
     keys, limit = list(keys), max(1, broadcast_values // values_per_group)
-    head = facts.limit(limit + 1).toArrow()
-    if head.num_rows <= limit:
-        return rows.join(F.broadcast(rows.sparkSession.createDataFrame(head, facts.schema)), keys)
+    if (few := if_small(facts, limit)) is not None:
+        return rows.join(F.broadcast(few), keys)
 
     facts = materialize(facts, "group-facts")
     is_large = F.col(size) > facts.agg(F.sum(size)).first()[0] / limit

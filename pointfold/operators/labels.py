@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pointfold.models import OUTLIER, RETAINED, SIDE
-from pointfold.operators.joins import join_group_facts
+from pointfold.operators.joins import if_small, join_group_facts
 from pointfold.operators.ranking import number_rows
 
+# So few clusters can be numbered in one task and broadcast.
+FEW_CLUSTERS = 100_000
+
 
 def members(points: DataFrame, labels: DataFrame) -> DataFrame:
     """The points that belong to a cluster, with its `cluster_id`."""
@@ -36,13 +39,13 @@ def dense_relabel(labels: DataFrame) -> DataFrame:
     # Outliers and unlabelled rows share the key -1, which sorts first and takes no number.
     keyed = labels.withColumn("_label", F.greatest("cluster_id", F.lit(OUTLIER)))
     sizes = keyed.groupBy("_label").agg(F.count("*").alias("n")).withColumn("clustered", F.col("_label") >= 0)
-    numbers = number_rows(sizes, ["_label"], within=["clustered"])
+    if (few := if_small(sizes, FEW_CLUSTERS)) is not None:
+        numbers = few.withColumn("row_no", F.row_number().over(Window.partitionBy("clustered").orderBy("_label")))
+        joined = keyed.join(F.broadcast(numbers), "_label")
+    else:
+        joined = join_group_facts(keyed, number_rows(sizes, ["_label"], within=["clustered"]), ["_label"], "n")
     renumbered = F.when(F.col("clustered"), F.col("row_no") - 1).when(F.col("cluster_id") < 0, OUTLIER)
-    return (
-        join_group_facts(keyed, numbers.drop("n_rows"), ["_label"], "n")
-        .withColumn("cluster_id", renumbered)
-        .select(*labels.columns)
-    )
+    return joined.withColumn("cluster_id", renumbered.cast("long")).select(*labels.columns)
 
 
 def member_pages(labels: DataFrame, page_size: int) -> DataFrame:

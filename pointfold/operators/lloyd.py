@@ -6,14 +6,16 @@ reassigns the points. The pass that reassigns also gathers the means for the nex
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from typing import Self
 
 import numpy as np
 
-from pointfold.functions.kernels import nearest, tally
+from pointfold.functions.kernels import nearest, nearest_with_bound, squared_distances, tally
 from pointfold.models import Centroids, Summaries
-from pointfold.operators.blocks import PointBlocks
+from pointfold.operators.blocks import Block, PointBlocks
+
+ROUNDING_ALLOWANCE = 1 + 1e-9
 
 
 @dataclass(frozen=True)
@@ -116,7 +118,7 @@ EARLY_STOP = StopRule(max_iterations=10, moved_count=100, moved_fraction=0.02)
 
 def assign(blocks: PointBlocks, starts: Sequence[tuple[int, Centroids]]) -> list[Fit]:
     """Begin one fit per (group, centres) pair by assigning the group's points to the centres."""
-    return _measure(blocks, [(group, centroids, None) for group, centroids in starts])
+    return _measure(blocks, [(group, centroids, centroids.centres) for group, centroids in starts])
 
 
 def step(blocks: PointBlocks, fits: Sequence[Fit]) -> list[Fit]:
@@ -149,10 +151,10 @@ def refine(blocks: PointBlocks, starts: Sequence[tuple[int, Centroids]], rule: S
 def _continuing(before: Fit, after: Fit) -> Fit:
     moved = int(after.departures.sum()) if before.trace else after.members.n_points
     latest = Iteration(before.iterations + 1, int(np.count_nonzero(after.members.counts)), moved, after.cost)
-    return Fit(after.group, after.centroids, after.members, after.costs, after.departures, (*before.trace, latest))
+    return replace(after, trace=(*before.trace, latest))
 
 
-def _measure(blocks: PointBlocks, moves: list[tuple[int, Centroids, np.ndarray | None]]) -> list[Fit]:
+def _measure(blocks: PointBlocks, moves: list[tuple[int, Centroids, np.ndarray]]) -> list[Fit]:
     """Assign the points for each (group, centres, those centres before they moved).
 
     Labels are never stored: the earlier ones are worked out again from the earlier centres.
@@ -161,18 +163,31 @@ def _measure(blocks: PointBlocks, moves: list[tuple[int, Centroids, np.ndarray |
         return []
     by_group = defaultdict(list)
     for number, (group, centroids, earlier) in enumerate(moves):
-        by_group[group].append((number, centroids.centres, earlier))
+        shifts = np.sqrt(squared_distances(centroids.centres, earlier))
+        by_group[group].append((number, centroids.centres, earlier, shifts))
 
-    def measure(group: int, _: np.ndarray, points: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        for number, centres, earlier in by_group[group]:
-            labels, distances = nearest(points, centres)
-            before = labels if earlier is None else nearest(points, earlier)[0]
-            departures = np.bincount(before[before != labels], minlength=len(centres))
-            costs = np.bincount(labels, distances, len(centres))
-            yield number, np.column_stack([departures, costs, tally(labels, points, len(centres))])
+    def measure(task_blocks: Iterator[Block]) -> Iterator[tuple[int, np.ndarray]]:
+        for group, _, points in task_blocks:
+            for number, *move in by_group[group]:
+                yield number, _measure_block(points, *move)
 
     totals = blocks.total(measure, [(len(centroids), 3 + 2 * blocks.dimension) for _, centroids, _ in moves])
-    return [
-        Fit(group, centroids, Summaries(centroids.ids, total[:, 2:]), total[:, 1], total[:, 0].astype(np.int64))
-        for (group, centroids, _), total in zip(moves, totals)
-    ]
+    fits = []
+    for (group, centroids, _), total in zip(moves, totals):
+        members = Summaries(centroids.ids, total[:, 2:])
+        fits.append(Fit(group, centroids, members, costs=total[:, 1], departures=total[:, 0].astype(np.int64)))
+    return fits
+
+
+def _measure_block(points: np.ndarray, centres: np.ndarray, earlier: np.ndarray, shifts: np.ndarray) -> np.ndarray:
+    """One row per centre: the points that left it, the cost of those it has now, and their tally."""
+    labels, distances, to_others = nearest_with_bound(points, centres)
+    departures = np.zeros(len(centres))
+    if shifts.any():
+        # A point can only have moved if its centre's lead is within what the centres shifted.
+        reach = ROUNDING_ALLOWANCE * (np.sqrt(distances) + shifts[labels] + shifts.max())
+        doubtful = np.flatnonzero(~(np.sqrt(to_others) > reach))
+        before = nearest(points[doubtful], earlier)[0]
+        departures = np.bincount(before[before != labels[doubtful]], minlength=len(centres))
+    costs = np.bincount(labels, distances, len(centres))
+    return np.column_stack([departures, costs, tally(labels, points, len(centres))])

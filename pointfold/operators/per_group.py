@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from pointfold.functions.kernels import nearest, squared_distances, sums_by_label, to_matrix
-from pointfold.models import MAX_MODEL_VALUES
+from pointfold.models import max_model_rows
 from pointfold.operators.blocks import FULL_TASK_VALUES, MIN_TASK_VALUES, Block, packed
 from pointfold.operators.kmeans import fit_groups
 from pointfold.operators.lloyd import StopRule
@@ -49,7 +49,7 @@ def kmeans_per_group(
         limit = max_task_points or _task_limit(total or 0, k, dimension)
         large = sizes.where(F.col("_size") > limit).toLocalIterator() if (largest or 0) > limit else []
         # The models of all large groups might not fit in memory together, so they go in waves.
-        for wave in itertools.batched(large, max(1, MAX_MODEL_VALUES // (4 * k * (2 * dimension + 3)))):
+        for wave in itertools.batched(large, max_model_rows(4 * k * (2 * dimension + 3))):
             numbered = [Row(*row, number) for number, row in enumerate(wave)]
             groups = F.broadcast(spark.createDataFrame(numbered, sizes.withColumn("_group", F.lit(0)).schema))
             in_wave = F.col(key).eqNullSafe(F.col("_key"))
@@ -61,7 +61,7 @@ def kmeans_per_group(
 
 def _task_limit(total: int, k: int, dimension: int) -> int:
     values_per_point = dimension + k
-    return int(np.clip(LARGE_SHARE * total * values_per_point, 2 * MIN_TASK_VALUES, FULL_TASK_VALUES)) // values_per_point
+    return int(np.clip(LARGE_SHARE * total, MIN_TASK_VALUES / values_per_point, FULL_TASK_VALUES / values_per_point))
 
 
 def _fit_across_tasks(points: DataFrame, k: int, dimension: int, max_iterations: int, limit: int) -> DataFrame:

@@ -13,7 +13,7 @@ from pointfold.functions.vectors import distance
 from pointfold.models import Centroids
 from pointfold.operators.joins import join_group_facts
 from pointfold.operators.scoring import coverage, nearest_centroid
-from pointfold.operators.statistics import centroids, model_of
+from pointfold.operators.statistics import centroids
 from pointfold.sources.storage import cached, materialize
 
 
@@ -36,7 +36,7 @@ def separation(members: DataFrame, dimension: int) -> DataFrame:
     """
     spark = members.sparkSession
     with _cached_vectors(members) as vectors:
-        model = model_of(vectors, dimension)
+        model = Centroids.from_frame(centroids(vectors, dimension), dimension)
         extents = (
             vectors.join(F.broadcast(model.to_frame(spark)), "cluster_id")
             .select("cluster_id", distance("features", "centroid", dimension).alias("distance"))

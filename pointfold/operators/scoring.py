@@ -5,6 +5,7 @@ batches, because spelled out per cluster they soon outgrow what the JVM compiles
 to the lowest cluster id, and main clusters come before side clusters.
 """
 
+import itertools
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -15,7 +16,18 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from pointfold.functions.kernels import match_by_tier, nearest, to_matrix
 from pointfold.functions.vectors import constant_array, distance
-from pointfold.models import DEFAULT_GATE, OUTLIER, RETAINED, Centroids, Gate, Summaries, Tiers
+from pointfold.models import (
+    DEFAULT_GATE,
+    OUTLIER,
+    RETAINED,
+    Centroids,
+    Gate,
+    ModelTooLargeError,
+    Summaries,
+    Tiers,
+    max_model_rows,
+)
+from pointfold.sources.storage import materialize
 
 _COVERAGE_SCHEMA = pa.schema(
     {
@@ -61,6 +73,24 @@ def nearest_centroid(points: DataFrame, model: Centroids, labels: pa.Table | Non
     return _add_nearest(points, labels, model.centres, None)
 
 
+def nearest_in_table(points: DataFrame, centroids: DataFrame, dimension: int) -> DataFrame:
+    """`nearest_centroid` against a table of (cluster_id, centroid) rows, however many.
+
+    A model that is too large to ship is applied piece by piece, and each point carries its best
+    result so far from one piece to the next.
+    """
+    try:
+        return nearest_centroid(points, Centroids.from_frame(centroids, dimension))
+    except ModelTooLargeError:
+        rows = centroids.toLocalIterator()
+    best = points.withColumn("_best", F.lit(None).cast("struct<distance double, cluster_id long>"))
+    for piece in itertools.batched(rows, max_model_rows(dimension)):
+        scored = nearest_centroid(best, Centroids.from_rows(piece, dimension))
+        scored = scored.withColumn("_best", F.least("_best", F.struct("distance", "cluster_id")))
+        best = materialize(scored.drop("cluster_id", "distance"), "nearest-so-far")
+    return best.select("*", "_best.cluster_id", "_best.distance").drop("_best")
+
+
 def nearest_summary(points: DataFrame, clusters: Summaries | Tiers, gate: Gate = DEFAULT_GATE) -> DataFrame:
     """Add the nearest cluster of more than one point, however far, and the Mahalanobis `distance`.
 
@@ -94,15 +124,20 @@ def route(points: DataFrame, tiers: Tiers, gate: Gate = DEFAULT_GATE) -> DataFra
     A main cluster that accepts a point wins even against a nearer side cluster. A point that no
     cluster accepts is retained and has a null `cluster_id`.
     """
-    labels, means, variances = gate.targets(tiers)
-    labels = pa.concat_tables([pa.Table.from_pylist([{"tier": RETAINED}], labels.schema), labels])
+    places, (_, means, variances) = placement_table(tiers, gate), gate.targets(tiers)
     radius, n_main = gate.radius(tiers.dimension), len(gate.eligible(tiers.main))
 
     def place(vectors: pa.Array) -> pa.Table:
         found = match_by_tier(to_matrix(vectors, means.shape[1]), means, variances, radius, n_main)
-        return labels.take(found + 1)
+        return places.take(found + 1)
+
+    return add_columns(points, place, places.schema)
+
 
-    return add_columns(points, place, labels.schema)
+def placement_table(tiers: Tiers, gate: Gate) -> pa.Table:
+    """(tier, cluster_id) of everywhere a point can go: the retained set, then the eligible clusters."""
+    clusters, _, _ = gate.targets(tiers)
+    return pa.concat_tables([pa.Table.from_pylist([{"tier": RETAINED}], clusters.schema), clusters])
 
 
 def coverage(points: DataFrame, models: dict[str, Centroids]) -> DataFrame:
@@ -148,7 +183,7 @@ def add_columns(points: DataFrame, compute: Callable[[pa.Array], pa.Table], sche
 
     # Declared nondeterministic so that a later filter on its result is not given a copy to evaluate.
     scored = points.withColumn("_scored", score.asNondeterministic()("features"))
-    return scored.drop(*schema.names).select("*", "_scored.*").drop("_scored")
+    return scored.selectExpr(*(f"`{name}`" for name in points.columns if name not in schema.names), "_scored.*")
 
 
 def _add_nearest(points: DataFrame, labels: pa.Table, centres: np.ndarray, variances: np.ndarray | None) -> DataFrame:

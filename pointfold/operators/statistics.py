@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pointfold.functions.vectors import UNROLL_LIMIT, constant_array
-from pointfold.models import DEFAULT_GATE, RETAINED, Centroids, Tiers, collect_bounded
+from pointfold.models import DEFAULT_GATE, RETAINED, Tiers, collect_bounded
 
 BY_CLUSTER = ("cluster_id",)
 
@@ -48,11 +48,6 @@ def centroids(points: DataFrame, dimension: int, keys: Sequence[str] = BY_CLUSTE
     return aggregate_vectors(points, dimension, keys, centroid="avg({x})")
 
 
-def model_of(members: DataFrame, dimension: int) -> Centroids:
-    """Recover a k-means model from labelled points."""
-    return Centroids.from_rows(collect_bounded(centroids(members, dimension), dimension, "the centroids"), dimension)
-
-
 def moments(
     points: DataFrame,
     dimension: int,
@@ -78,8 +73,11 @@ def fit_scaling(points: DataFrame, dimension: int) -> tuple[np.ndarray, np.ndarr
 
 def standardize(points: DataFrame, mu: np.ndarray, sigma: np.ndarray) -> DataFrame:
     """Replace `features` by (features - mu) / sigma."""
-    scales = [{"mu": shift, "sigma": scale} for shift, scale in zip(mu.tolist(), sigma.tolist())]
-    scales = constant_array(scales, "struct<mu double, sigma double>")
+    pairs = list(zip(mu.tolist(), sigma.tolist()))
+    if len(pairs) <= UNROLL_LIMIT:
+        terms = (f"(features[{axis}] - double('{m}')) / double('{s}')" for axis, (m, s) in enumerate(pairs))
+        return points.withColumn("features", F.expr(f"array({', '.join(terms)})"))
+    scales = constant_array([{"mu": m, "sigma": s} for m, s in pairs], "struct<mu double, sigma double>")
     return points.withColumn("features", F.zip_with("features", scales, lambda x, by: (x - by.mu) / by.sigma))
 
 

@@ -7,6 +7,7 @@ from pointfold.operators.incremental import Settings
 from pointfold.operators.lines import infer_dimension
 from pointfold.operators.seeding import check_cluster_count
 from pointfold.plans.incremental_run import IncrementalRun
+from pointfold.session import concurrently
 from pointfold.sources.label_json import write_label_json
 from pointfold.sources.report_csv import write_report_csv
 from pointfold.sources.storage import cached, scratch_path
@@ -44,6 +45,10 @@ def run_incremental_job(
 
 def export_run(run: IncrementalRun, labels_path: str, report_path: str, mode: str | None = None) -> None:
     """Write a run's labels as JSON and its report as CSV. An id's last chunk decides its label."""
-    with cached(run.labels().groupBy("point_id").agg(F.max_by("cluster_id", "round_id").alias("cluster_id"))) as labels:
-        write_label_json(labels, labels_path, mode)
-    write_report_csv(run.report(), report_path, mode)
+    latest = run.labels().groupBy("point_id").agg(F.max_by("cluster_id", "round_id").alias("cluster_id"))
+    with cached(latest) as labels:
+        concurrently(
+            labels.sparkSession,
+            lambda: write_label_json(labels, labels_path, mode),
+            lambda: write_report_csv(run.report(), report_path, mode),
+        )

@@ -6,17 +6,18 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from pointfold.models import RETAINED, SIDE, Summaries, Tiers, check_model_size, collect_bounded, small_frame
+from pointfold.models import RETAINED, SIDE, Summaries, Tiers, check_model_size, small_frame
 from pointfold.operators.compaction import Compaction, compact
 from pointfold.operators.incremental import Settings, found_tiers, regroup
 from pointfold.operators.merging import final_labels
 from pointfold.operators.placements import latest_placements
 from pointfold.operators.scoring import route
 from pointfold.operators.statistics import summarize_routed
+from pointfold.session import concurrently
 from pointfold.sources.chunks import stage_table, stage_text
 from pointfold.sources.journal import Journal
 from pointfold.sources.report_csv import REPORT_SCHEMA
-from pointfold.sources.storage import cached, temporary_path
+from pointfold.sources.storage import temporary_path
 
 # A pending row is a retained point that may still move; only those keep their coordinates.
 _PLACEMENT_SCHEMA = (
@@ -112,7 +113,7 @@ class IncrementalRun:
         """
         state = self._load()
         fields = "parts array<string>, moves array<struct<old_id long, tier string, cluster_id long>>"
-        steps = sorted(collect_bounded(self._journal.history(fields), 16, "the history of the run"))
+        steps = self._journal.steps(fields)
         settled = self._journal.read([part for step in steps for part in step.parts], _PLACEMENT_SCHEMA)
         standing = _follow_moves(settled.where("NOT pending"), steps).unionByName(self._pending(state))
         return final_labels(standing.select("round_id", "point_id", "tier", "cluster_id"), state.tiers, self.settings.gate)
@@ -137,10 +138,7 @@ class IncrementalRun:
             state.tiers, state.n_retained, placed = found_tiers(chunk, settings)
             self._log(state, placed)
         else:
-            with cached(route(chunk, state.tiers, settings.gate)) as routed:
-                gained, n_rejected = summarize_routed(routed, settings.dimension)
-                self._log(state, routed)
-            state.tiers, state.n_retained = state.tiers + gained, state.n_retained + n_rejected
+            self._route(state, chunk)
             if settings.regroup_due(state.n_retained, state.tiers):
                 self._regroup(state)
         if self.compaction:
@@ -148,6 +146,15 @@ class IncrementalRun:
             state.tiers, state.moves = compact(state.tiers, self.compaction, settings.gate)
         self._commit(state, position, {**_report_row(state), **source})
 
+    def _route(self, state: _State, chunk: DataFrame) -> None:
+        # Scanning the staged chunk twice, side by side, is cheaper than caching it.
+        routed = route(chunk, state.tiers, self.settings.gate)
+        (gained, n_rejected), _ = concurrently(
+            self._spark, lambda: summarize_routed(routed, self.settings.dimension), lambda: self._log(state, routed)
+        )
+        state.tiers += gained
+        state.n_retained += n_rejected
+
     def _regroup(self, state: _State) -> None:
         side, placed = regroup(self._pool(state), state.tiers.side, self.settings)
         state.n_retained -= side.n_points - state.tiers.side.n_points

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pointfold.models import DEFAULT_GATE, Gate, Tiers
-from pointfold.operators.scoring import nearest_centroid, review, route
-from pointfold.operators.statistics import model_of, summarize_routed
+from pointfold.operators.scoring import nearest_in_table, review, route
+from pointfold.operators.statistics import centroids, summarize_routed
 from pointfold.operators.updates import RECENCY, newest_updates
 from pointfold.sources.journal import Journal
 from pointfold.sources.keyed_table import KeyedTable
@@ -52,8 +52,8 @@ def backfill_labels(path: str, initial: DataFrame, points: DataFrame, dimension:
     """
     table = KeyedTable(points.sparkSession, path).create_if_absent(initial.select("point_id", "cluster_id"))
     with cached(points.select("point_id", "features").join(table.read(), "point_id", "left")) as joined:
-        model = model_of(joined.where("cluster_id >= 0"), dimension)
-        found = nearest_centroid(joined.where("cluster_id IS NULL"), model)
+        means = centroids(joined.where("cluster_id >= 0"), dimension)
+        found = nearest_in_table(joined.where("cluster_id IS NULL"), means, dimension)
         found = materialize(found.select("point_id", "cluster_id", "distance"), "backfill")
     table.upsert(found.where("cluster_id IS NOT NULL").drop("distance"))
     return found

@@ -18,7 +18,8 @@ def nearest_centroid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Label every row with the current model. A broken vector keeps its row, with nulls."""
     tables = Tables(spark, tables_dir)
     points = as_points(tables["points"], DIMENSION, on_invalid="null")
-    return scoring.nearest_centroid(points, tables.model("current")).select("point_id", "cluster_id", "distance")
+    model = tables["centroids"].where("model_name = 'current'")
+    return scoring.nearest_in_table(points, model, DIMENSION).select("point_id", "cluster_id", "distance")
 
 
 def mahalanobis_distances(spark: SparkSession, tables_dir: str) -> DataFrame:

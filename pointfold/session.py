@@ -1,6 +1,10 @@
-"""A Spark session with the settings that suit this library. Any other session works too."""
+"""Starting and using a Spark session. The library works with any session, not only its own."""
 
-from pyspark import SparkConf
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+
+from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -22,3 +26,24 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     if master:
         conf.setMaster(master)
     return SparkSession.builder.appName("pointfold").config(conf=conf).getOrCreate()
+
+
+@contextmanager
+def overridden(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a session setting for the length of a block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent Spark actions at the same time and return their results.
+
+    They belong to the caller's job group, so cancelling it or stopping its stream ends them too.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]

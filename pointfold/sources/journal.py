@@ -3,9 +3,10 @@
 import json
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from pointfold.models import collect_bounded
 from pointfold.sources.storage import Location, OwnFolder
 
 
@@ -45,6 +46,10 @@ class Journal:
         records = self._load("json", [self._records.path] if self.latest else [], f"version long, {fields}")
         return records.where(f"version <= {self.version}")
 
+    def steps(self, fields: str) -> list[Row]:
+        """The rows of `history`, oldest first."""
+        return sorted(collect_bounded(self.history(fields), 16, f"the history at {self.path}"))
+
     def write(self, table: str, frame: DataFrame) -> str:
         """Write a new part of a table and return its name, for the next record to refer to."""
         folder = OwnFolder(self.spark, f"{self.path}/{table}", f"{self.version + 1:06d}")

@@ -9,6 +9,8 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pointfold.session import overridden
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _scratch_roots: dict[tuple[str, str | None], str] = {}
@@ -154,7 +156,9 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
     if frame.is_cached:
         yield frame
         return
-    frame.persist()
+    # Without this, a small result of a shuffle would be cached in as many partitions as a large one.
+    with overridden(frame.sparkSession, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true"):
+        frame.persist()
     try:
         yield frame
     finally:

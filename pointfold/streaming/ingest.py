@@ -1,10 +1,13 @@
 """Exactly-once ingestion of arriving text files into a point table and a quarantine."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pointfold.operators.lines import BLANK, parse_lines, rejected_lines, valid_points
+from pointfold.session import concurrently
 from pointfold.sources.journal import Journal
 from pointfold.sources.storage import temporary_path, write_and_read
 from pointfold.sources.text import with_line_numbers, with_positions
@@ -35,7 +38,8 @@ def ingest_stream(lines: DataFrame, dimension: int, path: str, every: str | None
                 "quarantine": rejected_lines(with_line_numbers(parsed)),
                 "files": _account(parsed),
             }
-            journal.commit({name: journal.write(name, table) for name, table in tables.items()}, [number])
+            parts = concurrently(journal.spark, *(partial(journal.write, *table) for table in tables.items()))
+        journal.commit(dict(zip(tables, parts)), [number])
 
     return start(lines, path, process, every)
 
@@ -43,7 +47,7 @@ def ingest_stream(lines: DataFrame, dimension: int, path: str, every: str | None
 def read_ingested(spark: SparkSession, path: str, table: str) -> DataFrame:
     """The `points`, the `quarantine` of rejected lines, or the line counts of all `files`."""
     journal = Journal(spark, path)
-    return journal.read([step[table] for step in journal.history(f"{table} string").collect()], _SCHEMAS[table])
+    return journal.read([step[table] for step in journal.steps(f"{table} string")], _SCHEMAS[table])
 
 
 def _account(parsed: DataFrame) -> DataFrame:

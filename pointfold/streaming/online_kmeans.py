@@ -2,7 +2,6 @@
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pointfold.models import Centroids, Summaries
@@ -38,8 +37,8 @@ def learn_from_stream(points: DataFrame, model: Centroids, path: str, every: str
 def published_models(spark: SparkSession, path: str) -> DataFrame:
     """(round_no, cluster_id, centroid, n points so far) as each chunk left the model."""
     journal = Journal(spark, path)
-    latest = journal.history("round_no int, model string").groupBy("round_no").agg(F.max_by("model", "version"))
-    return journal.read([part for _, part in latest.collect()], _PUBLISHED_SCHEMA)
+    latest = {step.round_no: step.model for step in journal.steps("round_no int, model string")}
+    return journal.read(latest.values(), _PUBLISHED_SCHEMA)
 
 
 def _learn(journal: Journal, initial: Centroids, chunk: DataFrame, round_no: int) -> dict:

@@ -154,7 +154,7 @@ def test_adaptive_routing_without_tolerance_is_point_by_point(spark, folders):
     tables = Tables(spark, folders["tiny"])
     points = tables.points()
     order = [points.round_no.asc_nulls_last(), "point_id"]
-    placed, _ = route_adaptively(points, tables.tiers(), order, max_growth=0, tolerance=0)
+    placed, _ = route_adaptively(points, tables.tiers(), order, max_growth=0, main_tolerance=0, side_tolerance=0)
     assert_rows(placed, [(id_, *place) for id_, place in one_by_one(folders["tiny"]).places.items()])
 
 

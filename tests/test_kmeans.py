@@ -185,9 +185,9 @@ def test_per_source(spark, tables_dir):
 
 
 @pytest.mark.usefixtures("fragmented")
-@pytest.mark.parametrize("room_for_models", [1, 10**6], ids=["one_by_one", "together"])
-def test_large_groups_get_the_same_labels_across_tasks(spark, folders, monkeypatch, room_for_models):
-    monkeypatch.setattr(per_group, "MAX_MODEL_VALUES", room_for_models)
+@pytest.mark.parametrize("groups_per_wave", [1, 100])
+def test_large_groups_get_the_same_labels_across_tasks(spark, folders, monkeypatch, groups_per_wave):
+    monkeypatch.setattr(per_group, "max_model_rows", lambda _: groups_per_wave)
     points = Tables(spark, folders["awkward"]).points()
     labels = per_group.kmeans_per_group(points, "source_id", 3, 9, max_task_points=100)
     assert_rows(labels, labels_per_source(folders["awkward"]))
