@@ -52,19 +52,19 @@ def final_labels(placements: DataFrame, tiers: Tiers, gate: Gate = DEFAULT_GATE)
 
     The cluster within the tier becomes `tier_cluster`, `cluster_id` becomes the label, and
     `outcome` is main, merged, promoted or outlier. Retained points get -1 without another test.
+    A placement that has lost its cluster keeps its row, with a null label.
     """
     labels, promoted = side_labels(tiers, gate)
-    fates = pa.table({"_side_id": tiers.side.ids, "_label": labels, "_promoted": promoted})
+    fates = pa.table({"_side_id": tiers.side.ids, "_label": labels, "_outcome": np.where(promoted, "promoted", "merged")})
     joined = placements.withColumnRenamed("cluster_id", "tier_cluster").join(
         F.broadcast(placements.sparkSession.createDataFrame(fates)),
         F.expr(f"tier = '{SIDE}' AND tier_cluster = _side_id"),
         "left",
     )
     return joined.selectExpr(
-        "* EXCEPT (_side_id, _label, _promoted)",
+        "* EXCEPT (_side_id, _label, _outcome)",
         f"CASE tier WHEN '{MAIN}' THEN tier_cluster WHEN '{SIDE}' THEN _label ELSE {OUTLIER} END AS cluster_id",
-        f"CASE tier WHEN '{MAIN}' THEN 'main' WHEN '{SIDE}' THEN IF(_promoted, 'promoted', 'merged')"
-        " ELSE 'outlier' END AS outcome",
+        f"CASE tier WHEN '{MAIN}' THEN 'main' WHEN '{SIDE}' THEN _outcome ELSE 'outlier' END AS outcome",
     )
 
 
@@ -104,7 +104,7 @@ def consolidate(placements: DataFrame, side: Summaries, gate: Gate = DEFAULT_GAT
     relabelled = (
         placements.where(F.col("tier") == SIDE)
         .selectExpr("point_id", "cluster_id AS old_cluster_id")
-        .join(F.broadcast(placements.sparkSession.createDataFrame(moves)), "old_cluster_id")
+        .join(F.broadcast(placements.sparkSession.createDataFrame(moves)), "old_cluster_id", "left")
     )
     return joined, relabelled.select("point_id", *moves.column_names)
 

@@ -38,9 +38,10 @@ fates AS (
               + row_number() OVER (PARTITION BY host_id ORDER BY cluster_id) AS promoted_id
     FROM hosts
 )
-SELECT point_id, if(tier = 'DS', cluster_id, coalesce(host_id, promoted_id, -1)) AS cluster_id,
+SELECT point_id,
+       CASE tier WHEN 'DS' THEN cluster_id WHEN 'RS' THEN -1 ELSE coalesce(host_id, promoted_id) END AS cluster_id,
        CASE WHEN tier = 'DS' THEN 'main' WHEN tier = 'RS' THEN 'outlier'
-            WHEN host_id IS NULL THEN 'promoted' ELSE 'merged' END AS outcome
+            WHEN host_id IS NOT NULL THEN 'merged' WHEN promoted_id IS NOT NULL THEN 'promoted' END AS outcome
 FROM standing LEFT JOIN fates USING (tier, cluster_id)
 """
 
@@ -61,8 +62,8 @@ families AS (
     SELECT origin, min(node) AS family_id, sum(n)::BIGINT AS family_n
     FROM reach JOIN side ON node = cluster_id GROUP BY origin
 )
-SELECT point_id, origin AS old_cluster_id, family_id AS cluster_id, family_n
-FROM standing JOIN families ON tier = 'CS' AND standing.cluster_id = origin
+SELECT point_id, standing.cluster_id AS old_cluster_id, family_id AS cluster_id, family_n
+FROM standing LEFT JOIN families ON standing.cluster_id = origin WHERE tier = 'CS'
 """
 
 ROUND_REPORT_CSV_SINK = """

@@ -161,7 +161,7 @@ class Incremental:
             final["CS", name] = match(sums / counts, self.main)
             if final["CS", name] is None:
                 final["CS", name], spare = spare, spare + 1
-        return [(round_id, id_, *place, final[place]) for (id_, round_id), place in self.places.items()]
+        return [(round_id, id_, *place, final.get(place)) for (id_, round_id), place in self.places.items()]
 
     @staticmethod
     def size(summaries):

@@ -61,6 +61,11 @@ def read_saved_run(folder):
     return run
 
 
+def placed_without_cluster(folder):
+    """The ids whose saved placement has a tier of clusters but has lost the cluster."""
+    return {id_ for (id_, _), place in read_saved_run(folder).places.items() if place in (("DS", None), ("CS", None))}
+
+
 def continue_saved_run(folder):
     run = read_saved_run(folder)
     for round_no, chunk in read_chunks(folder):

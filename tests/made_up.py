@@ -92,6 +92,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
     placements = [(10**7 + number, pick(1, 2), "DS", pick(0, 4)) for number in range(40)]
     placements += [(id_, 4, "CS", pick(0, 1, 2, 3, 8)) for id_ in ids[:30]] + [(id_, 1, "RS", None) for id_ in ids[:9]]
     placements += [(ids[9], 2, "CS", 9)] + [(2 * 10**7 + number, 4, "RS", None) for number in range(320)]
+    placements += [(3 * 10**7, 2, "DS", None), (3 * 10**7 + 1, 4, "CS", None)]
     return {
         "points": points,
         "point_lines": lines[::-1],

@@ -122,7 +122,8 @@ def test_compaction_relabels_adopted_points_too(spark, tables, tmp_path):
     clusters = {(row["tier"], row["cluster_id"]) for row in run.tiers.to_rows()}
     labels = run.labels().collect()
     assert len(labels) == len(helpers.read_saved_run(tables.folder).places) + 1
-    assert {(row.tier, row.tier_cluster) for row in labels} <= clusters | {("RS", None)}
+    strays = {row.point_id for row in labels if (row.tier, row.tier_cluster) not in clusters | {("RS", None)}}
+    assert strays == helpers.placed_without_cluster(tables.folder)
 
 
 def test_online_kmeans_learns_from_each_chunk_once(spark, tables, tmp_path, feed):
