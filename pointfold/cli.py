@@ -72,14 +72,13 @@ def _incremental(spark: SparkSession, arguments: argparse.Namespace) -> None:
         dimension=arguments.dimension,
         state_path=arguments.state,
         mode=arguments.mode,
-        seed=arguments.seed,
-        gate=Gate(arguments.alpha),
+        **_tuning(arguments),
     )
 
 
 def _watch(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Cluster files as they arrive in a folder."""
-    settings = Settings(arguments.k, arguments.dimension, arguments.seed, gate=Gate(arguments.alpha))
+    settings = Settings(arguments.k, arguments.dimension, **_tuning(arguments))
     run = IncrementalRun(spark, arguments.state, settings, Compaction() if arguments.compact else None)
     cluster_file_stream(stream_lines(spark, arguments.input), run, arguments.every).awaitTermination()
 
@@ -97,6 +96,10 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     result.write.parquet(f"{arguments.output}/result")
 
 
+def _tuning(arguments: argparse.Namespace) -> dict:
+    return {"seed": arguments.seed, "gate": Gate(arguments.alpha), "adaptive": arguments.adaptive}
+
+
 def _first_seed(text: str) -> FirstSeed:
     return text if text in ("lowest", "random") else int(text)
 
@@ -112,6 +115,7 @@ def _parser() -> argparse.ArgumentParser:
         "first-seed": {"type": _first_seed, "default": "random", "help": "a point id, 'lowest' or 'random'"},
         "seed": {"type": int, "default": DEFAULT_SEED, "help": "seed of the random choices"},
         "alpha": {"type": float, "default": DEFAULT_GATE.alpha, "help": "the gate is alpha * sqrt(dimension)"},
+        "adaptive": {"action": "store_true", "help": "let the summaries follow the points within a file"},
         "mode": {"choices": ["errorifexists", "overwrite"], "help": "Spark's save mode for the outputs"},
         "every": {"help": "look for files at this interval, such as '1 minute', instead of once"},
         "compact": {"action": "store_true", "help": "keep the number of clusters and loose points bounded"},
@@ -121,8 +125,8 @@ def _parser() -> argparse.ArgumentParser:
     }
     commands = {
         "kmeans": (_kmeans, "input k labels --dimension --first-seed --seed --mode"),
-        "incremental": (_incremental, "input k labels report --dimension --state --seed --alpha --mode"),
-        "watch": (_watch, "input k dimension state --every --compact --seed --alpha"),
+        "incremental": (_incremental, "input k labels report --dimension --state --seed --alpha --adaptive --mode"),
+        "watch": (_watch, "input k dimension state --every --compact --seed --alpha --adaptive"),
         "export": (_export, "state labels report --mode"),
         "run": (_run, "job tables output"),
     }

@@ -1,7 +1,7 @@
 """The small, immutable descriptions of a clustering that are shipped to every task.
 
 Their size depends on the number of clusters, never on the number of points, and is checked
-against `MAX_MODEL_VALUES` whenever one is built.
+whenever one is built.
 """
 
 import math
@@ -12,14 +12,10 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
+from pointfold.bounded import check_model_size, collect_bounded
 from pointfold.functions.kernels import match, moments, sums_by_label, to_vectors
 
-# 128 MiB of doubles.
-MAX_MODEL_VALUES = 1 << 24
-
 # Tier names: the discard set (main clusters), the compression set (side clusters) and the
 # retained set (loose points).
 MAIN = "DS"
@@ -29,34 +25,6 @@ RETAINED = "RS"
 OUTLIER = -1
 
 
-class ModelTooLargeError(ValueError):
-    """A table that every task would need in memory is too large for that."""
-
-
-def check_model_size(values: int, what: str) -> None:
-    """Refuse to collect or ship more than `MAX_MODEL_VALUES` numbers."""
-    if values > MAX_MODEL_VALUES:
-        raise ModelTooLargeError(f"{what} would take more than {MAX_MODEL_VALUES} values")
-
-
-def max_model_rows(values_per_row: int) -> int:
-    """How many rows of a given width stay within the limit."""
-    return max(1, MAX_MODEL_VALUES // max(values_per_row, 1))
-
-
-def collect_bounded(frame: DataFrame, values_per_row: int, what: str) -> list[Row]:
-    """Collect a table that is meant to be small, stopping as soon as it proves not to be."""
-    rows = frame.limit(max_model_rows(values_per_row) + 1).collect()
-    check_model_size(len(rows) * values_per_row, what)
-    return rows
-
-
-def small_frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
-    """A DataFrame of a few rows. Going through Arrow keeps them in the plan, so reading needs no job."""
-    fields = to_arrow_schema(StructType.fromDDL(schema))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields))
-
-
 @dataclass(frozen=True, eq=False)
 class Centroids:
     """A k-means model: centres in ascending order of their cluster ids."""

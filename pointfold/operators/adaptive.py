@@ -15,11 +15,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pointfold.functions.kernels import match_by_tier, moments, tally
-from pointfold.models import DEFAULT_GATE, Gate, Summaries, Tiers, max_model_rows
+from pointfold.bounded import max_model_rows
+from pointfold.functions.kernels import match_by_tier, moments, tally, to_vectors
+from pointfold.models import DEFAULT_GATE, Gate, Summaries, Tiers
 from pointfold.operators.blocks import Block, PointBlocks, pack, small_batches
 from pointfold.operators.scoring import placement_table
-from pointfold.sources.storage import checkpoint
+from pointfold.storage import checkpoint
 
 # The most points that are matched at once, before the summaries are brought up to date.
 MAX_STRIDE = 8192
@@ -37,7 +38,7 @@ def route_adaptively(
     main_tolerance: float = 0.0001,
     side_tolerance: float = 0.003,
 ) -> tuple[DataFrame, Tiers]:
-    """(point_id, tier, cluster_id) for every point, and the summaries with those points added.
+    """(point_id, features, tier, cluster_id) for every point, and what the clusters gained from them.
 
     Within a slice, the summaries are updated before any has grown by more than `max_growth` of its
     size. Sweeps end once each tier's gains change by at most its tolerance, as a share of all
@@ -62,7 +63,7 @@ def route_adaptively(
 
     main_gain, side_gain = np.split(gains.sum(axis=0), [n_main])
     gained = Tiers(Summaries(eligible.main.ids, main_gain), Summaries(eligible.side.ids, side_gain))
-    return _place(slices, starts, absorb, placement_table(tiers, gate)), tiers + gained
+    return _place(slices, starts, absorb, placement_table(tiers, gate)), gained
 
 
 def _ordered_slices(points: DataFrame, dimension: int, order: Sequence[Column | str], at_most: int) -> PointBlocks:
@@ -90,9 +91,10 @@ def _place(slices: PointBlocks, starts: np.ndarray, absorb: Absorb, places: pa.T
         current = {}
         for number, ids, points in blocks:
             found = absorb(points, current.setdefault(number, starts[number].copy()))
-            yield [ids, *(column.combine_chunks() for column in places.take(found + 1))]
+            yield [ids, to_vectors(points), *(column.combine_chunks() for column in places.take(found + 1))]
 
-    return slices.scan(place, places.schema.insert(0, pa.field("point_id", pa.int64())))
+    schema = pa.schema([("point_id", pa.int64()), ("features", pa.list_(pa.float64())), *places.schema])
+    return slices.scan(place, schema)
 
 
 def _absorb_in_order(

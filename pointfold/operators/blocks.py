@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from pointfold.functions.kernels import rows_by_label, to_matrix
 from pointfold.session import overridden
-from pointfold.sources.storage import cached
+from pointfold.storage import cached
 
 # Sizes, in coordinates: of the least work that is worth a task, and of a full task (128 MiB).
 MIN_TASK_VALUES = 1 << 19

@@ -31,6 +31,9 @@ class Settings:
     empty and `require_main` is set, one random point stands in for it. Side clusters: at most
     `overcluster_factor` * k more per fit. Retained points are regrouped once they outnumber both
     `retained_per_cluster` * k and `retained_fraction` of all points seen.
+
+    A chunk is matched against the summaries as they stood before it. If `adaptive`, they follow its
+    points in order of line or id instead, which tracks drift within a chunk but takes more passes.
     """
 
     k: int
@@ -41,6 +44,7 @@ class Settings:
     overcluster_factor: int = 5
     retained_per_cluster: int = 50
     retained_fraction: float = 0.01
+    adaptive: bool = False
     gate: Gate = DEFAULT_GATE
     rule: StopRule = EARLY_STOP
 

@@ -5,17 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pointfold.sources.storage import materialize
+from pointfold.bounded import if_small
+from pointfold.storage import materialize
 
 BROADCAST_VALUES = 1 << 19
 
 
-def if_small(frame: DataFrame, limit: int) -> DataFrame | None:
-    """The rows as a local DataFrame if there are at most `limit`, else None."""
-    head = frame.limit(limit + 1).toArrow()
-    return frame.sparkSession.createDataFrame(head, frame.schema) if head.num_rows <= limit else None
-
-
 def join_group_facts(
     rows: DataFrame,
     facts: DataFrame,

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pointfold.bounded import if_small, small_frame
 from pointfold.models import OUTLIER, RETAINED, SIDE
-from pointfold.operators.joins import if_small, join_group_facts
+from pointfold.operators.joins import join_group_facts
 from pointfold.operators.ranking import number_rows
 
 # So few clusters can be numbered in one task and broadcast.
@@ -36,16 +37,18 @@ def split_by_size(labels: DataFrame) -> DataFrame:
 
 def dense_relabel(labels: DataFrame) -> DataFrame:
     """Renumber the clusters from 0 in ascending order. Outliers become -1 and nulls stay null."""
-    # Outliers and unlabelled rows share the key -1, which sorts first and takes no number.
+    # Outliers and unlabelled rows share the key -1, so that an inner join keeps them.
     keyed = labels.withColumn("_label", F.greatest("cluster_id", F.lit(OUTLIER)))
-    sizes = keyed.groupBy("_label").agg(F.count("*").alias("n")).withColumn("clustered", F.col("_label") >= 0)
+    sizes = keyed.groupBy("_label").agg(F.count("*").alias("n"))
     if (few := if_small(sizes, FEW_CLUSTERS)) is not None:
-        numbers = few.withColumn("row_no", F.row_number().over(Window.partitionBy("clustered").orderBy("_label")))
+        clusters = sorted(label for label, _ in few.collect() if label >= 0)
+        numbers = small_frame(labels.sparkSession, enumerate([OUTLIER, *clusters]), "row_no long, _label long")
         joined = keyed.join(F.broadcast(numbers), "_label")
     else:
-        joined = join_group_facts(keyed, number_rows(sizes, ["_label"], within=["clustered"]), ["_label"], "n")
-    renumbered = F.when(F.col("clustered"), F.col("row_no") - 1).when(F.col("cluster_id") < 0, OUTLIER)
-    return joined.withColumn("cluster_id", renumbered.cast("long")).select(*labels.columns)
+        numbers = number_rows(sizes.withColumn("clustered", F.col("_label") >= 0), ["_label"], within=["clustered"])
+        joined = join_group_facts(keyed, numbers, ["_label"], "n")
+    renumbered = F.when(F.col("cluster_id") >= 0, F.col("row_no") - 1).when(F.col("cluster_id") < 0, OUTLIER)
+    return joined.withColumn("cluster_id", renumbered).select(*labels.columns)
 
 
 def member_pages(labels: DataFrame, page_size: int) -> DataFrame:

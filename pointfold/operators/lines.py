@@ -73,11 +73,14 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 def last_lines(parsed: DataFrame, per_file: bool = True) -> DataFrame:
     """One row per id, or per file and id: the `features` of its last valid line and its `n_lines`.
 
-    Invalid lines are counted in the same pass, in rows that have their `fault` and no id.
+    `position` is that of the id's first line. Invalid lines are counted in the same pass, in rows
+    that have their `fault` and no id.
     """
     keys, order = (["file_name"], F.col("position")) if per_file else ([], F.struct("file_name", "position"))
     return parsed.groupBy("point_id", *keys, "fault").agg(
-        F.max_by("features", order).alias("features"), F.count("*").alias("n_lines")
+        F.max_by("features", order).alias("features"),
+        F.count("*").alias("n_lines"),
+        F.min(order).alias("position"),
     )
 
 

@@ -55,7 +55,8 @@ def final_labels(placements: DataFrame, tiers: Tiers, gate: Gate = DEFAULT_GATE)
     A placement that has lost its cluster keeps its row, with a null label.
     """
     labels, promoted = side_labels(tiers, gate)
-    fates = pa.table({"_side_id": tiers.side.ids, "_label": labels, "_outcome": np.where(promoted, "promoted", "merged")})
+    outcomes = np.where(promoted, "promoted", "merged")
+    fates = pa.table({"_side_id": tiers.side.ids, "_label": labels, "_outcome": outcomes})
     joined = placements.withColumnRenamed("cluster_id", "tier_cluster").join(
         F.broadcast(placements.sparkSession.createDataFrame(fates)),
         F.expr(f"tier = '{SIDE}' AND tier_cluster = _side_id"),

@@ -11,16 +11,16 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pointfold.bounded import max_model_rows, small_frame
 from pointfold.functions.kernels import nearest, squared_distances, sums_by_label, to_matrix
-from pointfold.models import max_model_rows
 from pointfold.operators.blocks import FULL_TASK_VALUES, MIN_TASK_VALUES, Block, packed
 from pointfold.operators.kmeans import fit_groups
 from pointfold.operators.lloyd import StopRule
 from pointfold.operators.seeding import check_cluster_count
-from pointfold.sources.storage import cached, materialize
+from pointfold.storage import cached, materialize
 
 # A group that holds more than this share of all points is worth spreading out.
 LARGE_SHARE = 0.001
@@ -50,8 +50,8 @@ def kmeans_per_group(
         large = sizes.where(F.col("_size") > limit).toLocalIterator() if (largest or 0) > limit else []
         # The models of all large groups might not fit in memory together, so they go in waves.
         for wave in itertools.batched(large, max_model_rows(4 * k * (2 * dimension + 3))):
-            numbered = [Row(*row, number) for number, row in enumerate(wave)]
-            groups = F.broadcast(spark.createDataFrame(numbered, sizes.withColumn("_group", F.lit(0)).schema))
+            numbered = [(*row, number) for number, row in enumerate(wave)]
+            groups = F.broadcast(small_frame(spark, numbered, sizes.withColumn("_group", F.lit(0)).schema))
             in_wave = F.col(key).eqNullSafe(F.col("_key"))
             labels = _fit_across_tasks(remaining.join(groups, in_wave), k, dimension, max_iterations, limit)
             results.append(labels.join(groups, "_group").select("point_id", F.col("_key").alias(key), "cluster_id"))

@@ -14,7 +14,7 @@ from pointfold.models import Centroids
 from pointfold.operators.joins import join_group_facts
 from pointfold.operators.scoring import coverage, nearest_centroid
 from pointfold.operators.statistics import centroids
-from pointfold.sources.storage import cached, materialize
+from pointfold.storage import cached, materialize
 
 
 def representatives(members: DataFrame, dimension: int, count: int) -> DataFrame:
@@ -22,10 +22,10 @@ def representatives(members: DataFrame, dimension: int, count: int) -> DataFrame
     ranking = Window.partitionBy("cluster_id").orderBy("distance", "point_id")
     with _cached_vectors(members) as vectors:
         centred = join_group_facts(vectors, centroids(vectors, dimension), ["cluster_id"], "n", dimension + 2)
-        measured = centred.select("cluster_id", "point_id", distance("features", "centroid", dimension).alias("distance"))
+        measured = centred.withColumn("distance", distance("features", "centroid", dimension))
         # Spark applies a rank limit in every task before the shuffle, so no cluster is gathered whole.
         nearest = measured.withColumn("rank", F.row_number().over(ranking)).where(F.col("rank") <= count)
-        return materialize(nearest.drop("rank"), "representatives")
+        return materialize(nearest.select("cluster_id", "point_id", "distance"), "representatives")
 
 
 def separation(members: DataFrame, dimension: int) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pointfold.operators.joins import join_group_facts
-from pointfold.sources.storage import materialize
+from pointfold.storage import materialize
 
 
 def number_rows(frame: DataFrame, order: Sequence[str], within: Sequence[str] = ()) -> DataFrame:

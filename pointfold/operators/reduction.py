@@ -8,10 +8,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pointfold.bounded import check_model_size, collect_bounded, small_frame
 from pointfold.functions.draws import DEFAULT_SEED, uniform
 from pointfold.functions.kernels import spread_out, to_matrix
 from pointfold.functions.weighted import lloyd, reseat
-from pointfold.models import Centroids, Summaries, check_model_size, collect_bounded
+from pointfold.models import Centroids, Summaries
 from pointfold.operators.scoring import coverage, nearest_centroid
 from pointfold.operators.seeding import check_cluster_count
 from pointfold.operators.statistics import summarize
@@ -91,8 +92,8 @@ def spread_seeds(points: DataFrame, k: int, dimension: int, oversampling: int =
     while tasks > FAN_IN:
         tasks = math.ceil(tasks / FAN_IN)
         nets = nets.repartition(tasks, "point_id").mapInArrow(net_of_task, vectors.schema)
-    ids = thin(nets.toArrow(), k)["point_id"].combine_chunks()
-    return points.sparkSession.createDataFrame(pa.table({"seed_no": np.arange(len(ids), dtype=np.int32), "point_id": ids}))
+    ids = thin(nets.toArrow(), k)["point_id"].to_pylist()
+    return small_frame(points.sparkSession, enumerate(ids), "seed_no int, point_id long")
 
 
 def _gather(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:

@@ -14,20 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from pointfold.bounded import ModelTooLargeError, max_model_rows
 from pointfold.functions.kernels import match_by_tier, nearest, to_matrix
 from pointfold.functions.vectors import constant_array, distance
-from pointfold.models import (
-    DEFAULT_GATE,
-    OUTLIER,
-    RETAINED,
-    Centroids,
-    Gate,
-    ModelTooLargeError,
-    Summaries,
-    Tiers,
-    max_model_rows,
-)
-from pointfold.sources.storage import materialize
+from pointfold.models import DEFAULT_GATE, OUTLIER, RETAINED, Centroids, Gate, Summaries, Tiers
+from pointfold.storage import materialize
 
 _COVERAGE_SCHEMA = pa.schema(
     {

@@ -12,8 +12,9 @@ from typing import Self
 import numpy as np
 from pyspark.sql import DataFrame
 
+from pointfold.bounded import check_model_size, small_frame
 from pointfold.functions.kernels import farthest_first, nearest
-from pointfold.models import Centroids, check_model_size, small_frame
+from pointfold.models import Centroids
 from pointfold.operators.blocks import PointBlocks, packed
 from pointfold.operators.shortlist import Scorer, Shortlist, rank_order, shortlists
 

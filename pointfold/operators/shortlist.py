@@ -8,8 +8,8 @@ import pyarrow as pa
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from pointfold.bounded import check_model_size
 from pointfold.functions.kernels import to_matrix, to_vectors
-from pointfold.models import check_model_size
 from pointfold.operators.blocks import Block, PointBlocks
 
 # Scores, ids and coordinates of some points.

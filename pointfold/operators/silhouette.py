@@ -11,12 +11,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pointfold.bounded import collect_bounded
 from pointfold.functions.draws import DEFAULT_SEED, uniform
 from pointfold.functions.kernels import rows_by_label, tiles, to_matrix
 from pointfold.functions.vectors import distance
-from pointfold.models import Centroids, Summaries, collect_bounded
+from pointfold.models import Centroids, Summaries
 from pointfold.operators.statistics import summarize
-from pointfold.sources.storage import cached, materialize
+from pointfold.storage import cached, materialize
 
 
 def silhouettes(

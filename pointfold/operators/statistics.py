@@ -6,8 +6,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pointfold.bounded import collect_bounded
 from pointfold.functions.vectors import UNROLL_LIMIT, constant_array
-from pointfold.models import DEFAULT_GATE, RETAINED, Tiers, collect_bounded
+from pointfold.models import DEFAULT_GATE, RETAINED, Tiers
 
 BY_CLUSTER = ("cluster_id",)
 

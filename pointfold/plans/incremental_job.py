@@ -1,6 +1,6 @@
 """Chunk-by-chunk clustering from end to end."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from pointfold.operators.incremental import Settings
@@ -10,8 +10,8 @@ from pointfold.plans.incremental_run import IncrementalRun
 from pointfold.session import concurrently
 from pointfold.sources.label_json import write_label_json
 from pointfold.sources.report_csv import write_report_csv
-from pointfold.sources.storage import cached, scratch_path
 from pointfold.sources.text import read_lines
+from pointfold.storage import cached, scratch_path
 
 
 def run_incremental_job(

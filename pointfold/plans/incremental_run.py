@@ -6,7 +6,9 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from pointfold.models import RETAINED, SIDE, Summaries, Tiers, check_model_size, small_frame
+from pointfold.bounded import check_model_size, small_frame
+from pointfold.models import RETAINED, SIDE, Summaries, Tiers
+from pointfold.operators.adaptive import route_adaptively
 from pointfold.operators.compaction import Compaction, compact
 from pointfold.operators.incremental import Settings, found_tiers, regroup
 from pointfold.operators.merging import final_labels
@@ -17,7 +19,7 @@ from pointfold.session import concurrently
 from pointfold.sources.chunks import stage_table, stage_text
 from pointfold.sources.journal import Journal
 from pointfold.sources.report_csv import REPORT_SCHEMA
-from pointfold.sources.storage import temporary_path
+from pointfold.storage import temporary_path
 
 # A pending row is a retained point that may still move; only those keep their coordinates.
 _PLACEMENT_SCHEMA = (
@@ -82,8 +84,8 @@ class IncrementalRun:
         clustered = latest_placements(placement_log).where(F.col("tier") != RETAINED)
         loose = retained.select("point_id", "features", F.lit(RETAINED).alias("tier"))
         state = _State(tiers, n_retained=retained.count())
-        self._log(state, clustered.unionByName(loose, allowMissingColumns=True).withColumn("round_id", F.lit(0)))
-        self._commit(state, position=None, report=None)
+        self._log_arrivals(state, clustered.unionByName(loose, allowMissingColumns=True))
+        self._journal.commit(self._record(state, report=None))
 
     def add_table(self, points: DataFrame, delivery: int = 0) -> None:
         """Work through a point table, one chunk per `round_no` in ascending order.
@@ -91,20 +93,22 @@ class IncrementalRun:
         `delivery` numbers successive inputs, such as micro-batches. Offering one again skips the
         chunks of it that are done.
         """
+        done = [int(round_no) for round_no in self._journal.items_done(delivery)]
         with temporary_path(self._spark, "chunks") as staging:
-            chunks = stage_table(points, staging)
+            chunks = stage_table(points.where(~F.col("round_no").isin(done)), staging)
             for round_no in chunks.ids:
-                if not self._journal.has_passed([delivery, round_no]):
-                    self._advance(chunks[round_no], round_no, [delivery, round_no], {})
+                state = self._advance(chunks[round_no], round_no, order="point_id")
+                self._journal.commit(self._record(state, _report_row(state)), delivery, round_no)
 
     def add_text(self, lines: DataFrame, delivery: int = 0) -> None:
         """Like `add_table` for a line table: one chunk per file with valid lines, in name order."""
+        fresh = lines.where(~F.col("file_name").isin(self._journal.items_done(delivery)))
         with temporary_path(self._spark, "chunks") as staging:
-            chunks, files = stage_text(lines, self.settings.dimension, staging)
-            for number, file in zip(chunks.ids, (file for file in files if file.n_points)):
-                if not self._journal.has_passed([delivery, file.file_name]):
-                    source = {"file_name": file.file_name, "n_rejected": file.n_rejected}
-                    self._advance(chunks[number], self._load().round_id + 1, [delivery, file.file_name], source)
+            chunks, files = stage_text(fresh, self.settings.dimension, staging, keep_order=self.settings.adaptive)
+            for number, file in zip(chunks.ids, files):
+                state = self._advance(chunks[number], self._load().round_id + 1, order="position")
+                report = {**_report_row(state), "file_name": file.file_name, "n_rejected": file.n_rejected}
+                self._journal.commit(self._record(state, report), delivery, file.file_name)
 
     def labels(self) -> DataFrame:
         """Every point's label if the run ended now. Reading them does not change the run.
@@ -116,7 +120,7 @@ class IncrementalRun:
         steps = self._journal.steps(fields)
         settled = self._journal.read([part for step in steps for part in step.parts], _PLACEMENT_SCHEMA)
         standing = _follow_moves(settled.where("NOT pending"), steps).unionByName(self._pending(state))
-        return final_labels(standing.select("round_id", "point_id", "tier", "cluster_id"), state.tiers, self.settings.gate)
+        return final_labels(standing.drop("version", "pending", "features"), state.tiers, self.settings.gate)
 
     def retained(self) -> DataFrame:
         """The loose points that may still join a cluster: (round_id, point_id, features)."""
@@ -130,48 +134,64 @@ class IncrementalRun:
         fields = f"{REPORT_SCHEMA}, points_seen long, n_retired long, file_name string, n_rejected long"
         return self._journal.history(f"report struct<{fields}>").where("report IS NOT NULL").select("report.*")
 
-    def _advance(self, chunk: DataFrame, round_id: int, position: list, source: dict) -> None:
+    def _advance(self, chunk: DataFrame, round_id: int, order: str) -> _State:
+        """Place a chunk and return the state to commit. `order` is the column that adaptive routing follows."""
         state, settings = self._load(), self.settings
         state.round_id = round_id
-        chunk = chunk.withColumn("round_id", F.lit(round_id))
         if not self.started:
             state.tiers, state.n_retained, placed = found_tiers(chunk, settings)
-            self._log(state, placed)
+            self._log_arrivals(state, placed)
         else:
-            self._route(state, chunk)
+            gained, n_retained = self._follow(state, chunk, order) if settings.adaptive else self._route(state, chunk)
+            state.tiers += gained
+            state.n_retained += n_retained
             if settings.regroup_due(state.n_retained, state.tiers):
                 self._regroup(state)
         if self.compaction:
             self._retire(state, F.col("round_id") <= round_id - self.compaction.patience)
             state.tiers, state.moves = compact(state.tiers, self.compaction, settings.gate)
-        self._commit(state, position, {**_report_row(state), **source})
+        return state
 
-    def _route(self, state: _State, chunk: DataFrame) -> None:
-        # Scanning the staged chunk twice, side by side, is cheaper than caching it.
+    def _route(self, state: _State, chunk: DataFrame) -> tuple[Tiers, int]:
         routed = route(chunk, state.tiers, self.settings.gate)
-        (gained, n_rejected), _ = concurrently(
-            self._spark, lambda: summarize_routed(routed, self.settings.dimension), lambda: self._log(state, routed)
+        # Scanning the staged chunk twice, side by side, is cheaper than caching it.
+        outcome, _ = concurrently(
+            self._spark,
+            lambda: summarize_routed(routed, self.settings.dimension),
+            lambda: self._log_arrivals(state, routed),
         )
-        state.tiers += gained
-        state.n_retained += n_rejected
+        return outcome
+
+    def _follow(self, state: _State, chunk: DataFrame, order: str) -> tuple[Tiers, int]:
+        placed, gained = route_adaptively(chunk, state.tiers, [order], self.settings.gate)
+        self._log_arrivals(state, placed)
+        return gained, chunk.count() - gained.n_points
 
     def _regroup(self, state: _State) -> None:
         side, placed = regroup(self._pool(state), state.tiers.side, self.settings)
         state.n_retained -= side.n_points - state.tiers.side.n_points
-        state.tiers, state.retained_parts = Tiers(state.tiers.main, side), []
-        self._log(state, placed)
+        state.tiers = Tiers(state.tiers.main, side)
+        self._log_pool(state, placed)
 
     def _retire(self, state: _State, is_overdue: Column) -> None:
         """Offer the overdue retained points to all clusters once more, and settle them either way."""
         pool = self._pool(state)
         routed = route(pool.where(is_overdue), state.tiers, self.settings.gate)
-        gained, n_rejected = summarize_routed(routed, self.settings.dimension)
-        if gained.n_points or n_rejected:
-            state.n_retained -= gained.n_points + n_rejected
-            state.n_retired += n_rejected
-            state.tiers, state.retained_parts = state.tiers + gained, []
+        gained, n_outliers = summarize_routed(routed, self.settings.dimension)
+        if gained.n_points or n_outliers:
+            state.tiers += gained
+            state.n_retained -= gained.n_points + n_outliers
+            state.n_retired += n_outliers
             waiting = pool.where(~is_overdue).withColumn("tier", F.lit(RETAINED))
-            self._log(state, routed.drop("features").unionByName(waiting, allowMissingColumns=True))
+            self._log_pool(state, routed.drop("features").unionByName(waiting, allowMissingColumns=True))
+
+    def _log_arrivals(self, state: _State, placed: DataFrame) -> None:
+        self._log(state, placed.withColumn("round_id", F.lit(state.round_id)))
+
+    def _log_pool(self, state: _State, placed: DataFrame) -> None:
+        """Log a new placement for every retained point, which supersedes all pending rows so far."""
+        state.retained_parts = []
+        self._log(state, placed)
 
     def _log(self, state: _State, placed: DataFrame) -> None:
         pending = f"tier = '{RETAINED}' AND features IS NOT NULL"
@@ -201,9 +221,8 @@ class IncrementalRun:
         tiers = Tiers.from_rows(record["tiers"], dimension)
         return _State(tiers, record["round_id"], record["n_retained"], record["n_retired"], [*record["retained_parts"]])
 
-    def _commit(self, state: _State, position: list | None, report: dict | None) -> None:
-        record = {**vars(state), "tiers": state.tiers.to_rows(), "settings": asdict(self.settings), "report": report}
-        self._journal.commit(record, position)
+    def _record(self, state: _State, report: dict | None) -> dict:
+        return {**vars(state), "tiers": state.tiers.to_rows(), "settings": asdict(self.settings), "report": report}
 
 
 def _report_row(state: _State) -> dict:
@@ -225,7 +244,8 @@ def _follow_moves(placements: DataFrame, steps: list[Row]) -> DataFrame:
     rows, destination = [], {}
     for step in reversed(steps):
         if step.moves:
-            destination = {(SIDE, old_id): destination.get((tier, id_), (tier, id_)) for old_id, tier, id_ in step.moves}
+            moved = {(SIDE, move.old_id): (move.tier, move.cluster_id) for move in step.moves}
+            destination = {origin: destination.get(target, target) for origin, target in moved.items()}
         rows += [(step.version, old_id, *target) for (_, old_id), target in destination.items()]
     if not rows:
         return placements

@@ -4,11 +4,11 @@ import itertools
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pointfold.models import small_frame
+from pointfold.bounded import small_frame
 from pointfold.operators.lines import parse_lines, valid_points
 from pointfold.sources.chunks import stage_text
-from pointfold.sources.storage import write_and_read
 from pointfold.sources.text import read_lines
+from pointfold.storage import write_and_read
 
 
 def ingest_points(
@@ -27,9 +27,8 @@ def ingest_chunks(spark: SparkSession, input_folder: str, dimension: int, table_
     The list tells each file's valid lines, its distinct ids, and the running total of the latter.
     """
     chunks, files = stage_text(read_lines(spark, input_folder), dimension, table_path)
-    used = [file for file in files if file.n_points]
     rows = [
         (round_id, file.file_name, file.n_lines, file.n_points, seen)
-        for round_id, file, seen in zip(chunks.ids, used, itertools.accumulate(file.n_points for file in used))
+        for round_id, file, seen in zip(chunks.ids, files, itertools.accumulate(file.n_points for file in files))
     ]
     return small_frame(spark, rows, "round_id int, file_name string, n_lines long, n_points long, points_seen long")

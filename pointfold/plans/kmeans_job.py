@@ -15,8 +15,8 @@ from pointfold.operators.points import random_points
 from pointfold.operators.scoring import nearest_centroid
 from pointfold.operators.seeding import check_cluster_count
 from pointfold.sources.label_json import write_label_json
-from pointfold.sources.storage import cached
 from pointfold.sources.text import read_lines
+from pointfold.storage import cached
 
 logger = logging.getLogger(__name__)
 
@@ -52,8 +52,9 @@ def run_kmeans_job(
     check_cluster_count(k, dimension or 1)
     lines = read_lines(spark, input_path)
     dimension = dimension or infer_dimension(lines)
-    with cached(last_lines(parse_lines(lines, dimension), per_file=False)) as distinct:
-        n_points, n_rejected = distinct.selectExpr("count(point_id)", f"sum(IF(fault != '{BLANK}', n_lines, 0))").first()
+    with cached(last_lines(parse_lines(lines, dimension), per_file=False).drop("position")) as distinct:
+        counts = distinct.selectExpr("count(point_id)", f"sum(IF(fault != '{BLANK}', n_lines, 0))")
+        n_points, n_rejected = counts.first()
         if not n_points:
             raise ValueError(f"{input_path} holds no valid point")
         logger.info("Read %d points and dropped %d invalid lines", n_points, n_rejected)

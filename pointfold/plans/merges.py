@@ -10,7 +10,7 @@ from pointfold.operators.updates import RECENCY, newest_updates
 from pointfold.sources.journal import Journal
 from pointfold.sources.keyed_table import KeyedTable
 from pointfold.sources.model_store import SUMMARY_SCHEMA
-from pointfold.sources.storage import cached, materialize
+from pointfold.storage import cached, materialize
 
 
 def upsert_points(path: str, initial: DataFrame, updates: DataFrame) -> DataFrame:
@@ -29,11 +29,14 @@ def upsert_points(path: str, initial: DataFrame, updates: DataFrame) -> DataFram
     table = KeyedTable(initial.sparkSession, path).create_if_absent(untouched)
     stored = table.read().selectExpr("point_id", f"{RECENCY} AS stored")
     newer = newest_updates(updates).join(stored, "point_id", "left").where(f"stored IS NULL OR {RECENCY} > stored")
-    table.upsert(newer.withColumn("action", F.expr("IF(stored IS NULL, 'inserted', 'updated')")).select(untouched.columns))
+    action = F.expr("IF(stored IS NULL, 'inserted', 'updated')")
+    table.upsert(newer.withColumn("action", action).select(untouched.columns))
     return table.read()
 
 
-def append_rejected(path: str, initial: DataFrame, chunk: DataFrame, tiers: Tiers, gate: Gate = DEFAULT_GATE) -> DataFrame:
+def append_rejected(
+    path: str, initial: DataFrame, chunk: DataFrame, tiers: Tiers, gate: Gate = DEFAULT_GATE
+) -> DataFrame:
     """Merge the points that no cluster accepts into the pool at `path`, which starts as `initial`.
 
     `is_new` marks the rows that came from a chunk. Returns the merged pool.
@@ -71,8 +74,8 @@ def fold_batch(path: str, initial: Tiers, points: DataFrame, batch_name: str, ga
     def stored() -> DataFrame:
         return journal.read([journal.latest["summaries"]], SUMMARY_SCHEMA)
 
-    if not journal.latest or journal.history("batch string").where(F.col("batch") == batch_name).isEmpty():
+    if batch_name not in journal.items_done(delivery=0):
         tiers = Tiers.from_frame(stored(), initial.dimension) if journal.latest else initial
         tiers += summarize_routed(route(points, tiers, gate), tiers.dimension)[0]
-        journal.commit({"batch": batch_name, "summaries": journal.write("summaries", tiers.to_frame(spark).coalesce(1))})
+        journal.commit({"summaries": journal.write("summaries", tiers.to_frame(spark))}, delivery=0, item=batch_name)
     return stored()

@@ -1,5 +1,7 @@
 """Continuing k-means from a stored model, with progress that survives a stop."""
 
+import hashlib
+
 from pyspark.sql import DataFrame
 
 from pointfold.models import Centroids
@@ -15,6 +17,9 @@ def warm_start(points: DataFrame, model: Centroids, progress_path: str, rule: St
     the fit continues after the last saved iteration and ends as if it had never stopped.
     """
     journal = Journal(points.sparkSession, progress_path)
+    start = hashlib.sha256(model.ids.tobytes() + model.centres.tobytes()).hexdigest()
+    if journal.latest and journal.latest["start"] != start:
+        raise ValueError(f"the fit at {progress_path} was started from another model")
     fit = Fit.from_record(journal.latest) if journal.latest else None
     if fit and rule.is_met(fit):
         return fit
@@ -22,5 +27,5 @@ def warm_start(points: DataFrame, model: Centroids, progress_path: str, rule: St
         if not blocks.groups:
             return Fit.empty(model.dimension)
         for (fit,) in iterate(blocks, [fit] if fit else assign(blocks, [(0, model)]), rule):
-            journal.commit(fit.to_record())
+            journal.commit({**fit.to_record(), "start": start})
     return fit

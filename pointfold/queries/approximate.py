@@ -10,8 +10,8 @@ from pointfold.operators.scoring import coverage, nearest_centroid
 from pointfold.operators.silhouette import silhouettes
 from pointfold.operators.statistics import by_dimension
 from pointfold.sources.model_store import model_frame
-from pointfold.sources.storage import Outputs
 from pointfold.sources.tables import DIMENSION, Tables
+from pointfold.storage import Outputs
 
 
 def kmeans_large_k(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:

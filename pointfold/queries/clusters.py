@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pointfold.operators import classes, quality
 from pointfold.operators.statistics import by_dimension, centroids, moments, summarize
-from pointfold.sources.storage import Outputs
 from pointfold.sources.tables import DIMENSION, Tables
+from pointfold.storage import Outputs
 
 
 def cluster_centroids(spark: SparkSession, tables_dir: str) -> DataFrame:

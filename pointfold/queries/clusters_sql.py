@@ -27,7 +27,9 @@ classes AS (
 )
 """
 
-CLUSTER_CENTROIDS = f"WITH {_COORDINATES} SELECT cluster_id, dim, count(*) AS n, avg(x) AS value FROM coordinates GROUP BY ALL"
+CLUSTER_CENTROIDS = f"""
+WITH {_COORDINATES} SELECT cluster_id, dim, count(*) AS n, avg(x) AS value FROM coordinates GROUP BY ALL
+"""
 
 CLUSTER_STATS = f"""
 WITH {_COORDINATES}

@@ -15,9 +15,11 @@ from pointfold.operators.scoring import route
 from pointfold.operators.statistics import by_dimension, summarize, summarize_routed
 from pointfold.plans.incremental_run import IncrementalRun
 from pointfold.plans.merges import append_rejected, fold_batch
+from pointfold.session import concurrently
+from pointfold.sources.keyed_table import publish
 from pointfold.sources.report_csv import read_report_csv, write_report_csv
-from pointfold.sources.storage import Outputs, cached
 from pointfold.sources.tables import DIMENSION, Tables
+from pointfold.storage import Outputs, cached
 
 SETTINGS = Settings(k=6, dimension=DIMENSION)
 
@@ -29,10 +31,12 @@ def incremental_fit_repeatable(spark: SparkSession, tables_dir: str, output_dir:
 
     The sample is a plain function of the ids, so any rerun on any engine gives the same labels.
     """
-    outputs = Outputs(spark, output_dir)
-    run = IncrementalRun(spark, outputs.path("state"), replace(SETTINGS, require_main=False))
-    run.add_table(Tables(spark, tables_dir).points())
-    return outputs.write("labels", run.labels().select("point_id", "tier", "cluster_id"))
+    return _fit(Tables(spark, tables_dir), Outputs(spark, output_dir), replace(SETTINGS, require_main=False))
+
+
+def incremental_fit_adaptive(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The same, but with summaries that follow the points of each chunk in order of id."""
+    return _fit(Tables(spark, tables_dir), Outputs(spark, output_dir), replace(SETTINGS, adaptive=True))
 
 
 def incremental_resume(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -40,7 +44,7 @@ def incremental_resume(spark: SparkSession, tables_dir: str, output_dir: str | N
     tables, outputs = Tables(spark, tables_dir), Outputs(spark, output_dir)
     run = saved_run(tables, outputs.path("state"))
     run.add_table(without_ids(tables.points(), tables["placements"]))
-    return outputs.write("labels", run.labels().select("point_id", "tier", "cluster_id"))
+    return _publish_labels(outputs, run)
 
 
 def saved_run(tables: Tables, state_path: str) -> IncrementalRun:
@@ -72,17 +76,21 @@ def route_chunk(spark: SparkSession, tables_dir: str, output_dir: str | None = N
     """Place the points in the stored clusters; write placements, grown summaries and loose points."""
     tables, outputs = Tables(spark, tables_dir), Outputs(spark, output_dir)
     tiers = tables.tiers()
-    with cached(route(tables.points().select("point_id", "features"), tiers)) as routed:
-        outputs.write("cluster_summaries", (tiers + summarize_routed(routed, DIMENSION)[0]).to_frame(spark))
-        return _write_placements(outputs, routed)
+    routed = route(tables.points(), tiers)
+    placements, (gained, _) = concurrently(
+        spark, lambda: _write_placements(outputs, routed), lambda: summarize_routed(routed, DIMENSION)
+    )
+    outputs.write("cluster_summaries", (tiers + gained).to_frame(spark))
+    return placements
 
 
 def route_chunk_adaptive(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Place the points in order of arrival while the summaries follow them; write those summaries."""
     tables = Tables(spark, tables_dir)
-    placed, grown = route_adaptively(tables.points(), tables.tiers(), [F.asc_nulls_last("round_no"), "point_id"])
-    Outputs(spark, output_dir).write("cluster_summaries", grown.to_frame(spark))
-    return placed
+    tiers = tables.tiers()
+    placed, gained = route_adaptively(tables.points(), tiers, [F.asc_nulls_last("round_no"), "point_id"])
+    Outputs(spark, output_dir).write("cluster_summaries", (tiers + gained).to_frame(spark))
+    return placed.drop("features")
 
 
 def cluster_stats_update(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -151,6 +159,17 @@ def round_report_csv_sink(spark: SparkSession, tables_dir: str, output_dir: str
     return read_report_csv(spark, path)
 
 
+def _fit(tables: Tables, outputs: Outputs, settings: Settings) -> DataFrame:
+    run = IncrementalRun(tables.spark, outputs.path("state"), settings)
+    run.add_table(tables.points())
+    return _publish_labels(outputs, run)
+
+
+def _publish_labels(outputs: Outputs, run: IncrementalRun) -> DataFrame:
+    """A run can be continued, so its labels are a table that takes new versions."""
+    return publish(run.labels().select("point_id", "tier", "cluster_id"), outputs.path("labels"))
+
+
 def _write_placements(outputs: Outputs, placed: DataFrame) -> DataFrame:
     """Write placed points in one pass, a folder per tier. Only retained points keep their vectors."""
     rows = placed.selectExpr("point_id", "tier", "cluster_id", f"IF(tier = '{RETAINED}', features, NULL) AS features")

@@ -2,9 +2,9 @@
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from pointfold.models import OUTLIER, small_frame
+from pointfold.bounded import small_frame
+from pointfold.models import OUTLIER
 from pointfold.operators import lloyd, seeding
 from pointfold.operators.blocks import packed
 from pointfold.operators.classes import settled_classes, transfer_classes
@@ -16,9 +16,10 @@ from pointfold.operators.scoring import nearest_centroid, review
 from pointfold.operators.statistics import by_dimension, fit_scaling, standardize
 from pointfold.operators.updates import distinct_updates
 from pointfold.plans.warm_start import warm_start
+from pointfold.sources.keyed_table import publish
 from pointfold.sources.model_store import load_models, model_frame
-from pointfold.sources.storage import Outputs
 from pointfold.sources.tables import DIMENSION, EMBEDDING_DIMENSION, WIDE_DIMENSION, Tables
+from pointfold.storage import Outputs
 
 K = 10
 
@@ -56,7 +57,7 @@ def kmeans_early_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Label the points with the cheaper fit that stops once few points move."""
     points = Tables(spark, tables_dir).points()
     fit = fit_kmeans(points, K, DIMENSION, lloyd.EARLY_STOP)
-    return nearest_centroid(points, fit.model).select("point_id", "cluster_id", F.lit(fit.iterations).alias("iterations"))
+    return nearest_centroid(points, fit.model).selectExpr("point_id", "cluster_id", f"{fit.iterations} AS iterations")
 
 
 def kmeans_convergence_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,7 +89,7 @@ def kmeans_warm_start(spark: SparkSession, tables_dir: str, output_dir: str | No
     """Refresh the current model on the points and write it. A stopped job continues where it was."""
     tables, outputs = Tables(spark, tables_dir), Outputs(spark, output_dir)
     fit = warm_start(tables.points(), tables.model("current"), outputs.path("progress"))
-    outputs.write("centroids", model_frame(spark, "current", fit.centroids))
+    publish(model_frame(spark, "current", fit.centroids), outputs.path("centroids"), key="cluster_id")
     centres = fit.centroids.to_frame(spark, n=fit.members.counts)
     return by_dimension(centres, value="centroid").select("cluster_id", "dim", "value", "n")
 
@@ -118,7 +119,8 @@ def kmeans_without_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = Tables(spark, tables_dir)
     screened = review(tables.points(), tables.tiers()).select("point_id", "features", "accepted")
     model = fit_kmeans(screened.where("accepted"), K, DIMENSION).model
-    return nearest_centroid(screened, model).selectExpr("point_id", f"IF(accepted, cluster_id, {OUTLIER}) AS cluster_id")
+    labelled = nearest_centroid(screened, model)
+    return labelled.selectExpr("point_id", f"IF(accepted, cluster_id, {OUTLIER}) AS cluster_id")
 
 
 def kmeans_per_source(spark: SparkSession, tables_dir: str) -> DataFrame:

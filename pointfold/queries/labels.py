@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pointfold.operators import labels
 from pointfold.plans.merges import backfill_labels
 from pointfold.sources.label_json import read_label_json, write_label_json
-from pointfold.sources.storage import Outputs, scratch_root
 from pointfold.sources.tables import DIMENSION, Tables
+from pointfold.storage import Outputs, scratch_root
 
 
 def assignments_json_sink(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,8 +6,8 @@ from pointfold.operators.lines import last_lines, parse_lines, rejected_lines, r
 from pointfold.operators.points import flag_sample, profile, random_point, split_sample
 from pointfold.operators.updates import usable_updates
 from pointfold.plans.merges import upsert_points
-from pointfold.sources.storage import Outputs
 from pointfold.sources.tables import DIMENSION, Tables
+from pointfold.storage import Outputs
 
 SAMPLE_FRACTION = 0.1
 

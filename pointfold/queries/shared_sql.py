@@ -26,9 +26,12 @@ def per_coordinate(expression: str) -> str:
 def nearest_in_model(table: str, key: str, model: str | None = None) -> str:
     """Each row with `model_name`, `cluster_id`, `cost` and `distance`, for one model or for each."""
     return f"""
-    SELECT t.*, model_name, cluster_id, {squared_distance("features", "centroid")} AS cost, sqrt(cost) AS distance
-    FROM {table} AS t, centroids WHERE {f"model_name = '{model}'" if model else "true"}
-    QUALIFY row_number() OVER (PARTITION BY {key}, model_name ORDER BY cost, cluster_id) = 1
+    SELECT t.*, model_name, best.cluster_id AS cluster_id, best.cost AS cost, sqrt(best.cost) AS distance
+    FROM {table} AS t JOIN (
+        SELECT {key}, model_name,
+               min(struct_pack(cost := {squared_distance("features", "centroid")}, cluster_id)) AS best
+        FROM {table}, centroids WHERE {f"model_name = '{model}'" if model else "true"} GROUP BY ALL
+    ) USING ({key})
     """
 
 

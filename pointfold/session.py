@@ -30,13 +30,16 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 
 @contextmanager
 def overridden(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change a session setting for the length of a block."""
-    before = spark.conf.get(key)
+    """Change a session setting until the `with` ends."""
+    before = spark.conf.get(key, None)
     spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:

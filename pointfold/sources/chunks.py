@@ -6,13 +6,12 @@ Chunk-by-chunk jobs would otherwise scan the whole input once per chunk.
 import logging
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pointfold.models import collect_bounded
+from pointfold.bounded import collect_bounded, small_frame
 from pointfold.operators.lines import BLANK, last_lines, parse_lines
-from pointfold.sources.storage import Location, cached, write_and_read
+from pointfold.storage import Location, cached, write_and_read
 
 logger = logging.getLogger(__name__)
 
@@ -35,7 +34,7 @@ class Chunks:
     ids: list[int]
 
     def __getitem__(self, round_id: int) -> DataFrame:
-        return self.frame.where(f"round_id = {round_id}").select("point_id", "features")
+        return self.frame.where(f"round_id = {round_id}").drop("round_id")
 
 
 def stage_table(points: DataFrame, path: str) -> Chunks:
@@ -46,24 +45,30 @@ def stage_table(points: DataFrame, path: str) -> Chunks:
     return Chunks(staged, sorted(int(name.removeprefix("round_id=")) for name in folders))
 
 
-def stage_text(lines: DataFrame, dimension: int, path: str) -> tuple[Chunks, list[TextFile]]:
+def stage_text(lines: DataFrame, dimension: int, path: str, keep_order: bool = False) -> tuple[Chunks, list[TextFile]]:
     """Stage each file that has a valid line as one chunk, numbered from 1 in byte order of name.
 
-    Within a file an id's last valid line counts. All files are listed, in the same order.
+    Within a file an id's last valid line counts. With `keep_order` the points keep a `position`.
+    Returns the chunks and the file behind each.
     """
-    with cached(last_lines(parse_lines(lines, dimension))) as points:
-        counts = points.groupBy("file_name").agg(
-            F.expr("sum(IF(fault IS NULL, n_lines, 0)) AS n_lines"),
-            F.expr("count(point_id) AS n_points"),
-            F.expr(f"sum(IF(fault != '{BLANK}', n_lines, 0)) AS n_rejected"),
-        )
-        files = [TextFile(*row) for row in sorted(collect_bounded(counts, 16, "the list of files"))]
-        names = [file.file_name for file in files if file.n_points]
-        ids = list(range(1, len(names) + 1))
-        numbers = pa.table({"file_name": pa.array(names, pa.string()), "round_id": pa.array(ids, pa.int32())})
-        numbered = points.where("fault IS NULL").join(F.broadcast(lines.sparkSession.createDataFrame(numbers)), "file_name")
-        staged = write_and_read(numbered.select("point_id", "features", "round_id"), path, partition_by="round_id")
+    distinct = last_lines(parse_lines(lines, dimension))
+    with cached(distinct if keep_order else distinct.drop("position")) as points:
+        files = [file for file in _count_files(points) if file.n_points]
+        names = dict(enumerate((file.file_name for file in files), 1))
+        numbers = small_frame(lines.sparkSession, names.items(), "round_id int, file_name string")
+        numbered = points.where("fault IS NULL").join(F.broadcast(numbers), "file_name")
+        staged = write_and_read(numbered.drop("file_name", "fault", "n_lines"), path, partition_by="round_id")
+    return Chunks(staged, list(names)), files
+
+
+def _count_files(points: DataFrame) -> list[TextFile]:
+    counts = points.groupBy("file_name").agg(
+        F.expr("sum(IF(fault IS NULL, n_lines, 0)) AS n_lines"),
+        F.expr("count(point_id) AS n_points"),
+        F.expr(f"sum(IF(fault != '{BLANK}', n_lines, 0)) AS n_rejected"),
+    )
+    files = [TextFile(*row) for row in sorted(collect_bounded(counts, values_per_row=16, what="the list of files"))]
     for file in files:
         if file.n_rejected:
             logger.info("Dropped %d invalid lines of %s", file.n_rejected, file.file_name)
-    return Chunks(staged, ids), files
+    return files

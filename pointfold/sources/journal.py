@@ -4,10 +4,12 @@ import json
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 
-from pointfold.models import collect_bounded
-from pointfold.sources.storage import Location, OwnFolder
+from pointfold.bounded import collect_bounded, small_frame
+from pointfold.storage import Location, OwnFolder, write_table
+
+# What a few fields of a record count for against the limit on collected values.
+_VALUES_PER_STEP = 16
 
 
 class Journal:
@@ -27,19 +29,22 @@ class Journal:
         self.version = int(names[-1].removesuffix(".json")) if names else 0
         self.latest: dict | None = json.loads((self._records / names[-1]).read_text()) if names else None
 
-    def commit(self, record: dict, position: list | None = None) -> None:
+    def commit(self, record: dict, delivery: int = -1, item: str | int = "") -> None:
         """Finish a step. The stored record gains a `version`, counted from 1.
 
-        `position` tells how far into its input the job has got, and must rise from step to step.
+        `delivery` and `item` say which input the step dealt with, such as a micro-batch and a file
+        in it. Deliveries are numbered in rising order.
         """
-        record = {**record, "version": self.version + 1, "position": position}
+        record = {**record, "version": self.version + 1, "delivery": delivery, "item": str(item)}
         self._records.publish_text(f"{record['version']:012d}.json", json.dumps(record))
         self.version, self.latest = record["version"], record
 
-    def has_passed(self, position: list) -> bool:
-        """Whether the input at this position was dealt with by a committed step."""
-        reached = self.latest and self.latest["position"]
-        return bool(reached) and position <= reached
+    def items_done(self, delivery: int) -> set[str]:
+        """The items of a delivery that committed steps dealt with. Free for a new delivery."""
+        if self.latest is None or self.latest["delivery"] < delivery:
+            return set()
+        done = self.history("delivery long, item string").where(f"delivery = {delivery}")
+        return {step.item for step in collect_bounded(done, _VALUES_PER_STEP, f"the history at {self.path}")}
 
     def history(self, fields: str) -> DataFrame:
         """The `version` and the declared fields of every record up to `latest`."""
@@ -48,12 +53,12 @@ class Journal:
 
     def steps(self, fields: str) -> list[Row]:
         """The rows of `history`, oldest first."""
-        return sorted(collect_bounded(self.history(fields), 16, f"the history at {self.path}"))
+        return sorted(collect_bounded(self.history(fields), _VALUES_PER_STEP, f"the history at {self.path}"))
 
     def write(self, table: str, frame: DataFrame) -> str:
         """Write a new part of a table and return its name, for the next record to refer to."""
         folder = OwnFolder(self.spark, f"{self.path}/{table}", f"{self.version + 1:06d}")
-        frame.write.parquet(folder.path)
+        write_table(frame, folder.path)
         part = f"{table}/{folder.name}"
         self._own_parts[part] = folder
         return part
@@ -73,5 +78,5 @@ class Journal:
 
     def _load(self, file_format: str, paths: list[str], schema: str) -> DataFrame:
         if not paths:
-            return self.spark.range(0).select(F.inline(F.lit(None).cast(f"array<struct<{schema}>>")))
+            return small_frame(self.spark, [], schema)
         return self.spark.read.load(paths, format=file_format, schema=schema)

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from pointfold.sources.journal import Journal
 
+# More waiting upserts than this are joined into one, so that reading stays quick.
+MAX_WAITING_PARTS = 32
+
 
 class KeyedTable:
     """A stored table plus the upserts that have not been folded into it yet.
@@ -29,7 +32,12 @@ class KeyedTable:
         """The current rows, one per key."""
         if not self.exists:
             raise FileNotFoundError(f"no table has been written to {self._journal.path}")
-        return self._rows(self._journal.latest)
+        state = self._journal.latest
+        stored = self._journal.read([state["rows"]], state["schema"])
+        if not state["upserts"]:
+            return stored
+        newer = self._newest_upserts(state).drop("_version")
+        return newer.unionByName(stored.join(newer, state["key"], "left_anti"))
 
     def create_if_absent(self, rows: DataFrame) -> Self:
         """Store the first rows, which must have distinct keys, unless the table exists already."""
@@ -42,31 +50,44 @@ class KeyedTable:
         if not self.exists:
             self.replace(rows)
             return
-        journal, state = self._journal, self._journal.latest
-        part = journal.write("upserts", rows.withColumn("_version", F.lit(journal.version).cast("long")))
-        waiting = state["waiting_bytes"] + journal.size(part)
-        state = {**state, "upserts": [*state["upserts"], part], "waiting_bytes": waiting}
-        journal.commit(state)
-        if waiting >= self._rewrite_fraction * state["bytes"]:
-            self.replace(self._rows(state))
+        state = self._journal.latest
+        self._add_upserts(state, rows.withColumn("_version", F.lit(state["version"]).cast("long")))
+        state = self._journal.latest
+        if state["waiting_bytes"] >= self._rewrite_fraction * state["bytes"]:
+            self.replace(self.read())
+        elif len(state["upserts"]) > MAX_WAITING_PARTS:
+            self._add_upserts({**state, "upserts": [], "waiting_bytes": 0}, self._newest_upserts(state))
+            self._supersede(state["upserts"])
 
     def replace(self, rows: DataFrame) -> None:
         """Publish a new version of the whole table. Readers see the old or the new one, never a mix."""
         journal, replaced = self._journal, self._journal.latest
         part = journal.write("rows", rows)
         schema = ", ".join(f"`{name}` {data_type}" for name, data_type in rows.dtypes)
-        journal.commit({"schema": schema, "rows": part, "bytes": journal.size(part), "upserts": [], "waiting_bytes": 0})
-        # Readers may still be on the version just replaced, so only the one before it goes.
-        journal.discard(self._superseded)
-        self._superseded = [replaced["rows"], *replaced["upserts"]] if replaced else []
+        stored = {"key": self._key, "schema": schema, "rows": part, "bytes": journal.size(part)}
+        journal.commit({**stored, "upserts": [], "waiting_bytes": 0})
+        self._supersede([replaced["rows"], *replaced["upserts"]] if replaced else [])
 
-    def _rows(self, state: dict) -> DataFrame:
-        stored = self._journal.read([state["rows"]], state["schema"])
-        if not state["upserts"]:
-            return stored
-        newer = self._journal.read(state["upserts"], f"{state['schema']}, _version long")
-        untouched = stored.join(newer.select(self._key), self._key, "left_anti")
-        if len(state["upserts"]) > 1:
-            newest = F.max_by(F.struct(*stored.columns), "_version").alias("newest")
-            newer = newer.groupBy(self._key).agg(newest).select("newest.*")
-        return newer.select(*stored.columns).unionByName(untouched)
+    def _add_upserts(self, state: dict, rows: DataFrame) -> None:
+        part = self._journal.write("upserts", rows)
+        waiting = state["waiting_bytes"] + self._journal.size(part)
+        self._journal.commit({**state, "upserts": [*state["upserts"], part], "waiting_bytes": waiting})
+
+    def _newest_upserts(self, state: dict) -> DataFrame:
+        upserts = self._journal.read(state["upserts"], f"{state['schema']}, _version long")
+        if len(state["upserts"]) == 1:
+            return upserts
+        newest = F.max_by(F.struct(*upserts.columns), "_version").alias("newest")
+        return upserts.groupBy(state["key"]).agg(newest).select("newest.*")
+
+    def _supersede(self, parts: list[str]) -> None:
+        # Readers may still be on the parts just replaced, so only those replaced before them go.
+        self._journal.discard(self._superseded)
+        self._superseded = parts
+
+
+def publish(rows: DataFrame, path: str, key: str = "point_id") -> DataFrame:
+    """Make the rows the current version of the `KeyedTable` at `path`, and return them as stored."""
+    table = KeyedTable(rows.sparkSession, path, key)
+    table.replace(rows)
+    return table.read()

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointfold.models import OUTLIER
-from pointfold.sources.storage import materialize
 from pointfold.sources.text import read_lines, with_line_numbers
+from pointfold.storage import materialize
 
 
 def write_label_json(labels: DataFrame, path: str, mode: str | None = None) -> None:

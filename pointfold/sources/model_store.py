@@ -6,7 +6,8 @@ from operator import itemgetter
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointfold.models import Centroids, collect_bounded
+from pointfold.bounded import collect_bounded
+from pointfold.models import Centroids
 
 MODEL_SCHEMA = "model_name string, cluster_id long, centroid array<double>"
 SUMMARY_SCHEMA = "tier string, cluster_id long, n long, sums array<double>, sumsqs array<double>"

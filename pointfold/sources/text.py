@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pointfold.operators.lines import visible_files
 from pointfold.operators.ranking import number_pieces
-from pointfold.sources.storage import Location
+from pointfold.storage import Location
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -94,7 +94,7 @@ class Outputs:
 
     def write(self, name: str, frame: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write a table that must not exist yet and return what was written."""
-        return write_and_read(frame.coalesce(1) if frame.isLocal() else frame, self.path(name), partition_by)
+        return write_and_read(frame, self.path(name), partition_by)
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -104,7 +104,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def temporary_path(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """A new path in the cluster's shared folder. Its contents last until the block ends."""
+    """A new path in the cluster's shared folder. Its contents last until the `with` ends."""
     folder = OwnFolder(spark, scratch_root(spark), purpose)
     try:
         yield folder.path
@@ -143,16 +143,21 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def write_table(frame: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Write a new Parquet table. Rows that are held locally, such as a model's, make one file."""
+    (frame.coalesce(1) if frame.isLocal() else frame).write.parquet(path, partitionBy=partition_by)
+
+
 def write_and_read(frame: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Write a new Parquet table and return what was written."""
-    frame.write.parquet(path, partitionBy=partition_by)
+    """`write_table`, returning what was written."""
+    write_table(frame, path, partition_by)
     written = frame.sparkSession.read.schema(frame.schema).parquet(path)
     return written.select(*frame.columns) if partition_by else written
 
 
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Cache a DataFrame for the length of a block. Lost partitions are recomputed."""
+    """Cache a DataFrame until the `with` ends. Lost partitions are recomputed."""
     if frame.is_cached:
         yield frame
         return

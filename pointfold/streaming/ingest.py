@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pointfold.operators.lines import BLANK, parse_lines, rejected_lines, valid_points
 from pointfold.session import concurrently
 from pointfold.sources.journal import Journal
-from pointfold.sources.storage import temporary_path, write_and_read
 from pointfold.sources.text import with_line_numbers, with_positions
+from pointfold.storage import temporary_path, write_and_read
 from pointfold.streaming.runner import start
 
 _SCHEMAS = {
@@ -28,18 +28,18 @@ def ingest_stream(lines: DataFrame, dimension: int, path: str, every: str | None
     journal = Journal(lines.sparkSession, path)
 
     def process(batch: DataFrame, number: int) -> None:
-        if journal.has_passed([number]):
+        if journal.items_done(number):
             return
-        parsed = parse_lines(with_positions(batch), dimension).withColumn("line", F.expr("IF(fault IS NULL, NULL, line)"))
+        parsed = parse_lines(with_positions(batch), dimension)
         with temporary_path(journal.spark, "parsed") as staging:
-            parsed = write_and_read(parsed, staging)
+            parsed = write_and_read(parsed.withColumn("line", F.expr("IF(fault IS NULL, NULL, line)")), staging)
             tables = {
                 "points": valid_points(parsed),
                 "quarantine": rejected_lines(with_line_numbers(parsed)),
                 "files": _account(parsed),
             }
             parts = concurrently(journal.spark, *(partial(journal.write, *table) for table in tables.items()))
-        journal.commit(dict(zip(tables, parts)), [number])
+        journal.commit(dict(zip(tables, parts)), number)
 
     return start(lines, path, process, every)
 

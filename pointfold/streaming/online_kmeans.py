@@ -10,7 +10,7 @@ from pointfold.operators.scoring import nearest_centroid
 from pointfold.operators.statistics import summarize
 from pointfold.sources.chunks import stage_table
 from pointfold.sources.journal import Journal
-from pointfold.sources.storage import temporary_path
+from pointfold.storage import temporary_path
 from pointfold.streaming.runner import start
 
 _PUBLISHED_SCHEMA = "round_no int, cluster_id long, centroid array<double>, n long"
@@ -25,11 +25,12 @@ def learn_from_stream(points: DataFrame, model: Centroids, path: str, every: str
     journal = Journal(points.sparkSession, path)
 
     def process(batch: DataFrame, number: int) -> None:
+        done = journal.items_done(number)
         with temporary_path(journal.spark, "chunks") as staging:
             chunks = stage_table(batch, staging)
             for round_no in chunks.ids:
-                if not journal.has_passed([number, round_no]):
-                    journal.commit(_learn(journal, model, chunks[round_no], round_no), [number, round_no])
+                if str(round_no) not in done:
+                    journal.commit(_learn(journal, model, chunks[round_no], round_no), number, round_no)
 
     return start(as_points(points, model.dimension), path, process, every)
 
@@ -51,7 +52,7 @@ def _learn(journal: Journal, initial: Centroids, chunk: DataFrame, round_no: int
     published = _centres(initial, received).to_frame(
         journal.spark, n=received.counts, round_no=np.full(len(initial), round_no, dtype=np.int32)
     )
-    return {"round_no": round_no, "received": received.to_rows(), "model": journal.write("models", published.coalesce(1))}
+    return {"round_no": round_no, "received": received.to_rows(), "model": journal.write("models", published)}
 
 
 def _centres(initial: Centroids, received: Summaries) -> Centroids:

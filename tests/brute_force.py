@@ -41,7 +41,8 @@ class Clustering:
 
     @property
     def groups(self):
-        return [[id_ for id_, own in self.labels.items() if own == label] for label in sorted(set(self.labels.values()))]
+        labels = sorted(set(self.labels.values()))
+        return [[id_ for id_, own in self.labels.items() if own == label] for label in labels]
 
 
 def kmeans(points, k=None, first=None, centres=None, weights=None, max_iterations=20, few=0, share=0.0):
@@ -99,6 +100,7 @@ def match(vector, summaries):
 @dataclass
 class Incremental:
     k: int
+    one_by_one: bool = False
     main: dict = field(default_factory=dict)
     side: dict = field(default_factory=dict)
     loose: dict = field(default_factory=dict)
@@ -109,7 +111,8 @@ class Incremental:
         """Process a chunk. Points are known by (id, round_id) from here on."""
         chunk = {(id_, round_id): vector for id_, vector in chunk.items()}
         if self.places:
-            self.route(chunk)
+            for piece in [{key: vector} for key, vector in chunk.items()] if self.one_by_one else [chunk]:
+                self.route(piece)
             seen = len(self.loose) + self.size(self.main) + self.size(self.side)
             if len(self.loose) > max(50 * self.k, seen / 100):
                 self.compress(self.loose, merge=True)

@@ -75,10 +75,10 @@ def fail_commit(monkeypatch):
     def arm(number):
         calls = itertools.count(1)
 
-        def failing(*arguments):
+        def failing(*arguments, **options):
             if next(calls) == number:
                 raise ConnectionError("made-up failure")
-            commit(*arguments)
+            commit(*arguments, **options)
 
         monkeypatch.setattr(Journal, "commit", failing)
 

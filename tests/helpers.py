@@ -73,8 +73,8 @@ def continue_saved_run(folder):
     return run
 
 
-def run_on_chunks(k, chunks):
-    run = brute_force.Incremental(k)
+def run_on_chunks(k, chunks, one_by_one=False):
+    run = brute_force.Incremental(k, one_by_one)
     for round_id, chunk in chunks:
         run.add(round_id, chunk)
     return run
@@ -88,7 +88,8 @@ def summaries_of(*clusters):
 
 def point_frame(spark, points, **columns):
     vectors = pa.array([list(map(float, vector)) for vector in points.values()], made_up.VECTOR)
-    return spark.createDataFrame(pa.table({"point_id": pa.array(list(points), pa.int64()), "features": vectors, **columns}))
+    ids = pa.array(list(points), made_up.ID)
+    return spark.createDataFrame(pa.table({"point_id": ids, "features": vectors, **columns}))
 
 
 def joined_parts(folder):

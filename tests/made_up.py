@@ -78,17 +78,20 @@ def awkward_tables() -> dict[str, list[tuple]]:
     def of(cluster):
         return [row for row, own in zip(rows[:700], truth) if own == cluster]
 
-    points = [(id_, pick(17, 17, None, int(rng.integers(200))), pick(2, 5, 5, 6, 9, None), row) for id_, row in zip(ids, rows)]
+    points = [
+        (id_, pick(17, 17, None, int(rng.integers(200))), pick(2, 5, 5, 6, 9, None), row) for id_, row in zip(ids, rows)
+    ]
     points += [(10**6 + number, 999, 3, vector) for number, vector in enumerate(BROKEN_VECTORS)]
     points += [(2 * 10**6, 17, 2, [0.0] * 9), (2 * 10**6 + 1, 17, 5, [2.0] * 9)]
     day = 86_400_000_000
     updates = [
-        (number, pick(ids[0], pick(*ids[:60]), 5 * 10**6 + number, None), pick(None, day - 1, day, 9 * day), rows[number])
-        for number in range(300)
+        (number, pick(ids[0], pick(*ids[:60]), 5 * 10**6 + number, None), pick(None, day - 1, day, 9 * day), row)
+        for number, row in enumerate(rows[:300])
     ]
     updates += [(900 + number, ids[0], 20 * day, vector) for number, vector in enumerate(BROKEN_VECTORS)]
     lines = [("data2", 3 * number, line) for number, (line, _) in enumerate(JUDGED_LINES)]
-    lines += [("data10", 1, f"7,0{_EIGHT}"), ("Data", 1, f"13,4{_EIGHT}"), ("_SUCCESS", 1, "x"), (".old", 1, f"7,1{_EIGHT}")]
+    lines += [("data10", 1, f"7,0{_EIGHT}"), ("Data", 1, f"13,4{_EIGHT}")]
+    lines += [("_SUCCESS", 1, "x"), (".old", 1, f"7,1{_EIGHT}")]
     placements = [(10**7 + number, pick(1, 2), "DS", pick(0, 4)) for number in range(40)]
     placements += [(id_, 4, "CS", pick(0, 1, 2, 3, 8)) for id_ in ids[:30]] + [(id_, 1, "RS", None) for id_ in ids[:9]]
     placements += [(ids[9], 2, "CS", 9)] + [(2 * 10**7 + number, 4, "RS", None) for number in range(320)]
@@ -106,7 +109,8 @@ def awkward_tables() -> dict[str, list[tuple]]:
         + [(ids[200], 50), (4 * 10**6, 1)],
         "centroids": [("current", 9, [1.0] * 9), ("current", 3, [-1.0] * 9), ("current", 12, [1e7] * 9)]
         + [("current", 20 - number, rows[number // 2]) for number in range(6)]
-        + [(name, 2 * number, rows[number]) for name, size in (("fine", 20), ("codebook", 150)) for number in range(size)]
+        + [("fine", 2 * number, rows[number]) for number in range(20)]
+        + [("codebook", 2 * number, rows[number]) for number in range(150)]
         + [("previous", 5, rows[0])],
         "cluster_summaries": [
             summary("DS", 0, of(1)),

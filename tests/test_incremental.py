@@ -16,6 +16,7 @@ from pointfold.queries import incremental as jobs
 from pointfold.sources.journal import Journal
 from pointfold.sources.report_csv import REPORT_COLUMNS, read_report_csv
 from pointfold.sources.tables import Tables
+from pointfold.sources.text import read_lines
 from tests import brute_force, made_up
 from tests.helpers import (
     assert_rows,
@@ -52,7 +53,7 @@ def test_gate_is_strict_skips_lone_points_and_floors_the_variance(spark):
 def test_summaries_follow_the_points_only_when_routing_adaptively(spark):
     tiers, chunk = Tiers(summaries_of([[1], [-1]]), Summaries.empty(1)), point_frame(spark, {1: [1.9], 2: [2.5]})
     assert_rows(route(chunk, tiers).drop("features"), [(1, "DS", 0), (2, "RS", None)])
-    assert_rows(route_adaptively(chunk, tiers, ["point_id"])[0], [(1, "DS", 0), (2, "DS", 0)])
+    assert_rows(route_adaptively(chunk, tiers, ["point_id"])[0].drop("features"), [(1, "DS", 0), (2, "DS", 0)])
 
 
 def test_groups_merge_into_clusters_as_earlier_groups_left_them():
@@ -87,6 +88,13 @@ def test_fit_from_scratch(spark, tables_dir):
     assert_rows(jobs.incremental_fit_repeatable(spark, tables_dir), expected)
 
 
+def test_adaptive_fit_agrees_with_point_by_point(spark, tables_dir):
+    chunks = [(round_no, dict(sorted(chunk.items()))) for round_no, chunk in read_chunks(tables_dir)]
+    expected = {(id_, tier, label) for _, id_, tier, _, label in run_on_chunks(6, chunks, one_by_one=True).labels()}
+    found = set(jobs.incremental_fit_adaptive(spark, tables_dir).collect())
+    assert len(found) == len(expected) and len(found - expected) <= 0.01 * len(expected)
+
+
 def test_resume_from_saved_tables(spark, tables_dir, tmp_path):
     expected = continue_saved_run(tables_dir)
     labels = jobs.incremental_resume(spark, tables_dir, tmp_path)
@@ -155,7 +163,7 @@ def test_adaptive_routing_without_tolerance_is_point_by_point(spark, folders):
     points = tables.points()
     order = [points.round_no.asc_nulls_last(), "point_id"]
     placed, _ = route_adaptively(points, tables.tiers(), order, max_growth=0, main_tolerance=0, side_tolerance=0)
-    assert_rows(placed, [(id_, *place) for id_, place in one_by_one(folders["tiny"]).places.items()])
+    assert_rows(placed.drop("features"), [(id_, *place) for id_, place in one_by_one(folders["tiny"]).places.items()])
 
 
 @pytest.fixture
@@ -178,6 +186,26 @@ def test_file_job_writes_labels_and_report(spark, chunk_folder, tmp_path):
     assert_rows(run.report().select("file_name", "n_rejected"), [("data1", 2), ("data10", 2), ("data2", 2)])
 
 
+def test_adaptive_file_job_follows_the_order_of_the_lines(spark, tmp_path):
+    # A widening cluster whose ids fall, so that only the order of the lines lets it keep up.
+    chunks = [{id_: [id_ % 3 - 1.0] for id_ in range(100)}, {999 - n: [(-1) ** n * 1.01**n] for n in range(120)}]
+    for number, chunk in enumerate(chunks):
+        made_up.write_text(tmp_path / "in" / f"data{number}", chunk)
+    run = run_incremental_job(spark, tmp_path / "in", 1, tmp_path / "labels", tmp_path / "report", adaptive=True)
+    expected = run_on_chunks(1, enumerate(chunks, 1), one_by_one=True)
+    assert_rows(run.labels().drop("outcome"), expected.labels())
+    frozen = run_on_chunks(1, enumerate(chunks, 1))
+    assert run.tiers.main.n_points > frozen.size(frozen.main)
+
+
+def test_file_that_turns_up_late_is_not_mistaken_for_a_finished_one(spark, tmp_path):
+    for name, id_ in (("b", 1), ("a", 2)):
+        made_up.write_text(tmp_path / "in" / name, {id_: [id_]})
+        run = IncrementalRun(spark, tmp_path / "state", Settings(1, 1))
+        run.add_text(read_lines(spark, tmp_path / "in"))
+    assert_rows(run.report().select("round_id", "file_name", "points_seen"), [(1, "b", 1), (2, "a", 2)])
+
+
 def test_file_job_continues_after_dying_before_a_commit(spark, chunk_folder, tmp_path, fail_commit):
     arguments = (spark, chunk_folder, 2, tmp_path / "labels", tmp_path / "report")
     fail_commit(2)

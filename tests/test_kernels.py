@@ -47,7 +47,8 @@ def test_spreading_stops_at_the_distinct_points():
 def test_summaries_of_disjoint_points_add_up():
     rng = np.random.default_rng(0)
     points, labels = rng.integers(9, size=(50, 3)).astype(float), rng.integers(4, size=50)
-    first, second = (Summaries(np.arange(4), tally(labels[part], points[part], 4)) for part in (slice(20), slice(20, 50)))
+    first = Summaries(np.arange(4), tally(labels[:20], points[:20], 4))
+    second = Summaries(np.arange(4), tally(labels[20:], points[20:], 4))
     assert np.array_equal((first + second).totals, tally(labels, points, 4))
 
 

@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import Row
 
-from pointfold.models import Centroids, ModelTooLargeError
+from pointfold.bounded import ModelTooLargeError
+from pointfold.models import Centroids
 from pointfold.operators import blocks as packing
 from pointfold.operators import per_group
 from pointfold.operators.kmeans import fit_kmeans
@@ -14,6 +15,7 @@ from pointfold.operators.seeding import Traversal, traverse
 from pointfold.plans.warm_start import warm_start
 from pointfold.queries import kmeans as jobs
 from pointfold.sources.journal import Journal
+from pointfold.sources.keyed_table import KeyedTable
 from pointfold.sources.model_store import load_model
 from pointfold.sources.tables import Tables
 from tests import brute_force, made_up
@@ -92,12 +94,14 @@ def test_early_stop(spark, tables_dir):
 def test_embeddings(spark, tables_dir):
     labels = brute_force.kmeans(read_points(tables_dir, "embeddings", 1, 64), 10).labels
     sizes = Counter(labels.values())
-    assert_rows(jobs.embeddings_kmeans(spark, tables_dir), [(id_, label, sizes[label]) for id_, label in labels.items()])
+    expected = [(id_, label, sizes[label]) for id_, label in labels.items()]
+    assert_rows(jobs.embeddings_kmeans(spark, tables_dir), expected)
 
 
 def test_wide_vectors(spark, tables_dir):
     fit = brute_force.kmeans(read_points(tables_dir, "wide_points", 1, 256), 20)
-    assert_rows(jobs.kmeans_wide(spark, tables_dir), [(id_, label, fit.distances[id_]) for id_, label in fit.labels.items()])
+    expected = [(id_, label, fit.distances[id_]) for id_, label in fit.labels.items()]
+    assert_rows(jobs.kmeans_wide(spark, tables_dir), expected)
 
 
 def test_k_sweep(spark, tables_dir):
@@ -120,7 +124,8 @@ def test_warm_start_writes_the_refreshed_model(spark, tables_dir, tmp_path):
     fit = brute_force.kmeans(read_points(tables_dir), centres=read_model(tables_dir, "current"))
     expected = [(id_, dim, centre[dim], fit.sizes[id_]) for id_, centre in fit.centres.items() for dim in range(9)]
     assert_rows(jobs.kmeans_warm_start(spark, tables_dir, tmp_path), expected)
-    assert load_model(spark.read.parquet(f"{tmp_path}/centroids"), "current", 9).ids.tolist() == sorted(fit.centres)
+    stored = KeyedTable(spark, tmp_path / "centroids").read()
+    assert load_model(stored, "current", 9).ids.tolist() == sorted(fit.centres)
 
 
 def test_warm_start_continues_after_a_stop(spark, tmp_path):
@@ -130,12 +135,16 @@ def test_warm_start_continues_after_a_stop(spark, tmp_path):
     assert warm_start(frame, model, tmp_path, StopRule(max_iterations=2)).iterations == 2 < len(expected.trace)
     assert_rows([vars(step).values() for step in warm_start(frame, model, tmp_path).trace], expected.trace)
     assert Journal(spark, tmp_path).version == len(expected.trace)
+    with pytest.raises(ValueError, match="another model"):
+        warm_start(frame, model.take([0, 1]), tmp_path)
 
 
 def test_fit_and_score(spark, tables_dir):
     fit, updates = brute_force.kmeans(read_points(tables_dir), 10), read_points(tables_dir, "point_updates")
-    gaps = brute_force.squared(list(updates.values()), [c for name, c in sorted(fit.centres.items()) if fit.sizes[name]])
-    assert_rows(jobs.kmeans_fit_and_score(spark, tables_dir), zip(updates, gaps.argmin(axis=1), np.sqrt(gaps.min(axis=1))))
+    model = [centre for name, centre in sorted(fit.centres.items()) if fit.sizes[name]]
+    gaps = brute_force.squared(list(updates.values()), model)
+    expected = zip(updates, gaps.argmin(axis=1), np.sqrt(gaps.min(axis=1)))
+    assert_rows(jobs.kmeans_fit_and_score(spark, tables_dir), expected)
 
 
 def test_standardized(spark, tables_dir, tmp_path):

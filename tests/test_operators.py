@@ -6,15 +6,17 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pointfold import models
+from pointfold import bounded
+from pointfold.bounded import ModelTooLargeError, small_frame
 from pointfold.functions.draws import random_rank
-from pointfold.models import Centroids, ModelTooLargeError, Summaries, small_frame
+from pointfold.models import Centroids, Summaries
+from pointfold.operators import labels as label_operators
 from pointfold.operators.classes import agreement, classify, learn_class_summaries
 from pointfold.operators.joins import join_group_facts
 from pointfold.operators.points import InvalidPointError, as_points, random_point, random_points, split_sample
 from pointfold.operators.ranking import number_rows
-from pointfold.operators.scoring import euclidean_distances
-from pointfold.operators.statistics import summarize
+from pointfold.operators.scoring import euclidean_distances, nearest_centroid, nearest_in_table
+from pointfold.operators.statistics import fit_scaling, standardize, summarize
 from pointfold.queries.preparation import random_seed_point
 from pointfold.sources.tables import Tables
 from tests import brute_force, made_up
@@ -57,6 +59,8 @@ def test_long_vectors_take_the_looping_expressions(spark):
     distances = np.sqrt(brute_force.squared(vectors, expected.means))
     found = euclidean_distances(points, Centroids.numbered(expected.means))
     assert_rows(found, [(*pair, distance) for pair, distance in np.ndenumerate(distances)])
+    scaled = standardize(points, *fit_scaling(points, 70)).drop("cluster_id")
+    assert_rows(scaled, enumerate(((vectors - vectors.mean(axis=0)) / vectors.std(axis=0)).tolist()))
 
 
 @pytest.mark.usefixtures("fragmented")
@@ -70,15 +74,31 @@ def test_too_many_groups_to_broadcast_are_joined_by_size(spark):
 @pytest.mark.usefixtures("fragmented")
 def test_rows_of_a_dominant_group_are_numbered_across_partitions(spark):
     rows = spark.range(1000).selectExpr("-id AS value", "IF(id < 990, 'large', 'small') AS name")
-    expected = [(-id_, "large", 990 - id_, 990) if id_ < 990 else (-id_, "small", 1000 - id_, 10) for id_ in range(1000)]
+    expected = [(-id_, "large", 990 - id_, 990) for id_ in range(990)]
+    expected += [(-id_, "small", 1000 - id_, 10) for id_ in range(990, 1000)]
     assert_rows(number_rows(rows, ["value"], within=["name"]), expected)
 
 
+def test_too_many_clusters_for_one_task_are_renumbered_across_tasks(spark, folders, monkeypatch):
+    assignments = Tables(spark, folders["awkward"])["assignments"]
+    expected = label_operators.dense_relabel(assignments).collect()
+    monkeypatch.setattr(label_operators, "FEW_CLUSTERS", 2)
+    assert_rows(label_operators.dense_relabel(assignments), expected)
+
+
+def test_model_too_large_to_ship_is_applied_in_pieces(spark, folders, monkeypatch):
+    tables = Tables(spark, folders["awkward"])
+    points, model = as_points(tables["points"], 9, on_invalid="null"), tables.model("current")
+    expected, stored = nearest_centroid(points, model).collect(), model.to_frame(spark).orderBy(F.desc("cluster_id"))
+    monkeypatch.setattr(bounded, "MAX_MODEL_VALUES", 3 * 9)
+    assert_rows(nearest_in_table(points, stored, 9), expected)
+
+
 def test_oversized_and_missing_models_are_refused(spark, folders, monkeypatch):
     tables = Tables(spark, folders["awkward"])
     with pytest.raises(LookupError, match="unknown"):
         tables.model("unknown")
-    monkeypatch.setattr(models, "MAX_MODEL_VALUES", 100)
+    monkeypatch.setattr(bounded, "MAX_MODEL_VALUES", 100)
     assert len(tables.model("current")) == 9
     with pytest.raises(ModelTooLargeError):
         tables.model("codebook")
@@ -103,6 +123,7 @@ def test_agreement_by_hand(spark, clusters, classes, scores):
 def test_classifier_is_right_on_held_out_points_and_refuses_strangers(spark):
     vectors, truth = made_up.blobs(600)
     points = point_frame(spark, {**dict(enumerate(vectors)), 600: np.full(9, 500)})
-    learned = learn_class_summaries(points, small_frame(spark, enumerate(truth[:300]), "point_id long, class_id long"), 9)
+    classes = small_frame(spark, enumerate(truth[:300]), "point_id long, class_id long")
+    learned = learn_class_summaries(points, classes, 9)
     held_out = classify(points.where("point_id >= 300"), learned).drop("distance")
     assert_rows(held_out, [*enumerate(truth[300:], 300), (600, None)])

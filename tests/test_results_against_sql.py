@@ -29,5 +29,5 @@ def test_job_matches_its_statement_across_many_tasks(spark, folders, name):
 
 @pytest.mark.parametrize("name", sorted(JOBS.keys() - STATEMENTS.keys()))
 def test_other_jobs_cope_without_any_point(spark, folders, name):
-    rows_without_points = {"approx_kmeans_refit": 81, "incremental_resume": 1, "kmeans_k_sweep": 6, "recluster_retained": 1}
-    assert len(JOBS[name](spark, folders["barren"]).collect()) == rows_without_points.get(name, 0)
+    remaining = {"approx_kmeans_refit": 81, "incremental_resume": 1, "kmeans_k_sweep": 6, "recluster_retained": 1}
+    assert len(JOBS[name](spark, folders["barren"]).collect()) == remaining.get(name, 0)

@@ -3,12 +3,13 @@ from types import SimpleNamespace
 
 import pytest
 
-from pointfold.models import small_frame
+from pointfold.bounded import small_frame
 from pointfold.plans.merges import upsert_points
 from pointfold.queries import incremental, labels, preparation
+from pointfold.sources import keyed_table
 from pointfold.sources.journal import Journal
 from pointfold.sources.keyed_table import KeyedTable
-from pointfold.sources.storage import scratch_path, scratch_root, temporary_path
+from pointfold.storage import scratch_path, scratch_root, temporary_path
 from tests.helpers import assert_rows, point_frame, read_rows
 
 LABELS = "point_id long, cluster_id long"
@@ -29,12 +30,12 @@ def test_a_cluster_must_name_a_shared_folder():
 
 def test_journal_refuses_a_second_writer(spark, tmp_path):
     first, second = Journal(spark, tmp_path), Journal(spark, tmp_path)
-    first.commit({"writer": 1}, [0, "b"])
+    first.commit({"writer": 1}, delivery=0, item="b")
     with pytest.raises(FileExistsError):
-        second.commit({"writer": 2})
+        second.commit({"writer": 2}, delivery=0, item="a")
     reopened = Journal(spark, tmp_path)
     assert_rows(reopened.history("writer int"), [(1, 1)])
-    assert [reopened.has_passed(position) for position in ([0, "a"], [0, "b"], [0, "c"], [1, "a"])] == [1, 1, 0, 0]
+    assert (reopened.items_done(0), reopened.items_done(1)) == ({"b"}, set())
 
 
 def test_journal_removes_only_parts_that_it_wrote(spark, tmp_path):
@@ -53,6 +54,15 @@ def test_latest_upsert_wins_before_and_after_a_rewrite(spark, tmp_path, rewrite_
     assert len(list((tmp_path / "rows").iterdir())) == versions_on_disk
 
 
+def test_many_small_upserts_are_joined(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_WAITING_PARTS", 2)
+    table = KeyedTable(spark, tmp_path, rewrite_fraction=100)
+    for number in range(5):
+        table.upsert(small_frame(spark, [(number, number), (-1, number)], LABELS))
+    assert_rows(table.read(), [(-1, 4), *((number, number) for number in range(5))])
+    assert len(Journal(spark, tmp_path).latest["upserts"]) == 2
+
+
 @pytest.mark.parametrize("job", [preparation.points_upsert, incremental.pool_append, incremental.cluster_stats_update])
 def test_replayed_merge_changes_nothing(spark, folders, tmp_path, job):
     first = job(spark, folders["awkward"], tmp_path).collect()

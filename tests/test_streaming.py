@@ -21,7 +21,7 @@ from pointfold.streaming.ingest import ingest_stream, read_ingested
 from pointfold.streaming.measurements import track_assignments, track_cluster_stats, track_daily_outliers
 from pointfold.streaming.online_kmeans import learn_from_stream, published_models
 from tests import brute_force, helpers, made_up
-from tests.helpers import assert_rows, read_chunks, read_model, read_points, read_rows, run_on_chunks, summaries_of
+from tests.helpers import assert_rows, read_chunks, read_model, read_rows, run_on_chunks, summaries_of
 
 
 @pytest.fixture
@@ -71,7 +71,8 @@ def test_file_stream_equals_the_batch_result(spark, tmp_path, crash_and_restart)
     chunks, inbox = list(enumerate(made_up.drifting_chunks(), 1)), tmp_path / "inbox"
 
     def start():
-        return cluster_file_stream(stream_lines(spark, inbox), IncrementalRun(spark, tmp_path / "state", Settings(2, 3)))
+        run = IncrementalRun(spark, tmp_path / "state", Settings(2, 3))
+        return cluster_file_stream(stream_lines(spark, inbox), run)
 
     made_up.write_text(inbox / "data1", chunks[0][1])
     start().awaitTermination()
@@ -87,8 +88,9 @@ def test_file_stream_equals_the_batch_result(spark, tmp_path, crash_and_restart)
 
 
 def test_chunk_stream_continues_a_saved_run(tables, tmp_path, feed):
-    feed("points", lambda stream: cluster_chunk_stream(stream, saved_run(tables, tmp_path / "state"), tables["placements"]))
-    report = saved_run(tables, tmp_path / "state").report().select(*REPORT_COLUMNS)
+    state = tmp_path / "state"
+    feed("points", lambda stream: cluster_chunk_stream(stream, saved_run(tables, state), tables["placements"]))
+    report = saved_run(tables, state).report().select(*REPORT_COLUMNS)
     assert_rows(report, helpers.continue_saved_run(tables.folder).report)
 
 
@@ -96,23 +98,26 @@ def test_compaction_merges_joins_promotes_and_caps():
     side = [[[0.5], [1.5]], [[99], [101]] * 9, [[100], [102]], [[500], [502]], [[520], [522]] * 2, [[900], [902]] * 2]
     tiers = Tiers(summaries_of([[1], [-1]]), summaries_of(*side))
     compacted, moves = compact(tiers, Compaction(max_side_clusters=2, promote_fraction=0.5), DEFAULT_GATE)
-    assert [(move["tier"], move["cluster_id"]) for move in moves] == [("DS", 0), *[("DS", 1)] * 2, *[("CS", 0)] * 2, ("CS", 1)]
+    destinations = [(move["tier"], move["cluster_id"]) for move in moves]
+    assert destinations == [("DS", 0), ("DS", 1), ("DS", 1), ("CS", 0), ("CS", 0), ("CS", 1)]
     assert (compacted.main.counts.tolist(), compacted.side.counts.tolist()) == ([4, 20], [6, 4])
 
 
 def test_compacted_stream_stays_bounded_and_labels_agree_with_summaries(spark, tables, tmp_path, feed):
     limits = Compaction(max_main_clusters=7, max_side_clusters=2, patience=1)
-    settings = Settings(2, 9, retained_per_cluster=2, retained_fraction=0)
-    feed("points", lambda stream: cluster_chunk_stream(stream, IncrementalRun(spark, tmp_path / "state", settings, limits)))
+    settings, state = Settings(2, 9, retained_per_cluster=2, retained_fraction=0), tmp_path / "state"
+    feed("points", lambda stream: cluster_chunk_stream(stream, IncrementalRun(spark, state, settings, limits)))
 
-    run, points = IncrementalRun.open(spark, tmp_path / "state"), read_points(tables.folder)
+    run = IncrementalRun.open(spark, state)
+    points = {id_: vector for _, chunk in read_chunks(tables.folder) for id_, vector in chunk.items()}
     labels, report = run.labels().collect(), sorted(run.report().collect())
-    assert sorted(row.point_id for row in labels) == sorted(id_ for _, chunk in read_chunks(tables.folder) for id_ in chunk)
+    assert sorted(row.point_id for row in labels) == sorted(points)
     assert all(row.nof_cluster_discard <= 7 and row.nof_cluster_compression <= 2 for row in report)
     assert report[-1].points_seen == len(labels) and report[-1].n_retired > 0
     assert {row.round_id for row in run.retained().collect()} <= {report[-1].round_id}
     for cluster in run.tiers.to_rows():
-        own = [points[row.point_id] for row in labels if (row.tier, row.tier_cluster) == (cluster["tier"], cluster["cluster_id"])]
+        place = (cluster["tier"], cluster["cluster_id"])
+        own = [points[row.point_id] for row in labels if (row.tier, row.tier_cluster) == place]
         assert (len(own), np.sum(own, axis=0).tolist()) == (cluster["n"], cluster["sums"])
 
 

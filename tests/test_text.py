@@ -5,15 +5,15 @@ import json
 
 import pytest
 
-from pointfold.models import small_frame
+from pointfold.bounded import small_frame
 from pointfold.operators.lines import infer_dimension, last_lines, parse_lines
 from pointfold.operators.points import InvalidPointError
 from pointfold.plans.ingest import ingest_chunks, ingest_points
 from pointfold.plans.kmeans_job import run_kmeans_job
 from pointfold.sources.label_json import read_label_json, write_label_json
 from pointfold.sources.report_csv import REPORT_COLUMNS, REPORT_SCHEMA, write_report_csv
-from pointfold.sources.storage import materialize
 from pointfold.sources.text import read_lines, with_line_numbers
+from pointfold.storage import materialize
 from tests import brute_force, made_up
 from tests.helpers import assert_rows, joined_parts
 
@@ -59,7 +59,8 @@ def test_strict_ingestion_names_the_bad_line_and_writes_nothing(spark, tmp_path)
 
 
 def test_chunks_go_by_byte_order_and_can_be_read_alone(spark, tmp_path):
-    for name, text in {"data2": "1,2\n", "data10": "1,5\n01,6\n1,x\n3,4\n", "data1": "", "Data3": "9,9\n", "b": "x"}.items():
+    files = {"data2": "1,2\n", "data10": "1,5\n01,6\n1,x\n3,4\n", "data1": "", "Data3": "9,9\n", "b": "x"}
+    for name, text in files.items():
         made_up.write_text(tmp_path / "in" / name, {}, extra=text)
     listed = ingest_chunks(spark, tmp_path / "in", 1, f"{tmp_path}/out")
     assert_rows(listed, [(1, "Data3", 1, 1, 1), (2, "data10", 3, 2, 3), (3, "data2", 1, 1, 4)])
