@@ -6,9 +6,11 @@ neither shuffled nor collected. The cache keeps its lineage: blocks lost with an
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import AbstractContextManager, ExitStack, contextmanager
 from dataclasses import dataclass, field
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,8 @@ from pointfold.functions.kernels import rows_by_label, to_matrix
 from pointfold.session import overridden
 from pointfold.storage import cached
 
-# Sizes, in coordinates: of the least work that is worth a task, and of a full task (128 MiB).
+# Sizes, in coordinates: of a block, of the least work that is worth a task, and of a full task (128 MiB).
+BLOCK_VALUES = 1 << 16
 MIN_TASK_VALUES = 1 << 19
 FULL_TASK_VALUES = 1 << 24
 # Tasks hand their results straight back while these total at most this many numbers.
@@ -61,6 +64,22 @@ class PointBlocks:
     tasks: int
     groups: dict[int, Group] = field(default_factory=dict)
 
+    @property
+    def n_values(self) -> int:
+        return self.dimension * sum(group.size for group in self.groups.values())
+
+    def subset(self, keep: Callable[[Block], np.ndarray]) -> AbstractContextManager[Self]:
+        """Cache the points that `keep` marks as blocks of their own, until the `with` ends."""
+        dimension = self.dimension
+
+        def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
+            for group, ids, points in _unpack(batches, dimension):
+                if (marked := keep((group, ids, points))).any():
+                    yield group, ids[marked], points[marked]
+
+        frame = self.frame.mapInArrow(lambda batches: _pack(kept(batches)), from_arrow_schema(_BLOCK_SCHEMA))
+        return _cached_blocks(frame, dimension)
+
     def scan(self, work: Callable[[Iterator[Block]], Iterable[list]], schema: pa.Schema) -> DataFrame:
         """Give each task's blocks to `work`, which yields lists of columns in the given schema."""
         dimension = self.dimension
@@ -99,25 +118,9 @@ class PointBlocks:
         return self.tasks * values_per_task <= DIRECT_RESULT_VALUES
 
 
-@contextmanager
-def packed(points: DataFrame, dimension: int, group: Column | None = None) -> Iterator[PointBlocks]:
+def packed(points: DataFrame, dimension: int, group: Column | None = None) -> AbstractContextManager[PointBlocks]:
     """Pack and cache points until the `with` ends. `group` numbers separate sets of points."""
-    spark = points.sparkSession
-    with small_batches(spark), ExitStack() as caches:
-        frame = caches.enter_context(cached(pack(points, dimension, F.lit(0) if group is None else group)))
-        census = frame.groupBy("group").agg(
-            F.expr("sum(size) AS size"),
-            F.expr("min(struct(lowest_id, lowest_features)) AS lowest"),
-            F.expr("count_if(opens_task) AS tasks"),
-        )
-        rows = sorted(census.collect())
-        tasks = _task_count(dimension * sum(row.size for row in rows), spark.sparkContext.defaultParallelism)
-        frame = frame.selectExpr("group", "ids", "coordinates")
-        if 2 * sum(row.tasks for row in rows) < tasks:
-            # The source could not be split, which would leave most cores idle in every pass.
-            frame = caches.enter_context(cached(frame.repartition(tasks)))
-        groups = {row.group: Group(row.size, row.lowest[0], np.array(row.lowest[1])) for row in rows}
-        yield PointBlocks(frame.coalesce(tasks), dimension, tasks, groups)
+    return _cached_blocks(pack(points, dimension, F.lit(0) if group is None else group), dimension)
 
 
 def pack(points: DataFrame, dimension: int, group: Column) -> DataFrame:
@@ -132,6 +135,25 @@ def small_batches(spark: SparkSession) -> AbstractContextManager:
     return overridden(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "640k")
 
 
+@contextmanager
+def _cached_blocks(frame: DataFrame, dimension: int) -> Iterator[PointBlocks]:
+    spark = frame.sparkSession
+    with small_batches(spark), cached(frame), ExitStack() as further_caches:
+        census = frame.groupBy("group").agg(
+            F.expr("sum(size) AS size"),
+            F.expr("min(struct(lowest_id, lowest_features)) AS lowest"),
+            F.expr("count_if(opens_task) AS tasks"),
+        )
+        rows = sorted(census.collect())
+        tasks = _task_count(dimension * sum(row.size for row in rows), spark.sparkContext.defaultParallelism)
+        blocks = frame.selectExpr("group", "ids", "coordinates")
+        if 2 * sum(row.tasks for row in rows) < tasks:
+            # The points lie in few partitions, which would leave most cores idle in every pass.
+            blocks = further_caches.enter_context(cached(blocks.repartition(tasks)))
+        groups = {row.group: Group(row.size, row.lowest[0], np.array(row.lowest[1])) for row in rows}
+        yield PointBlocks(blocks.coalesce(tasks), dimension, tasks, groups)
+
+
 def _task_count(values: int, cores: int) -> int:
     return max(1, min(cores, values // MIN_TASK_VALUES), values // FULL_TASK_VALUES)
 
@@ -144,12 +166,30 @@ def _split_groups(batches: Iterator[pa.RecordBatch], dimension: int) -> Iterator
 
 
 def _pack(blocks: Iterable[Block]) -> Iterator[pa.RecordBatch]:
-    for number, (group, ids, points) in enumerate(blocks):
+    for number, (group, ids, points) in enumerate(_joined(blocks)):
         lowest = min(points[ids == ids.min()].tolist())
         row = [group, ids.tobytes(), points.tobytes(order="F"), len(ids), ids.min(), lowest, number == 0]
         yield pa.record_batch([[value] for value in row], schema=_BLOCK_SCHEMA)
 
 
+def _joined(pieces: Iterable[Block]) -> Iterator[Block]:
+    """Join each group's small pieces, since every block costs a little in every pass."""
+    waiting, values = defaultdict(list), 0
+
+    def release() -> Iterator[Block]:
+        while waiting:
+            group, parts = waiting.popitem()
+            yield group, *map(np.concatenate, zip(*parts))
+
+    for group, ids, points in pieces:
+        waiting[group].append((ids, points))
+        values += points.size
+        if values >= BLOCK_VALUES:
+            yield from release()
+            values = 0
+    yield from release()
+
+
 def _unpack(batches: Iterator[pa.RecordBatch], dimension: int) -> Iterator[Block]:
     for batch in batches:
         for group, ids, coordinates in zip(batch["group"], batch["ids"], batch["coordinates"]):

@@ -48,7 +48,7 @@ def _draw_by_cost(blocks: PointBlocks, centres: np.ndarray, count: int, seed: in
     def priority(ids: np.ndarray, points: np.ndarray) -> np.ndarray:
         return nearest(points, centres)[1] / (1 - uniform_draws(ids, seed))
 
-    return shortlists(blocks, [(0, priority)], count, gapless=False)[0][2]
+    return shortlists(blocks, [(0, priority)], count)[0].points
 
 
 def nearby_centroid(points: DataFrame, model: Centroids, slack: float = 0.009) -> DataFrame:

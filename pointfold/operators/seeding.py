@@ -3,8 +3,13 @@
 A pass shortlists the points farthest from the seeds so far. Further seeds only bring points
 closer, so nothing off the shortlist can ever rank above its last entry. Seeds are taken from the
 shortlist for as long as they rank at least that high, and only then is another pass needed.
+
+Among very many points the shortlist is crowded into one corner and yields few seeds. The same
+argument then applies once more: the farthest few percent, the fringe, are cached on their own, and
+passes read only them for as long as the next seed is farther than every point that was left out.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
@@ -13,26 +18,33 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from pointfold.bounded import check_model_size, small_frame
-from pointfold.functions.kernels import farthest_first, nearest
+from pointfold.functions.draws import DEFAULT_SEED
+from pointfold.functions.kernels import farthest_first, nearest, uniform_draws
 from pointfold.models import Centroids
-from pointfold.operators.blocks import PointBlocks, packed
+from pointfold.operators.blocks import Block, PointBlocks, packed
 from pointfold.operators.shortlist import Scorer, Shortlist, rank_order, shortlists
 
 SHORTLIST_POINTS = 1024
 # Coordinates in all shortlists of a pass together; many traversals get shorter lists.
 SHORTLIST_VALUES = 1 << 21
+# The share of the points that make up the fringe, and the size from which caching one pays.
+FRINGE_SHARE = 0.02
+FRINGE_MIN_VALUES = 1 << 24
 
 
 @dataclass(eq=False)
 class Traversal:
-    """The seeds found so far in one group, each with its squared distance to the earlier ones."""
+    """The seeds found so far in one group, each with its squared distance to the earlier ones.
+
+    No point's squared distance to its nearest seed exceeds `reach`.
+    """
 
     group: int
     k: int
     ids: list[int]
     vectors: list[np.ndarray]
     distances: list[float]
-    exhausted: bool = False
+    reach: float = np.inf
 
     @classmethod
     def from_point(cls, k: int, point_id: int, features: Sequence[float], group: int = 0) -> Self:
@@ -43,9 +55,14 @@ class Traversal:
     def from_lowest_id(cls, k: int, blocks: PointBlocks, group: int = 0) -> Self:
         return cls.from_point(k, blocks.groups[group].lowest_id, blocks.groups[group].lowest_features, group)
 
+    @property
+    def missing(self) -> int:
+        """How many more seeds there may be."""
+        return self.k - len(self.ids) if self.reach > 0 else 0
+
     @property
     def finished(self) -> bool:
-        return self.exhausted or len(self.ids) >= self.k
+        return not self.missing
 
     def start(self, k: int | None = None) -> tuple[int, Centroids]:
         """The group and its first `k` seeds, which are exactly those a shorter traversal finds."""
@@ -56,17 +73,17 @@ class Traversal:
         seeds = np.array(self.vectors)
         return self.group, lambda _, points: nearest(points, seeds)[1]
 
-    def extend(self, shortlist: Shortlist) -> None:
-        """Take as many seeds as the shortlist can vouch for."""
-        distances, ids, points = shortlist
+    def extend(self, shortlist: Shortlist, floor: float) -> None:
+        """Take as many seeds as the shortlist can vouch for. It knows only the points beyond `floor`."""
+        distances, ids, points = shortlist.certain()
         last_rank = (-distances[-1], ids[-1])
         by_id = rank_order(np.zeros(len(ids)), ids, points)
         ids, points = ids[by_id], np.asfortranarray(points[by_id])
         for position, distance in farthest_first(points, distances[by_id]):
-            if self.finished or (-distance, ids[position]) > last_rank:
+            if (-distance, ids[position]) > last_rank:
                 return
-            if distance == 0:
-                self.exhausted = True
+            self.reach = max(distance, floor)
+            if self.finished or distance <= floor:
                 return
             self.ids.append(int(ids[position]))
             self.vectors.append(points[position].copy())
@@ -80,16 +97,19 @@ def check_cluster_count(k: int, dimension: int) -> None:
     check_model_size(k * (2 * dimension + 1), f"{k} clusters")
 
 
-def traverse(blocks: PointBlocks, traversals: Sequence[Traversal], shortlist: int = SHORTLIST_POINTS) -> None:
+def traverse(blocks: PointBlocks, traversals: Sequence[Traversal]) -> None:
     """Complete the traversals, all in the same passes. Ties go to the lowest id.
 
     A traversal ends early once every point coincides with a seed.
     """
+    samples = {}
     while unfinished := [traversal for traversal in traversals if not traversal.finished]:
-        length = max(1, min(shortlist, SHORTLIST_VALUES // (len(unfinished) * blocks.dimension)))
-        found = shortlists(blocks, [traversal.scorer() for traversal in unfinished], length)
-        for traversal, candidates in zip(unfinished, found):
-            traversal.extend(candidates)
+        missing = [traversal.missing for traversal in unfinished]
+        if samples and max(missing) > 2:
+            _traverse_fringe(blocks, unfinished, samples)
+        if [traversal.missing for traversal in unfinished] == missing:
+            wants_samples = not samples and blocks.n_values > FRINGE_MIN_VALUES
+            samples |= _pass(blocks, dict.fromkeys(unfinished, -np.inf), list(blocks.groups) if wants_samples else [])
 
 
 def farthest_first_seeds(points: DataFrame, k: int, dimension: int) -> DataFrame:
@@ -103,3 +123,38 @@ def farthest_first_seeds(points: DataFrame, k: int, dimension: int) -> DataFrame
         for number, (point_id, distance) in enumerate(zip(traversal.ids, traversal.distances))
     ]
     return small_frame(points.sparkSession, rows, "seed_no int, point_id long, distance double")
+
+
+def _pass(
+    blocks: PointBlocks, floors: dict[Traversal, float], sampled_groups: Sequence[int] = ()
+) -> dict[int, np.ndarray]:
+    """Extend each traversal by seeds beyond its floor, and draw random points of some groups."""
+    scorers = [traversal.scorer() for traversal in floors]
+    scorers += [(group, lambda ids, _: uniform_draws(ids, DEFAULT_SEED)) for group in sampled_groups]
+    length = max(1, min(SHORTLIST_POINTS, SHORTLIST_VALUES // (len(scorers) * blocks.dimension)))
+    found = shortlists(blocks, scorers, length)
+    for (traversal, floor), shortlist in zip(floors.items(), found):
+        traversal.extend(shortlist, floor)
+    return {group: sample.points for group, sample in zip(sampled_groups, found[len(floors) :])}
+
+
+def _traverse_fringe(blocks: PointBlocks, traversals: list[Traversal], samples: dict[int, np.ndarray]) -> None:
+    """Go on among the farthest points alone, until a seed would be no farther than those left out."""
+    floors, tests = {}, defaultdict(list)
+    for traversal in traversals:
+        seeds = np.array(traversal.vectors)
+        sampled = nearest(samples[traversal.group], seeds)[1]
+        floors[traversal] = np.quantile(sampled, 1 - FRINGE_SHARE, method="lower")
+        tests[traversal.group].append((seeds, floors[traversal]))
+
+    def is_far(block: Block) -> np.ndarray:
+        group, _, points = block
+        return np.any([nearest(points, seeds)[1] > floor for seeds, floor in tests[group]], axis=0)
+
+    with blocks.subset(is_far) as fringe:
+        while floors := {
+            traversal: floor
+            for traversal, floor in floors.items()
+            if traversal.group in fringe.groups and not traversal.finished and traversal.reach > floor
+        }:
+            _pass(fringe, floors)

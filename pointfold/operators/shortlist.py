@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from pointfold.functions.kernels import to_matrix, to_vectors
 from pointfold.operators.blocks import Block, PointBlocks
 
 # Scores, ids and coordinates of some points.
-Shortlist = tuple[np.ndarray, np.ndarray, np.ndarray]
+Scored = tuple[np.ndarray, np.ndarray, np.ndarray]
 # Maps ids and coordinates to scores.
 Scorer = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
@@ -28,14 +29,25 @@ _ENTRY_SCHEMA = pa.schema(
 )
 
 
-def shortlists(
-    blocks: PointBlocks, scorers: Sequence[tuple[int, Scorer]], length: int, gapless: bool = True
-) -> list[Shortlist]:
-    """For each (group, scorer), up to `length` of the group's points from the highest score down.
+@dataclass(frozen=True, eq=False)
+class Shortlist:
+    """Points from the highest score down. Past the first `n_certain`, better ones may be missing."""
 
-    Each task sends twice its even share of the list, which keeps the traffic flat however many
-    tasks there are. A `gapless` list ends where a task's unsent points might have belonged, so it
-    is an exact head of the full ranking. It is never empty.
+    scores: np.ndarray
+    ids: np.ndarray
+    points: np.ndarray
+    n_certain: int
+
+    def certain(self) -> Scored:
+        """An exact head of the full ranking. It is never empty."""
+        return self.scores[: self.n_certain], self.ids[: self.n_certain], self.points[: self.n_certain]
+
+
+def shortlists(blocks: PointBlocks, scorers: Sequence[tuple[int, Scorer]], length: int) -> list[Shortlist]:
+    """For each (group, scorer), up to `length` of the group's best points.
+
+    Each task sends only twice its even share of a list, which keeps the traffic low however many
+    tasks there are, and marks the place from which it held points back.
     """
     check_model_size(len(scorers) * length * blocks.dimension, "the shortlists")
     per_task = min(length, max(4, 2 * length // blocks.tasks))
@@ -70,9 +82,8 @@ def shortlists(
     result = []
     for rows in np.split(np.argsort(numbers), np.cumsum(np.bincount(numbers))[:-1]):
         rows = rows[rank_order(scores[rows], ids[rows], points[rows])[:length]]
-        if gapless and hides_more[rows].any():
-            rows = rows[: hides_more[rows].argmax() + 1]
-        result.append((scores[rows], ids[rows], points[rows]))
+        n_certain = hides_more[rows].argmax() + 1 if hides_more[rows].any() else len(rows)
+        result.append(Shortlist(scores[rows], ids[rows], points[rows], n_certain))
     return result
 
 
@@ -82,7 +93,7 @@ def rank_order(scores: np.ndarray, ids: np.ndarray, points: np.ndarray) -> np.nd
     return np.lexsort([*coordinates, ids, -scores])
 
 
-def _best(candidates: Shortlist, count: int) -> Shortlist:
+def _best(candidates: Scored, count: int) -> Scored:
     scores, ids, points = candidates
     cutoff = np.partition(scores, -count)[-count] if len(ids) > count else -np.inf
     rows = np.flatnonzero(scores >= cutoff)

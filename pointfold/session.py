@@ -1,31 +1,29 @@
 """Starting and using a Spark session. The library works with any session, not only its own."""
 
+import os
+import tempfile
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # A fit is many short jobs, and TCP stalls each of their tasks on a delayed acknowledgement.
-    "spark.python.unix.domain.socket.enabled": "true",
     # Recording the call site of every Column operation takes milliseconds each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# The longest folder name that leaves room for a socket's own name within the system's limit.
+MAX_SOCKET_FOLDER = 60
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """Start or join a session. `settings` and those of `spark-submit` win over the defaults."""
-    conf = SparkConf().setAll(list((settings or {}).items()))
-    for key, value in DEFAULTS.items():
-        conf.setIfMissing(key, value)
-    if master:
-        conf.setMaster(master)
-    return SparkSession.builder.appName("pointfold").config(conf=conf).getOrCreate()
+    """Start or join a session. Under `spark-submit` its configuration applies instead of the defaults."""
+    defaults = {} if "PYSPARK_GATEWAY_PORT" in os.environ else {**DEFAULTS, **_socket_settings(master)}
+    builder = SparkSession.builder.appName("pointfold").config(map={**defaults, **(settings or {})})
+    return (builder.master(master) if master else builder).getOrCreate()
 
 
 @contextmanager
@@ -50,3 +48,11 @@ def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+
+
+def _socket_settings(master: str | None) -> dict[str, str]:
+    """A local fit is many short tasks, and over TCP each of them stalls on a delayed acknowledgement."""
+    folder = tempfile.gettempdir()
+    if os.name != "posix" or len(folder) > MAX_SOCKET_FOLDER or not (master or "local").startswith("local"):
+        return {}
+    return {"spark.python.unix.domain.socket.enabled": "true", "spark.python.unix.domain.socket.dir": folder}

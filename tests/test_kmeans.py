@@ -7,7 +7,7 @@ from pyspark.sql import Row
 from pointfold.bounded import ModelTooLargeError
 from pointfold.models import Centroids
 from pointfold.operators import blocks as packing
-from pointfold.operators import per_group
+from pointfold.operators import per_group, seeding
 from pointfold.operators.kmeans import fit_kmeans
 from pointfold.operators.lloyd import EARLY_STOP, StopRule
 from pointfold.operators.scoring import nearest_centroid
@@ -60,15 +60,33 @@ def test_impossible_k_is_refused(spark, k, error):
 
 @pytest.mark.usefixtures("many_tasks")
 @pytest.mark.parametrize("shortlist", [1, 9])
-def test_seeding_is_exact_with_short_lists_and_many_ties(spark, shortlist):
+def test_seeding_is_exact_with_short_lists_and_many_ties(spark, monkeypatch, shortlist):
+    monkeypatch.setattr(seeding, "SHORTLIST_POINTS", shortlist)
     points = dict(enumerate(np.random.default_rng(0).integers(3, size=(400, 2)).astype(float)))
     with packing.packed(point_frame(spark, points), 2) as blocks:
         traversal = Traversal.from_lowest_id(12, blocks)
-        traverse(blocks, [traversal], shortlist)
+        traverse(blocks, [traversal])
     assert blocks.tasks > 1
     assert traversal.ids == brute_force.seeds(points, 12)[0]
 
 
+def test_seeding_is_exact_and_reads_less_when_it_narrows_to_the_fringe(spark, monkeypatch):
+    monkeypatch.setattr(seeding, "FRINGE_MIN_VALUES", 0)
+    monkeypatch.setattr(seeding, "SHORTLIST_POINTS", 8)
+    rng, scanned, scan = np.random.default_rng(0), [], packing.PointBlocks.scan
+    monkeypatch.setattr(packing.PointBlocks, "scan", lambda own, *rest: scanned.append(own) or scan(own, *rest))
+    # Heavy tails, a few values that repeat, and a single point.
+    sets = [rng.standard_cauchy((2000, 2)).round(), rng.integers(2, size=(500, 2)).astype(float), np.zeros((1, 2))]
+    points, groups = dict(enumerate(np.vstack(sets))), np.repeat(range(3), list(map(len, sets)))
+    frame = point_frame(spark, points, group=groups)
+    with packing.packed(frame, 2, frame.group) as blocks:
+        traversals = [Traversal.from_lowest_id(12, blocks, group) for group in range(3)]
+        traverse(blocks, traversals)
+    for group, traversal in enumerate(traversals):
+        assert traversal.ids == brute_force.seeds({id_: points[id_] for id_ in np.flatnonzero(groups == group)}, 12)[0]
+    assert min(own.n_values for own in scanned) < blocks.n_values / 2
+
+
 @pytest.mark.usefixtures("many_tasks")
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_fit_does_not_depend_on_partitioning(spark, partitions):
