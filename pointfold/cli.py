@@ -55,7 +55,6 @@ def _kmeans(spark: SparkSession, arguments: argparse.Namespace) -> None:
         dimension=arguments.dimension,
         first_seed=arguments.first_seed,
         seed=arguments.seed,
-        mode=arguments.mode,
     )
     fit = outcome.fit
     print(f"{fit.members.n_points} points in {len(fit.model)} clusters after {fit.iterations} iterations")
@@ -71,7 +70,6 @@ def _incremental(spark: SparkSession, arguments: argparse.Namespace) -> None:
         arguments.report,
         dimension=arguments.dimension,
         state_path=arguments.state,
-        mode=arguments.mode,
         **_tuning(arguments),
     )
 
@@ -85,7 +83,7 @@ def _watch(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _export(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Write the labels and the tier report of a run as they stand, even while it goes on."""
-    export_run(IncrementalRun.open(spark, arguments.state), arguments.labels, arguments.report, arguments.mode)
+    export_run(IncrementalRun.open(spark, arguments.state), arguments.labels, arguments.report)
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -116,7 +114,6 @@ def _parser() -> argparse.ArgumentParser:
         "seed": {"type": int, "default": DEFAULT_SEED, "help": "seed of the random choices"},
         "alpha": {"type": float, "default": DEFAULT_GATE.alpha, "help": "the gate is alpha * sqrt(dimension)"},
         "adaptive": {"action": "store_true", "help": "let the summaries follow the points within a file"},
-        "mode": {"choices": ["errorifexists", "overwrite"], "help": "Spark's save mode for the outputs"},
         "every": {"help": "look for files at this interval, such as '1 minute', instead of once"},
         "compact": {"action": "store_true", "help": "keep the number of clusters and loose points bounded"},
         "job": {"choices": sorted(table_jobs()), "metavar": "job", "help": "one of %(choices)s"},
@@ -124,10 +121,10 @@ def _parser() -> argparse.ArgumentParser:
         "output": {"help": "folder for the result and the job's other tables"},
     }
     commands = {
-        "kmeans": (_kmeans, "input k labels --dimension --first-seed --seed --mode"),
-        "incremental": (_incremental, "input k labels report --dimension --state --seed --alpha --adaptive --mode"),
+        "kmeans": (_kmeans, "input k labels --dimension --first-seed --seed"),
+        "incremental": (_incremental, "input k labels report --dimension --state --seed --alpha --adaptive"),
         "watch": (_watch, "input k dimension state --every --compact --seed --alpha --adaptive"),
-        "export": (_export, "state labels report --mode"),
+        "export": (_export, "state labels report"),
         "run": (_run, "job tables output"),
     }
     parser = argparse.ArgumentParser(prog="pointfold", description=__doc__)

@@ -66,7 +66,7 @@ def _task_limit(total: int, k: int, dimension: int) -> int:
 
 def _fit_across_tasks(points: DataFrame, k: int, dimension: int, max_iterations: int, limit: int) -> DataFrame:
     # Salting cuts every group into pieces that pack into full blocks yet are well below a task's load.
-    salt = F.expr(f"pmod(xxhash64(point_id), ceil(8 * _size / {limit}))")
+    salt = F.expr(f"pmod(xxhash64(point_id), ceil(64 * _size / {limit}))")
     spread = points.repartition("_group", salt).sortWithinPartitions("_group")
     with packed(spread, dimension, F.col("_group")) as blocks:
         fits = fit_groups(blocks, lambda _: k, StopRule(max_iterations))

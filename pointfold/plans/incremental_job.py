@@ -11,7 +11,7 @@ from pointfold.session import concurrently
 from pointfold.sources.label_json import write_label_json
 from pointfold.sources.report_csv import write_report_csv
 from pointfold.sources.text import read_lines
-from pointfold.storage import cached, scratch_path
+from pointfold.storage import cached, check_replaceable, scratch_path
 
 
 def run_incremental_job(
@@ -23,32 +23,33 @@ def run_incremental_job(
     *,
     dimension: int | None = None,
     state_path: str | None = None,
-    mode: str | None = None,
     **settings,
 ) -> IncrementalRun:
     """Cluster a folder of text files one file at a time, and write the labels and the tier report.
 
     Invalid lines are dropped and counted. The dimension is inferred unless it is given. With a
-    `state_path`, a job that was stopped continues after its last finished file. `mode` is Spark's
-    save mode for both outputs, and further keywords are fields of `Settings`.
+    `state_path`, a job that was stopped continues after its last finished file. Further
+    keywords are fields of `Settings`.
     """
     check_cluster_count(k, dimension or 1)
+    check_replaceable(spark, labels_path)
+    check_replaceable(spark, report_path)
     lines = read_lines(spark, input_folder)
     chosen = Settings(k, dimension or infer_dimension(lines), **settings)
     run = IncrementalRun(spark, state_path or scratch_path(spark, "incremental"), chosen)
     run.add_text(lines)
     if not run.started:
         raise ValueError(f"{input_folder} holds no valid point")
-    export_run(run, labels_path, report_path, mode)
+    export_run(run, labels_path, report_path)
     return run
 
 
-def export_run(run: IncrementalRun, labels_path: str, report_path: str, mode: str | None = None) -> None:
+def export_run(run: IncrementalRun, labels_path: str, report_path: str) -> None:
     """Write a run's labels as JSON and its report as CSV. An id's last chunk decides its label."""
     latest = run.labels().groupBy("point_id").agg(F.max_by("cluster_id", "round_id").alias("cluster_id"))
     with cached(latest) as labels:
         concurrently(
             labels.sparkSession,
-            lambda: write_label_json(labels, labels_path, mode),
-            lambda: write_report_csv(run.report(), report_path, mode),
+            lambda: write_label_json(labels, labels_path),
+            lambda: write_report_csv(run.report(), report_path),
         )

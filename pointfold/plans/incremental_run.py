@@ -127,12 +127,13 @@ class IncrementalRun:
         return self._pool(self._load())
 
     def report(self) -> DataFrame:
-        """One row per chunk: the size of each tier after it, `points_seen`, and `n_retired`.
+        """One row per chunk, in order: the size of each tier after it, `points_seen`, and `n_retired`.
 
         Chunks that came from text also tell their `file_name` and `n_rejected` invalid lines.
         """
         fields = f"{REPORT_SCHEMA}, points_seen long, n_retired long, file_name string, n_rejected long"
-        return self._journal.history(f"report struct<{fields}>").where("report IS NOT NULL").select("report.*")
+        steps = self._journal.steps(f"report struct<{fields}>")
+        return small_frame(self._spark, [step.report for step in steps if step.report], fields)
 
     def _advance(self, chunk: DataFrame, round_id: int, order: str) -> _State:
         """Place a chunk and return the state to commit. `order` is the column that adaptive routing follows."""

@@ -16,7 +16,7 @@ from pointfold.operators.scoring import nearest_centroid
 from pointfold.operators.seeding import check_cluster_count
 from pointfold.sources.label_json import write_label_json
 from pointfold.sources.text import read_lines
-from pointfold.storage import cached
+from pointfold.storage import cached, check_replaceable
 
 logger = logging.getLogger(__name__)
 
@@ -41,15 +41,14 @@ def run_kmeans_job(
     first_seed: FirstSeed = "random",
     seed: int = DEFAULT_SEED,
     rule: StopRule = UNTIL_STABLE,
-    mode: str | None = None,
 ) -> KMeansOutcome:
     """Cluster a text file, or a folder of them, and write every id's label as one JSON object.
 
     An id counts once, with its last valid line. The dimension is inferred unless it is given.
-    `first_seed` is a point id, the lowest id, or a point drawn with `seed`. `mode` is Spark's
-    save mode for the output.
+    `first_seed` is a point id, the lowest id, or a point drawn with `seed`.
     """
     check_cluster_count(k, dimension or 1)
+    check_replaceable(spark, output_path)
     lines = read_lines(spark, input_path)
     dimension = dimension or infer_dimension(lines)
     with cached(last_lines(parse_lines(lines, dimension), per_file=False).drop("position")) as distinct:
@@ -60,7 +59,7 @@ def run_kmeans_job(
         logger.info("Read %d points and dropped %d invalid lines", n_points, n_rejected)
         points = distinct.where("fault IS NULL").select("point_id", "features")
         fit = fit_kmeans(points, k, dimension, rule, _first_point(points, first_seed, seed))
-        write_label_json(nearest_centroid(points, fit.model), output_path, mode)
+        write_label_json(nearest_centroid(points, fit.model), output_path)
     return KMeansOutcome(fit, n_rejected)
 
 

@@ -6,16 +6,16 @@ from pointfold.operators import labels
 from pointfold.plans.merges import backfill_labels
 from pointfold.sources.label_json import read_label_json, write_label_json
 from pointfold.sources.tables import DIMENSION, Tables
-from pointfold.storage import Outputs, scratch_root
+from pointfold.storage import Outputs
 
 
-def assignments_json_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Export the labels as one sorted JSON object, replacing this application's last export.
+def assignments_json_sink(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Export the labels as one sorted JSON object, replacing any earlier export at that place.
 
     Returns the entries as read back, each with its place in the object.
     """
-    path = f"{scratch_root(spark)}/assignments.json"
-    write_label_json(Tables(spark, tables_dir)["assignments"], path, mode="overwrite")
+    path = Outputs(spark, output_dir).path("assignments.json")
+    write_label_json(Tables(spark, tables_dir)["assignments"], path)
     return read_label_json(spark, path, with_entry_no=True)
 
 

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from pointfold.models import OUTLIER
 from pointfold.sources.text import read_lines, with_line_numbers
-from pointfold.storage import materialize
+from pointfold.storage import materialize, replacing
 
 
-def write_label_json(labels: DataFrame, path: str, mode: str | None = None) -> None:
-    """Write (point_id, cluster_id) rows with distinct ids under Spark's save `mode`.
+def write_label_json(labels: DataFrame, path: str) -> None:
+    """Write (point_id, cluster_id) rows with distinct ids, replacing any earlier output.
 
     A null label is written as -1.
     """
@@ -27,7 +27,8 @@ def write_label_json(labels: DataFrame, path: str, mode: str | None = None) -> N
             .orderBy("point_id")
             .selectExpr(f"""concat({opening}, '"', point_id, '": ', coalesce(cluster_id, {OUTLIER}), {closing})""")
         )
-    text.write.mode(mode).text(str(path))
+    with replacing(labels.sparkSession, path) as draft:
+        text.write.text(draft)
 
 
 def read_label_json(spark: SparkSession, path: str, with_entry_no: bool = False) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pointfold.storage import replacing
+
 # The header of the report, in order.
 REPORT_COLUMNS = (
     "round_id",
@@ -14,10 +16,11 @@ REPORT_COLUMNS = (
 REPORT_SCHEMA = ", ".join(f"{name} {'int' if name == 'round_id' else 'long'}" for name in REPORT_COLUMNS)
 
 
-def write_report_csv(report: DataFrame, path: str, mode: str | None = None) -> None:
-    """Write a folder that holds the one CSV file, under Spark's save `mode`."""
+def write_report_csv(report: DataFrame, path: str) -> None:
+    """Write a folder that holds the one CSV file, replacing any earlier output."""
     ordered = report.select(*REPORT_COLUMNS).repartition(1).sortWithinPartitions("round_id")
-    ordered.write.csv(str(path), mode=mode, header=True)
+    with replacing(report.sparkSession, path) as draft:
+        ordered.write.csv(draft, header=True)
 
 
 def read_report_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Reading headerless text as a line table: (file_name, position, line).
 
-The path is a single file or a folder. Each entry of the folder is one `file_name`, and may itself
-be a folder of parts, which count as one file in name order. Large files are split among tasks.
+The path is a file, a folder or a pattern. Each entry of the folder is one `file_name`, and may
+itself be a folder of parts, which count as one file in name order. Large files are split among tasks.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -45,8 +45,9 @@ def with_line_numbers(lines: DataFrame, per_file: bool = True) -> DataFrame:
 
 
 def _locate(text: DataFrame, root: Location) -> DataFrame:
-    folder = root.encoded() if root.is_folder() else root.encoded().rpartition("/")[0]
-    path = F.col("_metadata.file_path")
+    while not root.is_folder():
+        root = root.parent()
+    folder, path = root.encoded(), F.col("_metadata.file_path")
     relative = F.substr(path, F.instr(path, f"{folder}/") + len(folder) + 1)
     name = F.substring_index(relative, "/", 1)
     return visible_files(

@@ -1,16 +1,20 @@
 """Folders on whatever file system the cluster uses, and this application's scratch space."""
 
+import logging
 import re
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import UTC, datetime
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pointfold.session import overridden
 
+logger = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _scratch_roots: dict[tuple[str, str | None], str] = {}
@@ -34,6 +38,12 @@ class Location:
     def is_folder(self) -> bool:
         return self._files.isDirectory(self._path)
 
+    def make_folder(self) -> None:
+        self._files.mkdirs(self._path)
+
+    def parent(self) -> Self:
+        return Location(self.spark, self._files.makeQualified(self._path).getParent().toString())
+
     def encoded(self) -> str:
         """The host and absolute path, percent-encoded as in Spark's `_metadata.file_path`."""
         uri = self._files.makeQualified(self._path).toUri()
@@ -58,14 +68,20 @@ class Location:
 
     def publish_text(self, name: str, text: str) -> None:
         """Add a file to this folder that appears whole or not at all. The name must be free."""
-        draft, target = self / f".{uuid.uuid4().hex}", self / name
+        draft = self / f".{uuid.uuid4().hex}"
         stream = self._files.create(draft._path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if target.exists() or not self._files.rename(draft._path, target._path):
+        draft.rename_to(self / name)
+
+    def rename_to(self, target: Self) -> None:
+        """Give this file or folder a path that is still free."""
+        if target.exists():
             raise FileExistsError(f"{target.path} was written by another process")
+        if not self._files.rename(self._path, target._path):
+            raise OSError(f"could not rename {self.path} to {target.path}")
 
 
 class OwnFolder(Location):
@@ -79,7 +95,7 @@ class OwnFolder(Location):
         self._files.delete(self._path, True)
 
     def remove_at_exit(self) -> None:
-        self._files.mkdirs(self._path)
+        self.make_folder()
         self._files.deleteOnExit(self._path)
 
 
@@ -97,6 +113,34 @@ class Outputs:
         return write_and_read(frame, self.path(name), partition_by)
 
 
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Fail unless the path is free or holds nothing but the part files of an earlier output."""
+    target = Location(spark, path)
+    is_output = target.is_folder() and all(re.match(r"\.?(part-\d{5}|_SUCCESS)", name) for name in target.names())
+    if target.exists() and not is_output:
+        raise FileExistsError(f"{path} exists and is not an earlier output")
+
+
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """A path to write to, which takes the place of `path` once the `with` has ended without error.
+
+    An earlier output is not deleted but kept beside the new one, as `<path>.replaced-<time>`.
+    """
+    check_replaceable(spark, path)
+    target = Location(spark, path)
+    draft = OwnFolder(spark, target.parent().path, ".draft")
+    try:
+        yield draft.path
+        if target.exists():
+            kept = Location(spark, f"{target.path.rstrip('/')}.replaced-{datetime.now(UTC):%Y%m%dT%H%M%S.%f}")
+            target.rename_to(kept)
+            logger.info("The earlier output is kept at %s", kept.path)
+        draft.rename_to(target)
+    finally:
+        draft.remove()
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new path in the cluster's shared folder. Its contents last until the application ends."""
     return f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"

@@ -4,6 +4,7 @@ import gzip
 import json
 
 import pytest
+from pyspark.errors import PySparkException
 
 from pointfold.bounded import small_frame
 from pointfold.operators.lines import infer_dimension, last_lines, parse_lines
@@ -36,6 +37,7 @@ def test_folder_entries_keep_their_names(spark, tmp_path):
     (folder / "packed.gz").write_bytes(gzip.compress(b"1,2\r\n"))
     assert_rows(read_lines(spark, folder).drop("position"), [(name, "1,2") for name in [*names, "parts", "packed.gz"]])
     assert_rows(read_lines(spark, folder / "a b").drop("position"), [("a b", "1,2")])
+    assert_rows(read_lines(spark, folder / "pa*/part-?").drop("position"), [("parts", "1,2")])
 
 
 @pytest.mark.usefixtures("fragmented")
@@ -77,13 +79,27 @@ def test_label_parts_join_into_one_sorted_object(spark, tmp_path):
     assert [(int(id_), label) for id_, label in json.loads(joined_parts(path)).items()] == expected
     assert_rows(read_label_json(spark, path), expected)
 
-    with pytest.raises(Exception, match="already exists"):
-        write_label_json(frame, path)
     for count in (1, 0):
-        write_label_json(frame.limit(count), path, mode="overwrite")
+        write_label_json(frame.limit(count), path)
         assert len(json.loads(joined_parts(path))) == read_label_json(spark, path).count() == count
 
 
+def test_replacing_an_export_destroys_nothing(spark, tmp_path):
+    def export(label, name):
+        write_label_json(spark.range(1).selectExpr("id AS point_id", f"{label} AS cluster_id"), tmp_path / name)
+
+    export("1", "labels")
+    with pytest.raises(PySparkException, match="made-up failure"):
+        export("int(raise_error('made-up failure'))", "labels")
+    export("2", "labels")
+    assert [joined_parts(path) for path in sorted(tmp_path.iterdir())] == ['{"0": 2}\n', '{"0": 1}\n']
+
+    made_up.write_text(tmp_path / "input" / "points.txt", {1: [2]})
+    for occupied in ("input", "input/points.txt"):
+        with pytest.raises(FileExistsError, match="not an earlier output"):
+            export("3", occupied)
+
+
 def test_report_is_one_file_in_chunk_order(spark, tmp_path):
     report = small_frame(spark, [(round_id, 1, 2, 3, 4, 5) for round_id in (10, 2, 1)], REPORT_SCHEMA)
     write_report_csv(report, tmp_path / "report")
