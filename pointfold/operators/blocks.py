@@ -130,6 +130,12 @@ def pack(points: DataFrame, dimension: int, group: Column) -> DataFrame:
     )
 
 
+def task_count(spark: SparkSession, values: int) -> int:
+    """How many tasks so many coordinates call for: one per core if that pays, and more once tasks are full."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(1, min(cores, values // MIN_TASK_VALUES), values // FULL_TASK_VALUES)
+
+
 def small_batches(spark: SparkSession) -> AbstractContextManager:
     """Have tasks receive blocks one by one. Copying the default 64 MiB costs more than the work on it."""
     return overridden(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "640k")
@@ -145,7 +151,7 @@ def _cached_blocks(frame: DataFrame, dimension: int) -> Iterator[PointBlocks]:
             F.expr("count_if(opens_task) AS tasks"),
         )
         rows = sorted(census.collect())
-        tasks = _task_count(dimension * sum(row.size for row in rows), spark.sparkContext.defaultParallelism)
+        tasks = task_count(spark, dimension * sum(row.size for row in rows))
         blocks = frame.selectExpr("group", "ids", "coordinates")
         if 2 * sum(row.tasks for row in rows) < tasks:
             # The points lie in few partitions, which would leave most cores idle in every pass.
@@ -154,10 +160,6 @@ def _cached_blocks(frame: DataFrame, dimension: int) -> Iterator[PointBlocks]:
         yield PointBlocks(blocks.coalesce(tasks), dimension, tasks, groups)
 
 
-def _task_count(values: int, cores: int) -> int:
-    return max(1, min(cores, values // MIN_TASK_VALUES), values // FULL_TASK_VALUES)
-
-
 def _split_groups(batches: Iterator[pa.RecordBatch], dimension: int) -> Iterator[Block]:
     for batch in batches:
         ids, points = batch["point_id"].to_numpy(), to_matrix(batch["features"], dimension)

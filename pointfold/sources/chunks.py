@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pointfold.bounded import collect_bounded, small_frame
+from pointfold.operators.blocks import task_count
 from pointfold.operators.lines import BLANK, last_lines, parse_lines
 from pointfold.storage import Location, cached, write_and_read
 
@@ -57,7 +58,9 @@ def stage_text(lines: DataFrame, dimension: int, path: str, keep_order: bool = F
         names = dict(enumerate((file.file_name for file in files), 1))
         numbers = small_frame(lines.sparkSession, names.items(), "round_id int, file_name string")
         numbered = points.where("fault IS NULL").join(F.broadcast(numbers), "file_name")
-        staged = write_and_read(numbered.drop("file_name", "fault", "n_lines"), path, partition_by="round_id")
+        tasks = task_count(lines.sparkSession, dimension * sum(file.n_points for file in files))
+        typed = numbered.drop("file_name", "fault", "n_lines").coalesce(tasks)
+        staged = write_and_read(typed, path, partition_by="round_id")
     return Chunks(staged, list(names)), files
 
 
