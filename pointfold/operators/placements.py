@@ -52,3 +52,31 @@ def tier_report(log: DataFrame) -> DataFrame:
     )
     so_far = Window.orderBy("round_id")
     return per_chunk.select("round_id", *(F.sum(name).over(so_far).alias(name) for name in counters))
+
+
+def audit_state(log: DataFrame, summaries: DataFrame, pool: DataFrame) -> DataFrame:
+    """Check that a run's placement log, summaries and pool of retained points tell the same story.
+
+    One row per `tier` and `cluster_id`: the points that stand there (`n_placed`), those of them
+    that are in the pool (`n_pooled`), the summary's count (`n_summarised`) and the first `finding`
+    that applies, or null. Pooled points that were never placed have a row without a tier.
+    """
+    pooled = pool.selectExpr("point_id", "true AS pooled")
+    counts = (
+        latest_placements(log)
+        .join(pooled, "point_id", "full")
+        .unionByName(summaries.select("tier", "cluster_id", "n"), allowMissingColumns=True)
+        .groupBy("tier", "cluster_id")
+        .agg(
+            F.expr("count(point_id, tier) AS n_placed"),
+            F.expr("count(pooled) AS n_pooled"),
+            F.expr("sum(n) AS n_summarised"),
+        )
+    )
+    finding = f"""CASE
+        WHEN tier IS NULL THEN 'never_placed'
+        WHEN tier = '{RETAINED}' THEN IF(n_pooled < n_placed, 'vectors_missing', NULL)
+        WHEN n_summarised IS NULL THEN 'no_summary'
+        WHEN n_pooled > 0 THEN 'still_pooled'
+        WHEN n_placed != n_summarised THEN 'count_differs' END"""
+    return counts.withColumn("finding", F.expr(finding))

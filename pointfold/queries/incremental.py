@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from pointfold.models import OUTLIER, RETAINED, Summaries, Tiers
 from pointfold.operators.adaptive import route_adaptively
+from pointfold.operators.classes import agreement, settled_classes
 from pointfold.operators.incremental import Settings, found_main, overcluster
+from pointfold.operators.kmeans import fit_kmeans
 from pointfold.operators.merging import consolidate, final_labels, merge_groups
-from pointfold.operators.placements import latest_placements, tier_report
+from pointfold.operators.placements import audit_state, latest_placements, tier_report
 from pointfold.operators.points import split_sample, without_ids
-from pointfold.operators.scoring import route
+from pointfold.operators.scoring import nearest_centroid, route
 from pointfold.operators.statistics import by_dimension, summarize, summarize_routed
 from pointfold.plans.incremental_run import IncrementalRun
 from pointfold.plans.merges import append_rejected, fold_batch
@@ -19,7 +21,7 @@ from pointfold.session import concurrently
 from pointfold.sources.keyed_table import publish
 from pointfold.sources.report_csv import read_report_csv, write_report_csv
 from pointfold.sources.tables import DIMENSION, Tables
-from pointfold.storage import Outputs, cached
+from pointfold.storage import Outputs, cached, scratch_path
 
 SETTINGS = Settings(k=6, dimension=DIMENSION)
 
@@ -47,6 +49,20 @@ def incremental_resume(spark: SparkSession, tables_dir: str, output_dir: str | N
     return _publish_labels(outputs, run)
 
 
+def method_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well chunk-by-chunk clustering and k-means with the same k recover the hand-given classes.
+
+    Both cluster every point that belongs to a chunk, and neither sees the classes.
+    """
+    tables = Tables(spark, tables_dir)
+    points, classes = tables.points().where("round_no IS NOT NULL"), settled_classes(tables["point_labels"])
+    run = IncrementalRun(spark, scratch_path(spark, "incremental"), SETTINGS)
+    run.add_table(points)
+    by_kmeans = nearest_centroid(points, fit_kmeans(points, SETTINGS.k, DIMENSION).model)
+    scores = agreement(run.labels(), classes).selectExpr("'incremental' AS method", "*")
+    return scores.unionByName(agreement(by_kmeans, classes).selectExpr("'kmeans' AS method", "*"))
+
+
 def saved_run(tables: Tables, state_path: str) -> IncrementalRun:
     """The run at `state_path`, started from the saved summaries, placements and pool if it is new."""
     run = IncrementalRun(tables.spark, state_path, SETTINGS)
@@ -152,6 +168,12 @@ def side_cluster_consolidation(spark: SparkSession, tables_dir: str, output_dir:
     return relabelled
 
 
+def saved_state_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the saved run's placements, summaries and pool disagree; worth a look before resuming it."""
+    tables = Tables(spark, tables_dir)
+    return audit_state(tables["placements"], tables["cluster_summaries"], tables["retained_points"])
+
+
 def round_report_csv_sink(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild the tier report from the saved placements, write it as CSV and read it back."""
     path = Outputs(spark, output_dir).path("report")

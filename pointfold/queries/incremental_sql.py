@@ -66,6 +66,24 @@ SELECT point_id, standing.cluster_id AS old_cluster_id, family_id AS cluster_id,
 FROM standing LEFT JOIN families ON standing.cluster_id = origin WHERE tier = 'CS'
 """
 
+SAVED_STATE_AUDIT = f"""
+WITH {_STANDING},
+placed AS (
+    SELECT tier, cluster_id, count(tier) AS n_placed, count(features) AS n_pooled
+    FROM standing FULL JOIN retained_points USING (point_id) GROUP BY ALL
+),
+counts AS (
+    SELECT tier, cluster_id, coalesce(n_placed, 0) AS n_placed, coalesce(n_pooled, 0) AS n_pooled, n AS n_summarised
+    FROM placed FULL JOIN cluster_summaries USING (tier, cluster_id)
+)
+SELECT *, CASE WHEN tier IS NULL THEN 'never_placed'
+               WHEN tier = 'RS' THEN if(n_pooled < n_placed, 'vectors_missing', NULL)
+               WHEN n_summarised IS NULL THEN 'no_summary'
+               WHEN n_pooled > 0 THEN 'still_pooled'
+               WHEN n_placed != n_summarised THEN 'count_differs' END AS finding
+FROM counts
+"""
+
 ROUND_REPORT_CSV_SINK = """
 WITH as_of AS (
     SELECT round_id, tier, cluster_id

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pointfold.bounded import small_frame
 from pointfold.models import OUTLIER
 from pointfold.operators import lloyd, seeding
+from pointfold.operators.alignment import label_like
 from pointfold.operators.blocks import packed
 from pointfold.operators.classes import settled_classes, transfer_classes
 from pointfold.operators.kmeans import fit_each_k, fit_kmeans, fit_restarts
@@ -123,6 +124,14 @@ def kmeans_without_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return labelled.selectExpr("point_id", f"IF(accepted, cluster_id, {OUTLIER}) AS cluster_id")
 
 
+def kmeans_stable_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit anew, but let each cluster keep the number that its points mostly had in the last run."""
+    tables = Tables(spark, tables_dir)
+    points = tables.points()
+    labelled = label_like(points, fit_kmeans(points, K, DIMENSION).model, tables["assignments"])
+    return labelled.select("point_id", "cluster_id", "inherited")
+
+
 def kmeans_per_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Split each supplier's points into three clusters of their own."""
     return kmeans_per_group(Tables(spark, tables_dir).points(), "source_id", 3, DIMENSION)

@@ -5,17 +5,19 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
+from pointfold.bounded import small_frame
 from pointfold.models import DEFAULT_GATE, Summaries, Tiers
 from pointfold.operators.adaptive import route_adaptively
 from pointfold.operators.incremental import Settings
 from pointfold.operators.merging import families, merge_groups, side_labels
+from pointfold.operators.placements import audit_state
 from pointfold.operators.scoring import match_summary, route
 from pointfold.plans.incremental_job import run_incremental_job
 from pointfold.plans.incremental_run import IncrementalRun
 from pointfold.queries import incremental as jobs
 from pointfold.sources.journal import Journal
 from pointfold.sources.report_csv import REPORT_COLUMNS, read_report_csv
-from pointfold.sources.tables import Tables
+from pointfold.sources.tables import SCHEMAS, Tables
 from pointfold.sources.text import read_lines
 from tests import brute_force, made_up
 from tests.helpers import (
@@ -95,6 +97,21 @@ def test_adaptive_fit_agrees_with_point_by_point(spark, tables_dir):
     assert len(found) == len(expected) and len(found - expected) <= 0.01 * len(expected)
 
 
+def test_chunk_by_chunk_clustering_recovers_classes_that_it_never_saw(spark, folders):
+    scores = {row.method: row for row in jobs.method_comparison(spark, folders["given"]).collect()}
+    assert scores["incremental"].n == scores["kmeans"].n > 500
+    assert scores["incremental"].nmi > max(0.8, scores["kmeans"].nmi)
+
+
+def test_audit_names_every_kind_of_disagreement(spark):
+    places = [("DS", 0), ("DS", 1), ("CS", 0), ("CS", 5), ("RS", None)]
+    log = small_frame(spark, [(id_, 1, *place) for id_, place in enumerate(places)], SCHEMAS["placements"])
+    summaries = Tiers(summaries_of([[1]], [[1], [2]]), summaries_of([[1]])).to_frame(spark)
+    findings = audit_state(log, summaries, point_frame(spark, {2: [0], 9: [0]})).select("tier", "cluster_id", "finding")
+    expected = [None, "count_differs", "still_pooled", "no_summary", "vectors_missing", "never_placed"]
+    assert_rows(findings, [(*place, finding) for place, finding in zip([*places, (None, None)], expected)])
+
+
 def test_resume_from_saved_tables(spark, tables_dir, tmp_path):
     expected = continue_saved_run(tables_dir)
     labels = jobs.incremental_resume(spark, tables_dir, tmp_path)

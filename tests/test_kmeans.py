@@ -202,6 +202,20 @@ def test_class_transfer(spark, tables_dir):
     assert_rows(jobs.cluster_class_transfer(spark, tables_dir), expected)
 
 
+def test_stable_labels(spark, tables_dir):
+    earlier = {id_: label for id_, label in read_rows(tables_dir, "assignments") if label is not None and label >= 0}
+    groups = brute_force.kmeans(read_points(tables_dir), 10).groups
+    shared = [Counter(earlier[id_] for id_ in group if id_ in earlier) for group in groups]
+    claims = [max(sorted(counts), key=counts.get, default=None) for counts in shared]
+    expected, highest = [], max(earlier.values())
+    for number, (group, claim) in enumerate(zip(groups, claims)):
+        rivals = [other for other in range(len(groups)) if claims[other] == claim]
+        inherits = claim is not None and number == max(rivals, key=lambda other: shared[other][claim])
+        highest += not inherits
+        expected += [(id_, claim if inherits else highest, inherits) for id_ in group]
+    assert_rows(jobs.kmeans_stable_labels(spark, tables_dir), expected)
+
+
 def labels_per_source(folder):
     groups = points_by(folder, 1).items()
     return [(id_, source, label) for source, own in groups for id_, label in brute_force.kmeans(own, 3).labels.items()]

@@ -29,5 +29,11 @@ def test_job_matches_its_statement_across_many_tasks(spark, folders, name):
 
 @pytest.mark.parametrize("name", sorted(JOBS.keys() - STATEMENTS.keys()))
 def test_other_jobs_cope_without_any_point(spark, folders, name):
-    remaining = {"approx_kmeans_refit": 81, "incremental_resume": 1, "kmeans_k_sweep": 6, "recluster_retained": 1}
+    remaining = {
+        "approx_kmeans_refit": 81,
+        "incremental_resume": 1,
+        "kmeans_k_sweep": 6,
+        "method_comparison": 2,
+        "recluster_retained": 1,
+    }
     assert len(JOBS[name](spark, folders["barren"]).collect()) == remaining.get(name, 0)
