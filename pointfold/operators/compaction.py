@@ -3,9 +3,12 @@
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
+from pointfold.bounded import check_model_size, small_frame
 from pointfold.functions.kernels import squared_distances
-from pointfold.models import MAIN, OUTLIER, SIDE, Gate, Tiers
+from pointfold.models import MAIN, OUTLIER, SIDE, Gate, Summaries, Tiers
 from pointfold.operators.merging import families
 
 
@@ -33,32 +36,56 @@ def compact(tiers: Tiers, limits: Compaction, gate: Gate) -> tuple[Tiers, list[d
 
     Those that a main cluster accepts merge into it. Of the others, overlapping ones are joined,
     large ones are promoted, and then the smallest join their nearest neighbours until few enough
-    remain; these are renumbered from 0. Returns the new tiers and, for every former side cluster,
-    a row with its `old_id` and its new `tier` and `cluster_id`.
+    remain. Returns the new tiers and the moves in order: a side cluster's `old_id`, and the `tier`
+    and `cluster_id` that it went to.
     """
-    side = tiers.side
-    targets = gate.match(side.means, tiers.main)
-    to_main = targets != OUTLIER
-    targets[~to_main] = families(side.take(~to_main), gate, mutual=True)
-
-    joined = side.take(~to_main).relabel(targets[~to_main])
-    room = max(0, limits.max_main_clusters - len(tiers.main))
-    largest = np.argsort(-joined.counts, kind="stable")[:room]
-    promoted = joined.ids[largest[joined.counts[largest] >= limits.promote_fraction * tiers.n_points]]
-    for main_id, family in enumerate(promoted, tiers.main.next_id):
-        members = ~to_main & (targets == family)
-        targets[members], to_main[members] = main_id, True
-
-    while len(joined := side.take(~to_main).relabel(targets[~to_main])) > limits.max_side_clusters:
-        smallest = joined.counts.argmin()
-        # The growth in summed squared error if the two merged, up to a constant (Ward's criterion).
-        costs = squared_distances(joined.means, joined.means[smallest]) / (1 + joined.counts[smallest] / joined.counts)
-        neighbour = np.delete(joined.ids, smallest)[np.delete(costs, smallest).argmin()]
-        targets[~to_main & (targets == joined.ids[smallest])] = neighbour
-    targets[~to_main] = np.searchsorted(joined.ids, targets[~to_main])
-
-    moves = [
-        {"old_id": old_id, "tier": MAIN if is_main else SIDE, "cluster_id": target}
-        for old_id, is_main, target in zip(side.ids.tolist(), to_main, targets.tolist())
-    ]
-    return Tiers(tiers.main + side.take(to_main).relabel(targets[to_main]), joined.renumber()), moves
+    main, side, moves = tiers.main, tiers.side, []
+
+    def move(selection: np.ndarray, tier: str, targets: np.ndarray) -> None:
+        nonlocal main, side
+        leaving, side = side.take(selection), side.take(~selection)
+        if tier == MAIN:
+            main += leaving.relabel(targets)
+        else:
+            side += leaving.relabel(targets)
+        for old_id, target in zip(leaving.ids.tolist(), targets.tolist()):
+            moves.append({"old_id": old_id, "tier": tier, "cluster_id": target})
+
+    hosts = gate.match(side.means, main)
+    move(hosts != OUTLIER, MAIN, hosts[hosts != OUTLIER])
+
+    founders = families(side, gate, mutual=True)
+    move(founders != side.ids, SIDE, founders[founders != side.ids])
+
+    size_rank = np.argsort(np.argsort(-side.counts, kind="stable"))
+    is_large = side.counts >= limits.promote_fraction * tiers.n_points
+    promoted = is_large & (size_rank < limits.max_main_clusters - len(main))
+    move(promoted, MAIN, main.next_id + np.arange(promoted.sum()))
+
+    while len(side) > limits.max_side_clusters:
+        smallest = side.ids == side.ids[side.counts.argmin()]
+        move(smallest, SIDE, _cheapest_host(side.take(smallest), side.take(~smallest)))
+    return Tiers(main, side), moves
+
+
+def follow_moves(placements: DataFrame, moves: list[Row]) -> DataFrame:
+    """Redirect placements in side clusters to wherever a sequence of moves took those clusters."""
+    if not moves:
+        return placements
+    check_model_size(3 * len(moves), "the history of merged clusters")
+    destination = {}
+    for old_id, tier, cluster_id in reversed(moves):
+        destination[SIDE, old_id] = destination.get((tier, cluster_id), (tier, cluster_id))
+    rows = [(*origin, *target) for origin, target in destination.items()]
+    redirects = small_frame(placements.sparkSession, rows, "tier string, cluster_id long, _tier string, _id long")
+    return (
+        placements.join(F.broadcast(redirects), ["tier", "cluster_id"], "left")
+        .withColumns({"tier": F.coalesce("_tier", "tier"), "cluster_id": F.coalesce("_id", "cluster_id")})
+        .select(*placements.columns)
+    )
+
+
+def _cheapest_host(guest: Summaries, hosts: Summaries) -> np.ndarray:
+    """The id of the host whose summed squared error grows least by taking the guest (Ward's criterion)."""
+    growth = squared_distances(hosts.means, guest.means) * hosts.counts / (hosts.counts + guest.counts)
+    return hosts.ids[[growth.argmin()]]

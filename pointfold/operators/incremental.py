@@ -101,10 +101,12 @@ def overcluster(points: DataFrame, settings: Settings) -> tuple[Summaries, DataF
     return side, nearest_centroid(points, fit.model, side_or_retained(numbers)).drop("distance")
 
 
-def regroup(retained: DataFrame, side: Summaries, settings: Settings) -> tuple[Summaries, DataFrame]:
+def regroup(
+    retained: DataFrame, side: Summaries, settings: Settings, min_new_id: int = 0
+) -> tuple[Summaries, DataFrame]:
     """Like `overcluster`, but each group is merged into the given side clusters where one accepts it."""
     fit = fit_kmeans(retained, settings.side_k, settings.dimension, settings.rule)
-    side, decisions = merge_groups(side, fit.summaries, settings.gate)
+    side, decisions = merge_groups(side, fit.summaries, settings.gate, min_new_id)
     return side, nearest_centroid(retained, fit.model, side_or_retained(decisions["cluster_id"])).drop("distance")
 
 

@@ -13,12 +13,15 @@ _DECISION_SCHEMA = pa.schema(
 )
 
 
-def merge_groups(side: Summaries, groups: Summaries, gate: Gate = DEFAULT_GATE) -> tuple[Summaries, pa.Table]:
+def merge_groups(
+    side: Summaries, groups: Summaries, gate: Gate = DEFAULT_GATE, min_new_id: int = 0
+) -> tuple[Summaries, pa.Table]:
     """Fold groups of points into the side clusters, in ascending order of their ids.
 
     A lone point stays `retained`. Any other group is `merged` into the cluster that accepts its
-    mean, as earlier groups left the clusters, or becomes a `new` one. Returns the new side
-    clusters and a row per group: group_id, action, the receiving cluster_id and its n_after.
+    mean, as earlier groups left the clusters, or becomes a `new` one, numbered above all others
+    and at least `min_new_id`. Returns the new side clusters and a row per group: group_id, action,
+    the receiving cluster_id and its n_after.
     """
     decisions = []
     for position, (group_id, size) in enumerate(zip(groups.ids, groups.counts)):
@@ -28,7 +31,7 @@ def merge_groups(side: Summaries, groups: Summaries, gate: Gate = DEFAULT_GATE)
         group = groups.take(slice(position, position + 1))
         action, target = "merged", gate.match(group.means, side)[0]
         if target == OUTLIER:
-            action, target = "new", side.next_id
+            action, target = "new", max(side.next_id, min_new_id)
         side += group.relabel([target])
         n_after = side.counts[np.searchsorted(side.ids, target)]
         decisions.append({"group_id": group_id, "action": action, "cluster_id": target, "n_after": n_after})

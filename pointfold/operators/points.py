@@ -1,7 +1,7 @@
 """Preparing point tables.
 
-A point table has a `point_id` (bigint) and `features` (array of doubles). Unless an operator says
-otherwise, it expects the vectors to have passed `as_points`.
+A point table has a `point_id` (bigint, never null) and `features` (array of doubles). Unless an
+operator says otherwise, it expects the vectors to have passed `as_points`.
 """
 
 from typing import Literal

@@ -3,13 +3,13 @@
 from dataclasses import asdict, dataclass, field
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointfold.bounded import check_model_size, small_frame
-from pointfold.models import RETAINED, SIDE, Summaries, Tiers
+from pointfold.bounded import small_frame
+from pointfold.models import RETAINED, Summaries, Tiers
 from pointfold.operators.adaptive import route_adaptively
-from pointfold.operators.compaction import Compaction, compact
+from pointfold.operators.compaction import Compaction, compact, follow_moves
 from pointfold.operators.incremental import Settings, found_tiers, regroup
 from pointfold.operators.merging import final_labels
 from pointfold.operators.placements import latest_placements
@@ -22,19 +22,21 @@ from pointfold.sources.report_csv import REPORT_SCHEMA
 from pointfold.storage import temporary_path
 
 # A pending row is a retained point that may still move; only those keep their coordinates.
-_PLACEMENT_SCHEMA = (
-    "round_id int, point_id long, tier string, cluster_id long, version long, pending boolean, features array<double>"
-)
+_PLACEMENT_SCHEMA = "round_id int, point_id long, tier string, cluster_id long, pending boolean, features array<double>"
 
 
 @dataclass
 class _State:
-    """What one chunk hands to the next. Points stay in the parts; `parts` are the newest step's."""
+    """What one chunk hands to the next, and the `parts` and `moves` that it added to the history.
+
+    Points stay in the parts. Ids below `next_side_id` may be in the history and are not used again.
+    """
 
     tiers: Tiers
     round_id: int = 0
     n_retained: int = 0
     n_retired: int = 0
+    next_side_id: int = 0
     retained_parts: list[str] = field(default_factory=list)
     parts: list[str] = field(default_factory=list)
     moves: list[dict] = field(default_factory=list)
@@ -119,8 +121,9 @@ class IncrementalRun:
         fields = "parts array<string>, moves array<struct<old_id long, tier string, cluster_id long>>"
         steps = self._journal.steps(fields)
         settled = self._journal.read([part for step in steps for part in step.parts], _PLACEMENT_SCHEMA)
-        standing = _follow_moves(settled.where("NOT pending"), steps).unionByName(self._pending(state))
-        return final_labels(standing.drop("version", "pending", "features"), state.tiers, self.settings.gate)
+        moves = [move for step in steps for move in step.moves]
+        standing = follow_moves(settled.where("NOT pending"), moves).unionByName(self._pending(state))
+        return final_labels(standing.drop("pending", "features"), state.tiers, self.settings.gate)
 
     def retained(self) -> DataFrame:
         """The loose points that may still join a cluster: (round_id, point_id, features)."""
@@ -150,6 +153,7 @@ class IncrementalRun:
                 self._regroup(state)
         if self.compaction:
             self._retire(state, F.col("round_id") <= round_id - self.compaction.patience)
+            state.next_side_id = max(state.next_side_id, state.tiers.side.next_id)
             state.tiers, state.moves = compact(state.tiers, self.compaction, settings.gate)
         return state
 
@@ -169,7 +173,7 @@ class IncrementalRun:
         return gained, chunk.count() - gained.n_points
 
     def _regroup(self, state: _State) -> None:
-        side, placed = regroup(self._pool(state), state.tiers.side, self.settings)
+        side, placed = regroup(self._pool(state), state.tiers.side, self.settings, state.next_side_id)
         state.n_retained -= side.n_points - state.tiers.side.n_points
         state.tiers = Tiers(state.tiers.main, side)
         self._log_pool(state, placed)
@@ -201,7 +205,6 @@ class IncrementalRun:
             "point_id",
             "tier",
             "cluster_id",
-            f"{self._journal.version + 1}L AS version",
             f"{pending} AS pending",
             f"IF({pending}, features, NULL) AS features",
         )
@@ -219,8 +222,14 @@ class IncrementalRun:
         record, dimension = self._journal.latest, self.settings.dimension
         if record is None:
             return _State(Tiers(Summaries.empty(dimension), Summaries.empty(dimension)))
-        tiers = Tiers.from_rows(record["tiers"], dimension)
-        return _State(tiers, record["round_id"], record["n_retained"], record["n_retired"], [*record["retained_parts"]])
+        return _State(
+            tiers=Tiers.from_rows(record["tiers"], dimension),
+            round_id=record["round_id"],
+            n_retained=record["n_retained"],
+            n_retired=record["n_retired"],
+            next_side_id=record["next_side_id"],
+            retained_parts=list(record["retained_parts"]),
+        )
 
     def _record(self, state: _State, report: dict | None) -> dict:
         return {**vars(state), "tiers": state.tiers.to_rows(), "settings": asdict(self.settings), "report": report}
@@ -238,23 +247,3 @@ def _report_row(state: _State) -> dict:
         "points_seen": state.tiers.n_points + state.n_retained + state.n_retired,
         "n_retired": state.n_retired,
     }
-
-
-def _follow_moves(placements: DataFrame, steps: list[Row]) -> DataFrame:
-    """Redirect placements in side clusters to wherever later compactions took those clusters."""
-    rows, destination = [], {}
-    for step in reversed(steps):
-        if step.moves:
-            moved = {(SIDE, move.old_id): (move.tier, move.cluster_id) for move in step.moves}
-            destination = {origin: destination.get(target, target) for origin, target in moved.items()}
-        rows += [(step.version, old_id, *target) for (_, old_id), target in destination.items()]
-    if not rows:
-        return placements
-    check_model_size(4 * len(rows), "the history of merged clusters")
-    moves = small_frame(placements.sparkSession, rows, "_version long, _old_id long, _tier string, _id long")
-    applies = F.expr(f"tier = '{SIDE}' AND version = _version AND cluster_id = _old_id")
-    return (
-        placements.join(F.broadcast(moves), applies, "left")
-        .withColumns({"tier": F.coalesce("_tier", "tier"), "cluster_id": F.coalesce("_id", "cluster_id")})
-        .drop(*moves.columns)
-    )

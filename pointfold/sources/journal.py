@@ -43,6 +43,8 @@ class Journal:
         """The items of a delivery that committed steps dealt with. Free for a new delivery."""
         if self.latest is None or self.latest["delivery"] < delivery:
             return set()
+        if self.latest["delivery"] > delivery:
+            raise ValueError(f"{self.path} is past delivery {delivery}: continue it with its own stream and checkpoint")
         done = self.history("delivery long, item string").where(f"delivery = {delivery}")
         return {step.item for step in collect_bounded(done, _VALUES_PER_STEP, f"the history at {self.path}")}
 

@@ -38,6 +38,13 @@ def test_journal_refuses_a_second_writer(spark, tmp_path):
     assert (reopened.items_done(0), reopened.items_done(1)) == ({"b"}, set())
 
 
+def test_journal_refuses_input_that_starts_over(spark, tmp_path):
+    journal = Journal(spark, tmp_path)
+    journal.commit({}, delivery=3)
+    with pytest.raises(ValueError, match="past delivery 0"):
+        journal.items_done(0)
+
+
 def test_journal_removes_only_parts_that_it_wrote(spark, tmp_path):
     foreign, journal = Journal(spark, tmp_path).write("rows", spark.range(1)), Journal(spark, tmp_path)
     own = journal.write("rows", spark.range(1))

@@ -98,8 +98,8 @@ def test_compaction_merges_joins_promotes_and_caps():
     side = [[[0.5], [1.5]], [[99], [101]] * 9, [[100], [102]], [[500], [502]], [[520], [522]] * 2, [[900], [902]] * 2]
     tiers = Tiers(summaries_of([[1], [-1]]), summaries_of(*side))
     compacted, moves = compact(tiers, Compaction(max_side_clusters=2, promote_fraction=0.5), DEFAULT_GATE)
-    destinations = [(move["tier"], move["cluster_id"]) for move in moves]
-    assert destinations == [("DS", 0), ("DS", 1), ("DS", 1), ("CS", 0), ("CS", 0), ("CS", 1)]
+    assert [tuple(move.values()) for move in moves] == [(0, "DS", 0), (2, "CS", 1), (1, "DS", 1), (3, "CS", 4)]
+    assert compacted.side.ids.tolist() == [4, 5]
     assert (compacted.main.counts.tolist(), compacted.side.counts.tolist()) == ([4, 20], [6, 4])
 
 
