@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from pointfold.functions.kernels import rows_by_label, to_matrix
 from pointfold.session import overridden
-from pointfold.storage import cached
+from pointfold.storage import cached, checkpoint
 
 # Sizes, in coordinates: of a block, of the least work that is worth a task, and of a full task (128 MiB).
 BLOCK_VALUES = 1 << 16
@@ -153,9 +153,10 @@ def _cached_blocks(frame: DataFrame, dimension: int) -> Iterator[PointBlocks]:
         rows = sorted(census.collect())
         tasks = task_count(spark, dimension * sum(row.size for row in rows))
         blocks = frame.selectExpr("group", "ids", "coordinates")
-        if 2 * sum(row.tasks for row in rows) < tasks:
-            # The points lie in few partitions, which would leave most cores idle in every pass.
-            blocks = further_caches.enter_context(cached(blocks.repartition(tasks)))
+        if 2 * sum(row.tasks for row in rows) < min(tasks, spark.sparkContext.defaultParallelism):
+            # The points lie in few partitions, which would leave most cores idle in every pass. A lost
+            # partition might be packed into other blocks next time, so these are fixed before they are dealt out.
+            blocks = further_caches.enter_context(cached(checkpoint(blocks).repartition(tasks)))
         groups = {row.group: Group(row.size, row.lowest[0], np.array(row.lowest[1])) for row in rows}
         yield PointBlocks(blocks.coalesce(tasks), dimension, tasks, groups)
 

@@ -13,6 +13,8 @@ DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Points meet their labels by hashing instead of sorting wherever the measured partitions allow it.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Recording the call site of every Column operation takes milliseconds each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

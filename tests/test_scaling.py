@@ -2,10 +2,13 @@
 
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 
 from pointfold.cli import table_jobs
+from pointfold.operators import blocks as packing
 from pointfold.operators import lloyd
 from pointfold.operators.blocks import packed
 from pointfold.operators.incremental import Settings
@@ -73,6 +76,25 @@ def test_fit_survives_failing_tasks_and_a_lost_cache(spark):
     assert_rows([vars(step).values() for step in fit.trace], brute_force.kmeans(points, 3).trace)
 
 
+def test_rebalanced_blocks_are_rebuilt_alike_from_a_source_without_a_fixed_order(spark, monkeypatch, fragmented):
+    monkeypatch.setattr(packing, "MIN_TASK_VALUES", 16)
+    monkeypatch.setattr(packing, "BLOCK_VALUES", 16)
+    points = point_frame(spark, {id_: [id_] for id_ in range(400)}).coalesce(1)
+
+    def shuffled(batches):
+        table = pa.Table.from_batches(batches)
+        yield from table.take(np.random.default_rng().permutation(len(table))).to_batches()
+
+    def ids_of_task(blocks):
+        yield [[sorted(id_ for _, ids, _ in blocks for id_ in ids)]]
+
+    schema = pa.schema({"ids": pa.list_(pa.int64())})
+    with packed(points.mapInArrow(shuffled, points.schema), 1) as blocks:
+        before = blocks.scan(ids_of_task, schema).collect()
+        spark.catalog.clearCache()
+        assert len(before) > 1 and blocks.scan(ids_of_task, schema).collect() == before
+
+
 def test_retried_tasks_count_no_point_twice_and_nothing_stays_cached(spark, tmp_path):
     chunks = list(enumerate(made_up.drifting_chunks(), 1))
     run = IncrementalRun(spark, tmp_path, Settings(2, 3))

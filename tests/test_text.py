@@ -1,7 +1,9 @@
 """Reading point files and writing label files. All lines here, good and corrupted, are made up."""
 
 import gzip
+import itertools
 import json
+import re
 
 import pytest
 from pyspark.errors import PySparkException
@@ -30,6 +32,15 @@ def test_line_grammar(spark):
     assert infer_dimension(lines) == 9
 
 
+def test_every_short_field_is_judged_by_the_grammar(spark):
+    fields = ["".join(letters) for length in range(6) for letters in itertools.product("+-.1eE \t", repeat=length)]
+    expected = {f"{field},2": re.fullmatch(r"[+-]?1+", field.strip()) for field in fields}
+    expected |= {f"2,{field}": re.fullmatch(r"[+-]?(1+\.?1*|\.1+)([eE][+-]?1+)?", field.strip()) for field in fields}
+    parsed = parse_lines(small_frame(spark, zip(expected), "line string"), 1)
+    accepted = {row.line for row in parsed.where("fault IS NULL").collect()}
+    assert accepted == {line for line, is_valid in expected.items() if is_valid}
+
+
 def test_folder_entries_keep_their_names(spark, tmp_path):
     folder, names = tmp_path / "a folder+100%", ["a b", "50%25+x", "k=v", "[1]", "Zed"]
     for name in [*names, "_SUCCESS", "_tmp=1", ".hidden", "parts/part-0", "parts/_SUCCESS"]:
