@@ -37,7 +37,7 @@ _BLOCK_SCHEMA = pa.schema(
         "size": pa.int32(),
         "lowest_id": pa.int64(),
         "lowest_features": pa.list_(pa.float64()),
-        "opens_task": pa.bool_(),
+        "task_size_so_far": pa.int64(),
     }
 )
 _TOTAL_SCHEMA = pa.schema({"key": pa.int32(), "values": pa.list_(pa.float64())})
@@ -148,14 +148,15 @@ def _cached_blocks(frame: DataFrame, dimension: int) -> Iterator[PointBlocks]:
         census = frame.groupBy("group").agg(
             F.expr("sum(size) AS size"),
             F.expr("min(struct(lowest_id, lowest_features)) AS lowest"),
-            F.expr("count_if(opens_task) AS tasks"),
+            F.expr("max(task_size_so_far) AS largest_task"),
         )
         rows = sorted(census.collect())
-        tasks = task_count(spark, dimension * sum(row.size for row in rows))
+        size, largest_task = sum(row.size for row in rows), max((row.largest_task for row in rows), default=0)
+        tasks = task_count(spark, dimension * size)
         blocks = frame.selectExpr("group", "ids", "coordinates")
-        if 2 * sum(row.tasks for row in rows) < min(tasks, spark.sparkContext.defaultParallelism):
-            # The points lie in few partitions, which would leave most cores idle in every pass. A lost
-            # partition might be packed into other blocks next time, so these are fixed before they are dealt out.
+        if largest_task > 2 * size / min(tasks, spark.sparkContext.defaultParallelism):
+            # One partition would keep the other cores waiting in every pass. If it were lost it might
+            # be packed into other blocks, so the blocks are fixed before they are dealt out.
             blocks = further_caches.enter_context(cached(checkpoint(blocks).repartition(tasks)))
         groups = {row.group: Group(row.size, row.lowest[0], np.array(row.lowest[1])) for row in rows}
         yield PointBlocks(blocks.coalesce(tasks), dimension, tasks, groups)
@@ -169,9 +170,11 @@ def _split_groups(batches: Iterator[pa.RecordBatch], dimension: int) -> Iterator
 
 
 def _pack(blocks: Iterable[Block]) -> Iterator[pa.RecordBatch]:
-    for number, (group, ids, points) in enumerate(_joined(blocks)):
+    size_so_far = 0
+    for group, ids, points in _joined(blocks):
+        size_so_far += len(ids)
         lowest = min(points[ids == ids.min()].tolist())
-        row = [group, ids.tobytes(), points.tobytes(order="F"), len(ids), ids.min(), lowest, number == 0]
+        row = [group, ids.tobytes(), points.tobytes(order="F"), len(ids), ids.min(), lowest, size_so_far]
         yield pa.record_batch([[value] for value in row], schema=_BLOCK_SCHEMA)
 
 

@@ -90,9 +90,9 @@ def test_rebalanced_blocks_are_rebuilt_alike_from_a_source_without_a_fixed_order
 
     schema = pa.schema({"ids": pa.list_(pa.int64())})
     with packed(points.mapInArrow(shuffled, points.schema), 1) as blocks:
-        before = blocks.scan(ids_of_task, schema).collect()
+        before = sorted(blocks.scan(ids_of_task, schema).collect())
         spark.catalog.clearCache()
-        assert len(before) > 1 and blocks.scan(ids_of_task, schema).collect() == before
+        assert len(before) > 1 and sorted(blocks.scan(ids_of_task, schema).collect()) == before
 
 
 def test_retried_tasks_count_no_point_twice_and_nothing_stays_cached(spark, tmp_path):
