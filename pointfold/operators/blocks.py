@@ -10,6 +10,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import AbstractContextManager, ExitStack, contextmanager
 from dataclasses import dataclass, field
+from functools import cached_property
 from typing import Self
 
 import numpy as np
@@ -28,6 +29,11 @@ MIN_TASK_VALUES = 1 << 19
 FULL_TASK_VALUES = 1 << 24
 # Tasks hand their results straight back while these total at most this many numbers.
 DIRECT_RESULT_VALUES = 1 << 20
+# Coordinates from which reading them dominates the cost of a pass.
+LARGE_VALUES = 1 << 24
+# Points in the sample of a group, and points that each block offers for it.
+SAMPLE_POINTS = 2048
+OFFERS_PER_BLOCK = 16
 
 _BLOCK_SCHEMA = pa.schema(
     {
@@ -38,6 +44,7 @@ _BLOCK_SCHEMA = pa.schema(
         "lowest_id": pa.int64(),
         "lowest_features": pa.list_(pa.float64()),
         "task_size_so_far": pa.int64(),
+        "offers": pa.list_(pa.list_(pa.float64())),
     }
 )
 _TOTAL_SCHEMA = pa.schema({"key": pa.int32(), "values": pa.list_(pa.float64())})
@@ -68,6 +75,23 @@ class PointBlocks:
     def n_values(self) -> int:
         return self.dimension * sum(group.size for group in self.groups.values())
 
+    @property
+    def is_large(self) -> bool:
+        """Whether a pass costs enough to be worth avoiding by caching a `subset`."""
+        return self.n_values > LARGE_VALUES
+
+    @cached_property
+    def samples(self) -> dict[int, np.ndarray]:
+        """Some points of every group, spread over its blocks, for estimating how large a subset would be."""
+        per_group = max(1, min(SAMPLE_POINTS, DIRECT_RESULT_VALUES // (len(self.groups) * self.dimension)))
+        # Each block offers a few points, and each of a fixed number of slots keeps one of those sent to it.
+        offers = self.frame.selectExpr("group", "lowest_id", "posexplode(offers) AS (offer, features)")
+        drawn = offers.selectExpr("group", "features", "xxhash64(lowest_id, offer) AS draw")
+        slots = drawn.groupBy("group", F.pmod("draw", per_group)).agg(F.min_by("features", "draw").alias("features"))
+        table = slots.toArrow()
+        points = to_matrix(table["features"], self.dimension)
+        return {group: points[rows] for group, rows in rows_by_label(table["group"].to_numpy())}
+
     def subset(self, keep: Callable[[Block], np.ndarray]) -> AbstractContextManager[Self]:
         """Cache the points that `keep` marks as blocks of their own, until the `with` ends."""
         dimension = self.dimension
@@ -77,7 +101,7 @@ class PointBlocks:
                 if (marked := keep((group, ids, points))).any():
                     yield group, ids[marked], points[marked]
 
-        frame = self.frame.mapInArrow(lambda batches: _pack(kept(batches)), from_arrow_schema(_BLOCK_SCHEMA))
+        frame = self._points.mapInArrow(lambda batches: _pack(kept(batches)), from_arrow_schema(_BLOCK_SCHEMA))
         return _cached_blocks(frame, dimension)
 
     def scan(self, work: Callable[[Iterator[Block]], Iterable[list]], schema: pa.Schema) -> DataFrame:
@@ -88,7 +112,7 @@ class PointBlocks:
             for columns in work(_unpack(batches, dimension)):
                 yield pa.record_batch(columns, schema=schema)
 
-        return self.frame.mapInArrow(run, from_arrow_schema(schema))
+        return self._points.mapInArrow(run, from_arrow_schema(schema))
 
     def total(
         self, measure: Callable[[Iterator[Block]], Iterable[tuple[int, np.ndarray]]], shapes: list[tuple[int, ...]]
@@ -117,6 +141,10 @@ class PointBlocks:
         """Whether the tasks' results are too few to be worth reducing in a shuffle."""
         return self.tasks * values_per_task <= DIRECT_RESULT_VALUES
 
+    @cached_property
+    def _points(self) -> DataFrame:
+        return self.frame.selectExpr("group", "ids", "coordinates")
+
 
 def packed(points: DataFrame, dimension: int, group: Column | None = None) -> AbstractContextManager[PointBlocks]:
     """Pack and cache points until the `with` ends. `group` numbers separate sets of points."""
@@ -153,13 +181,12 @@ def _cached_blocks(frame: DataFrame, dimension: int) -> Iterator[PointBlocks]:
         rows = sorted(census.collect())
         size, largest_task = sum(row.size for row in rows), max((row.largest_task for row in rows), default=0)
         tasks = task_count(spark, dimension * size)
-        blocks = frame.selectExpr("group", "ids", "coordinates")
         if largest_task > 2 * size / min(tasks, spark.sparkContext.defaultParallelism):
             # One partition would keep the other cores waiting in every pass. If it were lost it might
             # be packed into other blocks, so the blocks are fixed before they are dealt out.
-            blocks = further_caches.enter_context(cached(checkpoint(blocks).repartition(tasks)))
+            frame = further_caches.enter_context(cached(checkpoint(frame).repartition(tasks, "lowest_id")))
         groups = {row.group: Group(row.size, row.lowest[0], np.array(row.lowest[1])) for row in rows}
-        yield PointBlocks(blocks.coalesce(tasks), dimension, tasks, groups)
+        yield PointBlocks(frame.coalesce(tasks), dimension, tasks, groups)
 
 
 def _split_groups(batches: Iterator[pa.RecordBatch], dimension: int) -> Iterator[Block]:
@@ -173,9 +200,17 @@ def _pack(blocks: Iterable[Block]) -> Iterator[pa.RecordBatch]:
     size_so_far = 0
     for group, ids, points in _joined(blocks):
         size_so_far += len(ids)
-        lowest = min(points[ids == ids.min()].tolist())
-        row = [group, ids.tobytes(), points.tobytes(order="F"), len(ids), ids.min(), lowest, size_so_far]
-        yield pa.record_batch([[value] for value in row], schema=_BLOCK_SCHEMA)
+        row = {
+            "group": group,
+            "ids": ids.tobytes(),
+            "coordinates": points.tobytes(order="F"),
+            "size": len(ids),
+            "lowest_id": ids.min(),
+            "lowest_features": min(points[ids == ids.min()].tolist()),
+            "task_size_so_far": size_so_far,
+            "offers": list(points[:: math.ceil(len(ids) / OFFERS_PER_BLOCK)]),
+        }
+        yield pa.RecordBatch.from_pylist([row], _BLOCK_SCHEMA)
 
 
 def _joined(pieces: Iterable[Block]) -> Iterator[Block]:

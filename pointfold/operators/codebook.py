@@ -11,7 +11,8 @@ from pointfold.functions.kernels import nearest, rows_by_label, squared_distance
 from pointfold.functions.weighted import lloyd, plus_plus_seeds
 from pointfold.models import Centroids
 from pointfold.operators.blocks import PointBlocks, packed
-from pointfold.operators.lloyd import Fit, StopRule, assign, refine
+from pointfold.operators.iteration import refine
+from pointfold.operators.lloyd import Fit, StopRule, assign
 from pointfold.operators.scoring import add_columns
 from pointfold.operators.seeding import check_cluster_count
 from pointfold.operators.shortlist import shortlists

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, Row
 
 from pointfold.functions.draws import DEFAULT_SEED
 from pointfold.operators.blocks import PointBlocks, packed
-from pointfold.operators.lloyd import UNTIL_STABLE, Fit, StopRule, refine
+from pointfold.operators.iteration import refine
+from pointfold.operators.lloyd import UNTIL_STABLE, Fit, StopRule
 from pointfold.operators.points import random_points
 from pointfold.operators.seeding import Traversal, check_cluster_count, traverse
 

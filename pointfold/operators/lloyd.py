@@ -11,12 +11,11 @@ from typing import Self
 
 import numpy as np
 
+from pointfold.functions.borders import ROUNDING_ALLOWANCE
 from pointfold.functions.kernels import nearest, nearest_with_bound, squared_distances, tally
 from pointfold.models import Centroids, Summaries
 from pointfold.operators.blocks import Block, PointBlocks
 
-ROUNDING_ALLOWANCE = 1 + 1e-9
-
 
 @dataclass(frozen=True)
 class Iteration:
@@ -61,6 +60,12 @@ class Fit:
         """The summaries of the clusters of `model`."""
         return self.members.take(self.members.counts > 0).renumber()
 
+    @property
+    def next_centroids(self) -> Centroids:
+        """Where the next iteration puts the centres: at the means of the clusters that hold points."""
+        held = self.members.take(self.members.counts > 0)
+        return Centroids(held.ids, held.means)
+
     @classmethod
     def empty(cls, dimension: int) -> Self:
         """The fit of no points."""
@@ -121,31 +126,26 @@ def assign(blocks: PointBlocks, starts: Sequence[tuple[int, Centroids]]) -> list
     return _measure(blocks, [(group, centroids, centroids.centres) for group, centroids in starts])
 
 
-def step(blocks: PointBlocks, fits: Sequence[Fit]) -> list[Fit]:
-    """Run one iteration of every fit."""
-    moves = []
-    for fit in fits:
-        held = fit.members.counts > 0
-        members = fit.members.take(held)
-        moves.append((fit.group, Centroids(members.ids, members.means), fit.centroids.centres[held]))
-    return [_continuing(before, after) for before, after in zip(fits, _measure(blocks, moves))]
-
+def step(blocks: PointBlocks, fits: Sequence[Fit], unread: Sequence[Fit] = ()) -> list[Fit]:
+    """Run one iteration of every fit.
 
-def iterate(blocks: PointBlocks, fits: Sequence[Fit], rule: StopRule) -> Iterator[list[Fit]]:
-    """Yield the state of all fits after each pass, until every one of them meets the rule."""
-    fits = list(fits)
-    while running := [number for number, fit in enumerate(fits) if not rule.is_met(fit)]:
-        for number, fit in zip(running, step(blocks, [fits[number] for number in running])):
-            fits[number] = fit
-        yield list(fits)
-
-
-def refine(blocks: PointBlocks, starts: Sequence[tuple[int, Centroids]], rule: StopRule) -> list[Fit]:
-    """Run one fit per (group, starting centres) pair to its end."""
-    fits = assign(blocks, starts)
-    for latest in iterate(blocks, fits, rule):
-        fits = latest
-    return fits
+    If the blocks leave out points that are known to stay in their clusters, `unread` gives each
+    fit's totals of those.
+    """
+    moves = [(fit.group, fit.next_centroids, fit.model.centres) for fit in fits]
+    measured = _measure(blocks, moves)
+    if unread:
+        measured = [_including(fit, rest) for fit, rest in zip(measured, unread)]
+    return [_continuing(before, after) for before, after in zip(fits, measured)]
+
+
+def _including(fit: Fit, rest: Fit) -> Fit:
+    """Add points that were measured against earlier centres. Their cost follows from their totals."""
+    kept = np.isin(rest.centroids.ids, fit.centroids.ids)
+    members, earlier = rest.members.take(kept), rest.centroids.centres[kept]
+    counts, shift = members.counts[:, None], earlier - fit.centroids.centres
+    change = (shift * (2 * (members.sums - counts * earlier) + counts * shift)).sum(axis=1)
+    return replace(fit, members=fit.members + members, costs=fit.costs + np.maximum(rest.costs[kept] + change, 0))
 
 
 def _continuing(before: Fit, after: Fit) -> Fit:

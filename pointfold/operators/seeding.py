@@ -18,8 +18,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from pointfold.bounded import check_model_size, small_frame
-from pointfold.functions.draws import DEFAULT_SEED
-from pointfold.functions.kernels import farthest_first, nearest, uniform_draws
+from pointfold.functions.kernels import farthest_first, nearest
 from pointfold.models import Centroids
 from pointfold.operators.blocks import Block, PointBlocks, packed
 from pointfold.operators.shortlist import Scorer, Shortlist, rank_order, shortlists
@@ -27,9 +26,8 @@ from pointfold.operators.shortlist import Scorer, Shortlist, rank_order, shortli
 SHORTLIST_POINTS = 1024
 # Coordinates in all shortlists of a pass together; many traversals get shorter lists.
 SHORTLIST_VALUES = 1 << 21
-# The share of the points that make up the fringe, and the size from which caching one pays.
+# The share of the points that make up the fringe.
 FRINGE_SHARE = 0.02
-FRINGE_MIN_VALUES = 1 << 24
 
 
 @dataclass(eq=False)
@@ -102,14 +100,13 @@ def traverse(blocks: PointBlocks, traversals: Sequence[Traversal]) -> None:
 
     A traversal ends early once every point coincides with a seed.
     """
-    samples = {}
     while unfinished := [traversal for traversal in traversals if not traversal.finished]:
         missing = [traversal.missing for traversal in unfinished]
-        if samples and max(missing) > 2:
-            _traverse_fringe(blocks, unfinished, samples)
+        if blocks.is_large and max(missing) > 2:
+            _traverse_fringe(blocks, unfinished)
+        # A fringe can be empty, such as when the farthest points are all tied, but a full pass always gains a seed.
         if [traversal.missing for traversal in unfinished] == missing:
-            wants_samples = not samples and blocks.n_values > FRINGE_MIN_VALUES
-            samples |= _pass(blocks, dict.fromkeys(unfinished, -np.inf), list(blocks.groups) if wants_samples else [])
+            _pass(blocks, dict.fromkeys(unfinished, -np.inf))
 
 
 def farthest_first_seeds(points: DataFrame, k: int, dimension: int) -> DataFrame:
@@ -125,25 +122,20 @@ def farthest_first_seeds(points: DataFrame, k: int, dimension: int) -> DataFrame
     return small_frame(points.sparkSession, rows, "seed_no int, point_id long, distance double")
 
 
-def _pass(
-    blocks: PointBlocks, floors: dict[Traversal, float], sampled_groups: Sequence[int] = ()
-) -> dict[int, np.ndarray]:
-    """Extend each traversal by seeds beyond its floor, and draw random points of some groups."""
-    scorers = [traversal.scorer() for traversal in floors]
-    scorers += [(group, lambda ids, _: uniform_draws(ids, DEFAULT_SEED)) for group in sampled_groups]
-    length = max(1, min(SHORTLIST_POINTS, SHORTLIST_VALUES // (len(scorers) * blocks.dimension)))
-    found = shortlists(blocks, scorers, length)
+def _pass(blocks: PointBlocks, floors: dict[Traversal, float]) -> None:
+    """Extend each traversal by seeds that lie beyond its floor."""
+    length = max(1, min(SHORTLIST_POINTS, SHORTLIST_VALUES // (len(floors) * blocks.dimension)))
+    found = shortlists(blocks, [traversal.scorer() for traversal in floors], length)
     for (traversal, floor), shortlist in zip(floors.items(), found):
         traversal.extend(shortlist, floor)
-    return {group: sample.points for group, sample in zip(sampled_groups, found[len(floors) :])}
 
 
-def _traverse_fringe(blocks: PointBlocks, traversals: list[Traversal], samples: dict[int, np.ndarray]) -> None:
+def _traverse_fringe(blocks: PointBlocks, traversals: list[Traversal]) -> None:
     """Go on among the farthest points alone, until a seed would be no farther than those left out."""
     floors, tests = {}, defaultdict(list)
     for traversal in traversals:
         seeds = np.array(traversal.vectors)
-        sampled = nearest(samples[traversal.group], seeds)[1]
+        sampled = nearest(blocks.samples[traversal.group], seeds)[1]
         floors[traversal] = np.quantile(sampled, 1 - FRINGE_SHARE, method="lower")
         tests[traversal.group].append((seeds, floors[traversal]))
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from pointfold.models import Centroids
 from pointfold.operators.blocks import packed
-from pointfold.operators.lloyd import UNTIL_STABLE, Fit, StopRule, assign, iterate
+from pointfold.operators.iteration import iterate
+from pointfold.operators.lloyd import UNTIL_STABLE, Fit, StopRule, assign
 from pointfold.sources.journal import Journal
 
 

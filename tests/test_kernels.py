@@ -3,6 +3,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from pointfold.functions.borders import is_unsafe
 from pointfold.functions.kernels import match_by_tier, nearest, spread_out, tally, uniform_draws
 from pointfold.models import Summaries
 from tests import brute_force
@@ -35,6 +36,16 @@ def test_overflowing_distances_do_not_disturb_other_points(k):
     assert winner[:3].tolist() == [k - 2, k - 1, 0]
 
 
+@settings(max_examples=50, deadline=None, database=None)
+@given(seed=st.integers(0, 2**32), k=st.integers(1, 8))
+def test_safe_points_keep_their_cluster_however_centres_use_their_leeway(seed, k):
+    rng = np.random.default_rng(seed)
+    points, centres, leeways = np.arange(60.0)[:, None], rng.integers(60, size=(k, 1)) * 1.0, rng.integers(4, size=k)
+    safe = points[~is_unsafe(points, centres, leeways)]
+    for directions in rng.integers(-1, 2, (30, k)):
+        assert np.array_equal(nearest(safe, centres + (directions * leeways)[:, None])[0], nearest(safe, centres)[0])
+
+
 def test_preferred_tier_wins_against_a_nearer_cluster():
     points, means = np.array([[1.5], [2.0], [9.0]]), np.array([[0.0], [1.5]])
     assert match_by_tier(points, means, np.ones((2, 1)), 2.0, preferred=1).tolist() == [0, 1, -1]

@@ -7,8 +7,8 @@ from pyspark.sql import Row
 from pointfold.bounded import ModelTooLargeError
 from pointfold.models import Centroids
 from pointfold.operators import blocks as packing
-from pointfold.operators import per_group, seeding
-from pointfold.operators.kmeans import fit_kmeans
+from pointfold.operators import iteration, per_group, seeding
+from pointfold.operators.kmeans import fit_each_k, fit_kmeans
 from pointfold.operators.lloyd import EARLY_STOP, StopRule
 from pointfold.operators.scoring import nearest_centroid
 from pointfold.operators.seeding import Traversal, traverse
@@ -19,7 +19,16 @@ from pointfold.sources.keyed_table import KeyedTable
 from pointfold.sources.model_store import load_model
 from pointfold.sources.tables import Tables
 from tests import brute_force, made_up
-from tests.helpers import assert_rows, point_frame, points_by, read_model, read_points, read_rows, read_saved_run
+from tests.helpers import (
+    assert_rows,
+    point_frame,
+    points_by,
+    read_model,
+    read_points,
+    read_rows,
+    read_saved_run,
+    summaries_of,
+)
 
 SQUARES = dict(zip([0, 1, 2, 3, 10, 11, 12, 13], [(x + s, y + s) for s in (0, 10) for x in (0, 2) for y in (0, 2)]))
 
@@ -31,6 +40,16 @@ def many_tasks(monkeypatch, fragmented):
     monkeypatch.setattr(packing, "DIRECT_RESULT_VALUES", 0)
 
 
+@pytest.fixture
+def scanned(monkeypatch):
+    """Treat all input as large, and list the blocks that passes read."""
+    seen, scan = [], packing.PointBlocks.scan
+    monkeypatch.setattr(packing, "LARGE_VALUES", 0)
+    monkeypatch.setattr(packing, "OFFERS_PER_BLOCK", 500)
+    monkeypatch.setattr(packing.PointBlocks, "scan", lambda own, *rest: seen.append(own) or scan(own, *rest))
+    return seen
+
+
 def test_two_squares_by_hand(spark):
     fit = fit_kmeans(point_frame(spark, SQUARES), 2, 2)
     assert fit.iterations == 2
@@ -70,11 +89,9 @@ def test_seeding_is_exact_with_short_lists_and_many_ties(spark, monkeypatch, sho
     assert traversal.ids == brute_force.seeds(points, 12)[0]
 
 
-def test_seeding_is_exact_and_reads_less_when_it_narrows_to_the_fringe(spark, monkeypatch):
-    monkeypatch.setattr(seeding, "FRINGE_MIN_VALUES", 0)
+def test_seeding_is_exact_and_reads_less_when_it_narrows_to_the_fringe(spark, monkeypatch, scanned):
     monkeypatch.setattr(seeding, "SHORTLIST_POINTS", 8)
-    rng, scanned, scan = np.random.default_rng(0), [], packing.PointBlocks.scan
-    monkeypatch.setattr(packing.PointBlocks, "scan", lambda own, *rest: scanned.append(own) or scan(own, *rest))
+    rng = np.random.default_rng(0)
     # Heavy tails, a few values that repeat, and a single point.
     sets = [rng.standard_cauchy((2000, 2)).round(), rng.integers(2, size=(500, 2)).astype(float), np.zeros((1, 2))]
     points, groups = dict(enumerate(np.vstack(sets))), np.repeat(range(3), list(map(len, sets)))
@@ -95,6 +112,26 @@ def test_fit_does_not_depend_on_partitioning(spark, partitions):
     assert_rows([vars(step).values() for step in fit.trace], expected.trace)
 
 
+@pytest.mark.parametrize("ks", [(10,), (30,), (4, 6, 16)])
+def test_iterating_on_the_borders_alone_changes_nothing(spark, folders, scanned, ks):
+    fits = fit_each_k(Tables(spark, folders["given"]).points(), ks, 9)
+    points = read_points(folders["given"])
+    for k, fit in fits.items():
+        expected = brute_force.kmeans(points, k)
+        members = summaries_of(*([points[id_] for id_ in group] for group in expected.groups))
+        assert_rows([vars(step).values() for step in fit.trace], expected.trace)
+        assert np.allclose(fit.summaries.totals, members.totals, rtol=1e-9)
+    assert scanned[-1].n_values < 9 * len(points) / 3
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_borders_are_redrawn_when_centres_keep_wandering(spark, monkeypatch, scanned, seed):
+    monkeypatch.setattr(iteration, "BORDER_SHARE", 0.3)
+    points = dict(enumerate(np.random.default_rng(seed).integers(60, size=(3000, 2)).astype(float)))
+    fit = fit_kmeans(point_frame(spark, points), 7, 2)
+    assert_rows([vars(step).values() for step in fit.trace], brute_force.kmeans(points, 7).trace)
+
+
 def test_farthest_first_seeds(spark, tables_dir):
     ids, distances = brute_force.seeds(read_points(tables_dir), 30)
     assert_rows(jobs.farthest_first_seeds(spark, tables_dir), zip(range(30), ids, [None, *distances]))

@@ -12,6 +12,7 @@ from pointfold.operators import blocks as packing
 from pointfold.operators import lloyd
 from pointfold.operators.blocks import packed
 from pointfold.operators.incremental import Settings
+from pointfold.operators.iteration import refine
 from pointfold.operators.seeding import Traversal, traverse
 from pointfold.plans.incremental_run import IncrementalRun
 from tests import brute_force, made_up
@@ -72,7 +73,7 @@ def test_fit_survives_failing_tasks_and_a_lost_cache(spark):
         traversal = Traversal.from_lowest_id(3, blocks)
         traverse(blocks, [traversal])
         spark.catalog.clearCache()
-        (fit,) = lloyd.refine(blocks, [traversal.start()], lloyd.UNTIL_STABLE)
+        (fit,) = refine(blocks, [traversal.start()], lloyd.UNTIL_STABLE)
     assert_rows([vars(step).values() for step in fit.trace], brute_force.kmeans(points, 3).trace)
 
 
