@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pointfold.bounded import max_model_rows, small_frame
-from pointfold.functions.kernels import nearest, squared_distances, sums_by_label, to_matrix
+from pointfold.functions.kernels import nearest, to_matrix
+from pointfold.functions.segmented import segmented_kmeans
 from pointfold.operators.blocks import FULL_TASK_VALUES, MIN_TASK_VALUES, Block, packed
 from pointfold.operators.kmeans import fit_groups
 from pointfold.operators.lloyd import StopRule
@@ -65,7 +66,7 @@ def _task_limit(total: int, k: int, dimension: int) -> int:
 
 
 def _fit_across_tasks(points: DataFrame, k: int, dimension: int, max_iterations: int, limit: int) -> DataFrame:
-    # Salting cuts every group into pieces that pack into full blocks yet are well below a task's load.
+    # Salting cuts every group into pieces that are well below a task's load.
     salt = F.expr(f"pmod(xxhash64(point_id), ceil(64 * _size / {limit}))")
     spread = points.repartition("_group", salt).sortWithinPartitions("_group")
     with packed(spread, dimension, F.col("_group")) as blocks:
@@ -83,7 +84,7 @@ def _fit_within_tasks(points: DataFrame, key: str, k: int, dimension: int, max_i
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_groups(batches):
             vectors, opens = to_matrix(table["features"], dimension), table["_opens"].to_numpy()
-            labels = _segmented_kmeans(vectors, np.cumsum(opens) - 1, k, max_iterations)
+            labels = segmented_kmeans(vectors, np.cumsum(opens) - 1, k, max_iterations)
             yield from table.select(["point_id", key]).append_column("cluster_id", pa.array(labels)).to_batches()
 
     opens = F.row_number().over(Window.partitionBy(key).orderBy("point_id")) == 1
@@ -102,45 +103,3 @@ def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         pending.append(batch)
     if pending:
         yield pa.Table.from_batches(pending)
-
-
-def _segmented_kmeans(points: np.ndarray, groups: np.ndarray, k: int, max_iterations: int) -> np.ndarray:
-    """Labels for points sorted by group number and then id, with all groups advancing together."""
-    labels = _nearest_seeds(np.asfortranarray(points), groups, k)
-    active = np.arange(len(points))
-    for _ in range(max_iterations):
-        moved_to = _reassign(np.asfortranarray(points[active]), groups[active], labels[active], k)
-        unsettled = np.bincount(groups[active], moved_to != labels[active]) > 0
-        labels[active] = moved_to
-        active = active[unsettled[groups[active]]]
-        if not len(active):
-            break
-    held = np.zeros((groups[-1] + 1, k), dtype=np.int64)
-    held[groups, labels] = 1
-    return held.cumsum(axis=1)[groups, labels] - 1
-
-
-def _nearest_seeds(points: np.ndarray, groups: np.ndarray, k: int) -> np.ndarray:
-    """Run a farthest-first traversal in every group and label each point with its nearest seed."""
-    starts, positions = np.flatnonzero(np.diff(groups, prepend=-1)), np.arange(len(points))
-    labels, distances = np.zeros(len(points), dtype=np.int64), squared_distances(points, points[starts[groups]])
-    for seed in range(1, k):
-        is_farthest = distances == np.maximum.reduceat(distances, starts)[groups]
-        farthest = np.minimum.reduceat(np.where(is_farthest, positions, len(points)), starts)
-        to_seed = squared_distances(points, points[farthest[groups]])
-        labels[to_seed < distances] = seed
-        distances = np.minimum(distances, to_seed)
-    return labels
-
-
-def _reassign(points: np.ndarray, groups: np.ndarray, labels: np.ndarray, k: int) -> np.ndarray:
-    """Label each point with the nearest mean among its own group's non-empty clusters."""
-    slots, members = np.unique(groups * k + labels, return_inverse=True)
-    means = sums_by_label(members, points, len(slots)) / np.bincount(members)[:, None]
-    mean_of = np.full((groups[-1] + 1) * k, -1)
-    mean_of[slots] = np.arange(len(slots))
-    distances = np.empty((len(points), k))
-    for label in range(k):
-        rows = mean_of[groups * k + label]
-        distances[:, label] = np.where(rows < 0, np.inf, squared_distances(points, means[rows]))
-    return distances.argmin(axis=1)

@@ -33,7 +33,7 @@ class KeyedTable:
         if not self.exists:
             raise FileNotFoundError(f"no table has been written to {self._journal.path}")
         state = self._journal.latest
-        stored = self._journal.read([state["rows"]], state["schema"])
+        stored = self._journal.read(state["rows"], state["schema"])
         if not state["upserts"]:
             return stored
         newer = self._newest_upserts(state).drop("_version")
@@ -45,9 +45,15 @@ class KeyedTable:
             self.replace(rows)
         return self
 
+    def declare_if_absent(self, like: DataFrame) -> Self:
+        """Start without rows, with the columns of a table or stream, unless the table exists already."""
+        if not self.exists:
+            self._commit_version(like, [])
+        return self
+
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace rows, which must have distinct keys. Repeating an upsert is harmless."""
-        if not self.exists:
+        if not self.exists or not self._journal.latest["rows"]:
             self.replace(rows)
             return
         state = self._journal.latest
@@ -61,12 +67,14 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Publish a new version of the whole table. Readers see the old or the new one, never a mix."""
-        journal, replaced = self._journal, self._journal.latest
-        part = journal.write("rows", rows)
-        schema = ", ".join(f"`{name}` {data_type}" for name, data_type in rows.dtypes)
-        stored = {"key": self._key, "schema": schema, "rows": part, "bytes": journal.size(part)}
-        journal.commit({**stored, "upserts": [], "waiting_bytes": 0})
-        self._supersede([replaced["rows"], *replaced["upserts"]] if replaced else [])
+        replaced = self._journal.latest
+        self._commit_version(rows, [self._journal.write("rows", rows)])
+        self._supersede(replaced["rows"] + replaced["upserts"] if replaced else [])
+
+    def _commit_version(self, like: DataFrame, parts: list[str]) -> None:
+        schema = ", ".join(f"`{name}` {data_type}" for name, data_type in like.dtypes)
+        stored = {"key": self._key, "schema": schema, "rows": parts, "bytes": sum(map(self._journal.size, parts))}
+        self._journal.commit({**stored, "upserts": [], "waiting_bytes": 0})
 
     def _add_upserts(self, state: dict, rows: DataFrame) -> None:
         part = self._journal.write("upserts", rows)

@@ -24,7 +24,7 @@ def track_assignments(updates: DataFrame, model: Centroids, path: str, every: st
     """
     scored = nearest_centroid(usable_updates(updates, model.dimension), model).drop("features")
     current = newest_updates(scored).select("point_id", "update_id", "cluster_id", "distance")
-    table = KeyedTable(updates.sparkSession, path)
+    table = KeyedTable(updates.sparkSession, path).declare_if_absent(current)
     return start(current, path, lambda changed, _: table.upsert(changed), every, "update")
 
 
@@ -52,5 +52,5 @@ def track_daily_outliers(
 
 def _publish_whole(aggregate: DataFrame, key: str, path: str, every: str | None) -> StreamingQuery:
     """Publish all rows of a small running aggregate after every micro-batch."""
-    table = KeyedTable(aggregate.sparkSession, path, key)
+    table = KeyedTable(aggregate.sparkSession, path, key).declare_if_absent(aggregate)
     return start(aggregate, path, lambda rows, _: table.replace(rows), every, "complete")

@@ -162,6 +162,14 @@ def test_late_updates_revise_their_own_day(spark, tables, tmp_path, feed):
     assert_rows(KeyedTable(spark, f"{tmp_path}/out").read(), expected)
 
 
+def test_live_table_can_be_read_before_anything_arrives(spark, tables, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    stream = spark.readStream.schema(SCHEMAS["point_updates"]).parquet(f"{tmp_path}/inbox")
+    track_assignments(stream, tables.model("current"), f"{tmp_path}/out").awaitTermination()
+    labels = KeyedTable(spark, f"{tmp_path}/out").read()
+    assert labels.columns == ["point_id", "update_id", "cluster_id", "distance"] and labels.isEmpty()
+
+
 def test_ingestion_accounts_for_every_line_once(spark, tmp_path, crash_and_restart):
     inbox, path = tmp_path / "inbox", f"{tmp_path}/out"
 
