@@ -17,6 +17,8 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray
     """View an Arrow list column as a matrix. Null vectors give no row."""
     if isinstance(vectors, pa.ChunkedArray):
         vectors = vectors.combine_chunks()
+    if (vectors.value_lengths().drop_null().to_numpy() != dimension).any():
+        raise ValueError(f"expected vectors of {dimension} coordinates; check the dimension and use as_points")
     return vectors.flatten().to_numpy().reshape(-1, dimension)
 
 

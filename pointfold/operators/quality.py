@@ -45,10 +45,16 @@ def separation(members: DataFrame, dimension: int) -> DataFrame:
             .toArrow()
             .sort_by("cluster_id")
         )
-    rivals, overlaps = _largest_overlaps(model.centres, extents["spread"].to_numpy())
-    alone = overlaps < 0
-    extents = extents.append_column("rival_id", pa.array(model.ids[rivals], mask=alone))
-    return spark.createDataFrame(extents.append_column("rival_overlap", pa.array(overlaps, mask=alone)))
+    ids, centres, spreads = model.ids, model.centres, extents["spread"].to_numpy()
+
+    @F.arrow_udf("rival_id long, rival_overlap double")
+    def rival(cluster_ids: pa.Array) -> pa.Array:
+        rivals, overlaps = _largest_overlaps(np.searchsorted(ids, cluster_ids.to_numpy()), centres, spreads)
+        columns = [pa.array(values, mask=overlaps < 0) for values in (ids[rivals], overlaps)]
+        return pa.StructArray.from_arrays(columns, ["rival_id", "rival_overlap"])
+
+    with_rivals = spark.createDataFrame(extents).withColumn("rival", rival("cluster_id"))
+    return with_rivals.select(*extents.column_names, "rival.*")
 
 
 def drift(members: DataFrame, dimension: int) -> DataFrame:
@@ -118,11 +124,11 @@ def _cached_vectors(members: DataFrame) -> Iterator[DataFrame]:
         yield vectors
 
 
-def _largest_overlaps(centres: np.ndarray, spreads: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Position and overlap of each cluster's rival; the overlap is -1 if no centre differs."""
-    rivals, largest = np.zeros(len(centres), dtype=np.intp), np.zeros(len(centres))
-    for tile in tiles(len(centres), len(centres)):
-        gaps = np.sqrt(squared_distances(centres[tile, None, :], centres))
-        overlaps = np.divide(spreads[tile, None] + spreads, gaps, out=np.full_like(gaps, -1), where=gaps > 0)
+def _largest_overlaps(own: np.ndarray, centres: np.ndarray, spreads: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rival's position and the overlap for the clusters at `own`; the overlap is -1 if no centre differs."""
+    rivals, largest = np.zeros(len(own), dtype=np.intp), np.zeros(len(own))
+    for tile in tiles(len(own), len(centres)):
+        gaps = np.sqrt(squared_distances(centres[own[tile], None, :], centres))
+        overlaps = np.divide(spreads[own[tile], None] + spreads, gaps, out=np.full_like(gaps, -1), where=gaps > 0)
         rivals[tile], largest[tile] = overlaps.argmax(axis=1), overlaps.max(axis=1)
     return rivals, largest

@@ -28,8 +28,9 @@ def kmeans_on_cells(points: DataFrame, codebook: Centroids, k: int, max_iteratio
     A cell stands at the mean of its points and weighs their count. The points are read twice,
     however many iterations the fit takes.
     """
-    check_cluster_count(k, codebook.dimension)
-    cells = Summaries.from_frame(summarize(nearest_centroid(points, codebook), codebook.dimension), codebook.dimension)
+    dimension = codebook.dimension
+    check_cluster_count(k, dimension)
+    cells = Summaries.from_frame(summarize(nearest_centroid(points, codebook), dimension), dimension)
     clusters = np.zeros(0, dtype=np.int64)
     if len(cells):
         _, labels, _ = lloyd(cells.means, cells.counts, cells.means[spread_out(cells.means, k)], max_iterations)

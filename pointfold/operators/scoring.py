@@ -36,9 +36,10 @@ _COVERAGE_SCHEMA = pa.schema(
 def euclidean_distances(points: DataFrame, model: Centroids) -> DataFrame:
     """(point_id, cluster_id, distance) for every point and centroid."""
     clusters = [{"cluster_id": int(id_), "centre": centre.tolist()} for id_, centre in zip(model.ids, model.centres)]
-    return points.select(
-        "point_id", "features", F.inline(constant_array(clusters, "struct<cluster_id long, centre array<double>>"))
-    ).select("point_id", "cluster_id", distance("features", "centre", model.dimension).alias("distance"))
+    fields = "struct<cluster_id long, centre array<double>>"
+    return points.select("point_id", "features", F.inline(constant_array(clusters, fields))).select(
+        "point_id", "cluster_id", distance("features", "centre", model.dimension).alias("distance")
+    )
 
 
 def mahalanobis_distances(points: DataFrame, summaries: Summaries, gate: Gate = DEFAULT_GATE) -> DataFrame:
@@ -115,7 +116,8 @@ def route(points: DataFrame, tiers: Tiers, gate: Gate = DEFAULT_GATE) -> DataFra
     A main cluster that accepts a point wins even against a nearer side cluster. A point that no
     cluster accepts is retained and has a null `cluster_id`.
     """
-    places, (_, means, variances) = placement_table(tiers, gate), gate.targets(tiers)
+    places = placement_table(tiers, gate)
+    _, means, variances = gate.targets(tiers)
     radius, n_main = gate.radius(tiers.dimension), len(gate.eligible(tiers.main))
 
     def place(vectors: pa.Array) -> pa.Table:

@@ -1,10 +1,11 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pointfold.functions.borders import is_unsafe
-from pointfold.functions.kernels import match_by_tier, nearest, spread_out, tally, uniform_draws
+from pointfold.functions.kernels import match_by_tier, nearest, spread_out, tally, to_matrix, uniform_draws
 from pointfold.models import Summaries
 from tests import brute_force
 
@@ -46,6 +47,12 @@ def test_safe_points_keep_their_cluster_however_centres_use_their_leeway(seed, k
         assert np.array_equal(nearest(safe, centres + (directions * leeways)[:, None])[0], nearest(safe, centres)[0])
 
 
+@pytest.mark.parametrize("vectors", [[[1.0] * 4], [[1.0], [2.0] * 3]], ids=["twice_as_long", "ragged"])
+def test_vectors_of_another_length_are_not_reshaped(vectors):
+    with pytest.raises(ValueError, match="2 coordinates"):
+        to_matrix(pa.array(vectors), 2)
+
+
 def test_preferred_tier_wins_against_a_nearer_cluster():
     points, means = np.array([[1.5], [2.0], [9.0]]), np.array([[0.0], [1.5]])
     assert match_by_tier(points, means, np.ones((2, 1)), 2.0, preferred=1).tolist() == [0, 1, -1]

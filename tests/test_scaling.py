@@ -12,7 +12,7 @@ from pointfold.operators import blocks as packing
 from pointfold.operators import lloyd
 from pointfold.operators.blocks import packed
 from pointfold.operators.incremental import Settings
-from pointfold.operators.iteration import refine
+from pointfold.operators.iteration import iterate, refine
 from pointfold.operators.seeding import Traversal, traverse
 from pointfold.plans.incremental_run import IncrementalRun
 from tests import brute_force, made_up
@@ -40,6 +40,14 @@ def failing_once(frame):
     return frame.mapInArrow(pass_on, frame.schema)
 
 
+def lose_executor_data(spark):
+    """Make Spark forget all cached blocks and shuffle outputs, as it does when their executor dies."""
+    environment = spark._jsc.sc().env()
+    for rdd_id in spark._jsc.getPersistentRDDs().keySet().toArray():
+        environment.blockManager().master().removeRdd(rdd_id, True)
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+
 @pytest.mark.parametrize(
     "name", ["nearest_centroid", "mahalanobis_assign", "euclidean_distances", "approx_codebook_assign", "sample_split"]
 )
@@ -77,6 +85,18 @@ def test_fit_survives_failing_tasks_and_a_lost_cache(spark):
     assert_rows([vars(step).values() for step in fit.trace], brute_force.kmeans(points, 3).trace)
 
 
+def test_fit_survives_losing_the_executors_data_after_every_iteration(spark, monkeypatch, fragmented):
+    monkeypatch.setattr(packing, "MIN_TASK_VALUES", 16)
+    points = dict(enumerate(made_up.blobs(300, 2, clusters=1)[0]))
+    with packed(point_frame(spark, points).repartition(4, "point_id"), 2) as blocks:
+        traversal = Traversal.from_lowest_id(3, blocks)
+        traverse(blocks, [traversal])
+        for fits in iterate(blocks, lloyd.assign(blocks, [traversal.start()]), lloyd.UNTIL_STABLE):
+            trace = fits[0].trace
+            lose_executor_data(spark)
+    assert_rows([vars(step).values() for step in trace], brute_force.kmeans(points, 3).trace)
+
+
 def test_rebalanced_blocks_are_rebuilt_alike_from_a_source_without_a_fixed_order(spark, monkeypatch, fragmented):
     monkeypatch.setattr(packing, "MIN_TASK_VALUES", 16)
     monkeypatch.setattr(packing, "BLOCK_VALUES", 16)
