@@ -44,6 +44,10 @@ class Location:
     def parent(self) -> Self:
         return Location(self.spark, self._files.makeQualified(self._path).getParent().toString())
 
+    def qualified(self) -> str:
+        """The full URI, with which other libraries reach the same place."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def encoded(self) -> str:
         """The host and absolute path, percent-encoded as in Spark's `_metadata.file_path`."""
         uri = self._files.makeQualified(self._path).toUri()
