@@ -44,25 +44,28 @@ def lay_out(strings: list[bytes]) -> Collection:
 def sort_suffixes(
     collection: Collection, files: FileSystem, folder: str, block_records: int = BLOCK_RECORDS
 ) -> Iterator[np.ndarray]:
-    """Blocks of `RECORD`s for all suffixes, the empty ones included, in order. Equal ones go by their string.
+    """Blocks of `RECORD`s for all suffixes, the empty ones included, in order.
 
-    Two files in `folder` take turns as source and target. Besides the strings, memory holds one
-    block and a few numbers per string. No common prefix runs past the end of a string.
+    The files lie in `folder`, two at a time. Besides the strings, memory holds one block and a few
+    numbers per string. No common prefix runs past the end of a string. Shorter strings join later,
+    which keeps the files small for longer, so equal suffixes are in order of falling string length.
     """
     symbols, starts, ends = collection
     longest = int((ends - starts).max(initial=0))
     if longest >= np.iinfo(RECORD["common"]).max or len(symbols) > np.iinfo(RECORD["position"]).max:
         raise ValueError("the strings are too long or too many for one collection")
-    changes = _Changes(np.arange(len(ends)), np.zeros_like(ends), ends, np.ones(len(ends), dtype=bool))
-    size, source = 0, pa.BufferReader(b"")
-    for column in range(longest + 1):
-        path, scan = f"{folder}/{column % 2}.suffixes", _Scan(int(symbols[0]), longest)
-        size += int(changes.is_insertion.sum())
-        with source, files.open_output_stream(path) as target:
+    scan, source, size, begun = _Scan(int(symbols[0]), longest), pa.BufferReader(b""), 0, 0
+    for column in range(longest, -1, -1):
+        joining = ends[ends - starts == column]
+        changes, scan = scan.next_changes(begun, joining), _Scan(int(symbols[0]), longest)
+        size, begun = size + int(changes.is_insertion.sum()), begun + len(joining)
+        with source, files.open_output_stream(f"{folder}/{column}") as target:
             for block, is_new in _merge(source, changes, symbols, size, block_records):
                 target.write(block.view(np.uint8))
                 scan.read(block["symbol"].astype(symbols.dtype), block, is_new)
-        changes, source = scan.next_changes(len(ends)), files.open_input_stream(path)
+        if column < longest:
+            files.delete_file(f"{folder}/{column + 1}")
+        source = files.open_input_stream(f"{folder}/{column}")
     with source:
         for first in range(0, size, block_records):
             yield _read(source, min(block_records, size - first)).view(RECORD)
@@ -129,11 +132,13 @@ class _Scan:
         self._since_last = np.minimum(self._since_last, minima.over(tail_starts, len(block) + 1))
         self._counts += counts
 
-    def next_changes(self, strings: int) -> _Changes:
+    def next_changes(self, begun: int, joining: np.ndarray) -> _Changes:
+        """The next round's changes. Empty suffixes sort first: `begun` earlier ones, then those at `joining`."""
         symbols, ranks, *rest = map(np.concatenate, zip(*self._found))
-        ranks += (strings + np.cumsum(self._counts) - self._counts).take(symbols)
+        ranks += (begun + len(joining) + np.cumsum(self._counts) - self._counts).take(symbols)
+        empty = np.broadcast_arrays(begun + np.arange(len(joining)), np.uint8(0), joining, True)
         order = symbols.argsort(kind="stable")
-        return _Changes(*(column.take(order) for column in (ranks, *rest)))
+        return _Changes(*(np.append(first, column.take(order)) for first, column in zip(empty, (ranks, *rest))))
 
 
 class _RangeMinima:

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from pointfold.llm.documents import KEY, attach, document_key, merge_spans, or_e
 from pointfold.llm.shuffles import join_skewed, settle
 from pointfold.storage import Location, temporary_path
 
-FRAGMENTS_PER_COLLECTION = 8192
+FRAGMENTS_PER_COLLECTION = 1 << 14
 # A fragment is named by its anchor and a hash of its bytes, 128 bits in all.
 _NAME = ["anchor", "digest"]
 
@@ -69,7 +70,7 @@ def first_origins(
     """
     collection = lay_out(strings)
     owners = np.arange(len(strings)).repeat(np.diff(collection.ends, prepend=-1))
-    positions, opens_run = [], []
+    positions, opens_run = [np.zeros(0, dtype=np.uint32)], [np.zeros(0, dtype=bool)]
     for block in sort_suffixes(collection, files, folder):
         block = block[collection.ends[owners[block["position"]]] - block["position"] >= window]
         positions.append(block["position"])
@@ -126,9 +127,14 @@ def _index_collections(fragments: DataFrame, window: int, folder: str) -> DataFr
     uri = Location(fragments.sparkSession, folder).qualified()
 
     def index(collection: pa.Table) -> pa.Table:
+        _, anchors, variants = np.unique(collection["anchor"].to_numpy(), return_inverse=True, return_counts=True)
+        indexed, alone = np.flatnonzero(variants[anchors] > 1), np.flatnonzero(variants[anchors] == 1)
+        strings, first_ids = collection["fragment"], collection["first_id"].to_numpy()
         with _own_folder(uri) as (files, path):
-            strings, first_ids = collection["fragment"].to_pylist(), collection["first_id"].to_numpy()
-            owners, since, until, origins = first_origins(strings, first_ids, window, files, path)
+            owners, *runs = first_origins(strings.take(indexed).to_pylist(), first_ids[indexed], window, files, path)
+        # A fragment that is alone under its anchor would have no neighbour in the index but its own copies.
+        whole = alone, np.zeros_like(alone), pc.binary_length(strings).to_numpy()[alone], first_ids[alone]
+        owners, since, until, origins = map(np.concatenate, zip((indexed[owners], *runs), whole))
         stretches = {"since": since.astype(np.int32), "until": until.astype(np.int32), "origin": origins}
         found = pa.table({name: collection[name].take(owners) for name in _NAME} | stretches)
         return found.filter(origins < collection["last_id"].to_numpy()[owners])
