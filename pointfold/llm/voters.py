@@ -26,7 +26,7 @@ PATTERNS = {
 }
 # Marks of a heated tone, which say little unless the labels show otherwise.
 STYLE_PATTERNS = {
-    "shouting": r"[A-Z]{3,}\W+[A-Z]{3,}\W+[A-Z]{3,}",
+    "shouting": r"[A-Z]{3,}\W+[A-Z]{2,}\W+[A-Z]{3,}",
     "exclamations": r"[!?]{2,}",
 }
 
