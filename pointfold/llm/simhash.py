@@ -10,7 +10,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pointfold.bounded import collect_bounded, small_frame
+from pointfold.bounded import collect_bounded
+from pointfold.functions.vectors import constant_array
 from pointfold.llm.batches import add_text_columns
 from pointfold.llm.components import connected_components
 from pointfold.llm.documents import KEY, attach, document_key, unused_name
@@ -77,9 +78,9 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int, bucket_limit:
     crowded, masks, links = fingerprints.select("fingerprint", F.lit(-1).cast("long").alias("free")), [-1], []
     while masks:
         shared = 1 if links else SHARED_BLOCKS
-        splits = [(mask, rest) for mask in masks for rest in _masks_left(mask, max_distance + shared, shared)]
-        cells = crowded.join(F.broadcast(small_frame(crowded.sparkSession, splits, "free long, rest long")), "free")
-        cells = cells.selectExpr("fingerprint", "rest AS free", "fingerprint & ~rest AS blocks")
+        rests = constant_array([_masks_left(mask, max_distance + shared, shared) for mask in masks], "array<long>")
+        own_rests = F.element_at(rests, F.array_position(constant_array(masks, "long"), F.col("free")).cast("int"))
+        cells = crowded.withColumn("free", F.explode(own_rests)).withColumn("blocks", F.expr("fingerprint & ~free"))
         if links:
             cells = cells.distinct()
         sizes = settle(cells.groupBy(*bucket).agg(F.count("*").alias("n")).where("n > 1"), "bucket-sizes")
