@@ -73,7 +73,8 @@ def balance_groups(groups: DataFrame, shards: int, fan_in: int) -> DataFrame:
     reserved_share = min(1.0, 2 * shards * heaviest / total) if total else 1.0
     depth = -F.log(uniform(0, "item") / reserved_share)
     is_reserved = (depth >= 0) & (F.col("weight") <= HEAVY_SHARE * (total or 0) / shards)
-    reserve = groups.where(is_reserved).withColumn("bundle", F.floor(depth * BUNDLES_PER_SHARD * shards))
+    # Bundles meet the nodes of the tree as items, so their numbers are negative.
+    reserve = groups.where(is_reserved).withColumn("bundle", -1 - F.floor(depth * BUNDLES_PER_SHARD * shards))
     bundles = reserve.groupBy(F.col("bundle").alias("item"), F.lit(_BUNDLE).alias("part"))
     check_model_size(math.ceil(BUNDLES_PER_SHARD * shards * math.log(1 << 53)), "the bundles of so many shards")
 
@@ -142,4 +143,5 @@ def _add_slots(sharded: DataFrame, shards: int, draw: str) -> DataFrame:
     offsets = rows.groupBy("shard", stretch).count().select("shard", stretch, (ended - F.col("count")).alias(before))
     number = F.row_number().over(Window.partitionBy("shard", stretch).orderBy(draw, "doc_id"))
     numbered = rows.join(F.broadcast(settle(offsets, "slot-offsets")), ["shard", stretch])
-    return numbered.withColumn("slot", F.col(before) + number - 1).drop(stretch, before)
+    slot = (F.col(before) + number - 1).alias("slot")
+    return numbered.select(F.expr(f"* EXCEPT (shard, {stretch}, {before})"), "shard", slot)
