@@ -14,12 +14,13 @@ from pointfold.bounded import check_model_size
 from pointfold.llm.batches import PIECE_TEXTS, as_lists, hash_words, run_starts, text_pieces
 from pointfold.llm.shuffles import settle
 
-# Besides the word itself, its first so many characters are terms. They stand in for stems in any language.
+# The first so many characters of a longer word are a term too. They stand in for stems in any language.
 STEM_LENGTHS = (3, 4, 5, 6, 7)
-KINDS = ("words", *(f"stems of {length}" for length in STEM_LENGTHS))
+# A stem is varied in a text that has it with several endings, which tells more than a single use.
+KINDS = ("words", *(f"stems of {length}" for length in STEM_LENGTHS), "varied stems")
 KIND_BITS = 3
 # A term is telling if at least this share of the documents that have it are positive, and at least this many.
-MIN_PRECISION = 0.7
+MIN_PRECISION = 0.5
 MIN_POSITIVES = 1.5
 _OWNER_BITS = (PIECE_TEXTS - 1).bit_length()
 _SCREEN_MASK = (1 << 19) - 1
@@ -40,28 +41,31 @@ class TermTable(NamedTuple):
 
 
 class Terms:
-    """The terms of the texts of one piece. A term is a non-negative number whose lowest bits give its kind."""
+    """The distinct terms of each text of one piece: its index in `owners`, and in how many words it has the term.
 
-    def __init__(self, texts: list[bytes]) -> None:
-        self._owners, hashes = hash_words(texts, STEM_LENGTHS)
-        shortened = (hashes >> _OWNER_BITS + KIND_BITS + 1).view(np.int64)
-        self.by_kind = shortened << KIND_BITS | np.arange(len(KINDS))[:, None]
+    A term is a non-negative number whose lowest bits give its kind.
+    """
 
-    def distinct(self) -> tuple[np.ndarray, np.ndarray]:
-        """Each pair of text and term once, in order of term."""
-        pairs = np.sort(self.by_kind << _OWNER_BITS | self._owners, axis=None)
-        pairs = pairs[run_starts(pairs)]
-        return pairs & (1 << _OWNER_BITS) - 1, pairs >> _OWNER_BITS
+    def __init__(self, texts: list[bytes]) -> None:
+        owners, hashes = hash_words(texts, STEM_LENGTHS)
+        hashes = (hashes >> _OWNER_BITS + KIND_BITS + 1).view(np.int64)
+        pairs = (hashes << KIND_BITS | np.arange(len(hashes))[:, None]) << _OWNER_BITS | owners
+        order, is_counted = pairs[0].argsort(), np.zeros(hashes.shape, dtype=bool)
+        is_counted[0, order[run_starts(pairs[0, order])]] = True
+        is_counted[1:] = is_counted[0] & (hashes[1:] != hashes[0])
+        pairs, counts = np.unique(pairs[is_counted], return_counts=True)
+        owners, terms, is_varied = pairs & (1 << _OWNER_BITS) - 1, pairs >> _OWNER_BITS, counts > 1
+        self.terms = np.append(terms, terms[is_varied] - kind_of(terms[is_varied]) + len(KINDS) - 1)
+        self.owners, self.counts = (np.append(values, values[is_varied]) for values in (owners, counts))
 
     def among(self, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """A sparse matrix of text, place in a sorted vocabulary and count, in order of text."""
         screen = np.zeros(_SCREEN_MASK + 1, dtype=bool)
         screen[vocabulary & _SCREEN_MASK] = True
-        kinds, words = np.divmod(np.flatnonzero(screen.take(self.by_kind & _SCREEN_MASK)), max(len(self._owners), 1))
-        terms = self.by_kind[kinds, words]
-        places = vocabulary.searchsorted(terms, side="right") - 1
-        cells, counts = np.unique((self._owners[words] << 32 | places)[vocabulary[places] == terms], return_counts=True)
-        return cells >> 32, cells & 0xFFFFFFFF, counts
+        found = np.flatnonzero(screen.take(self.terms & _SCREEN_MASK))
+        found = found[np.isin(self.terms[found], vocabulary)]
+        found = found[self.owners[found].argsort(kind="stable")]
+        return self.owners[found], vocabulary.searchsorted(self.terms[found]), self.counts[found]
 
 
 def kind_of(terms: np.ndarray) -> np.ndarray:
@@ -109,7 +113,7 @@ def telling_terms(sample: DataFrame, max_terms: int, listed: Sequence[int] = ())
 
 def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for piece, texts in text_pieces(batches):
-        owners, terms = Terms(texts).distinct()
-        starts = run_starts(terms)
-        totals = np.add.reduceat(piece["target"].to_numpy()[owners], starts), np.diff(starts, append=len(terms))
-        yield pa.record_batch([terms[starts], *totals], names=["term", "positives", "documents"])
+        found = Terms(texts)
+        starts, targets = run_starts(found.terms), piece["target"].to_numpy()[found.owners]
+        totals = np.add.reduceat(targets, starts), np.diff(starts, append=len(targets))
+        yield pa.record_batch([found.terms[starts], *totals], names=["term", "positives", "documents"])

@@ -97,11 +97,15 @@ def _with_labels(rows: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def _sample(texts: DataFrame, targets: DataFrame, limit: int, seed: int) -> DataFrame:
-    """A written table of `draw`, `target` and `text` for at most `limit` of the keys in `targets`."""
-    check_model_size(5 * limit, "the sample's keys")
-    drawn = targets.select(KEY, "target", uniform(seed, KEY).alias("draw"))
-    chosen = drawn.where(F.col("draw") * targets.count() <= 2 * limit).orderBy("draw").limit(limit)
-    return settle(texts.join(F.broadcast(chosen), KEY).dropDuplicates(["draw"]).drop(KEY), "examples")
+    """A written table of `draw`, `target` and `text` for at most `limit` of the distinct texts in `targets`.
+
+    Copies count once, or every rare word of a much copied text would seem to tell its class.
+    """
+    check_model_size(2 * limit, "the sample's keys")
+    draw = uniform(seed, F.col(KEY).digest).alias("draw")
+    drawn = settle(targets.groupBy(draw).agg(F.max("target").alias("target")), "drawn")
+    chosen = drawn.where(F.col("draw") * drawn.count() <= 2 * limit).orderBy("draw").limit(limit)
+    return settle(texts.select(draw, "text").join(F.broadcast(chosen), "draw").dropDuplicates(["draw"]), "examples")
 
 
 def _cast_votes(texts: DataFrame, panel: Panel) -> DataFrame:

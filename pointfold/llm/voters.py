@@ -34,7 +34,7 @@ STYLE_PATTERNS = {
 # only rarely; the second applies to the positives that no stronger term explains.
 CERTAIN_EVIDENCE = 16.0
 EXPLAINING_EVIDENCE = 9.0
-# An abusive term tends to come back within a text, so up to this many occurrences add to its evidence.
+# An abusive stem tends to come back within a text, so up to this many words with it add to its evidence.
 MAX_BURST = 4
 
 
@@ -47,7 +47,8 @@ class Panel(NamedTuple):
     @classmethod
     def of(cls, lexicons: Mapping[str, str], patterns: Mapping[str, str]) -> Self:
         """A panel from lexicons that are words separated by spaces."""
-        return cls({name: np.unique(Terms([words.encode()]).by_kind[0]) for name, words in lexicons.items()}, patterns)
+        terms = {name: Terms([words.encode()]).terms for name, words in lexicons.items()}
+        return cls({name: own[kind_of(own) == 0] for name, own in terms.items()}, patterns)
 
     @property
     def names(self) -> list[str]:
