@@ -5,7 +5,6 @@ the `labels` and `benchmark` tables. All but the last return exactly the columns
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pointfold.llm.decontamination import flag_contamination
 from pointfold.llm.documents import choose_rows

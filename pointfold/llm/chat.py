@@ -82,8 +82,8 @@ def add_token_masks(examples: DataFrame, tokenizer_path: str) -> DataFrame:
             yield pa.array((encoder.encode(messages.as_py()) for messages in dialogues), _TOKENS, size=len(dialogues))
 
     def parts(message: Column) -> Column:
-        is_target = message["role"] == ASSISTANT
-        return F.struct(_header(message).alias("header"), message["content"].alias("content"), is_target.alias("target"))
+        is_target = (message["role"] == ASSISTANT).alias("target")
+        return F.struct(_header(message).alias("header"), message["content"].alias("content"), is_target)
 
     tokens = F.inline(F.array(tokenize(F.transform("messages", parts))))
     return examples.drop("input_ids", "loss_mask").select("*", tokens)

@@ -75,12 +75,11 @@ def flag_contamination(documents: DataFrame, benchmark: DataFrame, seeds: Spaced
     candidates = settle(_seed_rows(texts, seeds, bloom).drop("words"), "candidate-seeds")
     bloom.destroy()
 
-    starts = F.col("starts")
     overlaps = settle(
         join_skewed(candidates, tests, ["seed"], F.struct(KEY, "position"))
         .select(KEY, "item_id", "width", F.explode(F.array(_verified_starts(seeds))).alias("starts"))
-        .where(F.size(starts) > 0)
-        .select(KEY, "item_id", F.array_min(starts).alias("start"), (F.array_max(starts) + F.col("width")).alias("end")),
+        .where("size(starts) > 0")
+        .selectExpr(KEY, "item_id", "array_min(starts) AS start", "array_max(starts) + width AS end"),
         "overlaps",
     )
     items = overlaps.groupBy(KEY).agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
@@ -138,7 +137,8 @@ def _hash_seeds(words: np.ndarray, mask: str) -> np.ndarray:
 
 def _seed_rows(texts: DataFrame, seeds: SpacedSeeds, bloom: Broadcast | None) -> DataFrame:
     """A row per seed: the first column of `texts`, `seed`, `position`, the text's `words` and hashed `context`."""
-    schema = StructType([texts.schema[0], *StructType.fromDDL("seed long, position int, words int, context array<int>")])
+    added = StructType.fromDDL("seed long, position int, words int, context array<int>")
+    schema = StructType([texts.schema[0], *added])
     around = np.arange(-seeds.reach, seeds.window)
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -50,7 +50,8 @@ def _digest_units(documents: DataFrame, unit: str, min_chars: int, ranks: list[C
         return F.when(F.length(content) >= max(min_chars, 1), F.unhex(F.md5(content)))
 
     def describe(text: Column) -> Column:
-        return F.struct(F.transform(F.array(normalised(text)), digest)[0].alias("digest"), F.length(text).alias("chars"))
+        digested = F.transform(F.array(normalised(text)), digest)[0]
+        return F.struct(digested.alias("digest"), F.length(text).alias("chars"))
 
     rank = F.struct(ranks[0].isNull().alias("unranked"), ranks[0].alias("value")) if ranks else F.lit(0)
     described = F.transform(split_units(whole_text(), unit), describe)

@@ -76,7 +76,7 @@ class Panel(NamedTuple):
 
 
 def _mine_lexicon(labelled: TermTable, kind: int) -> np.ndarray:
-    """The terms of one kind that are telling beyond doubt, then greedily those that best explain the other positives."""
+    """The terms of one kind that tell beyond doubt, then greedily those that best explain the other positives."""
     terms, evidence, rows, columns, counts, targets = labelled
     is_of_kind = kind_of(terms) == kind
     is_chosen = is_of_kind & (evidence >= CERTAIN_EVIDENCE)
