@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 # The most numbers that a model may have: 128 MiB of doubles.
 MAX_MODEL_VALUES = 1 << 24
+UNCOUNTED_ROWS = 1 << 12
 
 
 class ModelTooLargeError(ValueError):
@@ -27,10 +28,11 @@ def max_model_rows(values_per_row: int) -> int:
 
 
 def collect_bounded(frame: DataFrame, values_per_row: int, what: str) -> list[Row]:
-    """Collect a table that is meant to be small, stopping as soon as it proves not to be."""
-    rows = frame.limit(max_model_rows(values_per_row) + 1).collect()
-    check_model_size(len(rows) * values_per_row, what)
-    return rows
+    """Collect a table that is meant to be small. Unless it proves tiny, it is counted before it is fetched."""
+    rows = frame.limit(UNCOUNTED_ROWS + 1).collect()
+    is_whole = len(rows) <= UNCOUNTED_ROWS
+    check_model_size((len(rows) if is_whole else frame.count()) * values_per_row, what)
+    return rows if is_whole else frame.collect()
 
 
 def if_small(frame: DataFrame, limit: int) -> DataFrame | None:

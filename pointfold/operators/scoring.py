@@ -174,9 +174,9 @@ def add_columns(points: DataFrame, compute: Callable[[pa.Array], pa.Table], sche
     def score(vectors: pa.Array) -> pa.Array:
         return pa.StructArray.from_arrays([column.combine_chunks() for column in compute(vectors)], fields=schema)
 
-    # Declared nondeterministic so that a later filter on its result is not given a copy to evaluate.
-    scored = points.withColumn("_scored", score.asNondeterministic()("features"))
-    return scored.selectExpr(*(f"`{name}`" for name in points.columns if name not in schema.names), "_scored.*")
+    # A filter on the result cannot pass a generator, so it gets no copy to evaluate. Other filters reach the scan.
+    kept = [f"`{name}`" for name in points.columns if name not in schema.names]
+    return points.select(*kept, F.inline(F.array(score("features"))))
 
 
 def _add_nearest(points: DataFrame, labels: pa.Table, centres: np.ndarray, variances: np.ndarray | None) -> DataFrame:

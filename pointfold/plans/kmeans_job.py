@@ -16,7 +16,7 @@ from pointfold.operators.scoring import nearest_centroid
 from pointfold.operators.seeding import check_cluster_count
 from pointfold.sources.label_json import write_label_json
 from pointfold.sources.text import read_lines
-from pointfold.storage import cached, check_replaceable
+from pointfold.storage import cached, check_replaceable, temporary_path, write_and_read
 
 logger = logging.getLogger(__name__)
 
@@ -51,7 +51,8 @@ def run_kmeans_job(
     check_replaceable(spark, output_path)
     lines = read_lines(spark, input_path)
     dimension = dimension or infer_dimension(lines)
-    with cached(last_lines(parse_lines(lines, dimension), per_file=False).drop("position")) as distinct:
+    with temporary_path(spark, "points") as staging:
+        distinct = write_and_read(last_lines(parse_lines(lines, dimension), per_file=False).drop("position"), staging)
         counts = distinct.selectExpr("count(point_id)", f"sum(IF(fault != '{BLANK}', n_lines, 0))")
         n_points, n_rejected = counts.first()
         if not n_points:
@@ -59,7 +60,8 @@ def run_kmeans_job(
         logger.info("Read %d points and dropped %d invalid lines", n_points, n_rejected)
         points = distinct.where("fault IS NULL").select("point_id", "features")
         fit = fit_kmeans(points, k, dimension, rule, _first_point(points, first_seed, seed))
-        write_label_json(nearest_centroid(points, fit.model), output_path)
+        with cached(nearest_centroid(points, fit.model).select("point_id", "cluster_id")) as labels:
+            write_label_json(labels, output_path)
     return KMeansOutcome(fit, n_rejected)
 
 

@@ -11,6 +11,9 @@ from pointfold.models import OUTLIER
 from pointfold.sources.text import read_lines, with_line_numbers
 from pointfold.storage import materialize, replacing
 
+# Spark numbers part files with five digits. Any more would not sort by name.
+MAX_PARTS = 100_000
+
 
 def write_label_json(labels: DataFrame, path: str) -> None:
     """Write (point_id, cluster_id) rows with distinct ids, replacing any earlier output.
@@ -22,11 +25,8 @@ def write_label_json(labels: DataFrame, path: str) -> None:
         text = labels.sparkSession.range(1, numPartitions=1).select(F.lit("{}"))
     else:
         opening, closing = f"IF(point_id = {first}, '{{', '')", f"IF(point_id = {last}, '}}', ',')"
-        text = (
-            labels.select("point_id", "cluster_id")
-            .orderBy("point_id")
-            .selectExpr(f"""concat({opening}, '"', point_id, '": ', coalesce(cluster_id, {OUTLIER}), {closing})""")
-        )
+        entry = f"""concat({opening}, '"', point_id, '": ', coalesce(cluster_id, {OUTLIER}), {closing})"""
+        text = _in_order(labels.select("point_id", "cluster_id")).selectExpr(entry)
     with replacing(labels.sparkSession, path) as draft:
         text.write.text(draft)
 
@@ -47,3 +47,9 @@ def read_label_json(spark: SparkSession, path: str, with_entry_no: bool = False)
         numbered = with_line_numbers(materialize(entries, "entries"), per_file=False)
         return numbered.selectExpr("point_id", "cluster_id", "line_no AS entry_no")
     return entries.select("point_id", "cluster_id")
+
+
+def _in_order(labels: DataFrame) -> DataFrame:
+    if int(labels.sparkSession.conf.get("spark.sql.shuffle.partitions")) > MAX_PARTS:
+        return labels.repartitionByRange(MAX_PARTS, "point_id").sortWithinPartitions("point_id")
+    return labels.orderBy("point_id")

@@ -113,15 +113,20 @@ class Outputs:
         return f"{self.folder}/{name}"
 
     def write(self, name: str, frame: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Write a table that must not exist yet and return what was written."""
-        return write_and_read(frame, self.path(name), partition_by)
+        """Write a table, which takes the place of an earlier output, and return what was written."""
+        with replacing(frame.sparkSession, self.path(name)) as draft:
+            write_table(frame, draft, partition_by)
+        return _read_like(frame, self.path(name))
 
 
 def check_replaceable(spark: SparkSession, path: str) -> None:
-    """Fail unless the path is free or holds nothing but the part files of an earlier output."""
+    """Fail unless the path is free or holds nothing but the part files and partitions of an earlier output."""
     target = Location(spark, path)
-    is_output = target.is_folder() and all(re.match(r"\.?(part-\d{5}|_SUCCESS)", name) for name in target.names())
-    if target.exists() and not is_output:
+    if not target.exists():
+        return
+    names = target.names()
+    written = r"\.?(part-\d{5}|_SUCCESS)" + (r"|\w+=" if "_SUCCESS" in names else "")
+    if not (target.is_folder() and all(re.match(written, name) for name in names)):
         raise FileExistsError(f"{path} exists and is not an earlier output")
 
 
@@ -199,8 +204,12 @@ def write_table(frame: DataFrame, path: str, partition_by: str | None = None) ->
 def write_and_read(frame: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """`write_table`, returning what was written."""
     write_table(frame, path, partition_by)
+    return _read_like(frame, path)
+
+
+def _read_like(frame: DataFrame, path: str) -> DataFrame:
     written = frame.sparkSession.read.schema(frame.schema).parquet(path)
-    return written.select(*frame.columns) if partition_by else written
+    return written if written.columns == frame.columns else written.select(*frame.columns)
 
 
 @contextmanager
