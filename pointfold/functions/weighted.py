@@ -1,4 +1,4 @@
-"""K-means on a model-sized set of weighted vectors, such as cells or a coreset that Spark built."""
+"""K-means on a model-sized set of weighted vectors, such as the cells that Spark built."""
 
 import numpy as np
 
@@ -48,22 +48,3 @@ def best_addition(
     outcomes = np.minimum(distances, squared_distances(vectors, vectors[drawn, None, :]))
     best = (outcomes @ weights).argmin()
     return int(drawn[best]), outcomes[best]
-
-
-def reseat(
-    vectors: np.ndarray, weights: np.ndarray, centres: np.ndarray, min_gain: float, rng: np.random.Generator
-) -> np.ndarray:
-    """Keep moving the least missed centre to where the cost is while that saves `min_gain` of it."""
-    labels, distances = nearest(vectors, centres)
-    while len(centres) > 1 and (cost := weights @ distances) > 0:
-        losses = [
-            weights[own] @ (nearest(vectors[own], np.delete(centres, position, axis=0))[1] - distances[own])
-            for position, own in enumerate(labels == np.arange(len(centres))[:, None])
-        ]
-        trial = centres.copy()
-        trial[np.argmin(losses)] = vectors[best_addition(vectors, weights, distances, 32, rng)[0]]
-        trial, labels, distances = lloyd(vectors, weights, trial, max_iterations=20)
-        if weights @ distances > (1 - min_gain) * cost:
-            break
-        centres = trial
-    return centres

@@ -1,25 +1,23 @@
 """Fits that first let Spark reduce the points to a model-sized stand-in, and finish on that."""
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pointfold.bounded import check_model_size, collect_bounded, small_frame
-from pointfold.functions.draws import DEFAULT_SEED, uniform
-from pointfold.functions.kernels import spread_out, to_matrix
-from pointfold.functions.weighted import lloyd, reseat
+from pointfold.bounded import check_model_size, small_frame
+from pointfold.functions.kernels import nearest, spread_out, to_matrix
+from pointfold.functions.weighted import lloyd
 from pointfold.models import Centroids, Summaries
-from pointfold.operators.scoring import coverage, nearest_centroid
+from pointfold.operators.scoring import nearest_centroid
 from pointfold.operators.seeding import check_cluster_count
 from pointfold.operators.statistics import summarize
+from pointfold.storage import materialize
 
-# Coordinates that a task gathers before it thins them out, and tasks merged into one per level.
-THINNING_VALUES = 1 << 19
-FAN_IN = 64
+# Coordinates that are thinned out together.
+THINNING_VALUES = 1 << 17
 
 
 def kmeans_on_cells(points: DataFrame, codebook: Centroids, k: int, max_iterations: int = 20) -> DataFrame:
@@ -40,69 +38,39 @@ def kmeans_on_cells(points: DataFrame, codebook: Centroids, k: int, max_iteratio
     return nearest_centroid(points, used, names).select("point_id", "cell_id", "cluster_id")
 
 
-def refit_on_coreset(
-    points: DataFrame,
-    model: Centroids,
-    points_per_cluster: int = 500,
-    reseat_gain: float = 0.02,
-    seed: int = DEFAULT_SEED,
-) -> Centroids:
-    """Refresh a model in two scans by iterating on a weighted sample of the points.
-
-    Half of the sample is shared evenly among the clusters and half goes by cost, so small clusters
-    and badly covered regions are both in it (sensitivity sampling, Feldman and Langberg, 2011).
-    A centre leaves its region only if that saves `reseat_gain` of the cost.
-    """
-    covered = {row.cluster_id: row for row in coverage(points, {"stored": model}).collect()}
-    cost = math.fsum(row.cost for row in covered.values())
-    if not cost:
-        return model
-    size = points_per_cluster * len(model)
-    counts = [covered[id_].n if id_ in covered else 1 for id_ in model.ids]
-    even_shares = pa.table({"even_share": 1 / (len(covered) * np.array(counts))})
-    chance = F.least(F.lit(1.0), size / 2 * (F.col("even_share") + F.col("distance") ** 2 / cost))
-    drawn = nearest_centroid(points, model, even_shares).where(uniform("point_id", seed) < chance)
-    rows = sorted(collect_bounded(drawn.select("point_id", "features", chance), model.dimension, "the coreset"))
-    _, vectors, chances = (np.array(column) for column in zip(*rows))
-
-    centres, _, _ = lloyd(vectors, 1 / chances, model.centres, max_iterations=50)
-    return Centroids(model.ids, reseat(vectors, 1 / chances, centres, reseat_gain, np.random.default_rng(seed)))
-
-
 def spread_seeds(points: DataFrame, k: int, dimension: int, oversampling: int = 2) -> DataFrame:
-    """(seed_no, point_id) of up to `k` well-spread, distinct points, from a single scan.
+    """(seed_no, point_id) of up to `k` well-spread, distinct points, whatever the partitioning.
 
-    Every task thins its points to a farthest-first net of `oversampling` * k, and nets are merged
-    in a tree the same way (composable coresets, Ceccarello, Pietracaprina and Pucci, 2019).
+    Buckets of ids are thinned to farthest-first nets of `oversampling` * k, which are merged in a
+    tree the same way (composable coresets, Ceccarello, Pietracaprina and Pucci, 2019). A scan then
+    looks for points that the seeds cover worse than any candidate, and those become candidates too.
+    So, as with exact seeds, no point ends up farther from the seeds than they are from each other.
     """
     check_cluster_count(k, dimension)
-    kept = oversampling * k
-    check_model_size(FAN_IN * kept * dimension, "the candidate seeds")
-
-    def thin(table: pa.Table, count: int) -> pa.Table:
-        table = table.sort_by("point_id")
-        return table.take(spread_out(to_matrix(table["features"], dimension), count))
-
-    def net_of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        nets = [thin(table, kept) for table in _gather(batches, max(THINNING_VALUES // dimension, 8 * kept))]
-        if nets:
-            yield from thin(pa.concat_tables(nets), kept).to_batches()
-
     vectors = points.select("point_id", "features")
-    nets, tasks = vectors.mapInArrow(net_of_task, vectors.schema), vectors.rdd.getNumPartitions()
-    while tasks > FAN_IN:
-        tasks = math.ceil(tasks / FAN_IN)
-        nets = nets.repartition(tasks, "point_id").mapInArrow(net_of_task, vectors.schema)
-    ids = thin(nets.toArrow(), k)["point_id"].to_pylist()
+    uncovered, nets, ids = vectors, [], []
+    while count := uncovered.count():
+        nets.append(_net(uncovered, count, oversampling * k, dimension))
+        candidates = pa.concat_tables(nets, promote_options="default")
+        check_model_size(len(candidates) * dimension, "the candidate seeds")
+        seeds = _thin(candidates, k, dimension)
+        ids, model = seeds["point_id"].to_pylist(), Centroids.numbered(to_matrix(seeds["features"], dimension))
+        radius = math.sqrt(nearest(to_matrix(candidates["features"], dimension), model.centres)[1].max())
+        farther = nearest_centroid(vectors, model).where(F.col("distance") > radius)
+        uncovered = materialize(farther.select(vectors.columns), "uncovered")
     return small_frame(points.sparkSession, enumerate(ids), "seed_no int, point_id long")
 
 
-def _gather(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
-    pending = []
-    for batch in batches:
-        pending.append(batch)
-        if sum(map(len, pending)) >= rows:
-            yield pa.Table.from_batches(pending)
-            pending = []
-    if pending:
-        yield pa.Table.from_batches(pending)
+def _thin(table: pa.Table, count: int, dimension: int) -> pa.Table:
+    table = table.select(["point_id", "features"]).sort_by("point_id")
+    return table.take(spread_out(to_matrix(table["features"], dimension), count))
+
+
+def _net(vectors: DataFrame, count: int, kept: int, dimension: int) -> pa.Table:
+    """At most `kept` of `count` points, by thinning hash buckets again and again."""
+    schema = vectors.schema
+    while count > kept:
+        buckets = math.ceil(count / max(THINNING_VALUES // dimension, 8 * kept))
+        dealt = vectors.withColumn("bucket", F.pmod(F.xxhash64("point_id"), F.lit(buckets))).groupBy("bucket")
+        vectors, count = dealt.applyInArrow(lambda bucket: _thin(bucket, kept, dimension), schema), buckets * kept
+    return vectors.toArrow()

@@ -1,72 +1,109 @@
 """Mean silhouettes without comparing all pairs of points.
 
 Each cluster is represented by weighted anchors, drawn with a bias towards its outlying members
-because those dominate mean distances (after Altieri, Pietracaprina, Pucci and Vandin, 2021).
-Silhouettes are then averaged over a uniform sample of probes. A cluster small enough is used
-whole for both.
+because those dominate mean distances (after Altieri, Pietracaprina, Pucci and Vandin, 2021). Every
+member is measured against the anchors of its own cluster and of those that could be nearest to it.
 """
 
+import math
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from pointfold.bounded import collect_bounded
+from pointfold.bounded import MAX_MODEL_VALUES
 from pointfold.functions.draws import DEFAULT_SEED, uniform
-from pointfold.functions.kernels import rows_by_label, tiles, to_matrix
+from pointfold.functions.kernels import rows_by_label, squared_distances, tiles, to_matrix
 from pointfold.functions.vectors import distance
 from pointfold.models import Centroids, Summaries
+from pointfold.operators.joins import join_group_facts
 from pointfold.operators.statistics import summarize
 from pointfold.storage import cached, materialize
 
+# Pairs of member and cluster that a task holds at a time.
+PAIRS_AT_ONCE = 1 << 24
+_VISIT_SCHEMA = "cluster_id long, point_ids array<long>, homes array<long>, coordinates array<double>"
+_MEAN_SCHEMA = "point_id long, cluster_id long, within double, between double"
+
 
-def silhouettes(
-    members: DataFrame, dimension: int, anchors: int = 512, probes: int = 8192, seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """Per cluster: its exact size `n` and the estimated mean `silhouette` of its members.
+def silhouettes(members: DataFrame, dimension: int, error: float = 0.05, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Per cluster: its exact size `n` and the mean `silhouette` of all its members, to within `error`.
 
-    A cluster has at most about twice `anchors` anchors and about `probes` probes.
+    There are enough anchors for `error` to be three standard errors of a mean distance. A cluster
+    with fewer members than that is its own anchors.
     """
-    spark = members.sparkSession
+    spark, per_cluster = members.sparkSession, math.ceil((1.2 / error) ** 2)
     with cached(members.select("point_id", "cluster_id", "features")) as vectors:
         clusters = Summaries.from_frame(summarize(vectors, dimension), dimension)
-        facts = Centroids(clusters.ids, clusters.means).to_frame(
-            spark, n=clusters.counts, scatter=clusters.variances(1e-100).sum(axis=1)
-        )
+        scatters = clusters.variances(1e-100).sum(axis=1)
+        facts = Centroids(clusters.ids, clusters.means).to_frame(spark, n=clusters.counts, scatter=scatters)
         remoteness = distance("features", "centroid", dimension) ** 2 / F.col("scatter")
-        chance = F.least(F.lit(1.0), anchors * (1 + remoteness) / F.col("n"))
-        drawn = vectors.join(F.broadcast(facts), "cluster_id").select(
-            *vectors.columns,
-            "n",
-            chance.alias("chance"),
-            (uniform("point_id", seed) < chance).alias("is_anchor"),
-            (uniform("point_id", seed + 1) < probes / F.col("n")).alias("is_probe"),
+        anchors = (
+            join_group_facts(vectors, facts, ["cluster_id"], "n", dimension + 3)
+            .withColumn("chance", F.least(F.lit(1.0), per_cluster * (1 + remoteness) / F.col("n")))
+            .where(uniform("point_id", seed) < F.col("chance"))
+            .groupBy("cluster_id", "n")
+            .agg(F.expr("flatten(sort_array(collect_list(array_append(features, 1 / chance)))) AS anchors"))
         )
-        sample = materialize(drawn.where("is_anchor OR is_probe"), "silhouette-sample")
+        visits = join_group_facts(
+            _visits(vectors, clusters, scatters),
+            materialize(anchors, "anchors"),
+            ["cluster_id"],
+            size="n",
+            values_per_group=2 * per_cluster * (dimension + 1),
+            broadcast_values=MAX_MODEL_VALUES // 8,
+        )
+        scores = (
+            visits.mapInArrow(lambda batches: _measure(batches, dimension), _MEAN_SCHEMA)
+            .groupBy("point_id", "cluster_id")
+            .agg(F.max("within").alias("a"), F.min("between").alias("b"))
+            .groupBy("cluster_id")
+            .agg(F.count("*").alias("n"), F.expr("avg(zeroifnull(try_divide(b - a, greatest(a, b)))) AS silhouette"))
+        )
+        return materialize(scores, "silhouettes")
 
-    anchor_sets = _anchor_sets(sample.where("is_anchor"), dimension)
-    ids, sizes = clusters.ids, clusters.counts
 
-    @F.arrow_udf("double")
-    def silhouette(features: pa.Array, cluster_ids: pa.Array) -> pa.Array:
-        points = to_matrix(features, dimension)
-        means = np.column_stack([_mean_distances(points, *anchor_set) for anchor_set in anchor_sets])
-        return pa.array(_silhouettes(means, np.searchsorted(ids, cluster_ids.to_numpy()), sizes))
+def _visits(vectors: DataFrame, clusters: Summaries, scatters: np.ndarray) -> DataFrame:
+    """Packs of members, each addressed to one cluster.
 
-    return (
-        sample.where("is_probe")
-        .repartition(spark.sparkContext.defaultParallelism, "point_id")
-        .groupBy("cluster_id", "n")
-        .agg(F.avg(silhouette("features", "cluster_id")).alias("silhouette"))
-    )
+    The mean distance to a cluster is at least the distance to its mean and at most the root mean
+    square distance. That rules out all other clusters but a few.
+    """
+    ids, means, schema = clusters.ids, clusters.means, StructType.fromDDL(_VISIT_SCHEMA)
 
+    def wanted(points: np.ndarray, homes: np.ndarray) -> np.ndarray:
+        gaps, is_home = squared_distances(points[:, None], means), homes[:, None] == ids
+        return is_home | (gaps <= np.where(is_home, np.inf, gaps + scatters).min(axis=1, keepdims=True))
 
-def _anchor_sets(anchors: DataFrame, dimension: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Each cluster's anchors and their weights, which add up to 1, by ascending cluster id."""
-    rows = collect_bounded(anchors.select("cluster_id", "features", "chance"), dimension, "the anchors")
-    vectors, weights = np.array([row.features for row in rows]), np.array([1 / row.chance for row in rows])
-    by_cluster = rows_by_label(np.array([row.cluster_id for row in rows]))
-    return [(vectors[own], weights[own] / weights[own].sum()) for _, own in by_cluster]
+    def address(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in pa.table(batch).to_batches(max(1, PAIRS_AT_ONCE // len(ids))):
+                point_ids, homes = piece["point_id"].to_numpy(), piece["cluster_id"].to_numpy()
+                points = to_matrix(piece["features"], means.shape[1])
+                pairs = np.vstack([wanted(points[tile], homes[tile]) for tile in tiles(len(points), len(ids))])
+                rows, hosts = pairs.nonzero()
+                for host, own in rows_by_label(hosts):
+                    pack = [ids[host], point_ids[rows[own]], homes[rows[own]], points[rows[own]].ravel()]
+                    yield pa.record_batch([[value] for value in pack], schema.names)
+
+    return vectors.mapInArrow(address, schema)
+
+
+def _measure(batches: Iterator[pa.RecordBatch], dimension: int) -> Iterator[pa.RecordBatch]:
+    """Each visitor's mean distance to the host: `within` if that is its own cluster, else `between`."""
+    for batch in batches:
+        for visit in batch.to_struct_array():
+            points = visit["coordinates"].values.to_numpy().reshape(-1, dimension)
+            anchors = visit["anchors"].values.to_numpy().reshape(-1, dimension + 1)
+            means = _mean_distances(points, anchors[:, :-1], anchors[:, -1] / anchors[:, -1].sum())
+            size, is_home = visit["n"].as_py(), visit["homes"].values.to_numpy() == visit["cluster_id"].as_py()
+            # A point's mean distance to its own cluster includes the 0 to itself.
+            within = pa.array(means * size / max(size - 1, 1), mask=~is_home | (size == 1))
+            columns = [visit["point_ids"].values, visit["homes"].values, within, pa.array(means, mask=is_home)]
+            yield pa.record_batch(columns, ["point_id", "cluster_id", "within", "between"])
 
 
 def _mean_distances(points: np.ndarray, anchors: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -75,14 +112,3 @@ def _mean_distances(points: np.ndarray, anchors: np.ndarray, weights: np.ndarray
     left = np.column_stack([points, (points**2).sum(axis=1), np.ones(len(points))])
     right = np.column_stack([-2 * anchors, np.ones(len(anchors)), (anchors**2).sum(axis=1)]).T
     return np.concatenate([np.sqrt(np.abs(left[tile] @ right)) @ weights for tile in tiles(len(points), len(anchors))])
-
-
-def _silhouettes(mean_distances: np.ndarray, own: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    rows, size = np.arange(len(own)), sizes[own]
-    # A point's mean distance to its own cluster includes the 0 to itself.
-    within = mean_distances[rows, own] * size / np.maximum(size - 1, 1)
-    mean_distances[rows, own] = np.inf
-    between = mean_distances.min(axis=1)
-    larger = np.maximum(within, between)
-    defined = (size > 1) & np.isfinite(larger) & (larger > 0)
-    return np.divide(between - within, larger, out=np.zeros(len(own)), where=defined)

@@ -4,8 +4,9 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from pointfold.operators.codebook import learn_codebook, nearby_centroid
+from pointfold.operators.coreset import refit_on_coreset
 from pointfold.operators.quality import distance_quantiles
-from pointfold.operators.reduction import refit_on_coreset, spread_seeds
+from pointfold.operators.reduction import spread_seeds
 from pointfold.operators.scoring import coverage, nearest_centroid
 from pointfold.operators.silhouette import silhouettes
 from pointfold.operators.statistics import by_dimension
@@ -39,7 +40,7 @@ def approx_kmeans_refit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_farthest_seeds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Two hundred well-spread seeds from a single scan of the points."""
+    """Two hundred well-spread seeds, from one scan to choose them and usually one to check them."""
     return spread_seeds(Tables(spark, tables_dir).points(), 200, DIMENSION)
 
 
