@@ -6,6 +6,7 @@ from pointfold.queries.shared_sql import (
     MEAN_VECTOR,
     MEMBERS,
     VALID,
+    is_valid,
     per_coordinate,
     squared_distance,
 )
@@ -103,3 +104,26 @@ SELECT point_id, class_id, {MAHALANOBIS} AS distance
 FROM (SELECT * FROM valid ANTI JOIN classes USING (point_id)) LEFT JOIN learned ON {MAHALANOBIS} < 6
 QUALIFY row_number() OVER (PARTITION BY point_id ORDER BY distance, class_id) = 1
 """
+
+CLUSTER_CORRECTIONS = f"""
+WITH {MEMBERS},
+newest AS (
+    SELECT point_id, features FROM point_updates WHERE point_id IS NOT NULL AND {is_valid("features")}
+    QUALIFY row_number() OVER (PARTITION BY point_id ORDER BY measured_at DESC NULLS LAST, update_id DESC) = 1
+),
+shapes AS (
+    SELECT cluster_id, {MEAN_VECTOR} AS mean, {per_coordinate("greatest(var_pop(features[{i}]), 1e-10)")} AS variance
+    FROM members GROUP BY cluster_id HAVING count(*) > 1
+),
+moves AS (
+    SELECT cluster_id, features, if(point_id IN (SELECT point_id FROM newest), 'leaves', 'stays') AS move FROM members
+    UNION ALL
+    SELECT cluster_id, features, 'joins' FROM newest, shapes WHERE {MAHALANOBIS} < 6
+    QUALIFY row_number() OVER (PARTITION BY point_id ORDER BY {MAHALANOBIS}, cluster_id) = 1
+)
+SELECT cluster_id, dim::INT AS dim, count(*) FILTER (move = 'leaves') AS n_removed,
+       count(*) FILTER (move = 'joins') AS n_added, count(*) FILTER (move != 'leaves') AS n,
+       sum(if(move = 'leaves', 0, features[dim + 1])) AS sum_x,
+       sum(if(move = 'leaves', 0, features[dim + 1] * features[dim + 1])) AS sum_sq
+FROM moves, range(9) AS dims(dim) GROUP BY cluster_id, dim
+"""

@@ -10,6 +10,7 @@ from pointfold.operators.alignment import label_like
 from pointfold.operators.blocks import packed
 from pointfold.operators.classes import settled_classes, transfer_classes
 from pointfold.operators.kmeans import fit_each_k, fit_kmeans, fit_restarts
+from pointfold.operators.mixture import fit_mixture, likeliest_cluster
 from pointfold.operators.per_group import kmeans_per_group
 from pointfold.operators.points import as_points
 from pointfold.operators.reduction import kmeans_on_cells
@@ -132,6 +133,14 @@ def kmeans_stable_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return labelled.select("point_id", "cluster_id", "inherited")
 
 
+def soft_membership_fit(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Refine the current model into overlapping clusters and write them; tell how certain and typical each point is."""
+    tables = Tables(spark, tables_dir)
+    mixture = fit_mixture(tables.points(), tables.model("current"))
+    Outputs(spark, output_dir).write("mixture", mixture.to_frame(spark))
+    return likeliest_cluster(tables.points(), mixture).select("point_id", "cluster_id", "probability", "log_density")
+
+
 def kmeans_per_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Split each supplier's points into three clusters of their own."""
     return kmeans_per_group(Tables(spark, tables_dir).points(), "source_id", 3, DIMENSION)

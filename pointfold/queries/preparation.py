@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pointfold.operators.imputation import impute, is_repairable
 from pointfold.operators.lines import last_lines, parse_lines, rejected_lines, repeated_ids, visible_files
 from pointfold.operators.points import flag_sample, profile, random_point, split_sample
 from pointfold.operators.updates import usable_updates
 from pointfold.plans.merges import upsert_points
 from pointfold.sources.tables import DIMENSION, Tables
-from pointfold.storage import Outputs
+from pointfold.storage import Outputs, materialize
 
 SAMPLE_FRACTION = 0.1
 
@@ -41,6 +42,16 @@ def points_upsert(spark: SparkSession, tables_dir: str, output_dir: str | None =
     return upsert_points(Outputs(spark, output_dir).path("points"), tables.points(), updates).drop("measured_at")
 
 
+def points_impute(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Fill missing coordinates from each point's cluster. Write the repaired points and quarantine the other rows."""
+    tables, outputs = Tables(spark, tables_dir), Outputs(spark, output_dir)
+    rows = tables["points"]
+    repaired = materialize(impute(rows, tables.model("current")), "repaired")
+    outputs.write("points.parquet", repaired.select(rows.columns))
+    unusable = outputs.write("quarantine", rows.where(~is_repairable(DIMENSION))).select("point_id")
+    return repaired.drop("source_id", "round_no").unionByName(unusable, allowMissingColumns=True)
+
+
 def sample_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each point falls in a repeatable random tenth."""
     return flag_sample(Tables(spark, tables_dir).points(), SAMPLE_FRACTION).select("point_id", "sampled")

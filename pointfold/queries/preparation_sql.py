@@ -1,6 +1,6 @@
 """What the jobs of `preparation` return, in DuckDB's SQL."""
 
-from pointfold.queries.shared_sql import VALID, VALID_LINES, is_valid
+from pointfold.queries.shared_sql import VALID, VALID_LINES, is_valid, per_coordinate
 
 _SAMPLED = "md5('42:' || point_id) < '1999999a'"
 
@@ -55,3 +55,26 @@ SAMPLE_SPLIT = f"WITH {VALID} SELECT point_id, {_SAMPLED} AS sampled FROM valid"
 BERNOULLI_SAMPLE = f"WITH {VALID} SELECT point_id, features FROM valid WHERE {_SAMPLED}"
 
 SAMPLE_COMPLEMENT = f"WITH {VALID} SELECT point_id, features FROM valid WHERE NOT {_SAMPLED}"
+
+POINTS_IMPUTE = f"""
+WITH cleaned AS (
+    SELECT point_id, list_transform(features, lambda x: if(isfinite(x), x, NULL)) AS known
+    FROM points WHERE len(features) = 9
+),
+placed AS (
+    SELECT * FROM cleaned, centroids WHERE model_name = 'current' AND list_count(known) > 0
+    QUALIFY row_number() OVER (
+        PARTITION BY point_id
+        ORDER BY list_sum({per_coordinate("(known[{i}] - centroid[{i}]) * (known[{i}] - centroid[{i}])")}), cluster_id
+    ) = 1
+),
+means AS (
+    SELECT cluster_id, {per_coordinate("avg(known[{i}])")} AS mean FROM placed WHERE list_count(known) = 9 GROUP BY ALL
+),
+repaired AS (
+    SELECT point_id, cluster_id, (9 - list_count(known))::INT AS n_filled,
+           {per_coordinate("coalesce(known[{i}], mean[{i}], centroid[{i}])")} AS features
+    FROM placed LEFT JOIN means USING (cluster_id)
+)
+SELECT * FROM (SELECT point_id FROM points) LEFT JOIN repaired USING (point_id)
+"""

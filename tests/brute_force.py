@@ -184,3 +184,18 @@ def silhouettes(clusters):
         between = np.min([mean_distances(own, other) for key, other in clusters.items() if key != name], axis=0)
         result[name] = np.mean((between - within) / np.maximum(np.maximum(within, between), 1e-300)) * (len(own) > 1)
     return result
+
+
+def mixture(vectors, centres, iterations=20):
+    """The names, weights, means and variances of the clusters, then all memberships and log densities."""
+    names = np.array(list(centres))
+    shares = np.eye(len(names))[squared(vectors, list(centres.values())).argmin(axis=1)]
+    for _ in range(iterations):
+        names, shares = names[shares.sum(axis=0) > 0], shares[:, shares.sum(axis=0) > 0]
+        means = np.array([np.average(vectors, axis=0, weights=own) for own in shares.T])
+        spreads = [np.average((vectors - mean) ** 2, axis=0, weights=own) for mean, own in zip(means, shares.T)]
+        weights, variances = shares.mean(axis=0), np.maximum(spreads, 1e-10)
+        logs = np.log(weights) - (squared(vectors, means, variances) + np.log(2 * np.pi * variances).sum(axis=1)) / 2
+        log_densities = np.logaddexp.reduce(logs, axis=1)
+        shares = np.exp(logs - log_densities[:, None])
+    return (names, weights, means, variances), shares, log_densities

@@ -25,6 +25,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def folders(tmp_path_factory):
     """Folders of the standard tables: two given ones, and two that the tests make up."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", returncode=2)
     given = Path(os.environ["TEST_DATA_DIR"])
     return {
         "tiny": str(given / "sf0.001"),

@@ -13,8 +13,8 @@ from pointfold.models import Summaries
 from tests import brute_force, made_up
 
 
-def read_rows(folder, table):
-    return [tuple(row.values()) for row in pq.read_table(f"{folder}/{table}.parquet").to_pylist()]
+def read_rows(folder, table, suffix=".parquet"):
+    return [tuple(row.values()) for row in pq.read_table(f"{folder}/{table}{suffix}").to_pylist()]
 
 
 def is_valid(vector, dimension=9):
@@ -86,6 +86,11 @@ def summaries_of(*clusters):
     return Summaries(np.arange(len(clusters)), np.array(totals, dtype=float))
 
 
+def summary_rows(tier, summaries):
+    """Brute-force summaries in the layout of `cluster_summaries`."""
+    return [(tier, name, int(totals[0, 0]), *totals[1:].tolist()) for name, totals in summaries.items()]
+
+
 def point_frame(spark, points, **columns):
     vectors = pa.array([list(map(float, vector)) for vector in points.values()], made_up.VECTOR)
     ids = pa.array(list(points), made_up.ID)

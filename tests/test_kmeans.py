@@ -165,6 +165,11 @@ def test_k_sweep(spark, tables_dir):
     assert_rows(jobs.kmeans_k_sweep(spark, tables_dir), expected)
 
 
+def model_rows(name, fit):
+    held = [centre.tolist() for label, centre in sorted(fit.centres.items()) if fit.sizes[label]]
+    return [(name, number, centre) for number, centre in enumerate(held)]
+
+
 def test_best_restart_keeps_the_cheapest_fit(spark, tables_dir, tmp_path):
     runs, points = jobs.kmeans_best_restart(spark, tables_dir, tmp_path).collect(), read_points(tables_dir)
     fits = [brute_force.kmeans(points, 10, first=run.first_id) for run in runs]
@@ -173,6 +178,16 @@ def test_best_restart_keeps_the_cheapest_fit(spark, tables_dir, tmp_path):
     (best,) = [run for run in runs if run.is_best]
     assert best.cost == min(run.cost for run in runs)
     assert_rows(spark.read.parquet(f"{tmp_path}/assignments"), fits[best.run_no - 1].labels.items())
+    assert_rows(spark.read.parquet(f"{tmp_path}/centroids"), model_rows("best_restart", fits[best.run_no - 1]))
+
+
+def test_soft_memberships(spark, tables_dir, tmp_path):
+    points = read_points(tables_dir)
+    start = read_model(tables_dir, "current")
+    model, shares, log_densities = brute_force.mixture(np.array(list(points.values())), start)
+    expected = zip(points, model[0][shares.argmax(axis=1)], shares.max(axis=1), log_densities)
+    assert_rows(jobs.soft_membership_fit(spark, tables_dir, tmp_path), expected)
+    assert_rows(spark.read.parquet(f"{tmp_path}/mixture"), zip(*(column.tolist() for column in model)))
 
 
 def test_warm_start_writes_the_refreshed_model(spark, tables_dir, tmp_path):
@@ -206,8 +221,9 @@ def test_standardized(spark, tables_dir, tmp_path):
     points = read_points(tables_dir)
     vectors = np.array(list(points.values()))
     mu, sigma = vectors.mean(axis=0), vectors.std(axis=0)
-    expected = brute_force.kmeans(dict(zip(points, (vectors - mu) / sigma)), 10).labels
-    assert_rows(jobs.kmeans_standardized(spark, tables_dir, tmp_path), expected.items())
+    expected = brute_force.kmeans(dict(zip(points, (vectors - mu) / sigma)), 10)
+    assert_rows(jobs.kmeans_standardized(spark, tables_dir, tmp_path), expected.labels.items())
+    assert_rows(spark.read.parquet(f"{tmp_path}/centroids"), model_rows("standardized", expected))
     assert_rows(spark.read.parquet(f"{tmp_path}/scaling"), zip(range(9), mu, sigma))
 
 
