@@ -12,15 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pointfold.functions.draws import DEFAULT_SEED
 from pointfold.models import DEFAULT_GATE, Gate
 from pointfold.operators.compaction import Compaction
-from pointfold.operators.incremental import Settings
 from pointfold.plans.incremental_job import export_run, run_incremental_job
 from pointfold.plans.incremental_run import IncrementalRun
 from pointfold.plans.kmeans_job import FirstSeed, run_kmeans_job
 from pointfold.queries import approximate, clusters, incremental, kmeans, labels, preparation, scoring
 from pointfold.session import build_session
 from pointfold.sources.text import stream_lines
+from pointfold.storage import Outputs
 from pointfold.streaming.incremental import cluster_file_stream
 
+_LIMITS = ("max_main_clusters", "max_side_clusters", "patience")
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
@@ -76,9 +78,16 @@ def _incremental(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _watch(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Cluster files as they arrive in a folder."""
-    settings = Settings(arguments.k, arguments.dimension, **_tuning(arguments))
-    run = IncrementalRun(spark, arguments.state, settings, Compaction() if arguments.compact else None)
-    cluster_file_stream(stream_lines(spark, arguments.input), run, arguments.every).awaitTermination()
+    limits = {name: value for name in _LIMITS if (value := getattr(arguments, name)) is not None}
+    cluster_file_stream(
+        stream_lines(spark, arguments.input),
+        arguments.k,
+        arguments.state,
+        dimension=arguments.dimension,
+        compaction=Compaction.for_clusters(arguments.k, **limits) if arguments.compact or limits else None,
+        every=arguments.every,
+        **_tuning(arguments),
+    ).awaitTermination()
 
 
 def _export(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -86,12 +95,17 @@ def _export(spark: SparkSession, arguments: argparse.Namespace) -> None:
     export_run(IncrementalRun.open(spark, arguments.state), arguments.labels, arguments.report)
 
 
+def _save(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Write a run as the standard tables that the jobs for a saved run read."""
+    IncrementalRun.open(spark, arguments.state).export(arguments.tables)
+
+
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a ready-made job on a folder of the standard tables and write its result as Parquet."""
     job = table_jobs()[arguments.job]
     keeps_tables = "output_dir" in inspect.signature(job).parameters
     result = job(spark, arguments.tables, arguments.output) if keeps_tables else job(spark, arguments.tables)
-    result.write.parquet(f"{arguments.output}/result")
+    Outputs(spark, arguments.output).write("result", result)
 
 
 def _tuning(arguments: argparse.Namespace) -> dict:
@@ -116,6 +130,9 @@ def _parser() -> argparse.ArgumentParser:
         "adaptive": {"action": "store_true", "help": "let the summaries follow the points within a file"},
         "every": {"help": "look for files at this interval, such as '1 minute', instead of once"},
         "compact": {"action": "store_true", "help": "keep the number of clusters and loose points bounded"},
+        "max-main-clusters": {"type": int, "help": "compact, promoting no more than this (default: 4 * k)"},
+        "max-side-clusters": {"type": int, "help": "compact, archiving side clusters beyond this (default: 5 * k)"},
+        "patience": {"type": int, "help": "compact, settling loose points after this many files (default: 2)"},
         "job": {"choices": sorted(table_jobs()), "metavar": "job", "help": "one of %(choices)s"},
         "tables": {"help": "folder of <table>.parquet"},
         "output": {"help": "folder for the result and the job's other tables"},
@@ -123,8 +140,13 @@ def _parser() -> argparse.ArgumentParser:
     commands = {
         "kmeans": (_kmeans, "input k labels --dimension --first-seed --seed"),
         "incremental": (_incremental, "input k labels report --dimension --state --seed --alpha --adaptive"),
-        "watch": (_watch, "input k dimension state --every --compact --seed --alpha --adaptive"),
+        "watch": (
+            _watch,
+            "input k state --dimension --every --seed --alpha --adaptive"
+            " --compact --max-main-clusters --max-side-clusters --patience",
+        ),
         "export": (_export, "state labels report"),
+        "save": (_save, "state tables"),
         "run": (_run, "job tables output"),
     }
     parser = argparse.ArgumentParser(prog="pointfold", description=__doc__)

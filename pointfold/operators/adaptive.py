@@ -7,24 +7,32 @@ first sweep, the second from the second at the latest, and so on; in practice a
 all of them (the parallel-in-time scheme of Lions, Maday and Turinici, 2001).
 """
 
-from collections.abc import Callable, Iterator, Sequence
+import math
+from collections.abc import Callable, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from pointfold.bounded import max_model_rows
-from pointfold.functions.kernels import match_by_tier, moments, tally, to_vectors
+from pointfold.bounded import small_frame
+from pointfold.functions.kernels import match_by_tier, moments, tally, to_matrix
 from pointfold.models import DEFAULT_GATE, Gate, Summaries, Tiers
-from pointfold.operators.blocks import Block, PointBlocks, pack, small_batches
+from pointfold.operators.ranking import number_rows
 from pointfold.operators.scoring import placement_table
-from pointfold.storage import checkpoint
+from pointfold.storage import cached, materialize
 
+# Coordinates in a slice, unless the caller sizes them.
+SLICE_VALUES = 1 << 19
 # The most points that are matched at once, before the summaries are brought up to date.
 MAX_STRIDE = 8192
 
+# Per slice and number in the summaries: what earlier slices were assumed to add, what this one adds, and the
+# change of that since the sweep before.
+_GAIN_SCHEMA = "slice long, cell long, before double, gain double, change double"
+
 # Takes points and summary rows, adds the accepted points to the rows, and tells each point's row.
 Absorb = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
@@ -37,64 +45,67 @@ def route_adaptively(
     max_growth: float = 0.005,
     main_tolerance: float = 0.0001,
     side_tolerance: float = 0.003,
+    slice_points: int | None = None,
 ) -> tuple[DataFrame, Tiers]:
     """(point_id, features, tier, cluster_id) for every point, and what the clusters gained from them.
 
-    Within a slice, the summaries are updated before any has grown by more than `max_growth` of its
-    size. Sweeps end once each tier's gains change by at most its tolerance, as a share of all
-    accepted points. With all three at 0 the result is that of updating after every single point.
+    Slices are cut at fixed ranks of `order`, so no Spark setting moves a label. Within a slice, the
+    summaries are updated before any has grown by more than `max_growth` of its size. Sweeps end
+    once each tier's gains change by at most its tolerance, as a share of all accepted points. With
+    all three at 0 the result is that of updating after every single point.
     """
     eligible = Tiers(gate.eligible(tiers.main), gate.eligible(tiers.side))
-    stored, n_main = eligible.totals, len(eligible.main)
+    stored, n_main, places = eligible.totals, len(eligible.main), placement_table(tiers, gate)
     radius, floor = gate.radius(tiers.dimension), gate.variance_floor
     absorb = partial(_absorb_in_order, n_main=n_main, radius=radius, variance_floor=floor, max_growth=max_growth)
-
-    with small_batches(points.sparkSession):
-        # Every slice has its own copy of the summaries, so the model limit bounds their number.
-        slices = _ordered_slices(points, tiers.dimension, order, max_model_rows(stored.size))
-        gains = np.zeros((slices.tasks, *stored.shape))
-        for _ in range(slices.tasks):
-            starts = np.cumsum(np.concatenate([stored[None], gains[:-1]]), axis=0)
-            assumed, gains = gains, _sweep(slices, starts, absorb)
-            changes, accepted = np.abs(gains - assumed)[:-1, :, 0].sum(axis=0), gains[:, :, 0].sum()
-            main_settled = changes[:n_main].sum() <= main_tolerance * accepted
-            if main_settled and changes[n_main:].sum() <= side_tolerance * accepted:
+    placed_schema = pa.schema([("point_id", pa.int64()), ("features", pa.list_(pa.float64())), *places.schema])
+
+    def sweep(rows: pa.Table, assumed: pa.Table) -> pa.Table:
+        before, earlier_gain = (_cells(assumed, name, stored.size) for name in ("before", "gain"))
+        gain = _advance(rows.sort_by("row_no"), stored, before, absorb)[1]
+        cells = {"slice": pa.repeat(rows["slice"][0], stored.size), "cell": np.arange(stored.size)}
+        return pa.table({**cells, "before": before, "gain": gain, "change": np.abs(gain - earlier_gain)})
+
+    def place(rows: pa.Table, assumed: pa.Table) -> pa.Table:
+        rows = rows.sort_by("row_no")
+        found = places.take(_advance(rows, stored, _cells(assumed, "before", stored.size), absorb)[0] + 1)
+        return pa.table([rows["point_id"], rows["features"], *found.columns], schema=placed_schema)
+
+    spark, size = points.sparkSession, slice_points or math.ceil(SLICE_VALUES / tiers.dimension)
+    numbered = number_rows(points.select("point_id", "features", F.struct(*order).alias("rank")), ["rank"])
+    slices = numbered.selectExpr(f"(row_no - 1) DIV {size} AS slice", "row_no", "point_id", "features")
+    last, width = (numbered.count() - 1) // size, stored.shape[1]
+    is_unsettled = " OR ".join(
+        f"sum(IF(slice < {last} AND cell {side} {n_main * width}, change, 0)) > {tolerance} * sum(gain)"
+        for side, tolerance in (("<", main_tolerance), (">=", side_tolerance))
+    )
+    by_earlier_slices = Window.partitionBy("cell").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    gains = small_frame(spark, [], _GAIN_SCHEMA)
+    # Cached by slice, the points stay where they are, and each sweep sends a slice only its own summaries.
+    with cached(slices.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "slice")) as by_slice:
+        for _ in range(last + 1):
+            assumed = gains.withColumn("before", F.zeroifnull(F.sum("gain").over(by_earlier_slices)))
+            swept = by_slice.groupBy("slice").cogroup(assumed.groupBy("slice")).applyInArrow(sweep, _GAIN_SCHEMA)
+            gains = materialize(swept, "gains")
+            if not last or not gains.where(f"cell % {width} = 0").selectExpr(is_unsettled).first()[0]:
                 break
 
-    main_gain, side_gain = np.split(gains.sum(axis=0), [n_main])
+    totals = gains.groupBy("cell").agg(F.sum("gain").alias("gain")).toArrow()
+    main_gain, side_gain = np.split(_cells(totals, "gain", stored.size).reshape(stored.shape), [n_main])
     gained = Tiers(Summaries(eligible.main.ids, main_gain), Summaries(eligible.side.ids, side_gain))
-    return _place(slices, starts, absorb, placement_table(tiers, gate)), gained
-
-
-def _ordered_slices(points: DataFrame, dimension: int, order: Sequence[Column | str], at_most: int) -> PointBlocks:
-    """Range partitions as groups. They are checkpointed, so that every sweep sees the same slices."""
-    too_many = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions")) > at_most
-    ranges = points.repartitionByRange(at_most, *order) if too_many else points.repartitionByRange(*order)
-    frame = checkpoint(pack(ranges.sortWithinPartitions(*order), dimension, F.spark_partition_id()))
-    return PointBlocks(frame, dimension, max(frame.rdd.getNumPartitions(), 1))
-
-
-def _sweep(slices: PointBlocks, starts: np.ndarray, absorb: Absorb) -> np.ndarray:
-    """What each slice adds to the summaries that it starts from."""
-
-    def gains(blocks: Iterator[Block]) -> Iterator[tuple[int, np.ndarray]]:
-        current = {}
-        for number, _, points in blocks:
-            absorb(points, current.setdefault(number, starts[number].copy()))
-        return ((number, totals - starts[number]) for number, totals in current.items())
+    with_summaries = slices.groupBy("slice").cogroup(gains.groupBy("slice"))
+    return with_summaries.applyInArrow(place, from_arrow_schema(placed_schema)), gained
 
-    return np.array(slices.total(gains, [starts.shape[1:]] * slices.tasks))
 
+def _cells(table: pa.Table, column: str, size: int) -> np.ndarray:
+    return np.bincount(table["cell"].to_numpy(), table[column].to_numpy(), size).astype(float)
 
-def _place(slices: PointBlocks, starts: np.ndarray, absorb: Absorb, places: pa.Table) -> DataFrame:
-    def place(blocks: Iterator[Block]) -> Iterator[list]:
-        current = {}
-        for number, ids, points in blocks:
-            found = absorb(points, current.setdefault(number, starts[number].copy()))
-            yield [ids, to_vectors(points), *(column.combine_chunks() for column in places.take(found + 1))]
 
-    schema = pa.schema([("point_id", pa.int64()), ("features", pa.list_(pa.float64())), *places.schema])
-    return slices.scan(place, schema)
+def _advance(rows: pa.Table, stored: np.ndarray, before: np.ndarray, absorb: Absorb) -> tuple[np.ndarray, np.ndarray]:
+    """Run through one slice. Returns the row of the summaries that takes each point, and what they gain."""
+    points = to_matrix(rows["features"], stored.shape[1] // 2)
+    found = absorb(points, stored + before.reshape(stored.shape))
+    return found, tally(found + 1, points, len(stored) + 1)[1:].ravel()
 
 
 def _absorb_in_order(

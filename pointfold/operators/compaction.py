@@ -1,15 +1,19 @@
 """Keeping the number of clusters bounded while chunks keep coming."""
 
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pointfold.bounded import check_model_size, small_frame
-from pointfold.functions.kernels import squared_distances
 from pointfold.models import MAIN, OUTLIER, SIDE, Gate, Summaries, Tiers
-from pointfold.operators.merging import families
+from pointfold.operators.families import families
+from pointfold.storage import materialize
+
+# A side cluster, and the cluster that it went into.
+MOVE_SCHEMA = "old_id long, tier string, cluster_id long"
+Move = tuple[int, str, int]
 
 
 @dataclass(frozen=True)
@@ -21,8 +25,8 @@ class Compaction:
     after the one it came in gets a last offer to all clusters, and otherwise stays an outlier.
     """
 
-    max_main_clusters: int = 24
-    max_side_clusters: int = 30
+    max_main_clusters: int
+    max_side_clusters: int
     promote_fraction: float = 0.02
     patience: int = 2
 
@@ -30,14 +34,18 @@ class Compaction:
         if self.max_side_clusters < 1 or self.patience < 0:
             raise ValueError("max_side_clusters must be at least 1 and patience at least 0")
 
+    @classmethod
+    def for_clusters(cls, k: int, **limits: float) -> Self:
+        """Room for four times the k main clusters and for one regrouping's side clusters, unless `limits` differ."""
+        return cls(**{"max_main_clusters": 4 * k, "max_side_clusters": 5 * k, **limits})
+
 
-def compact(tiers: Tiers, limits: Compaction, gate: Gate) -> tuple[Tiers, list[dict]]:
-    """Reduce the side clusters to the limit without losing a point from the summaries.
+def compact(tiers: Tiers, limits: Compaction, gate: Gate) -> tuple[Tiers, list[Move], Summaries]:
+    """Reduce the side clusters to the limit, merging nothing that the gate rejects.
 
-    Those that a main cluster accepts merge into it. Of the others, overlapping ones are joined,
-    large ones are promoted, and then the smallest join their nearest neighbours until few enough
-    remain. Returns the new tiers and the moves in order: a side cluster's `old_id`, and the `tier`
-    and `cluster_id` that it went to.
+    Those that a main cluster accepts merge into it. Of the others, overlapping ones are joined and
+    large ones are promoted. If too many remain, the smallest are archived: they keep their points
+    and a label of their own, but accept no more. Returns the new tiers, the moves and the archived.
     """
     main, side, moves = tiers.main, tiers.side, []
 
@@ -48,8 +56,7 @@ def compact(tiers: Tiers, limits: Compaction, gate: Gate) -> tuple[Tiers, list[d
             main += leaving.relabel(targets)
         else:
             side += leaving.relabel(targets)
-        for old_id, target in zip(leaving.ids.tolist(), targets.tolist()):
-            moves.append({"old_id": old_id, "tier": tier, "cluster_id": target})
+        moves.extend((old_id, tier, target) for old_id, target in zip(leaving.ids.tolist(), targets.tolist()))
 
     hosts = gate.match(side.means, main)
     move(hosts != OUTLIER, MAIN, hosts[hosts != OUTLIER])
@@ -57,35 +64,50 @@ def compact(tiers: Tiers, limits: Compaction, gate: Gate) -> tuple[Tiers, list[d
     founders = families(side, gate, mutual=True)
     move(founders != side.ids, SIDE, founders[founders != side.ids])
 
-    size_rank = np.argsort(np.argsort(-side.counts, kind="stable"))
     is_large = side.counts >= limits.promote_fraction * tiers.n_points
-    promoted = is_large & (size_rank < limits.max_main_clusters - len(main))
+    promoted = is_large & (_size_ranks(side) < limits.max_main_clusters - len(main))
     move(promoted, MAIN, main.next_id + np.arange(promoted.sum()))
 
-    while len(side) > limits.max_side_clusters:
-        smallest = side.ids == side.ids[side.counts.argmin()]
-        move(smallest, SIDE, _cheapest_host(side.take(smallest), side.take(~smallest)))
-    return Tiers(main, side), moves
-
-
-def follow_moves(placements: DataFrame, moves: list[Row]) -> DataFrame:
-    """Redirect placements in side clusters to wherever a sequence of moves took those clusters."""
-    if not moves:
-        return placements
-    check_model_size(3 * len(moves), "the history of merged clusters")
-    destination = {}
-    for old_id, tier, cluster_id in reversed(moves):
-        destination[SIDE, old_id] = destination.get((tier, cluster_id), (tier, cluster_id))
-    rows = [(*origin, *target) for origin, target in destination.items()]
-    redirects = small_frame(placements.sparkSession, rows, "tier string, cluster_id long, _tier string, _id long")
-    return (
-        placements.join(F.broadcast(redirects), ["tier", "cluster_id"], "left")
+    stays_open = _size_ranks(side) < limits.max_side_clusters
+    return Tiers(main, side.take(stays_open)), moves, side.take(~stays_open)
+
+
+def follow_moves(placements: DataFrame, moves: DataFrame) -> DataFrame:
+    """Redirect placements in side clusters to wherever a table of moves took those clusters in the end.
+
+    Each join of the moves with themselves halves the longest chain. Spark broadcasts them only while they are few.
+    """
+    while not moves.join(_by_origin(moves), ["tier", "cluster_id"], "left_semi").isEmpty():
+        moves = materialize(_redirect(moves, moves), "moves")
+    return _redirect(placements, moves)
+
+
+def label_archived(labels: DataFrame, tiers: Tiers) -> DataFrame:
+    """Give each side cluster that `final_labels` did not know a label above those of all open clusters."""
+    is_archived = F.expr(f"tier = '{SIDE}' AND cluster_id IS NULL AND tier_cluster IS NOT NULL")
+    label = F.col("tier_cluster") + tiers.main.next_id + len(tiers.side)
+    return labels.withColumns(
+        {
+            "cluster_id": F.when(is_archived, label).otherwise(F.col("cluster_id")),
+            "outcome": F.when(is_archived, "archived").otherwise(F.col("outcome")),
+        }
+    )
+
+
+def _by_origin(moves: DataFrame) -> DataFrame:
+    return moves.selectExpr("tier AS _tier", "cluster_id AS _id", f"'{SIDE}' AS tier", "old_id AS cluster_id")
+
+
+def _redirect(rows: DataFrame, moves: DataFrame) -> DataFrame:
+    """Only rows of side clusters enter the join, so the large main clusters are never shuffled."""
+    is_side = F.col("tier") == SIDE
+    moved = (
+        rows.where(is_side)
+        .join(_by_origin(moves), ["tier", "cluster_id"], "left")
         .withColumns({"tier": F.coalesce("_tier", "tier"), "cluster_id": F.coalesce("_id", "cluster_id")})
-        .select(*placements.columns)
     )
+    return rows.where(~is_side).unionByName(moved.select(*rows.columns))
 
 
-def _cheapest_host(guest: Summaries, hosts: Summaries) -> np.ndarray:
-    """The id of the host whose summed squared error grows least by taking the guest (Ward's criterion)."""
-    growth = squared_distances(hosts.means, guest.means) * hosts.counts / (hosts.counts + guest.counts)
-    return hosts.ids[[growth.argmin()]]
+def _size_ranks(clusters: Summaries) -> np.ndarray:
+    return np.argsort(np.argsort(-clusters.counts, kind="stable"))

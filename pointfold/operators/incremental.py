@@ -106,7 +106,7 @@ def regroup(
 ) -> tuple[Summaries, DataFrame]:
     """Like `overcluster`, but each group is merged into the given side clusters where one accepts it."""
     fit = fit_kmeans(retained, settings.side_k, settings.dimension, settings.rule)
-    side, decisions = merge_groups(side, fit.summaries, settings.gate, min_new_id)
+    side, decisions = merge_groups(side, fit.summaries, settings.gate, min_new_id, retained.sparkSession)
     return side, nearest_centroid(retained, fit.model, side_or_retained(decisions["cluster_id"])).drop("distance")
 
 

@@ -34,23 +34,32 @@ def infer_dimension(lines: DataFrame) -> int:
     return commonest.dimension
 
 
-def parse_lines(lines: DataFrame, dimension: int) -> DataFrame:
+def first_file_dimension(lines: DataFrame) -> int | None:
+    """The commonest length (ties: the smallest) of the points in the first file that has any, or None."""
+    lengths = parse_lines(lines, None).where("fault IS NULL").groupBy("file_name", F.size("features").alias("length"))
+    commonest = lengths.count().orderBy("file_name", F.desc("count"), "length").first()
+    return commonest and commonest.length
+
+
+def parse_lines(lines: DataFrame, dimension: int | None) -> DataFrame:
     """Add `point_id` and `features` to the valid lines and a `fault` to the others.
 
-    The fault is the first that applies of blank, field_count, bad_id and bad_number.
+    The fault is the first that applies of blank, field_count, bad_id and bad_number. Without a
+    dimension, any positive number of coordinates will do.
     """
+    has_all_fields = "size(_fields) > 1" if dimension is None else f"size(_fields) = {dimension + 1}"
     # Once other characters are ruled out, Spark's casts accept exactly the grammar above.
     split = lines.withColumn("_fields", F.split("line", ",")).selectExpr(
         "*",
         "try_cast(_fields[0] AS BIGINT) AS _id",
-        f"try_cast(slice(_fields, 2, {dimension}) AS ARRAY<DOUBLE>) AS _numbers",
+        f"try_cast(slice(_fields, 2, {dimension or 'size(_fields)'}) AS ARRAY<DOUBLE>) AS _numbers",
         r"line RLIKE r'^[-+.,0-9eE \t]*+\z' AS _plain",
     )
-    valid = F.expr(f"size(_fields) = {dimension + 1} AND _plain AND _id IS NOT NULL") & is_finite("_numbers")
+    valid = F.expr(f"{has_all_fields} AND _plain AND _id IS NOT NULL") & is_finite("_numbers")
     fault = rf"""CASE
         WHEN _valid THEN NULL
         WHEN line IS NULL OR line RLIKE r'^[ \t]*+\z' THEN '{BLANK}'
-        WHEN size(_fields) != {dimension + 1} THEN 'field_count'
+        WHEN NOT {has_all_fields} THEN 'field_count'
         WHEN _id IS NULL OR NOT _fields[0] RLIKE r'^[-+0-9 \t]*+\z' THEN 'bad_id'
         ELSE 'bad_number' END"""
     outcome = f"struct(IF(_valid, _id, NULL) AS point_id, IF(_valid, _numbers, NULL) AS features, {fault} AS fault)"

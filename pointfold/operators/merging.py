@@ -1,12 +1,19 @@
 """Deciding which clusters merge. Only summaries are needed; points follow by a broadcast join."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointfold.functions.kernels import squared_distances
+from pointfold.functions.kernels import moments, nearest, nearest_with_bound, squared_distances, to_matrix, to_vectors
 from pointfold.models import DEFAULT_GATE, MAIN, OUTLIER, RETAINED, SIDE, Gate, Summaries, Tiers
+from pointfold.operators.families import families
+
+# Groups whose nearest clusters are searched at once, and the pairs from which that is worth a Spark job.
+GROUPS_PER_SEARCH = 2048
+MIN_JOB_PAIRS = 1 << 22
 
 _DECISION_SCHEMA = pa.schema(
     {"group_id": pa.int64(), "action": pa.string(), "cluster_id": pa.int64(), "n_after": pa.int64()}
@@ -14,7 +21,11 @@ _DECISION_SCHEMA = pa.schema(
 
 
 def merge_groups(
-    side: Summaries, groups: Summaries, gate: Gate = DEFAULT_GATE, min_new_id: int = 0
+    side: Summaries,
+    groups: Summaries,
+    gate: Gate = DEFAULT_GATE,
+    min_new_id: int = 0,
+    spark: SparkSession | None = None,
 ) -> tuple[Summaries, pa.Table]:
     """Fold groups of points into the side clusters, in ascending order of their ids.
 
@@ -22,20 +33,24 @@ def merge_groups(
     mean, as earlier groups left the clusters, or becomes a `new` one, numbered above all others
     and at least `min_new_id`. Returns the new side clusters and a row per group: group_id, action,
     the receiving cluster_id and its n_after.
+
+    The nearest cluster is searched for many groups at once, in tasks if a session is given. The
+    fold then compares a group only with the clusters that have changed since that search.
     """
-    decisions = []
-    for position, (group_id, size) in enumerate(zip(groups.ids, groups.counts)):
-        if size < 2:
-            decisions.append({"group_id": group_id, "action": "retained"})
-            continue
-        group = groups.take(slice(position, position + 1))
-        action, target = "merged", gate.match(group.means, side)[0]
-        if target == OUTLIER:
-            action, target = "new", max(side.next_id, min_new_id)
-        side += group.relabel([target])
-        n_after = side.counts[np.searchsorted(side.ids, target)]
-        decisions.append({"group_id": group_id, "action": action, "cluster_id": target, "n_after": n_after})
-    return side, pa.Table.from_pylist(decisions, _DECISION_SCHEMA)
+    ids = np.concatenate([side.ids, max(side.next_id, min_new_id) + np.arange(len(groups))])
+    clusters, decisions = _GrowingClusters(side, len(groups), gate), []
+    for first in range(0, len(groups), GROUPS_PER_SEARCH):
+        block = groups.take(slice(first, first + GROUPS_PER_SEARCH))
+        searched = clusters.search(block.means, spark)
+        for group_id, totals, mean, *found in zip(block.ids, block.totals, block.means, *searched):
+            if totals[0] < 2:
+                decisions.append({"group_id": group_id, "action": "retained"})
+                continue
+            host = clusters.accepting(mean, *found)
+            action, row = ("new", clusters.size) if host is None else ("merged", host)
+            n_after = clusters.add(row, totals)
+            decisions.append({"group_id": group_id, "action": action, "cluster_id": ids[row], "n_after": n_after})
+    return Summaries(ids, clusters.totals).take(slice(clusters.size)), pa.Table.from_pylist(decisions, _DECISION_SCHEMA)
 
 
 def side_labels(tiers: Tiers, gate: Gate = DEFAULT_GATE) -> tuple[np.ndarray, np.ndarray]:
@@ -72,36 +87,13 @@ def final_labels(placements: DataFrame, tiers: Tiers, gate: Gate = DEFAULT_GATE)
     )
 
 
-def families(side: Summaries, gate: Gate = DEFAULT_GATE, mutual: bool = False) -> np.ndarray:
-    """For each cluster, the lowest id among those it is linked to by any chain of links.
-
-    Two clusters are linked if either would accept the other's mean. If `mutual`, both must, which
-    keeps one diffuse cluster from chaining all the tight ones inside it together.
-    """
-    means, variances, has_spread = side.means, side.variances(gate.variance_floor), side.counts > 1
-    radius = gate.radius(side.dimension)
-    family, unvisited = side.ids.copy(), np.arange(len(side))
-    while len(unvisited):
-        founder, frontier, unvisited = side.ids[unvisited[0]], [unvisited[0]], unvisited[1:]
-        while frontier:
-            current = frontier.pop()
-            family[current] = founder
-            outward = np.sqrt(squared_distances(means[unvisited], means[current], variances[current]))
-            inward = np.sqrt(squared_distances(means[unvisited], means[current], variances[unvisited]))
-            accepts, is_accepted = has_spread[current] & (outward < radius), has_spread[unvisited] & (inward < radius)
-            linked = accepts & is_accepted if mutual else accepts | is_accepted
-            frontier.extend(unvisited[linked])
-            unvisited = unvisited[~linked]
-    return family
-
-
 def consolidate(placements: DataFrame, side: Summaries, gate: Gate = DEFAULT_GATE) -> tuple[Summaries, DataFrame]:
     """Join each family of side clusters into one.
 
     Returns the summed summaries, and (point_id, old_cluster_id, cluster_id, family_n) for the
     points that stand in a side cluster.
     """
-    family = families(side, gate)
+    family = families(side, gate, spark=placements.sparkSession)
     joined = side.relabel(family)
     sizes = joined.counts[np.searchsorted(joined.ids, family)]
     moves = pa.table({"old_cluster_id": side.ids, "cluster_id": family, "family_n": sizes})
@@ -123,3 +115,55 @@ def side_or_retained(cluster_ids: pa.Array | pa.ChunkedArray) -> pa.Table:
     """(tier, cluster_id) for each side cluster id, where a null id stands for the retained set."""
     tiers = [RETAINED if cluster_id is None else SIDE for cluster_id in cluster_ids.to_pylist()]
     return pa.table({"tier": pa.array(tiers, pa.string()), "cluster_id": cluster_ids})
+
+
+class _GrowingClusters:
+    """Summaries that are changed row by row, and that know which rows have changed since the last search."""
+
+    def __init__(self, start: Summaries, room: int, gate: Gate) -> None:
+        self.size = len(start)
+        self.totals, self._means, self._variances = (
+            np.pad(values, ((0, room), (0, 0)))
+            for values in (start.totals, *moments(start.totals, gate.variance_floor))
+        )
+        self._floor, self._radius = gate.variance_floor, gate.radius(start.dimension)
+        self._changed = np.zeros(0, dtype=np.intp)
+
+    def search(self, vectors: np.ndarray, spark: SparkSession | None) -> list[np.ndarray]:
+        """For each vector, the nearest row with a spread, or -1, and a lower bound on the distance to any other."""
+        self._changed, rows = self._changed[:0], np.flatnonzero(self.totals[:, 0] > 1)
+        means, variances = self._means[rows], self._variances[rows]
+        if not len(rows):
+            return [np.full(len(vectors), -1), np.full(len(vectors), np.inf)]
+
+        def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                found, _, others = nearest_with_bound(to_matrix(batch["mean"], means.shape[1]), means, variances)
+                yield pa.record_batch([batch["number"], rows[found], np.sqrt(others)], ["number", "row", "others"])
+
+        asked = pa.table({"number": np.arange(len(vectors)), "mean": to_vectors(vectors)})
+        if spark is None or len(vectors) * len(rows) < MIN_JOB_PAIRS:
+            answers = pa.Table.from_batches(look_up(asked.to_batches()))
+        else:
+            answers = spark.createDataFrame(asked).mapInArrow(look_up, "number long, row long, others double").toArrow()
+        return [column.to_numpy() for column in answers.sort_by("number").columns[1:]]
+
+    def accepting(self, vector: np.ndarray, found: int, others: float) -> int | None:
+        """The nearest row that accepts the vector now, given what the last search said of it."""
+        rows = self._changed if found < 0 else np.append(self._changed, found)
+        distances = np.sqrt(squared_distances(vector, self._means[rows], self._variances[rows]))
+        least = np.fmin.reduce(distances, initial=np.inf)
+        if others <= least and others < self._radius:
+            rows = np.flatnonzero(self.totals[:, 0] > 1)
+            (position,), (squared,) = nearest(vector[None], self._means[rows], self._variances[rows])
+            return rows[position] if np.sqrt(squared) < self._radius else None
+        return rows[distances == least].min() if least < self._radius else None
+
+    def add(self, row: int, totals: np.ndarray) -> int:
+        """Add a group's totals to a row, which may be the next free one. Returns its new count."""
+        self.totals[row] += totals
+        self._means[[row]], self._variances[[row]] = moments(self.totals[[row]], self._floor)
+        self.size = max(self.size, row + 1)
+        if row not in self._changed:
+            self._changed = np.append(self._changed, row)
+        return int(self.totals[row, 0])

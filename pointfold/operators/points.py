@@ -6,7 +6,7 @@ operator says otherwise, it expects the vectors to have passed `as_points`.
 
 from typing import Literal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pointfold.functions.draws import DEFAULT_SEED, in_sample, random_rank
@@ -75,6 +75,12 @@ def profile(frame: DataFrame) -> DataFrame:
     )
 
 
+def signature(is_point: str = "true") -> Column:
+    """An aggregate that tells one set of points from another, in any order: their count and a hash."""
+    hashes = f"bit_xor(xxhash64(point_id, features)) FILTER (WHERE {is_point})"
+    return F.expr(f"concat_ws(':', count_if({is_point}), hex({hashes})) AS signature")
+
+
 def without_ids(points: DataFrame, known: DataFrame) -> DataFrame:
     """The points whose id `known` does not list. It may list an id any number of times."""
     return points.join(known.select("point_id").distinct(), "point_id", "left_anti")

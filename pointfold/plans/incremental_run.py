@@ -6,57 +6,79 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointfold.bounded import small_frame
-from pointfold.models import RETAINED, Summaries, Tiers
+from pointfold.models import RETAINED, SIDE, Tiers
 from pointfold.operators.adaptive import route_adaptively
-from pointfold.operators.compaction import Compaction, compact, follow_moves
+from pointfold.operators.compaction import MOVE_SCHEMA, Compaction, compact, follow_moves, label_archived
 from pointfold.operators.incremental import Settings, found_tiers, regroup
 from pointfold.operators.merging import final_labels
 from pointfold.operators.placements import latest_placements
+from pointfold.operators.routing import PENDING, SETTLED, TOTALS, add_up, route_and_tally
 from pointfold.operators.scoring import route
 from pointfold.operators.statistics import summarize_routed
-from pointfold.session import concurrently
 from pointfold.sources.chunks import stage_table, stage_text
+from pointfold.sources.growing_table import GrowingTable
 from pointfold.sources.journal import Journal
+from pointfold.sources.model_store import SUMMARY_SCHEMA
 from pointfold.sources.report_csv import REPORT_SCHEMA
-from pointfold.storage import temporary_path
+from pointfold.sources.saved_state import save_state
+from pointfold.sources.tables import Tables
+from pointfold.storage import Outputs, temporary_path
 
-# A pending row is a retained point that may still move; only those keep their coordinates.
-_PLACEMENT_SCHEMA = "round_id int, point_id long, tier string, cluster_id long, pending boolean, features array<double>"
+# A point came in chunk `round_id` and took its place in chunk `placed_in`. Only retained points keep their vectors.
+_PLACEMENT_SCHEMA = "round_id int, placed_in int, point_id long, tier string, cluster_id long, features array<double>"
+_HISTORY_SCHEMAS = {
+    "placements": _PLACEMENT_SCHEMA,
+    "moves": MOVE_SCHEMA,
+    "archive": SUMMARY_SCHEMA,
+    "report": f"{REPORT_SCHEMA}, points_seen long, n_retired long, n_archived long, file_name string, n_rejected long",
+}
 
 
-@dataclass
-class _State:
-    """What one chunk hands to the next, and the `parts` and `moves` that it added to the history.
+class ChangedInputError(ValueError):
+    """A chunk that has been clustered is offered again with other points."""
 
-    Points stay in the parts. Ids below `next_side_id` may be in the history and are not used again.
-    """
 
-    tiers: Tiers
+@dataclass
+class _Progress:
+    """Counters, and the parts that hold the pool. Ids below `next_side_id` are not used again."""
+
     round_id: int = 0
     n_retained: int = 0
     n_retired: int = 0
+    n_archived: int = 0
     next_side_id: int = 0
-    retained_parts: list[str] = field(default_factory=list)
-    parts: list[str] = field(default_factory=list)
-    moves: list[dict] = field(default_factory=list)
+    pool_parts: list[str] = field(default_factory=list)
+    adopted_parts: list[str] = field(default_factory=list)
+
+
+@dataclass
+class _State:
+    """What one chunk hands to the next."""
+
+    tiers: Tiers
+    progress: _Progress
+    history: dict[str, GrowingTable]
 
 
 class IncrementalRun:
     """Start or continue the clustering kept at `path`.
 
     Placements are only ever appended: a chunk costs the same however many came before it. A chunk
-    counts once its record is committed, and one that is offered again is recognised and skipped,
-    so a stopped job is continued by running it again. Labels can be read between any two chunks.
+    counts once its record is committed. If it is offered again it is recognised by its contents and
+    skipped, so a stopped job is continued by running it again; if its points have changed, that is
+    a `ChangedInputError`. Labels can be read between any two chunks.
+
+    `compaction` is saved with the run, and holds until another is given.
     """
 
     def __init__(self, spark: SparkSession, path: str, settings: Settings, compaction: Compaction | None = None):
         self.settings = settings
-        self.compaction = compaction
         self._spark = spark
         self._journal = Journal(spark, path)
-        if self.started and self._journal.latest["settings"] != asdict(settings):
-            raise ValueError(f"the run at {path} was started with other settings: {self._journal.latest['settings']}")
+        saved = self._journal.latest or {"settings": asdict(settings), "compaction": None}
+        if saved["settings"] != asdict(settings):
+            raise ValueError(f"the run at {path} was started with other settings: {saved['settings']}")
+        self.compaction = compaction or (saved["compaction"] and Compaction(**saved["compaction"]))
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Self:
@@ -79,38 +101,60 @@ class IncrementalRun:
         """The summaries of the main and side clusters as they stand."""
         return self._load().tiers
 
+    def has_reached(self, round_no: int) -> bool:
+        """Whether a chunk with this number or a later one has been clustered."""
+        return self.started and self._journal.latest["delivery"] >= 0 and round_no <= self._load().progress.round_id
+
     def adopt(self, tiers: Tiers, placement_log: DataFrame, retained: DataFrame) -> None:
         """Start from the tables that another run saved. Does nothing once this run has started."""
         if self.started:
             return
         clustered = latest_placements(placement_log).where(F.col("tier") != RETAINED)
         loose = retained.select("point_id", "features", F.lit(RETAINED).alias("tier"))
-        state = _State(tiers, n_retained=retained.count())
-        self._log_arrivals(state, clustered.unionByName(loose, allowMissingColumns=True))
-        self._journal.commit(self._record(state, report=None))
-
-    def add_table(self, points: DataFrame, delivery: int = 0) -> None:
-        """Work through a point table, one chunk per `round_no` in ascending order.
-
-        `delivery` numbers successive inputs, such as micro-batches. Offering one again skips the
-        chunks of it that are done.
-        """
-        done = [int(round_no) for round_no in self._journal.items_done(delivery)]
+        state = self._load()
+        state.tiers, state.progress.n_retained = tiers, retained.count()
+        parts = self._log_arrivals(state, clustered.unionByName(loose, allowMissingColumns=True))
+        state.progress.adopted_parts = list(parts.values())
+        self._journal.commit(self._record(state))
+
+    def without_adopted(self, points: DataFrame) -> DataFrame:
+        """The points whose ids were not adopted. Those are stored once, and a small chunk does not shuffle them."""
+        adopted = self._journal.read(self._load().progress.adopted_parts, "point_id long")
+        return points.join(adopted.join(points.select("point_id"), "point_id", "left_semi"), "point_id", "left_anti")
+
+    def add_table(self, points: DataFrame) -> None:
+        """Work through a point table, one chunk per `round_no` in ascending order."""
         with temporary_path(self._spark, "chunks") as staging:
-            chunks = stage_table(points.where(~F.col("round_no").isin(done)), staging)
-            for round_no in chunks.ids:
+            chunks = stage_table(points, staging)
+            replayed = [round_no for round_no in chunks.ids if self.has_reached(round_no)]
+            done = self._journal.items_done(0) if replayed else {}
+            if changed := [number for number in replayed if done.get(str(number)) != chunks.signatures[number]]:
+                raise ChangedInputError(
+                    f"the run at {self.path} is past round {changed[0]}, which now has other points:"
+                    " give new points a later round_no, or start a new run"
+                )
+            for round_no in chunks.ids[len(replayed) :]:
                 state = self._advance(chunks[round_no], round_no, order="point_id")
-                self._journal.commit(self._record(state, _report_row(state)), delivery, round_no)
+                state.history["report"].add_rows([(*_counts(state), None, None)])
+                self._journal.commit(self._record(state), 0, round_no, chunks.signatures[round_no])
 
     def add_text(self, lines: DataFrame, delivery: int = 0) -> None:
-        """Like `add_table` for a line table: one chunk per file with valid lines, in name order."""
-        fresh = lines.where(~F.col("file_name").isin(self._journal.items_done(delivery)))
+        """Like `add_table` for a line table: one chunk per file with valid lines, in name order.
+
+        `delivery` numbers successive inputs, such as micro-batches, each with files of its own.
+        """
+        done = self._journal.items_done(delivery)
         with temporary_path(self._spark, "chunks") as staging:
-            chunks, files = stage_text(fresh, self.settings.dimension, staging, keep_order=self.settings.adaptive)
+            chunks, files = stage_text(lines, self.settings.dimension, staging, self.settings.adaptive, skip=done)
+            if changed := [file.file_name for file in files if file.file_name in done]:
+                raise ChangedInputError(
+                    f"{changed[0]} has changed since the run at {self.path} clustered it:"
+                    " put new points into a new file, or start a new run"
+                )
             for number, file in zip(chunks.ids, files):
-                state = self._advance(chunks[number], self._load().round_id + 1, order="position")
-                report = {**_report_row(state), "file_name": file.file_name, "n_rejected": file.n_rejected}
-                self._journal.commit(self._record(state, report), delivery, file.file_name)
+                state = self._advance(chunks[number], self._load().progress.round_id + 1, order="position")
+                state.history["report"].add_rows([(*_counts(state), file.file_name, file.n_rejected)])
+                self._journal.commit(self._record(state), delivery, file.file_name, file.signature)
 
     def labels(self) -> DataFrame:
         """Every point's label if the run ended now. Reading them does not change the run.
@@ -118,54 +162,61 @@ class IncrementalRun:
         Columns: round_id (the chunk it came in), point_id, tier, tier_cluster, cluster_id, outcome.
         """
         state = self._load()
-        fields = "parts array<string>, moves array<struct<old_id long, tier string, cluster_id long>>"
-        steps = self._journal.steps(fields)
-        settled = self._journal.read([part for step in steps for part in step.parts], _PLACEMENT_SCHEMA)
-        moves = [move for step in steps for move in step.moves]
-        standing = follow_moves(settled.where("NOT pending"), moves).unionByName(self._pending(state))
-        return final_labels(standing.drop("pending", "features"), state.tiers, self.settings.gate)
+        labels = final_labels(self._standing(state).drop("placed_in", "features"), state.tiers, self.settings.gate)
+        return label_archived(labels, state.tiers) if state.progress.n_archived else labels
 
     def retained(self) -> DataFrame:
         """The loose points that may still join a cluster: (round_id, point_id, features)."""
         return self._pool(self._load())
 
+    def archived(self) -> DataFrame:
+        """The summaries of the side clusters that compaction has closed."""
+        return self._load().history["archive"].read()
+
     def report(self) -> DataFrame:
-        """One row per chunk, in order: the size of each tier after it, `points_seen`, and `n_retired`.
+        """One row per chunk: the size of each tier after it, `points_seen`, `n_retired` and `n_archived`.
 
         Chunks that came from text also tell their `file_name` and `n_rejected` invalid lines.
         """
-        fields = f"{REPORT_SCHEMA}, points_seen long, n_retired long, file_name string, n_rejected long"
-        steps = self._journal.steps(f"report struct<{fields}>")
-        return small_frame(self._spark, [step.report for step in steps if step.report], fields)
+        return self._load().history["report"].read()
+
+    def export(self, folder: str | None) -> Tables:
+        """Save the run as the tables that the jobs for a saved run read, replacing an earlier export.
+
+        A point has a row for the chunk in which it came and one for that in which it left the pool.
+        Those tables know a point by its id alone, so ids should not repeat from chunk to chunk.
+        """
+        state = self._load()
+        standing, is_loose = self._standing(state), F.col("tier") == RETAINED
+        in_pool = standing.where(is_loose | (F.col("placed_in") > F.col("round_id")))
+        arrivals = in_pool.selectExpr("point_id", "round_id AS round_no", f"'{RETAINED}' AS tier")
+        clustered = standing.where(~is_loose).selectExpr("point_id", "placed_in AS round_no", "tier", "cluster_id")
+        log = clustered.unionByName(arrivals, allowMissingColumns=True)
+        summaries = state.tiers.to_frame(self._spark).union(self.archived())
+        return save_state(Outputs(self._spark, folder), summaries, log, standing.where(is_loose))
 
     def _advance(self, chunk: DataFrame, round_id: int, order: str) -> _State:
         """Place a chunk and return the state to commit. `order` is the column that adaptive routing follows."""
         state, settings = self._load(), self.settings
-        state.round_id = round_id
+        state.progress.round_id = round_id
         if not self.started:
-            state.tiers, state.n_retained, placed = found_tiers(chunk, settings)
+            state.tiers, state.progress.n_retained, placed = found_tiers(chunk, settings)
             self._log_arrivals(state, placed)
         else:
             gained, n_retained = self._follow(state, chunk, order) if settings.adaptive else self._route(state, chunk)
             state.tiers += gained
-            state.n_retained += n_retained
-            if settings.regroup_due(state.n_retained, state.tiers):
+            state.progress.n_retained += n_retained
+            if settings.regroup_due(state.progress.n_retained, state.tiers):
                 self._regroup(state)
         if self.compaction:
             self._retire(state, F.col("round_id") <= round_id - self.compaction.patience)
-            state.next_side_id = max(state.next_side_id, state.tiers.side.next_id)
-            state.tiers, state.moves = compact(state.tiers, self.compaction, settings.gate)
+            self._compact(state)
         return state
 
     def _route(self, state: _State, chunk: DataFrame) -> tuple[Tiers, int]:
-        routed = route(chunk, state.tiers, self.settings.gate)
-        # Scanning the staged chunk twice, side by side, is cheaper than caching it.
-        outcome, _ = concurrently(
-            self._spark,
-            lambda: summarize_routed(routed, self.settings.dimension),
-            lambda: self._log_arrivals(state, routed),
-        )
-        return outcome
+        parts = self._log_arrivals(state, route_and_tally(chunk, state.tiers, self.settings.gate))
+        totals = self._journal.read([parts[TOTALS]] if parts else [], _PLACEMENT_SCHEMA)
+        return add_up(totals, state.tiers, self.settings.gate)
 
     def _follow(self, state: _State, chunk: DataFrame, order: str) -> tuple[Tiers, int]:
         placed, gained = route_adaptively(chunk, state.tiers, [order], self.settings.gate)
@@ -173,77 +224,88 @@ class IncrementalRun:
         return gained, chunk.count() - gained.n_points
 
     def _regroup(self, state: _State) -> None:
-        side, placed = regroup(self._pool(state), state.tiers.side, self.settings, state.next_side_id)
-        state.n_retained -= side.n_points - state.tiers.side.n_points
+        side, placed = regroup(self._pool(state), state.tiers.side, self.settings, state.progress.next_side_id)
+        state.progress.n_retained -= side.n_points - state.tiers.side.n_points
         state.tiers = Tiers(state.tiers.main, side)
         self._log_pool(state, placed)
 
     def _retire(self, state: _State, is_overdue: Column) -> None:
         """Offer the overdue retained points to all clusters once more, and settle them either way."""
         pool = self._pool(state)
-        routed = route(pool.where(is_overdue), state.tiers, self.settings.gate)
-        gained, n_outliers = summarize_routed(routed, self.settings.dimension)
-        if gained.n_points or n_outliers:
-            state.tiers += gained
-            state.n_retained -= gained.n_points + n_outliers
-            state.n_retired += n_outliers
-            waiting = pool.where(~is_overdue).withColumn("tier", F.lit(RETAINED))
-            self._log_pool(state, routed.drop("features").unionByName(waiting, allowMissingColumns=True))
-
-    def _log_arrivals(self, state: _State, placed: DataFrame) -> None:
-        self._log(state, placed.withColumn("round_id", F.lit(state.round_id)))
+        if pool.where(is_overdue).isEmpty():
+            return
+        overdue = route(pool.where(is_overdue), state.tiers, self.settings.gate).withColumn("kind", F.lit(SETTLED))
+        waiting = pool.where(~is_overdue).withColumns({"tier": F.lit(RETAINED), "kind": F.lit(PENDING)})
+        gained, n_outliers = summarize_routed(overdue, self.settings.dimension)
+        self._log_pool(state, overdue.unionByName(waiting, allowMissingColumns=True))
+        state.tiers += gained
+        state.progress.n_retained -= gained.n_points + n_outliers
+        state.progress.n_retired += n_outliers
+
+    def _compact(self, state: _State) -> None:
+        state.progress.next_side_id = max(state.progress.next_side_id, state.tiers.side.next_id)
+        state.tiers, moves, archived = compact(state.tiers, self.compaction, self.settings.gate)
+        state.progress.n_archived += archived.n_points
+        state.history["moves"].add_rows(moves)
+        state.history["archive"].add_rows((SIDE, *row.values()) for row in archived.to_rows())
+
+    def _log_arrivals(self, state: _State, placed: DataFrame) -> dict[str, str]:
+        return self._log(state, placed.withColumn("round_id", F.lit(state.progress.round_id)))
 
     def _log_pool(self, state: _State, placed: DataFrame) -> None:
-        """Log a new placement for every retained point, which supersedes all pending rows so far."""
-        state.retained_parts = []
+        """Log a new placement for every retained point, which supersedes the pool so far."""
+        state.progress.pool_parts = []
         self._log(state, placed)
 
-    def _log(self, state: _State, placed: DataFrame) -> None:
-        pending = f"tier = '{RETAINED}' AND features IS NOT NULL"
+    def _log(self, state: _State, placed: DataFrame) -> dict[str, str]:
+        """Write placements in one pass, with the pool in files of its own. Returns the parts by kind."""
+        kind = "kind" if "kind" in placed.columns else f"IF(tier = '{RETAINED}', '{PENDING}', '{SETTLED}')"
         rows = placed.selectExpr(
             "round_id",
+            f"{state.progress.round_id} AS placed_in",
             "point_id",
             "tier",
             "cluster_id",
-            f"{pending} AS pending",
-            f"IF({pending}, features, NULL) AS features",
+            f"IF(tier = '{RETAINED}' OR {kind} = '{TOTALS}', features, NULL) AS features",
+            f"{kind} AS kind",
         )
-        part = self._journal.write("placements", rows)
-        state.parts.append(part)
-        state.retained_parts.append(part)
-
-    def _pending(self, state: _State) -> DataFrame:
-        return self._journal.read(state.retained_parts, _PLACEMENT_SCHEMA).where("pending")
+        parts = self._journal.write_split("placements", rows, "kind")
+        if SETTLED in parts:
+            state.history["placements"].add_part(parts[SETTLED])
+        if PENDING in parts:
+            state.progress.pool_parts.append(parts[PENDING])
+        return parts
 
     def _pool(self, state: _State) -> DataFrame:
-        return self._pending(state).select("round_id", "point_id", "features")
+        return self._journal.read(state.progress.pool_parts, "round_id int, point_id long, features array<double>")
 
-    def _load(self) -> _State:
-        record, dimension = self._journal.latest, self.settings.dimension
-        if record is None:
-            return _State(Tiers(Summaries.empty(dimension), Summaries.empty(dimension)))
-        return _State(
-            tiers=Tiers.from_rows(record["tiers"], dimension),
-            round_id=record["round_id"],
-            n_retained=record["n_retained"],
-            n_retired=record["n_retired"],
-            next_side_id=record["next_side_id"],
-            retained_parts=list(record["retained_parts"]),
-        )
+    def _standing(self, state: _State) -> DataFrame:
+        """One placement per point, as it stands."""
+        settled = state.history["placements"].read()
+        if self.compaction:
+            settled = follow_moves(settled, state.history["moves"].read())
+        return settled.unionByName(self._journal.read(state.progress.pool_parts, _PLACEMENT_SCHEMA))
 
-    def _record(self, state: _State, report: dict | None) -> dict:
-        return {**vars(state), "tiers": state.tiers.to_rows(), "settings": asdict(self.settings), "report": report}
-
-
-def _report_row(state: _State) -> dict:
-    main, side = state.tiers.main, state.tiers.side
-    return {
-        "round_id": state.round_id,
-        "nof_cluster_discard": len(main),
-        "nof_point_discard": main.n_points,
-        "nof_cluster_compression": len(side),
-        "nof_point_compression": side.n_points,
-        "nof_point_retained": state.n_retained,
-        "points_seen": state.tiers.n_points + state.n_retained + state.n_retired,
-        "n_retired": state.n_retired,
-    }
+    def _load(self) -> _State:
+        record = self._journal.latest or {"tiers": [], "progress": {}}
+        progress = _Progress(**record["progress"])
+        progress.pool_parts = list(progress.pool_parts)
+        history = {name: GrowingTable(self._journal, name, schema) for name, schema in _HISTORY_SCHEMAS.items()}
+        return _State(Tiers.from_rows(record["tiers"], self.settings.dimension), progress, history)
+
+    def _record(self, state: _State) -> dict:
+        return {
+            "settings": asdict(self.settings),
+            "compaction": self.compaction and asdict(self.compaction),
+            "tiers": state.tiers.to_rows(),
+            "progress": asdict(state.progress),
+            **{name: table.contents for name, table in state.history.items()},
+        }
+
+
+def _counts(state: _State) -> tuple[int, ...]:
+    """A chunk's row of the report, up to the columns about its file."""
+    main, side, progress = state.tiers.main, state.tiers.side, state.progress
+    seen = state.tiers.n_points + progress.n_retained + progress.n_retired + progress.n_archived
+    tiers = len(main), main.n_points, len(side), side.n_points, progress.n_retained
+    return progress.round_id, *tiers, seen, progress.n_retired, progress.n_archived

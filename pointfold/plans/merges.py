@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pointfold.models import DEFAULT_GATE, Gate, Tiers
+from pointfold.operators.points import signature
 from pointfold.operators.scoring import nearest_in_table, review, route
 from pointfold.operators.statistics import centroids, summarize_routed
 from pointfold.operators.updates import RECENCY, newest_updates
@@ -27,9 +28,9 @@ def upsert_points(path: str, initial: DataFrame, updates: DataFrame) -> DataFram
         "'kept' AS action",
     )
     table = KeyedTable(initial.sparkSession, path).create_if_absent(untouched)
-    stored = table.read().selectExpr("point_id", f"{RECENCY} AS stored")
+    stored = table.read().selectExpr("point_id", f"{RECENCY} AS stored", "action AS earlier_action")
     newer = newest_updates(updates).join(stored, "point_id", "left").where(f"stored IS NULL OR {RECENCY} > stored")
-    action = F.expr("IF(stored IS NULL, 'inserted', 'updated')")
+    action = F.expr("IF(earlier_action IN ('kept', 'updated'), 'updated', 'inserted')")
     table.upsert(newer.withColumn("action", action).select(untouched.columns))
     return table.read()
 
@@ -62,11 +63,11 @@ def backfill_labels(path: str, initial: DataFrame, points: DataFrame, dimension:
     return found
 
 
-def fold_batch(path: str, initial: Tiers, points: DataFrame, batch_name: str, gate: Gate = DEFAULT_GATE) -> DataFrame:
+def fold_batch(path: str, initial: Tiers, points: DataFrame, gate: Gate = DEFAULT_GATE) -> DataFrame:
     """Add the accepted points of a batch to the summaries at `path`, which start as `initial`.
 
-    Sums cannot tell a replay from new data, so the names of the folded batches are kept and a
-    known name is skipped. Returns the stored summaries.
+    Sums cannot tell a replay from new data, so the signatures of the folded batches are kept, and
+    a batch with exactly the points of an earlier one is skipped. Returns the stored summaries.
     """
     spark = points.sparkSession
     journal = Journal(spark, path)
@@ -74,8 +75,9 @@ def fold_batch(path: str, initial: Tiers, points: DataFrame, batch_name: str, ga
     def stored() -> DataFrame:
         return journal.read([journal.latest["summaries"]], SUMMARY_SCHEMA)
 
-    if batch_name not in journal.items_done(delivery=0):
+    contents = points.agg(signature()).first().signature
+    if journal.history("signature string").where(F.col("signature") == contents).isEmpty():
         tiers = Tiers.from_frame(stored(), initial.dimension) if journal.latest else initial
         tiers += summarize_routed(route(points, tiers, gate), tiers.dimension)[0]
-        journal.commit({"summaries": journal.write("summaries", tiers.to_frame(spark))}, delivery=0, item=batch_name)
+        journal.commit({"summaries": journal.write("summaries", tiers.to_frame(spark))}, signature=contents)
     return stored()

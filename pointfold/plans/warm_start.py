@@ -8,25 +8,28 @@ from pointfold.models import Centroids
 from pointfold.operators.blocks import packed
 from pointfold.operators.iteration import iterate
 from pointfold.operators.lloyd import UNTIL_STABLE, Fit, StopRule, assign
+from pointfold.operators.points import signature
 from pointfold.sources.journal import Journal
 
 
 def warm_start(points: DataFrame, model: Centroids, progress_path: str, rule: StopRule = UNTIL_STABLE) -> Fit:
     """Iterate from the model's centres, which keep their cluster ids.
 
-    Every iteration is saved at `progress_path`. Called again with that path and the same points,
-    the fit continues after the last saved iteration and ends as if it had never stopped.
+    Every iteration is saved at `progress_path`. Called again with that path, model and points,
+    the fit continues after the last saved iteration and ends as if it had never stopped. With
+    other points it starts anew.
     """
     journal = Journal(points.sparkSession, progress_path)
     start = hashlib.sha256(model.ids.tobytes() + model.centres.tobytes()).hexdigest()
     if journal.latest and journal.latest["start"] != start:
         raise ValueError(f"the fit at {progress_path} was started from another model")
-    fit = Fit.from_record(journal.latest) if journal.latest else None
+    contents = points.agg(signature()).first().signature
+    fit = Fit.from_record(journal.latest) if journal.latest and journal.latest["signature"] == contents else None
     if fit and rule.is_met(fit):
         return fit
     with packed(points, model.dimension) as blocks:
         if not blocks.groups:
             return Fit.empty(model.dimension)
         for (fit,) in iterate(blocks, [fit] if fit else assign(blocks, [(0, model)]), rule):
-            journal.commit({**fit.to_record(), "start": start})
+            journal.commit({**fit.to_record(), "start": start}, signature=contents)
     return fit

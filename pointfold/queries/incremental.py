@@ -5,25 +5,30 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pointfold.bounded import small_frame
 from pointfold.models import OUTLIER, RETAINED, Summaries, Tiers
 from pointfold.operators.adaptive import route_adaptively
 from pointfold.operators.classes import agreement, settled_classes
+from pointfold.operators.hierarchy import label_at_cuts, ward_tree
 from pointfold.operators.incremental import Settings, found_main, overcluster
+from pointfold.operators.joins import join_group_facts
 from pointfold.operators.kmeans import fit_kmeans
 from pointfold.operators.merging import consolidate, final_labels, merge_groups
 from pointfold.operators.placements import audit_state, latest_placements, tier_report
-from pointfold.operators.points import split_sample, without_ids
-from pointfold.operators.scoring import nearest_centroid, route
-from pointfold.operators.statistics import by_dimension, summarize, summarize_routed
+from pointfold.operators.points import split_sample
+from pointfold.operators.routing import TOTALS, add_up, route_and_tally
+from pointfold.operators.scoring import nearest_centroid
+from pointfold.operators.statistics import by_dimension, summarize
 from pointfold.plans.incremental_run import IncrementalRun
 from pointfold.plans.merges import append_rejected, fold_batch
-from pointfold.session import concurrently
 from pointfold.sources.keyed_table import publish
 from pointfold.sources.report_csv import read_report_csv, write_report_csv
+from pointfold.sources.saved_state import save_state
 from pointfold.sources.tables import DIMENSION, Tables
-from pointfold.storage import Outputs, cached, scratch_path
+from pointfold.storage import Outputs, cached, scratch_path, temporary_path, write_and_read
 
 SETTINGS = Settings(k=6, dimension=DIMENSION)
+TREE_CUTS = (3, 6, 12)
 
 _NO_CLUSTERS = Summaries.empty(DIMENSION)
 
@@ -45,10 +50,34 @@ def incremental_resume(spark: SparkSession, tables_dir: str, output_dir: str | N
     """Continue the saved run over the points it has not placed, and label all old and new points."""
     tables, outputs = Tables(spark, tables_dir), Outputs(spark, output_dir)
     run = saved_run(tables, outputs.path("state"))
-    run.add_table(without_ids(tables.points(), tables["placements"]))
+    run.add_table(run.without_adopted(tables.points()))
     return _publish_labels(outputs, run)
 
 
+def incremental_state_export(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Cluster chunk by chunk, and export the run as the tables that the jobs for a saved run read.
+
+    Returns the exported log, with each row's cluster size, whether its point is in the exported
+    pool, and the label that finishing the export gives it.
+    """
+    run = IncrementalRun(spark, scratch_path(spark, "incremental"), replace(SETTINGS, require_main=False))
+    run.add_table(Tables(spark, tables_dir).points())
+    exported = run.export(output_dir)
+    if problem := saved_state_audit(spark, exported.folder).where("finding IS NOT NULL").first():
+        raise ValueError(f"the tables at {exported.folder} disagree: {problem}")
+    sizes = exported["cluster_summaries"].selectExpr("tier", "cluster_id", "n AS cluster_n")
+    pooled = exported["retained_points"].selectExpr("point_id", "true AS pooled")
+    labels = final_labels(latest_placements(exported["placements"]), exported.tiers())
+    return (
+        exported["placements"]
+        .join(F.broadcast(sizes), ["tier", "cluster_id"], "left")
+        .join(pooled, "point_id", "left")
+        .join(labels.selectExpr("point_id", "cluster_id AS final_label"), "point_id")
+        .withColumn("in_pool", F.isnotnull("pooled"))
+        .select("point_id", "round_no", "tier", "cluster_id", "cluster_n", "in_pool", "final_label")
+    )
+
+
 def method_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How well chunk-by-chunk clustering and k-means with the same k recover the hand-given classes.
 
@@ -76,7 +105,7 @@ def init_discard_set(spark: SparkSession, tables_dir: str, output_dir: str | Non
     points = Tables(spark, tables_dir).points().select("point_id", "features")
     sample, rest = split_sample(points, SETTINGS.sample_fraction, SETTINGS.seed)
     main, labelled = found_main(sample, SETTINGS)
-    outputs.write("cluster_summaries", Tiers(main, _NO_CLUSTERS).to_frame(spark))
+    outputs.write("cluster_summaries.parquet", Tiers(main, _NO_CLUSTERS).to_frame(spark))
     return labelled.unionByName(outputs.write("unsampled", rest), allowMissingColumns=True).drop("features")
 
 
@@ -84,35 +113,32 @@ def init_compression_set(spark: SparkSession, tables_dir: str, output_dir: str |
     """Over-cluster the points into side clusters; write those, their members and the lone points."""
     outputs = Outputs(spark, output_dir)
     side, placed = overcluster(Tables(spark, tables_dir).points(), SETTINGS)
-    outputs.write("cluster_summaries", Tiers(_NO_CLUSTERS, side).to_frame(spark))
-    return _write_placements(outputs, placed)
+    return _save_stage(outputs, Tiers(_NO_CLUSTERS, side), placed)
 
 
 def route_chunk(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Place the points in the stored clusters; write placements, grown summaries and loose points."""
     tables, outputs = Tables(spark, tables_dir), Outputs(spark, output_dir)
     tiers = tables.tiers()
-    routed = route(tables.points(), tiers)
-    placements, (gained, _) = concurrently(
-        spark, lambda: _write_placements(outputs, routed), lambda: summarize_routed(routed, DIMENSION)
-    )
-    outputs.write("cluster_summaries", (tiers + gained).to_frame(spark))
-    return placements
+    with temporary_path(spark, "routed") as path:
+        routed = write_and_read(route_and_tally(tables.points(), tiers), path, partition_by="kind")
+        gained, _ = add_up(routed.where(F.col("kind") == TOTALS), tiers)
+        return _save_written(outputs, tiers + gained, routed.where(F.col("kind") != TOTALS))
 
 
 def route_chunk_adaptive(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Place the points in order of arrival while the summaries follow them; write those summaries."""
     tables = Tables(spark, tables_dir)
     tiers = tables.tiers()
-    placed, gained = route_adaptively(tables.points(), tiers, [F.asc_nulls_last("round_no"), "point_id"])
-    Outputs(spark, output_dir).write("cluster_summaries", (tiers + gained).to_frame(spark))
+    placed, gained = route_adaptively(tables.points(), tiers, [F.isnull("round_no"), "round_no", "point_id"])
+    Outputs(spark, output_dir).write("cluster_summaries.parquet", (tiers + gained).to_frame(spark))
     return placed.drop("features")
 
 
 def cluster_stats_update(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fold the accepted points into a stored copy of the summaries, once per folder of tables."""
+    """Fold the accepted points into a stored copy of the summaries. The same points count only once."""
     tables, path = Tables(spark, tables_dir), Outputs(spark, output_dir).path("cluster_summaries")
-    stored = fold_batch(path, tables.tiers(), tables.points(), batch_name=str(tables_dir))
+    stored = fold_batch(path, tables.tiers(), tables.points())
     per_coordinate = by_dimension(stored, sum_x="sums", sum_sq="sumsqs")
     return per_coordinate.select("tier", "cluster_id", "dim", "n", "sum_x", "sum_sq")
 
@@ -130,8 +156,8 @@ def recluster_retained(spark: SparkSession, tables_dir: str, output_dir: str | N
     groups, placed = _NO_CLUSTERS, pool.selectExpr("*", f"'{RETAINED}' AS tier", "bigint(NULL) AS cluster_id")
     if SETTINGS.regroup_due(pool.count(), tables.tiers()):
         groups, placed = overcluster(pool, SETTINGS)
-    outputs.write("groups", groups.to_frame(spark))
-    return _write_placements(outputs, placed).selectExpr("point_id", "int(cluster_id) AS group_no")
+    placements = _save_stage(outputs, Tiers(_NO_CLUSTERS, groups), placed)
+    return placements.selectExpr("point_id", "int(cluster_id) AS group_no")
 
 
 def merge_compression(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -139,12 +165,12 @@ def merge_compression(spark: SparkSession, tables_dir: str, output_dir: str | No
     tables, outputs = Tables(spark, tables_dir), Outputs(spark, output_dir)
     with cached(tables.members().select("point_id", "cluster_id", "features")) as members:
         groups = Summaries.from_frame(summarize(members, DIMENSION), DIMENSION)
-        side, decided = merge_groups(tables.tiers().side, groups)
-        decisions = spark.createDataFrame(decided)
-        moved = members.withColumnRenamed("cluster_id", "group_id").join(F.broadcast(decisions), "group_id")
+        side, decided = merge_groups(tables.tiers().side, groups, spark=spark)
+        decisions = spark.createDataFrame(decided.append_column("n", [groups.counts]))
+        moved = join_group_facts(members.withColumnRenamed("cluster_id", "group_id"), decisions, ["group_id"], "n")
         outputs.write("memberships", moved.where("cluster_id IS NOT NULL").select("point_id", "cluster_id"))
-    outputs.write("cluster_summaries", Tiers(_NO_CLUSTERS, side).to_frame(spark))
-    return decisions
+    outputs.write("cluster_summaries.parquet", Tiers(_NO_CLUSTERS, side).to_frame(spark))
+    return decisions.drop("n")
 
 
 def final_merge(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -164,10 +190,21 @@ def side_cluster_consolidation(spark: SparkSession, tables_dir: str, output_dir:
     """Join overlapping side clusters, write their summed summaries and relabel their members."""
     tables = Tables(spark, tables_dir)
     side, relabelled = consolidate(latest_placements(tables["placements"]), tables.tiers().side)
-    Outputs(spark, output_dir).write("cluster_summaries", Tiers(_NO_CLUSTERS, side).to_frame(spark))
+    Outputs(spark, output_dir).write("cluster_summaries.parquet", Tiers(_NO_CLUSTERS, side).to_frame(spark))
     return relabelled
 
 
+def cluster_hierarchy(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Join the saved clusters into a tree; write it, and every point's label where 3, 6 and 12 groups are left."""
+    tables, outputs = Tables(spark, tables_dir), Outputs(spark, output_dir)
+    tiers = tables.tiers()
+    joins, names = ward_tree(tiers), [(row["tier"], row["cluster_id"]) for row in tiers.to_rows()]
+    rows = [(step, *names[join.first], *names[join.second], join.cost, join.n) for step, join in enumerate(joins, 1)]
+    schema = "step int, first_tier string, first_id long, second_tier string, second_id long, cost double, n long"
+    outputs.write("tree", small_frame(spark, rows, schema))
+    return outputs.write("labels", label_at_cuts(latest_placements(tables["placements"]), tiers, joins, TREE_CUTS))
+
+
 def saved_state_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where the saved run's placements, summaries and pool disagree; worth a look before resuming it."""
     tables = Tables(spark, tables_dir)
@@ -192,7 +229,14 @@ def _publish_labels(outputs: Outputs, run: IncrementalRun) -> DataFrame:
     return publish(run.labels().select("point_id", "tier", "cluster_id"), outputs.path("labels"))
 
 
-def _write_placements(outputs: Outputs, placed: DataFrame) -> DataFrame:
-    """Write placed points in one pass, a folder per tier. Only retained points keep their vectors."""
+def _save_stage(outputs: Outputs, tiers: Tiers, placed: DataFrame) -> DataFrame:
+    """`_save_written` for points that have yet to be scored, which happens once."""
     rows = placed.selectExpr("point_id", "tier", "cluster_id", f"IF(tier = '{RETAINED}', features, NULL) AS features")
-    return outputs.write("placements", rows, partition_by="tier").drop("features")
+    with temporary_path(placed.sparkSession, "placed") as path:
+        return _save_written(outputs, tiers, write_and_read(rows, path, partition_by="tier"))
+
+
+def _save_written(outputs: Outputs, tiers: Tiers, placed: DataFrame) -> DataFrame:
+    """Save a stage as a run of one chunk, which the jobs for a saved run can read. Returns its placements."""
+    log, pool = placed.withColumn("round_no", F.lit(1)), placed.where(F.col("tier") == RETAINED)
+    return save_state(outputs, tiers.to_frame(placed.sparkSession), log, pool)["placements"].drop("round_no")

@@ -4,35 +4,42 @@ Chunk-by-chunk jobs would otherwise scan the whole input once per chunk.
 """
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pointfold.bounded import collect_bounded, small_frame
+from pointfold.bounded import small_frame
 from pointfold.operators.blocks import task_count
 from pointfold.operators.lines import BLANK, last_lines, parse_lines
-from pointfold.storage import Location, cached, write_and_read
+from pointfold.operators.points import signature
+from pointfold.storage import cached, write_and_read
 
 logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class TextFile:
-    """What a text file held: valid lines, distinct ids among them, and rejected lines."""
+    """What a text file held: valid lines, distinct ids among them, rejected lines, and its `signature`."""
 
     file_name: str
     n_lines: int
     n_points: int
     n_rejected: int
+    signature: str
 
 
 @dataclass(frozen=True)
 class Chunks:
-    """Staged points and the ascending `round_id` values that have any."""
+    """Staged points, and the `signature` of each `round_id` that has any."""
 
     frame: DataFrame
-    ids: list[int]
+    signatures: dict[int, str]
+
+    @property
+    def ids(self) -> list[int]:
+        return sorted(self.signatures)
 
     def __getitem__(self, round_id: int) -> DataFrame:
         return self.frame.where(f"round_id = {round_id}").drop("round_id")
@@ -42,35 +49,40 @@ def stage_table(points: DataFrame, path: str) -> Chunks:
     """Stage points by their `round_no`. Points that have none are left out."""
     dated = points.where("round_no IS NOT NULL").selectExpr("point_id", "features", "round_no AS round_id")
     staged = write_and_read(dated, path, partition_by="round_id")
-    folders = [name for name in Location(points.sparkSession, path).names() if name.startswith("round_id=")]
-    return Chunks(staged, sorted(int(name.removeprefix("round_id=")) for name in folders))
+    return Chunks(staged, dict(staged.groupBy("round_id").agg(signature()).collect()))
 
 
-def stage_text(lines: DataFrame, dimension: int, path: str, keep_order: bool = False) -> tuple[Chunks, list[TextFile]]:
+def stage_text(
+    lines: DataFrame, dimension: int, path: str, keep_order: bool = False, skip: Mapping[str, str] | None = None
+) -> tuple[Chunks, list[TextFile]]:
     """Stage each file that has a valid line as one chunk, numbered from 1 in byte order of name.
 
     Within a file an id's last valid line counts. With `keep_order` the points keep a `position`.
-    Returns the chunks and the file behind each.
+    Files that `skip` lists with their present signature are left out. Returns the chunks and the
+    file behind each.
     """
     distinct = last_lines(parse_lines(lines, dimension))
     with cached(distinct if keep_order else distinct.drop("position")) as points:
         files = [file for file in _count_files(points) if file.n_points]
+        files = [file for file in files if (skip or {}).get(file.file_name) != file.signature]
         names = dict(enumerate((file.file_name for file in files), 1))
         numbers = small_frame(lines.sparkSession, names.items(), "round_id int, file_name string")
-        numbered = points.where("fault IS NULL").join(F.broadcast(numbers), "file_name")
+        numbered = points.where("fault IS NULL").join(numbers, "file_name")
         tasks = task_count(lines.sparkSession, dimension * sum(file.n_points for file in files))
         typed = numbered.drop("file_name", "fault", "n_lines").coalesce(tasks)
         staged = write_and_read(typed, path, partition_by="round_id")
-    return Chunks(staged, list(names)), files
+    return Chunks(staged, {number: file.signature for number, file in zip(names, files)}), files
 
 
 def _count_files(points: DataFrame) -> list[TextFile]:
+    """One entry per file, which is less than Spark itself holds in order to read them."""
     counts = points.groupBy("file_name").agg(
         F.expr("sum(IF(fault IS NULL, n_lines, 0)) AS n_lines"),
         F.expr("count(point_id) AS n_points"),
         F.expr(f"sum(IF(fault != '{BLANK}', n_lines, 0)) AS n_rejected"),
+        signature("fault IS NULL"),
     )
-    files = [TextFile(*row) for row in sorted(collect_bounded(counts, values_per_row=16, what="the list of files"))]
+    files = [TextFile(*row) for row in sorted(counts.collect())]
     for file in files:
         if file.n_rejected:
             logger.info("Dropped %d invalid lines of %s", file.n_rejected, file.file_name)

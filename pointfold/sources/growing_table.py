@@ -1,0 +1,51 @@
+"""An append-only table whose description stays small enough for a journal record, however long it grows."""
+
+from collections.abc import Iterable
+from copy import deepcopy
+
+from pyspark.sql import DataFrame
+
+from pointfold.bounded import small_frame
+from pointfold.sources.journal import Journal
+
+# So many loose rows are written as a part, and so many parts of one level are rewritten as one of the next.
+FAN_IN = 64
+
+
+class GrowingTable:
+    """Parts in levels and a few loose rows, as the journal's last record holds them under `name`.
+
+    Appends count once `contents` is committed under that name. The number of parts, and the
+    number of times that a row is rewritten, grow with the logarithm of the number of appends.
+    """
+
+    def __init__(self, journal: Journal, name: str, schema: str) -> None:
+        self._journal, self._name, self._schema = journal, name, schema
+        self.contents = deepcopy((journal.latest or {}).get(name, {"rows": [], "levels": []}))
+
+    def add_rows(self, rows: Iterable[Iterable]) -> None:
+        """Append a few rows of plain values, in the order of the schema."""
+        self.contents["rows"] += map(list, rows)
+        if len(self.contents["rows"]) >= FAN_IN:
+            self.add_part(self._journal.write(self._name, self._loose_rows()))
+            self.contents["rows"] = []
+
+    def add_part(self, part: str) -> None:
+        """Append a part that was written to the journal."""
+        for level in self.contents["levels"]:
+            level.append(part)
+            if len(level) < FAN_IN:
+                return
+            part = self._journal.write(self._name, self._journal.read(level, self._schema))
+            level.clear()
+        self.contents["levels"].append([part])
+
+    def read(self) -> DataFrame:
+        parts = [part for level in self.contents["levels"] for part in level]
+        if not parts:
+            return self._loose_rows()
+        written = self._journal.read(parts, self._schema)
+        return written.union(self._loose_rows()) if self.contents["rows"] else written
+
+    def _loose_rows(self) -> DataFrame:
+        return small_frame(self._journal.spark, self.contents["rows"], self._schema)

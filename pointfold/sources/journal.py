@@ -1,16 +1,14 @@
 """Durable progress of a job that works in steps."""
 
 import json
+from bisect import bisect_left
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from pointfold.bounded import collect_bounded, small_frame
+from pointfold.bounded import small_frame
 from pointfold.storage import Location, OwnFolder, write_table
 
-# What a few fields of a record count for against the limit on collected values.
-_VALUES_PER_STEP = 16
-
 
 class Journal:
     """Numbered JSON records, and the Parquet parts that they name.
@@ -25,46 +23,49 @@ class Journal:
         self.path = str(path).rstrip("/")
         self._records = Location(spark, f"{self.path}/commits")
         self._own_parts: dict[str, OwnFolder] = {}
-        names = [name for name in self._records.names() if name.endswith(".json")]
-        self.version = int(names[-1].removesuffix(".json")) if names else 0
-        self.latest: dict | None = json.loads((self._records / names[-1]).read_text()) if names else None
+        self.version = self._last_version()
+        self.latest: dict | None = None
+        if self.version:
+            self.latest = json.loads((self._records / _file_name(self.version)).read_text())
 
-    def commit(self, record: dict, delivery: int = -1, item: str | int = "") -> None:
+    def commit(self, record: dict, delivery: int = -1, item: str | int = "", signature: str = "") -> None:
         """Finish a step. The stored record gains a `version`, counted from 1.
 
         `delivery` and `item` say which input the step dealt with, such as a micro-batch and a file
-        in it. Deliveries are numbered in rising order.
+        in it, and `signature` what that held. Deliveries are numbered in rising order.
         """
-        record = {**record, "version": self.version + 1, "delivery": delivery, "item": str(item)}
-        self._records.publish_text(f"{record['version']:012d}.json", json.dumps(record))
+        record = dict(record, version=self.version + 1, delivery=delivery, item=str(item), signature=signature)
+        self._records.publish_text(_file_name(record["version"]), json.dumps(record))
         self.version, self.latest = record["version"], record
 
-    def items_done(self, delivery: int) -> set[str]:
-        """The items of a delivery that committed steps dealt with. Free for a new delivery."""
+    def items_done(self, delivery: int) -> dict[str, str]:
+        """The signature of each item of a delivery that a committed step dealt with. Free for a new delivery."""
         if self.latest is None or self.latest["delivery"] < delivery:
-            return set()
+            return {}
         if self.latest["delivery"] > delivery:
             raise ValueError(f"{self.path} is past delivery {delivery}: continue it with its own stream and checkpoint")
-        done = self.history("delivery long, item string").where(f"delivery = {delivery}")
-        return {step.item for step in collect_bounded(done, _VALUES_PER_STEP, f"the history at {self.path}")}
+        done = self.history("delivery long, item string, signature string").where(f"delivery = {delivery}")
+        return {step.item: step.signature for step in done.toLocalIterator()}
 
     def history(self, fields: str) -> DataFrame:
         """The `version` and the declared fields of every record up to `latest`."""
         records = self._load("json", [self._records.path] if self.latest else [], f"version long, {fields}")
         return records.where(f"version <= {self.version}")
 
-    def steps(self, fields: str) -> list[Row]:
-        """The rows of `history`, oldest first."""
-        return sorted(collect_bounded(self.history(fields), _VALUES_PER_STEP, f"the history at {self.path}"))
-
-    def write(self, table: str, frame: DataFrame) -> str:
+    def write(self, table: str, frame: DataFrame, partition_by: str | None = None) -> str:
         """Write a new part of a table and return its name, for the next record to refer to."""
         folder = OwnFolder(self.spark, f"{self.path}/{table}", f"{self.version + 1:06d}")
-        write_table(frame, folder.path)
+        write_table(frame, folder.path, partition_by)
         part = f"{table}/{folder.name}"
         self._own_parts[part] = folder
         return part
 
+    def write_split(self, table: str, frame: DataFrame, column: str) -> dict[str, str]:
+        """Write, in one pass, a part for each value of a column. Returns their names by that value."""
+        part = self.write(table, frame, partition_by=column)
+        names = [name for name in Location(self.spark, f"{self.path}/{part}").names() if name.startswith(f"{column}=")]
+        return {name.removeprefix(f"{column}="): f"{part}/{name}" for name in names}
+
     def read(self, parts: Iterable[str], schema: str) -> DataFrame:
         return self._load("parquet", [f"{self.path}/{part}" for part in parts], schema)
 
@@ -78,7 +79,22 @@ class Journal:
             if part in self._own_parts:
                 self._own_parts.pop(part).remove()
 
+    def _last_version(self) -> int:
+        """Versions have no gaps, so the last is found by bisection, without listing a long history."""
+
+        def is_missing(version: int) -> bool:
+            return not (self._records / _file_name(version)).exists()
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_missing)
+
     def _load(self, file_format: str, paths: list[str], schema: str) -> DataFrame:
         if not paths:
             return small_frame(self.spark, [], schema)
         return self.spark.read.load(paths, format=file_format, schema=schema)
+
+
+def _file_name(version: int) -> str:
+    return f"{version:012d}.json"

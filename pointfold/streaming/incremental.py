@@ -8,27 +8,57 @@ micro-batch goes through the same code as a batch job.
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from pointfold.operators.points import as_points, without_ids
+from pointfold.operators.compaction import Compaction
+from pointfold.operators.incremental import Settings
+from pointfold.operators.lines import first_file_dimension
+from pointfold.operators.seeding import check_cluster_count
 from pointfold.plans.incremental_run import IncrementalRun
+from pointfold.sources.journal import Journal
 from pointfold.sources.text import with_positions
+from pointfold.streaming.rounds import start_rounds
 from pointfold.streaming.runner import start
 
 
-def cluster_file_stream(lines: DataFrame, run: IncrementalRun, every: str | None = None) -> StreamingQuery:
-    """Cluster the files of `stream_lines`, one chunk each. Those that arrive together go by name."""
-    return start(lines, run.path, lambda batch, number: run.add_text(with_positions(batch), number), every)
-
-
-def cluster_chunk_stream(
-    points: DataFrame, run: IncrementalRun, known_ids: DataFrame | None = None, every: str | None = None
+def cluster_file_stream(
+    lines: DataFrame,
+    k: int,
+    path: str,
+    *,
+    dimension: int | None = None,
+    compaction: Compaction | None = None,
+    every: str | None = None,
+    **settings,
 ) -> StreamingQuery:
-    """Cluster a stream of (point_id, round_no, features), one chunk per `round_no`.
+    """Cluster the files of `stream_lines` into the run at `path`, one chunk each.
 
-    Broken vectors are skipped, and so are points that `known_ids` lists. A chunk should arrive in
-    one piece; stragglers are not lost, but form a further chunk under the same number.
+    Files that arrive together go by name. Unless it is given, the dimension is read from the first
+    file that holds a point, and is then saved with the run. Further keywords are fields of `Settings`.
     """
+    spark = lines.sparkSession
+    check_cluster_count(k, dimension or 1)
+
+    def run_with(width: int | None) -> IncrementalRun | None:
+        return IncrementalRun(spark, path, Settings(k, width, **settings), compaction) if width else None
+
+    saved = Journal(spark, path).latest
+    run = run_with(dimension or (saved and saved["settings"]["dimension"]))
 
     def process(batch: DataFrame, number: int) -> None:
-        run.add_table(batch if known_ids is None else without_ids(batch, known_ids), number)
+        nonlocal run
+        if run := run or run_with(first_file_dimension(batch)):
+            run.add_text(with_positions(batch), number)
+
+    return start(lines, str(path), process, every)
+
+
+def cluster_chunk_stream(points: DataFrame, run: IncrementalRun, every: str | None = None) -> StreamingQuery:
+    """Cluster a stream of (point_id, round_no, features), one chunk per complete round (see `start_rounds`).
+
+    Points that the run adopted from a saved one are skipped.
+    """
+
+    def take(chunk: DataFrame, round_no: int) -> None:
+        if not run.has_reached(round_no):
+            run.add_table(run.without_adopted(chunk).selectExpr("*", f"{round_no} AS round_no"))
 
-    return start(as_points(points, run.settings.dimension), run.path, process, every)
+    return start_rounds(points, run.settings.dimension, run.path, take, every)

@@ -1,8 +1,8 @@
 """Live tables over a stream of measurements: (update_id, point_id, measured_at, features).
 
 No update is too late to count, so there is no watermark and the state grows with the number of
-ids. On a large feed, let the session keep it in RocksDB. Every job publishes a `KeyedTable` at
-its `path`, which can be read at any time.
+ids. It is kept on disk, in RocksDB. Every job publishes a `KeyedTable` at its `path`, which can
+be read at any time.
 """
 
 from pyspark.sql import DataFrame

@@ -1,45 +1,39 @@
 """One-pass k-means: each centre is the mean of all points that it has ever received."""
 
+from itertools import repeat
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from pointfold.models import Centroids, Summaries
-from pointfold.operators.points import as_points
 from pointfold.operators.scoring import nearest_centroid
 from pointfold.operators.statistics import summarize
-from pointfold.sources.chunks import stage_table
+from pointfold.sources.growing_table import GrowingTable
 from pointfold.sources.journal import Journal
-from pointfold.storage import temporary_path
-from pointfold.streaming.runner import start
+from pointfold.streaming.rounds import start_rounds
 
 _PUBLISHED_SCHEMA = "round_no int, cluster_id long, centroid array<double>, n long"
 
 
 def learn_from_stream(points: DataFrame, model: Centroids, path: str, every: str | None = None) -> StreamingQuery:
-    """Let a model learn from a stream of (point_id, round_no, features), one `round_no` at a time.
+    """Let a model learn from a stream of (point_id, round_no, features), one complete round at a time.
 
-    A chunk is assigned to the centres as they stood before it and is never looked at again. The
-    model is published after every chunk; see `published_models`.
+    A chunk is assigned to the centres as they stood before it and is never looked at again. See
+    `start_rounds` for when a round is complete, and `published_models` for the model after each.
     """
     journal = Journal(points.sparkSession, path)
 
-    def process(batch: DataFrame, number: int) -> None:
-        done = journal.items_done(number)
-        with temporary_path(journal.spark, "chunks") as staging:
-            chunks = stage_table(batch, staging)
-            for round_no in chunks.ids:
-                if str(round_no) not in done:
-                    journal.commit(_learn(journal, model, chunks[round_no], round_no), number, round_no)
+    def take(chunk: DataFrame, round_no: int) -> None:
+        if not journal.latest or journal.latest["round_no"] < round_no:
+            journal.commit(_learn(journal, model, chunk, round_no))
 
-    return start(as_points(points, model.dimension), path, process, every)
+    return start_rounds(points, model.dimension, path, take, every)
 
 
 def published_models(spark: SparkSession, path: str) -> DataFrame:
     """(round_no, cluster_id, centroid, n points so far) as each chunk left the model."""
-    journal = Journal(spark, path)
-    latest = {step.round_no: step.model for step in journal.steps("round_no int, model string")}
-    return journal.read(latest.values(), _PUBLISHED_SCHEMA)
+    return GrowingTable(Journal(spark, path), "models", _PUBLISHED_SCHEMA).read()
 
 
 def _learn(journal: Journal, initial: Centroids, chunk: DataFrame, round_no: int) -> dict:
@@ -49,10 +43,9 @@ def _learn(journal: Journal, initial: Centroids, chunk: DataFrame, round_no: int
         received = Summaries.from_rows(journal.latest["received"], dimension)
     assigned = nearest_centroid(chunk, _centres(initial, received))
     received += Summaries.from_frame(summarize(assigned, dimension), dimension)
-    published = _centres(initial, received).to_frame(
-        journal.spark, n=received.counts, round_no=np.full(len(initial), round_no, dtype=np.int32)
-    )
-    return {"round_no": round_no, "received": received.to_rows(), "model": journal.write("models", published)}
+    models, centres = GrowingTable(journal, "models", _PUBLISHED_SCHEMA), _centres(initial, received).centres
+    models.add_rows(zip(repeat(round_no), initial.ids.tolist(), centres.tolist(), received.counts.tolist()))
+    return {"round_no": round_no, "received": received.to_rows(), "models": models.contents}
 
 
 def _centres(initial: Centroids, received: Summaries) -> Centroids:

@@ -1,10 +1,21 @@
 """Starting a stream whose micro-batches go to a function."""
 
 from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from pointfold.session import overridden
+
+# Keyed state goes to disk instead of the heap, unless the session has chosen otherwise.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def start(
     stream: DataFrame,
@@ -20,10 +31,9 @@ def start(
     again under the same number, which `process` must tolerate.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{path}/checkpoint")
-        .trigger(**trigger)
-        .foreachBatch(process)
-        .start()
-    )
+    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{path}/checkpoint")
+    spark = stream.sparkSession
+    with ExitStack() as settings:
+        for key, value in STATE_DEFAULTS.items():
+            settings.enter_context(overridden(spark, key, spark.conf.get(key, value)))
+        return writer.trigger(**trigger).foreachBatch(process).start()

@@ -25,15 +25,20 @@ def test_watching_and_exporting_equals_the_batch_job(tmp_path):
     for number, chunk in enumerate(made_up.drifting_chunks()[:2]):
         made_up.write_text(tmp_path / "in" / f"data{number}", chunk)
     assert pointfold("incremental", tmp_path / "in", 2, tmp_path / "batch/labels", tmp_path / "batch/report") == 0
-    assert pointfold("watch", tmp_path / "in", 2, 3, tmp_path / "state") == 0
+    assert pointfold("watch", tmp_path / "in", 2, tmp_path / "state") == 0
     assert pointfold("export", tmp_path / "state", tmp_path / "stream/labels", tmp_path / "stream/report") == 0
     for output in ("labels", "report"):
         assert joined_parts(tmp_path / "stream" / output) == joined_parts(tmp_path / "batch" / output) != ""
+    assert pointfold("save", tmp_path / "state", tmp_path / "tables") == 0
+    assert pointfold("run", "round_report_csv_sink", tmp_path / "tables", tmp_path / "rebuilt") == 0
+    assert joined_parts(tmp_path / "rebuilt/report") == joined_parts(tmp_path / "batch/report")
 
 
-def test_table_job_leaves_its_tables(folders, tmp_path):
+def test_table_job_leaves_its_tables_and_can_be_run_again(folders, tmp_path):
+    assert pointfold("run", "route_chunk", folders["tiny"], tmp_path) == 0
+    written = {path.stem for path in tmp_path.iterdir()}
+    assert written == {"cluster_summaries", "placements", "retained_points", "result"}
     assert pointfold("run", "route_chunk", folders["tiny"], tmp_path) == 0
-    assert {path.name for path in tmp_path.iterdir()} == {"cluster_summaries", "placements", "result"}
 
 
 def test_errors_are_one_line_and_a_status(tmp_path, capsys):

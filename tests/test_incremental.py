@@ -7,9 +7,12 @@ import pytest
 
 from pointfold.bounded import small_frame
 from pointfold.models import DEFAULT_GATE, Summaries, Tiers
+from pointfold.operators import adaptive
 from pointfold.operators.adaptive import route_adaptively
+from pointfold.operators.classes import agreement, settled_classes
+from pointfold.operators.families import families
 from pointfold.operators.incremental import Settings
-from pointfold.operators.merging import families, merge_groups, side_labels
+from pointfold.operators.merging import merge_groups, side_labels
 from pointfold.operators.placements import audit_state
 from pointfold.operators.scoring import match_summary, route
 from pointfold.plans.incremental_job import run_incremental_job
@@ -32,6 +35,7 @@ from tests.helpers import (
     read_saved_run,
     run_on_chunks,
     summaries_of,
+    summary_rows,
 )
 
 
@@ -102,6 +106,30 @@ def test_chunk_by_chunk_clustering_recovers_classes_that_it_never_saw(spark, fol
     assert scores["incremental"].n == scores["kmeans"].n > 500
     assert scores["incremental"].nmi > max(0.8, scores["kmeans"].nmi)
 
+    chunks = read_chunks(folders["given"])
+    expected = {
+        "incremental": {row[1]: row[4] for row in run_on_chunks(6, chunks).labels()},
+        "kmeans": brute_force.kmeans({id_: vector for _, chunk in chunks for id_, vector in chunk.items()}, 6).labels,
+    }
+    classes = settled_classes(Tables(spark, folders["given"])["point_labels"])
+    for method, labels in expected.items():
+        labelled = small_frame(spark, labels.items(), SCHEMAS["assignments"])
+        assert_rows([scores[method][1:]], agreement(labelled, classes))
+
+
+def test_exported_state_tells_every_arrival_and_move(spark, tables_dir, tmp_path):
+    run, log = brute_force.Incremental(6), []
+    for round_no, chunk in read_chunks(tables_dir):
+        before = dict(run.places)
+        log += [(key, round_no, place) for key, place in run.add(round_no, chunk).places.items() - before.items()]
+    summaries = summary_rows("DS", run.main) + summary_rows("CS", run.side)
+    sizes, final = {row[:2]: row[2] for row in summaries}, {row[1]: row[4] for row in run.labels()}
+    expected = [(key[0], at, *place, sizes.get(place), key in run.loose, final[key[0]]) for key, at, place in log]
+    assert_rows(jobs.incremental_state_export(spark, tables_dir, tmp_path), expected)
+    assert_rows(Tables(spark, tmp_path)["cluster_summaries"], summaries)
+    assert_rows(Tables(spark, tmp_path)["retained_points"], [(key[0], own.tolist()) for key, own in run.loose.items()])
+    assert_rows(jobs.final_merge(spark, tmp_path).drop("outcome"), final.items())
+
 
 def test_audit_names_every_kind_of_disagreement(spark):
     places = [("DS", 0), ("DS", 1), ("CS", 0), ("CS", 5), ("RS", None)]
@@ -125,7 +153,7 @@ def test_founding_the_main_clusters(spark, tables_dir, tmp_path):
     assert labels == {id_: fit.labels.get(id_) for id_ in points}
     assert abs(len(fit.labels) - len(points) / 10) < 1.5 * math.sqrt(len(points))
     assert spark.read.parquet(f"{tmp_path}/unsampled").count() == len(points) - len(fit.labels)
-    written = Tiers.from_frame(spark.read.parquet(f"{tmp_path}/cluster_summaries"), 9).main
+    written = Tables(spark, tmp_path).tiers().main
     assert np.allclose(written.totals, summaries_of(*([points[id_] for id_ in group] for group in fit.groups)).totals)
 
 
@@ -134,19 +162,27 @@ def numbered_groups(points):
     return {id_: number for number, group in enumerate(groups) for id_ in group}
 
 
+def assert_saved_groups(saved, points, numbers):
+    members = {name: [points[id_] for id_, own in numbers.items() if own == name] for name in set(numbers.values())}
+    summaries = {name: brute_force.summary(own) for name, own in members.items()}
+    assert_rows(saved["cluster_summaries"], summary_rows("CS", summaries))
+    assert_rows(saved["retained_points"], [(id_, points[id_].tolist()) for id_ in points.keys() - numbers.keys()])
+    assert jobs.saved_state_audit(saved.spark, saved.folder).where("finding IS NOT NULL").isEmpty()
+
+
 def test_founding_the_side_clusters(spark, tables_dir, tmp_path):
     points = read_points(tables_dir)
     numbers = numbered_groups(points)
     expected = [(id_, "CS" if id_ in numbers else "RS", numbers.get(id_)) for id_ in points]
     assert_rows(jobs.init_compression_set(spark, tables_dir, tmp_path), expected)
-    loose = spark.read.parquet(f"{tmp_path}/placements").where("tier = 'RS'").select("point_id", "features")
-    assert_rows(loose, [(id_, vector.tolist()) for id_, vector in points.items() if id_ not in numbers])
+    assert_saved_groups(Tables(spark, tmp_path), points, numbers)
 
 
-def test_regrouping_the_retained_points(spark, tables_dir):
+def test_regrouping_the_retained_points(spark, tables_dir, tmp_path):
     pool = read_points(tables_dir, "retained_points")
     numbers = numbered_groups(pool)
-    assert_rows(jobs.recluster_retained(spark, tables_dir), [(id_, numbers.get(id_)) for id_ in pool])
+    assert_rows(jobs.recluster_retained(spark, tables_dir, tmp_path), [(id_, numbers.get(id_)) for id_ in pool])
+    assert_saved_groups(Tables(spark, tmp_path), pool, numbers)
 
 
 def test_small_pool_is_left_alone(spark, folders):
@@ -162,15 +198,18 @@ def test_merging_labelled_groups(spark, tables_dir, tmp_path):
         memberships += [(id_, name) for id_ in members if name is not None]
     assert_rows(jobs.merge_compression(spark, tables_dir, tmp_path), expected)
     assert_rows(spark.read.parquet(f"{tmp_path}/memberships"), memberships)
+    assert_rows(Tables(spark, tmp_path)["cluster_summaries"], summary_rows("CS", run.side))
 
 
-def test_adaptive_routing_stays_close_to_point_by_point(spark, tables_dir, tmp_path):
+@pytest.mark.parametrize("slice_values", [adaptive.SLICE_VALUES, 9 * 300], ids=["one_slice", "many_slices"])
+def test_adaptive_routing_stays_close_to_point_by_point(spark, tables_dir, tmp_path, monkeypatch, slice_values):
+    monkeypatch.setattr(adaptive, "SLICE_VALUES", slice_values)
     target, placed = one_by_one(tables_dir).places, jobs.route_chunk_adaptive(spark, tables_dir, tmp_path).collect()
     differing = [(tier, target[id_][0]) for id_, tier, cluster_id in placed if (tier, cluster_id) != target[id_]]
     assert len(placed) == len(target)
     assert len(differing) <= 0.01 * len(target)
     assert sum("DS" in tiers for tiers in differing) <= 0.0005 * len(target)
-    grown = Tiers.from_frame(spark.read.parquet(f"{tmp_path}/cluster_summaries"), 9)
+    grown = Tables(spark, tmp_path).tiers()
     assert grown.n_points == Tables(spark, tables_dir).tiers().n_points + sum(row.tier != "RS" for row in placed)
 
 
@@ -178,11 +217,23 @@ def test_adaptive_routing_stays_close_to_point_by_point(spark, tables_dir, tmp_p
 def test_adaptive_routing_without_tolerance_is_point_by_point(spark, folders):
     tables = Tables(spark, folders["tiny"])
     points = tables.points()
-    order = [points.round_no.asc_nulls_last(), "point_id"]
-    placed, _ = route_adaptively(points, tables.tiers(), order, max_growth=0, main_tolerance=0, side_tolerance=0)
+    order = [points.round_no.isNull(), "round_no", "point_id"]
+    exactly = {"max_growth": 0, "main_tolerance": 0, "side_tolerance": 0}
+    placed, _ = route_adaptively(points, tables.tiers(), order, slice_points=250, **exactly)
     assert_rows(placed.drop("features"), [(id_, *place) for id_, place in one_by_one(folders["tiny"]).places.items()])
 
 
+@pytest.mark.usefixtures("fragmented")
+def test_adaptive_routing_does_not_depend_on_the_partitions(spark, folders, sql_settings):
+    tables, outcomes = Tables(spark, folders["given"]), []
+    for tasks in (1, 8, 64):
+        sql_settings({"spark.sql.shuffle.partitions": str(tasks)})
+        points = tables.points().repartition(tasks)
+        placed, _ = route_adaptively(points, tables.tiers(), ["point_id"], slice_points=2500)
+        outcomes.append(set(placed.drop("features").collect()))
+    assert outcomes[0] == outcomes[1] == outcomes[2]
+
+
 @pytest.fixture
 def chunk_folder(tmp_path):
     # The trailing lines are made up to be invalid.

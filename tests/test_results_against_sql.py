@@ -31,6 +31,7 @@ def test_job_matches_its_statement_across_many_tasks(spark, folders, name):
 def test_other_jobs_cope_without_any_point(spark, folders, name):
     remaining = {
         "approx_kmeans_refit": 81,
+        "cluster_hierarchy": 1,
         "incremental_resume": 1,
         "kmeans_k_sweep": 6,
         "method_comparison": 2,

@@ -9,7 +9,7 @@ from pyspark import TaskContext
 
 from pointfold.cli import table_jobs
 from pointfold.operators import blocks as packing
-from pointfold.operators import lloyd
+from pointfold.operators import lloyd, routing
 from pointfold.operators.blocks import packed
 from pointfold.operators.incremental import Settings
 from pointfold.operators.iteration import iterate, refine
@@ -61,6 +61,22 @@ def test_filtering_on_a_score_does_not_score_twice(plan_of):
     assert len(re.findall(r"\) ArrowEvalPython", plan_of("top_outliers"))) == 1
 
 
+def test_a_filter_on_the_id_passes_the_scoring_and_reaches_the_scan(spark, folders, capsys):
+    table_jobs()["nearest_centroid"](spark, folders["tiny"]).where("point_id = 5 AND distance > 1").explain("formatted")
+    plan = capsys.readouterr().out
+    assert "EqualTo(point_id,5)" in plan and len(re.findall(r"\) ArrowEvalPython", plan)) == 1
+
+
+def test_a_chunk_is_scored_once_and_the_pool_has_files_of_its_own(spark, tmp_path, monkeypatch):
+    scored, match = spark.sparkContext.accumulator(0), routing.match_by_tier
+    monkeypatch.setattr(routing, "match_by_tier", lambda points, *rest: scored.add(len(points)) or match(points, *rest))
+    chunks, run = made_up.drifting_chunks(), IncrementalRun(spark, tmp_path, Settings(2, 3, retained_per_cluster=999))
+    for round_no, chunk in enumerate(chunks):
+        run.add_table(point_frame(spark, chunk, round_no=[round_no] * len(chunk)))
+    assert scored.value == sum(map(len, chunks[1:]))
+    assert {row.tier for row in spark.read.parquet(*run.retained().inputFiles()).collect()} == {"RS"}
+
+
 def test_filtering_on_a_fault_does_not_parse_again(plan_of):
     assert not re.search(r"Condition.*split\(", plan_of("points_dedupe"))
 

@@ -6,7 +6,7 @@ import pytest
 from pointfold.bounded import small_frame
 from pointfold.plans.merges import upsert_points
 from pointfold.queries import incremental, labels, preparation
-from pointfold.sources import keyed_table
+from pointfold.sources import growing_table, keyed_table
 from pointfold.sources.journal import Journal
 from pointfold.sources.keyed_table import KeyedTable
 from pointfold.storage import scratch_path, scratch_root, temporary_path
@@ -30,12 +30,29 @@ def test_a_cluster_must_name_a_shared_folder():
 
 def test_journal_refuses_a_second_writer(spark, tmp_path):
     first, second = Journal(spark, tmp_path), Journal(spark, tmp_path)
-    first.commit({"writer": 1}, delivery=0, item="b")
+    first.commit({"writer": 1}, delivery=0, item="b", signature="made-up")
     with pytest.raises(FileExistsError):
         second.commit({"writer": 2}, delivery=0, item="a")
     reopened = Journal(spark, tmp_path)
     assert_rows(reopened.history("writer int"), [(1, 1)])
-    assert (reopened.items_done(0), reopened.items_done(1)) == ({"b"}, set())
+    assert (reopened.items_done(0), reopened.items_done(1)) == ({"b": "made-up"}, {})
+
+
+def test_journal_is_reopened_at_its_last_record(spark, tmp_path):
+    for number in range(1, 19):
+        Journal(spark, tmp_path).commit({"number": number})
+        assert Journal(spark, tmp_path).latest["version"] == number
+
+
+def test_growing_table_keeps_every_row_in_few_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(growing_table, "FAN_IN", 2)
+    for number in range(15):
+        journal = Journal(spark, tmp_path)
+        table = growing_table.GrowingTable(journal, "labels", LABELS)
+        table.add_rows([(number, None)])
+        journal.commit({"labels": table.contents})
+    assert_rows(table.read(), [(number, None) for number in range(15)])
+    assert [len(level) for level in table.contents["levels"]] == [1, 1, 1]
 
 
 def test_journal_refuses_input_that_starts_over(spark, tmp_path):

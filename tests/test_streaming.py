@@ -1,5 +1,6 @@
 """Every stream gets its input in two deliveries, and dies once in between writing and committing."""
 
+import os
 from collections import Counter, defaultdict
 from datetime import datetime
 
@@ -7,11 +8,12 @@ import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from pointfold.models import DEFAULT_GATE, Tiers
+from pointfold.models import DEFAULT_GATE, Gate, Tiers
 from pointfold.operators.compaction import Compaction, compact
 from pointfold.operators.incremental import Settings
 from pointfold.plans.incremental_run import IncrementalRun
 from pointfold.queries.incremental import SETTINGS, saved_run
+from pointfold.sources import growing_table
 from pointfold.sources.keyed_table import KeyedTable
 from pointfold.sources.report_csv import REPORT_COLUMNS
 from pointfold.sources.tables import SCHEMAS, Tables
@@ -20,6 +22,7 @@ from pointfold.streaming.incremental import cluster_chunk_stream, cluster_file_s
 from pointfold.streaming.ingest import ingest_stream, read_ingested
 from pointfold.streaming.measurements import track_assignments, track_cluster_stats, track_daily_outliers
 from pointfold.streaming.online_kmeans import learn_from_stream, published_models
+from pointfold.streaming.rounds import start_rounds
 from tests import brute_force, helpers, made_up
 from tests.helpers import assert_rows, read_chunks, read_model, read_rows, run_on_chunks, summaries_of
 
@@ -46,6 +49,7 @@ def feed(spark, tables, tmp_path, crash_and_restart):
 
     def deliver(table, start):
         inbox, rows = tmp_path / "inbox", read_rows(tables.folder, table)
+        rows += [(None, None, 9, None)] * (table == "points")
         early = [(row[2] or 0) < 6 if table == "points" else number % 2 for number, row in enumerate(rows)]
         inbox.mkdir()
         stream = spark.readStream.schema(SCHEMAS[table]).parquet(str(inbox))
@@ -71,8 +75,7 @@ def test_file_stream_equals_the_batch_result(spark, tmp_path, crash_and_restart)
     chunks, inbox = list(enumerate(made_up.drifting_chunks(), 1)), tmp_path / "inbox"
 
     def start():
-        run = IncrementalRun(spark, tmp_path / "state", Settings(2, 3))
-        return cluster_file_stream(stream_lines(spark, inbox), run)
+        return cluster_file_stream(stream_lines(spark, inbox), 2, tmp_path / "state")
 
     made_up.write_text(inbox / "data1", chunks[0][1])
     start().awaitTermination()
@@ -87,44 +90,111 @@ def test_file_stream_equals_the_batch_result(spark, tmp_path, crash_and_restart)
     assert_rows(run.report().select(*REPORT_COLUMNS), expected.report)
 
 
+def test_file_stream_takes_its_dimension_from_the_first_file_with_points_and_keeps_it(spark, tmp_path):
+    # The corrupted lines are made up for the test.
+    deliveries = [
+        {"a": "id,x\n1,nan\n7\n"},
+        {"b": "1,2,3\n2,3,4,5\n3,x\n", "c": "4,1\n5,1\n6,1,1\n"},
+        {"d": "7,1\n8,2,2\n"},
+    ]
+    for files in deliveries:
+        for name, text in files.items():
+            made_up.write_text(tmp_path / "inbox" / name, {}, extra=text)
+        cluster_file_stream(stream_lines(spark, tmp_path / "inbox"), 1, tmp_path / "state").awaitTermination()
+    run = IncrementalRun.open(spark, tmp_path / "state")
+    assert run.settings.dimension == 2
+    assert_rows(run.labels().select("round_id", "point_id"), [(1, 1), (2, 6), (3, 8)])
+
+
+@pytest.mark.parametrize("job", ["report", "model"])
+def test_rounds_stay_whole_across_micro_batches_and_a_restart(spark, tables, tmp_path, crash_and_restart, job):
+    rows, state = read_rows(tables.folder, "points"), f"{tmp_path}/state"
+    files = [[row for row in rows if row[2] == number][part::3] for number in (2, 3, 5, 6, 9) for part in range(3)]
+    (tmp_path / "inbox").mkdir()
+    stream = spark.readStream.schema(SCHEMAS["points"]).option("maxFilesPerTrigger", 1).parquet(f"{tmp_path}/inbox")
+
+    def start():
+        if job == "report":
+            return cluster_chunk_stream(stream, saved_run(tables, state))
+        return learn_from_stream(stream, tables.model("current"), state)
+
+    for number, own in enumerate([*files, [(None, None, 9, None)]]):
+        made_up.write_table(tmp_path / "inbox" / str(number), "points", own)
+        os.utime(tmp_path / "inbox" / str(number), (number, number))
+        if number == 7:
+            start().awaitTermination()
+    crash_and_restart(start, at_commit=4)
+    if job == "report":
+        report = saved_run(tables, state).report().select(*REPORT_COLUMNS)
+        assert_rows(report, helpers.continue_saved_run(tables.folder).report)
+    else:
+        expected = brute_force.online_kmeans(read_model(tables.folder, "current"), read_chunks(tables.folder))
+        assert_rows(published_models(spark, state), expected)
+
+
+def test_points_that_miss_their_round_go_with_the_next(spark, tmp_path):
+    taken = []
+
+    def take(chunk, round_no):
+        taken.append((round_no, sorted(row.point_id for row in chunk.collect())))
+
+    (tmp_path / "inbox").mkdir()
+    stream = spark.readStream.schema(SCHEMAS["points"]).parquet(f"{tmp_path}/inbox")
+    for number, rounds in enumerate([{1: 1, 2: 2}, {3: 1, 4: 2}, {5: 3}]):
+        rows = [(id_, 0, round_no, [1.0]) for id_, round_no in rounds.items()]
+        made_up.write_table(tmp_path / "inbox" / str(number), "points", rows)
+        start_rounds(stream, 1, f"{tmp_path}/state", take, None).awaitTermination()
+    assert taken == [(1, [1]), (2, [2, 3, 4])]
+
+
 def test_chunk_stream_continues_a_saved_run(tables, tmp_path, feed):
     state = tmp_path / "state"
-    feed("points", lambda stream: cluster_chunk_stream(stream, saved_run(tables, state), tables["placements"]))
+    feed("points", lambda stream: cluster_chunk_stream(stream, saved_run(tables, state)))
     report = saved_run(tables, state).report().select(*REPORT_COLUMNS)
     assert_rows(report, helpers.continue_saved_run(tables.folder).report)
 
 
-def test_compaction_merges_joins_promotes_and_caps():
+def test_compaction_merges_joins_promotes_and_archives_what_the_gate_rejects():
     side = [[[0.5], [1.5]], [[99], [101]] * 9, [[100], [102]], [[500], [502]], [[520], [522]] * 2, [[900], [902]] * 2]
     tiers = Tiers(summaries_of([[1], [-1]]), summaries_of(*side))
-    compacted, moves = compact(tiers, Compaction(max_side_clusters=2, promote_fraction=0.5), DEFAULT_GATE)
-    assert [tuple(move.values()) for move in moves] == [(0, "DS", 0), (2, "CS", 1), (1, "DS", 1), (3, "CS", 4)]
-    assert compacted.side.ids.tolist() == [4, 5]
-    assert (compacted.main.counts.tolist(), compacted.side.counts.tolist()) == ([4, 20], [6, 4])
-
-
-def test_compacted_stream_stays_bounded_and_labels_agree_with_summaries(spark, tables, tmp_path, feed):
-    limits = Compaction(max_main_clusters=7, max_side_clusters=2, patience=1)
-    settings, state = Settings(2, 9, retained_per_cluster=2, retained_fraction=0), tmp_path / "state"
+    limits = Compaction.for_clusters(1, max_side_clusters=2, promote_fraction=0.5)
+    compacted, moves, archived = compact(tiers, limits, DEFAULT_GATE)
+    assert moves == [(0, "DS", 0), (2, "CS", 1), (1, "DS", 1)]
+    assert (compacted.side.ids.tolist(), archived.ids.tolist()) == ([4, 5], [3])
+    assert (compacted.main.counts.tolist(), compacted.side.counts.tolist()) == ([4, 20], [4, 4])
+
+
+@pytest.mark.parametrize(("max_main", "alpha", "must_archive"), [(7, 2.0, False), (2, 0.7, True)])
+def test_compacted_stream_stays_bounded_and_labels_agree_with_summaries(
+    spark, tables, tmp_path, feed, monkeypatch, max_main, alpha, must_archive
+):
+    monkeypatch.setattr(growing_table, "FAN_IN", 2)
+    limits = Compaction(max_main_clusters=max_main, max_side_clusters=2, patience=1)
+    settings, state = Settings(2, 9, retained_per_cluster=2, retained_fraction=0, gate=Gate(alpha)), tmp_path / "state"
     feed("points", lambda stream: cluster_chunk_stream(stream, IncrementalRun(spark, state, settings, limits)))
 
     run = IncrementalRun.open(spark, state)
+    assert run.compaction == limits
     points = {id_: vector for _, chunk in read_chunks(tables.folder) for id_, vector in chunk.items()}
     labels, report = run.labels().collect(), sorted(run.report().collect())
     assert sorted(row.point_id for row in labels) == sorted(points)
-    assert all(row.nof_cluster_discard <= 7 and row.nof_cluster_compression <= 2 for row in report)
+    assert all(row.nof_cluster_discard <= max_main and row.nof_cluster_compression <= 2 for row in report)
     assert report[-1].points_seen == len(labels) and report[-1].n_retired > 0
     assert {row.round_id for row in run.retained().collect()} <= {report[-1].round_id}
-    for cluster in run.tiers.to_rows():
+    archived = {(row.tier_cluster, row.cluster_id) for row in labels if row.outcome == "archived"}
+    other_labels = {row.cluster_id for row in labels if row.outcome != "archived"}
+    assert bool(archived) == must_archive
+    assert len(archived) == len({label for _, label in archived} - other_labels - {None})
+    for cluster in [*run.tiers.to_rows(), *run.archived().collect()]:
         place = (cluster["tier"], cluster["cluster_id"])
         own = [points[row.point_id] for row in labels if (row.tier, row.tier_cluster) == place]
         assert (len(own), np.sum(own, axis=0).tolist()) == (cluster["n"], cluster["sums"])
 
 
 def test_compaction_relabels_adopted_points_too(spark, tables, tmp_path):
-    run = IncrementalRun(spark, saved_run(tables, tmp_path).path, SETTINGS, Compaction(max_side_clusters=1))
+    run = IncrementalRun(spark, saved_run(tables, tmp_path).path, SETTINGS, Compaction(24, max_side_clusters=1))
     run.add_table(helpers.point_frame(spark, {-1: np.ones(9)}, round_no=[1]))
-    clusters = {(row["tier"], row["cluster_id"]) for row in run.tiers.to_rows()}
+    clusters = {(row["tier"], row["cluster_id"]) for row in [*run.tiers.to_rows(), *run.archived().collect()]}
     labels = run.labels().collect()
     assert len(labels) == len(helpers.read_saved_run(tables.folder).places) + 1
     strays = {row.point_id for row in labels if (row.tier, row.tier_cluster) not in clusters | {("RS", None)}}
@@ -149,6 +219,7 @@ def test_cluster_statistics_count_each_update_once(spark, tables, tmp_path, feed
     clusters = defaultdict(list)
     for *_, features, cluster_id, _ in usable_updates(tables.folder):
         clusters[cluster_id].append(features)
+    assert list((tmp_path / "out").glob("checkpoint/state/*/*/*.changelog")), "the state should be in RocksDB"
     expected = [(name, len(own), *brute_force.summary(own)[1:].tolist()) for name, own in clusters.items()]
     assert_rows(KeyedTable(spark, f"{tmp_path}/out").read(), expected)
 
