@@ -16,11 +16,21 @@ class KeyedTable:
 
     An upsert writes only its own rows. The table is rewritten once the waiting upserts reach
     `rewrite_fraction` of its size, so the cost per upserted row does not grow with the table.
+
+    A key's last upsert wins. If the SQL expression `recency` is given, its row with the highest
+    value wins instead, in whatever order they came.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str = "point_id", rewrite_fraction: float = 0.25):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: str = "point_id",
+        rewrite_fraction: float = 0.25,
+        recency: str | None = None,
+    ) -> None:
         self._journal = Journal(spark, path)
-        self._key = key
+        self._layout = {"key": key, "recency": recency}
         self._rewrite_fraction = rewrite_fraction
         self._superseded: list[str] = []
 
@@ -37,6 +47,8 @@ class KeyedTable:
         if not state["upserts"]:
             return stored
         newer = self._newest_upserts(state).drop("_version")
+        if state["recency"]:
+            return _newest(newer.unionByName(stored), state["key"], state["recency"])
         return newer.unionByName(stored.join(newer, state["key"], "left_anti"))
 
     def create_if_absent(self, rows: DataFrame) -> Self:
@@ -73,7 +85,7 @@ class KeyedTable:
 
     def _commit_version(self, like: DataFrame, parts: list[str]) -> None:
         schema = ", ".join(f"`{name}` {data_type}" for name, data_type in like.dtypes)
-        stored = {"key": self._key, "schema": schema, "rows": parts, "bytes": sum(map(self._journal.size, parts))}
+        stored = {**self._layout, "schema": schema, "rows": parts, "bytes": sum(map(self._journal.size, parts))}
         self._journal.commit({**stored, "upserts": [], "waiting_bytes": 0})
 
     def _add_upserts(self, state: dict, rows: DataFrame) -> None:
@@ -85,8 +97,7 @@ class KeyedTable:
         upserts = self._journal.read(state["upserts"], f"{state['schema']}, _version long")
         if len(state["upserts"]) == 1:
             return upserts
-        newest = F.max_by(F.struct(*upserts.columns), "_version").alias("newest")
-        return upserts.groupBy(state["key"]).agg(newest).select("newest.*")
+        return _newest(upserts, state["key"], state["recency"] or "_version")
 
     def _supersede(self, parts: list[str]) -> None:
         # Readers may still be on the parts just replaced, so only those replaced before them go.
@@ -99,3 +110,8 @@ def publish(rows: DataFrame, path: str, key: str = "point_id") -> DataFrame:
     table = KeyedTable(rows.sparkSession, path, key)
     table.replace(rows)
     return table.read()
+
+
+def _newest(rows: DataFrame, key: str, recency: str) -> DataFrame:
+    newest = F.max_by(F.struct(*rows.columns), F.expr(recency)).alias("newest")
+    return rows.groupBy(key).agg(newest).select("newest.*")

@@ -12,20 +12,21 @@ from pyspark.sql.streaming import StreamingQuery
 from pointfold.models import DEFAULT_GATE, Centroids, Gate, Summaries
 from pointfold.operators.scoring import nearest_centroid, review
 from pointfold.operators.statistics import summarize
-from pointfold.operators.updates import distinct_updates, newest_updates, usable_updates
+from pointfold.operators.updates import RECENCY, distinct_updates, newest_updates, usable_updates
 from pointfold.sources.keyed_table import KeyedTable
 from pointfold.streaming.runner import start
 
 
 def track_assignments(updates: DataFrame, model: Centroids, path: str, every: str | None = None) -> StreamingQuery:
-    """Keep (point_id, update_id, cluster_id, distance) for the newest update of every point.
+    """Keep (point_id, update_id, cluster_id, distance, measured_at) for the newest update of every point.
 
-    Each micro-batch upserts only the points that it mentions.
+    Each micro-batch upserts only the points that it mentions. The table itself lets the newest
+    row win, so the stream needs no state beside it.
     """
-    scored = nearest_centroid(usable_updates(updates, model.dimension), model).drop("features")
-    current = newest_updates(scored).select("point_id", "update_id", "cluster_id", "distance")
-    table = KeyedTable(updates.sparkSession, path).declare_if_absent(current)
-    return start(current, path, lambda changed, _: table.upsert(changed), every, "update")
+    scored = nearest_centroid(usable_updates(updates, model.dimension), model)
+    scored = scored.select("point_id", "update_id", "cluster_id", "distance", "measured_at")
+    table = KeyedTable(updates.sparkSession, path, recency=RECENCY).declare_if_absent(scored)
+    return start(scored, path, lambda batch, _: table.upsert(newest_updates(batch)), every)
 
 
 def track_cluster_stats(updates: DataFrame, model: Centroids, path: str, every: str | None = None) -> StreamingQuery:

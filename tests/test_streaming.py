@@ -210,7 +210,7 @@ def test_online_kmeans_learns_from_each_chunk_once(spark, tables, tmp_path, feed
 def test_newest_update_decides_the_label(spark, tables, tmp_path, feed):
     feed("point_updates", lambda stream: track_assignments(stream, tables.model("current"), f"{tmp_path}/out"))
     by_age = sorted(usable_updates(tables.folder), key=lambda update: (update[2] or datetime.min, update[0]))
-    newest = {point_id: (point_id, update_id, *nearest) for update_id, point_id, _, _, *nearest in by_age}
+    newest = {point_id: (point_id, update_id, *nearest, at) for update_id, point_id, at, _, *nearest in by_age}
     assert_rows(KeyedTable(spark, f"{tmp_path}/out").read(), newest.values())
 
 
@@ -238,7 +238,7 @@ def test_live_table_can_be_read_before_anything_arrives(spark, tables, tmp_path)
     stream = spark.readStream.schema(SCHEMAS["point_updates"]).parquet(f"{tmp_path}/inbox")
     track_assignments(stream, tables.model("current"), f"{tmp_path}/out").awaitTermination()
     labels = KeyedTable(spark, f"{tmp_path}/out").read()
-    assert labels.columns == ["point_id", "update_id", "cluster_id", "distance"] and labels.isEmpty()
+    assert labels.columns == ["point_id", "update_id", "cluster_id", "distance", "measured_at"] and labels.isEmpty()
 
 
 def test_ingestion_accounts_for_every_line_once(spark, tmp_path, crash_and_restart):
