@@ -19,7 +19,7 @@ from pointfold.llm.text_statistics import add_text_statistics
 from pointfold.llm.toxicity import fit_toxicity_model, score_toxicity
 from pointfold.llm.unit_dedup import remove_repeated_units
 from tests.llm.corpora import documents, odd_rows
-
+from tests.test_scaling import failing_once, lose_executor_data
 OPERATORS = {
     "contaminated": lambda table: flag_contamination(table, table.selectExpr("1 AS item_id", "text")),
     "n_words": add_text_statistics,
@@ -51,6 +51,15 @@ def test_an_empty_table_and_columns_with_clashing_names(spark, result):
     assert all(row[result] is not None and row[name] == {"own": 1} for row in found for name in WORKING_NAMES)
 
 
+@pytest.mark.parametrize("result", ["taken", "slot", "kept_bytes"])
+def test_failing_tasks_and_lost_shuffles_change_nothing(spark, result):
+    table = documents(spark, [row for row in odd_rows() if len(row[1] or "") < 10_000])
+    found = OPERATORS[result](failing_once(table))
+    first = Counter(map(str, found.collect()))
+    lose_executor_data(spark)
+    assert first == Counter(map(str, found.collect())) == Counter(map(str, OPERATORS[result](table).collect()))
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(spark, fragmented, sql_settings, how):
     sql_settings({"spark.sql.shuffle.partitions": "16"})
