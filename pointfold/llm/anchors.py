@@ -56,17 +56,18 @@ def cut_fragments(texts: list[bytes], window: int) -> Fragments:
     return Fragments(*(column[ends <= borders[owners + 1]] for column in columns))
 
 
-def shared_fragments(texts: DataFrame, window: int, folder: str) -> DataFrame:
-    """The key, `start`, `anchor` and bytes of every `fragment` whose anchor is in documents with different ids.
+def shared_fragments(texts: DataFrame, originals: DataFrame, window: int, folder: str) -> DataFrame:
+    """The key, `start`, `anchor` and bytes of every `fragment` whose anchor is in different texts.
 
-    No other fragment can have a window in common with another document. `texts` has the key and a
-    binary `text`. Anchors are compared as 32-bit tags within buckets, packed into arrays; a false
-    match only adds a fragment.
+    No other fragment can have a window in common with another text. `texts` has the key and a binary
+    `text`, and `originals` the key and `length` of one document per text; only those are cut. Anchors
+    are compared as 32-bit tags within buckets, packed into arrays; a false match only adds a fragment.
     """
-    total = texts.agg(F.sum(F.length("text"))).first()[0] or 1
+    total = originals.agg(F.sum("length")).first()[0] or 1
     tagged = _deal_tags(texts, window, math.ceil(total / TEXT_BYTES_PER_BUCKET))
-    shared = settle(tagged.groupBy("bucket").applyInArrow(_shared_tags, "doc_id long, tags array<int>"), "tags", folder)
-    by_document = shared.groupBy("doc_id").agg(F.flatten(F.collect_list("tags")).alias("tags"))
+    shared = settle(tagged.groupBy("bucket").applyInArrow(_shared_tags, "digest long, tags array<int>"), "tags", folder)
+    by_text = shared.groupBy("digest").agg(F.flatten(F.collect_list("tags")).alias("tags"))
+    by_document = originals.select(KEY, f"{KEY}.digest").join(by_text, "digest").drop("digest")
     schema = StructType([texts.schema[KEY], *StructType.fromDDL("start int, anchor long, fragment binary")])
 
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,7 +80,7 @@ def shared_fragments(texts: DataFrame, window: int, folder: str) -> DataFrame:
             cut = pa.array([contents[owner][start:end] for owner, start, end in spans], pa.binary())
             yield pa.record_batch([piece[KEY].take(owners), starts.astype(np.int32), anchors, cut], names=schema.names)
 
-    return texts.withColumn("doc_id", F.col(KEY).doc_id).join(by_document, "doc_id").mapInArrow(extract, schema)
+    return texts.join(by_document, KEY).mapInArrow(extract, schema)
 
 
 def _minimisers(contents: np.ndarray, window: int, choices: int) -> np.ndarray:
@@ -95,44 +96,45 @@ def _owned(owners: np.ndarray, tags: np.ndarray) -> pa.Array:
     return pa.array(owners.astype(np.int64) << 32 | tags.astype(np.uint32))
 
 
-def _in_several_documents(values: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For sorted values: whether each comes with more than one id, and where each run of equal values starts."""
+def _in_several_texts(values: np.ndarray, digests: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For sorted values: whether each comes with more than one digest, and where each run of equal values starts."""
     starts = run_starts(values)
-    is_shared = np.minimum.reduceat(doc_ids, starts) != np.maximum.reduceat(doc_ids, starts)
+    is_shared = np.minimum.reduceat(digests, starts) != np.maximum.reduceat(digests, starts)
     return is_shared.repeat(np.diff(starts, append=len(values))), starts
 
 
 def _deal_tags(texts: DataFrame, window: int, buckets: int) -> DataFrame:
-    """Rows of a `bucket` with arrays of `tags`, their `doc_ids`, and whether they are `known` to be shared.
+    """Rows of a `bucket` with arrays of `tags`, their texts' `digests`, and whether they are `known` to be shared.
 
     A frequent anchor is seen to be shared within one batch. Only one of its occurrences there goes
-    to its own bucket, and the others are spread by document, so no bucket gets a hot passage whole.
+    to its own bucket, and the others are spread by text, so no bucket gets a hot passage whole.
     """
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece, contents in text_pieces(batches, TEXT_BYTES_AT_ONCE):
-            fragments = cut_fragments(contents, window)
+            distinct, firsts = np.unique(piece["digest"].to_numpy(), return_index=True)
+            fragments = cut_fragments([contents[first] for first in firsts], window)
             order = fragments.anchors.argsort()
-            anchors, doc_ids = fragments.anchors[order], piece["doc_id"].to_numpy()[fragments.owners[order]]
-            known, starts = _in_several_documents(anchors, doc_ids)
-            routes = np.where(known, mix(doc_ids.view(np.uint64)).view(np.int64), anchors)
+            anchors, digests = fragments.anchors[order], distinct[fragments.owners[order]]
+            known, starts = _in_several_texts(anchors, digests)
+            routes = np.where(known, digests, anchors)
             routes[starts] = anchors[starts]
             routes = ((routes >> 32) % buckets).astype(np.min_scalar_type(buckets))
             order = routes.argsort(kind="stable")
             starts = run_starts(routes[order])
-            lists = [as_lists(column[order], starts) for column in (anchors.astype(np.int32), doc_ids, known)]
+            lists = [as_lists(column[order], starts) for column in (anchors.astype(np.int32), digests, known)]
             yield pa.record_batch([routes[order[starts]].astype(np.int64), *lists], names=schema.names)
 
-    schema = StructType.fromDDL("bucket long, tags array<int>, doc_ids array<long>, known array<boolean>")
-    return texts.select(F.col(KEY).doc_id.alias("doc_id"), "text").mapInArrow(deal, schema)
+    schema = StructType.fromDDL("bucket long, tags array<int>, digests array<long>, known array<boolean>")
+    return texts.select(f"{KEY}.digest", "text").mapInArrow(deal, schema)
 
 
 def _shared_tags(bucket: pa.Table) -> pa.Table:
-    tags, doc_ids, known = (pc.list_flatten(bucket[name]).to_numpy() for name in ("tags", "doc_ids", "known"))
+    tags, digests, known = (pc.list_flatten(bucket[name]).to_numpy() for name in ("tags", "digests", "known"))
     order = tags.argsort()
-    is_shared, starts = _in_several_documents(tags[order], doc_ids[order])
+    is_shared, starts = _in_several_texts(tags[order], digests[order])
     is_shared |= np.logical_or.reduceat(known[order], starts).repeat(np.diff(starts, append=len(tags)))
     shared = order[is_shared]
-    shared = shared[doc_ids[shared].argsort()]
-    starts = run_starts(doc_ids[shared])
-    return pa.table({"doc_id": doc_ids[shared[starts]], "tags": as_lists(tags[shared], starts)})
+    shared = shared[digests[shared].argsort()]
+    starts = run_starts(digests[shared])
+    return pa.table({"digest": digests[shared[starts]], "tags": as_lists(tags[shared], starts)})

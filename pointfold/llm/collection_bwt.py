@@ -14,7 +14,7 @@ from pyarrow.fs import FileSystem
 
 # A suffix: the symbol before it, its common prefix with the suffix that sorts before it, and where it starts.
 RECORD = np.dtype([("symbol", "<u2"), ("common", "<u2"), ("position", "<u4")])
-BLOCK_RECORDS = 1 << 15
+BLOCK_RECORDS = 1 << 16
 
 
 class Collection(NamedTuple):

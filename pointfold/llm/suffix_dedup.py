@@ -32,7 +32,7 @@ def remove_repeated_substrings(documents: DataFrame, window: int = 50, anchor_li
 
     The column-wise construction needs a pass per symbol of its longest string, so it is given
     overlapping fragments of the texts, not the texts. Their anchors split the corpus into many
-    independent collections of bounded size, and copies of a fragment are indexed once. An anchor
+    independent collections of bounded size, and copies of a text or fragment count once. An anchor
     with more than `anchor_limit` distinct fragments is split further, into single windows. None of
     this changes the result. The index files lie in the cluster's shared folder, which PyArrow must
     be able to open, and each task removes its own.
@@ -44,7 +44,8 @@ def remove_repeated_substrings(documents: DataFrame, window: int = 50, anchor_li
         raise ValueError("the window must have at least one byte")
     texts = documents.where(F.col("doc_id").isNotNull()).select(document_key().alias(KEY), text_bytes().alias("text"))
     with temporary_path(documents.sparkSession, "suffixes") as folder:
-        occurrences = settle(shared_fragments(texts, window, folder), "occurrences", folder)
+        originals, copies = _split_copies(texts, window, folder)
+        occurrences = settle(shared_fragments(texts, originals, window, folder), "occurrences", folder)
         doc_id = F.col(KEY).doc_id
         fragments = settle(_distinct_fragments(occurrences, doc_id, doc_id), "fragments", folder)
         repeats = settle(_repeats_by_anchor(fragments, window, anchor_limit, folder), "repeats", folder)
@@ -53,7 +54,8 @@ def remove_repeated_substrings(documents: DataFrame, window: int = 50, anchor_li
             .where(F.col("origin") < doc_id)
             .selectExpr(KEY, "start + since AS start", "start + until AS end")
         )
-        spans = settle(merge_spans(later, "removed_spans"), "removed-spans")
+        whole = copies.selectExpr(KEY, "0 AS start", "length AS end")
+        spans = settle(merge_spans(later.union(whole), "removed_spans"), "removed-spans")
     return (
         attach(documents, spans)
         .withColumn("removed_spans", or_empty("removed_spans"))
@@ -86,6 +88,15 @@ def first_origins(
     return strings, since, since + np.diff(firsts, append=len(positions)) + window - 1, origins[firsts]
 
 
+def _split_copies(texts: DataFrame, window: int, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The key and `length` of the first document with each text that has a window, and of the later ones."""
+    described = texts.select(KEY, F.unhex(F.md5("text")).alias("md5"), F.length("text").alias("length"))
+    described = settle(described.where(F.col("length") >= window), "texts", folder)
+    firsts = described.groupBy("md5").agg(F.min(KEY).alias("first"))
+    compared = settle(join_skewed(described, firsts, ["md5"], KEY).drop("md5").distinct(), "copies", folder)
+    return compared.where(F.col(KEY) == F.col("first")), compared.where(F.col(KEY) != F.col("first"))
+
+
 def _named(fragments: DataFrame) -> DataFrame:
     return fragments.withColumn("digest", F.xxhash64("fragment"))
 
