@@ -35,7 +35,8 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, folders):
 
     items = [row["text"] for row in read(folder, "benchmark")]
     assert ids(clean) == ids(row for row in distinct if not any(item in row.text for item in items)) != ids(distinct)
-    assert set(mixed) < set(clean) and set(ids(mixed).values()) == {1, 2, 3}
+    # Among twenty sources of similar size, the heaviest weight comes to a little under two epochs.
+    assert set(mixed) < set(clean) and set(ids(mixed).values()) == {1, 2}
     assert Counter(row[:5] for row in sharded) == Counter(map(tuple, mixed))
     assert sorted(corpus_pipeline.run(spark, folder).collect()) == sorted(sharded)
 
