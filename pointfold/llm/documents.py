@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 KEY = "doc_key"
-WORD = r"[^\x20\x09-\x0D]+"
+# In Java's regular expressions, only the six ASCII characters count as white space.
+WORD = r"\S+"
 
 
 def whole_text() -> Column:

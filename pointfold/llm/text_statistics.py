@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pointfold.llm.documents import WORD, whole_text
+from pointfold.llm.documents import WORD, unused_name, whole_text
 
 SYMBOL = r"[#*$%&|<>]"
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -37,7 +37,13 @@ def add_text_statistics(
     # As arguments of a lambda, words and lines are split once, wherever the optimizer moves the expression.
     words = F.regexp_extract_all(text, F.lit(WORD), 0)
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    measured = documents.drop(*MEASURES).select("*", F.inline(F.zip_with(F.array(words), F.array(lines), measure)))
+    together = unused_name()
+    measured = (
+        documents.withColumn(together, F.zip_with(F.array(words), F.array(lines), measure)[0])
+        .drop(*MEASURES)
+        .select("*", f"{together}.*")
+        .drop(together)
+    )
     is_repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
     return measured.withColumn("base_failed", (F.col("n_words") < min_words) | is_repetitive)
 

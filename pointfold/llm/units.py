@@ -3,18 +3,22 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Each unit includes the breaks that end it. A paragraph ends with its blank lines.
-UNIT_PATTERNS = {
-    "line": r"[^\n]*+\n|[^\n]+",
-    "paragraph": r"(?s)(?=.).*?(?:\n\s*\n|\z)",
-}
+PARAGRAPH = r"(?s)(?=.).*?(?:\n\s*\n|\z)"
 
 
 def split_units(text: Column, unit: str) -> Column:
-    """The units of a text. Joined without a separator they are the text again."""
-    if unit not in UNIT_PATTERNS:
-        raise ValueError(f"unit must be one of {', '.join(UNIT_PATTERNS)}, not {unit!r}")
-    return F.regexp_extract_all(text, F.lit(UNIT_PATTERNS[unit]), 0)
+    """The units of a text, each with the breaks that end it. Joined without a separator they are the text again."""
+    if unit == "paragraph":
+        return F.regexp_extract_all(text, F.lit(PARAGRAPH), 0)
+    if unit != "line":
+        raise ValueError(f"unit must be 'line' or 'paragraph', got {unit!r}")
+
+    def with_breaks(lines: Column) -> Column:
+        breaks = F.array_repeat(F.lit("\n"), F.size(lines) - 1)
+        return F.array_remove(F.zip_with(lines, breaks, lambda line, end: F.concat_ws("", line, end)), "")
+
+    # Splitting at one plain character does not go through the regular expression engine.
+    return F.transform(F.array(F.split(text, "\n")), with_breaks)[0]
 
 
 def without_units(text: Column, unit: str, numbers: Column) -> Column:
