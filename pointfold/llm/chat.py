@@ -123,8 +123,10 @@ def _segment_turns(turns: DataFrame, speaker: str, max_turns: int) -> DataFrame:
     keyed = turns.select(F.struct("conv_id").alias("conversation"), order.alias("order"), whole_text().alias("content"))
     place = ["conversation", "order"]
     numbers = number_rows(keyed.select(*place).distinct(), ["order"], within=["conversation"])
+    # With exactly the types of the numbers, the shuffle that removes repeats also serves the join.
     return (
-        keyed.dropDuplicates(place)
+        keyed.withColumns({key: F.col(key).cast(numbers.schema[key].dataType) for key in place})
+        .dropDuplicates(place)
         .join(numbers, place)
         .withColumn("segment", F.floor((F.col("row_no") - 1) / max_turns))
         .select("conversation.conv_id", "segment", "row_no", "order.speaker", "content")
