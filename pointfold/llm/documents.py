@@ -29,9 +29,9 @@ def document_key(*details: Column) -> Column:
 
     Rows that share an id get different keys if they differ in their text or in `details`.
     """
-    doc_id = F.col("doc_id").cast("long")
-    digest = F.xxhash64(whole_text(), *details)
-    return F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), digest.alias("digest"))
+    key = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64(whole_text(), *details))
+    # Nullable fields, as in a written table. A join that had to cast the key would lose its partitioning.
+    return key.cast("struct<unnamed boolean, doc_id long, digest long>")
 
 
 def uniform(seed: int, *columns: Column | str) -> Column:
