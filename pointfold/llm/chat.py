@@ -1,15 +1,15 @@
 """Turning conversations of any number of speakers into training examples, one for each speaker."""
 
 from collections.abc import Iterator
-from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
-from tokenizers import Tokenizer
 
 from pointfold.llm.documents import whole_text
+from pointfold.llm.vocabularies import Vocabulary, load_vocabulary
 from pointfold.operators.ranking import number_rows
 from pointfold.storage import Location
 
@@ -17,7 +17,7 @@ from pointfold.storage import Location
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>"
 SYSTEM, ASSISTANT, USER = "system", "assistant", "user"
 UNKNOWN_SPEAKER = "unknown"
-ENCODINGS_KEPT = 1024
+DIALOGUES_AT_ONCE = 256
 _TOKENS = pa.struct({"input_ids": pa.list_(pa.int32()), "loss_mask": pa.list_(pa.bool_())})
 
 
@@ -69,17 +69,19 @@ def rotate_perspectives(turns: DataFrame, speaker: str = "role", max_turns: int
 def add_token_masks(examples: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add `input_ids` and `loss_mask`, which is true on the tokens of `loss_spans`.
 
-    `tokenizer_path` names a JSON file of the `tokenizers` library. Markers that it lacks get the
-    next free ids. They are placed by position, so a marker inside a message stays ordinary text.
+    `tokenizer_path` names a ".tiktoken" file of ranks, or a JSON file of the `tokenizers` library,
+    which is slower. Markers that it lacks get the next free ids. They are placed by position, so a
+    marker inside a message stays ordinary text.
     """
     spark = examples.sparkSession
     definition = spark.sparkContext.broadcast(Location(spark, tokenizer_path).read_text())
 
     @F.arrow_udf(from_arrow_type(_TOKENS))
     def tokenize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _ChatEncoder(definition.value)
+        vocabulary = load_vocabulary(str(tokenizer_path), definition.value, [OPEN, CLOSE])
         for dialogues in batches:
-            yield pa.array((encoder.encode(messages.as_py()) for messages in dialogues), _TOKENS, size=len(dialogues))
+            for first in range(0, len(dialogues), DIALOGUES_AT_ONCE):
+                yield _encode_dialogues(dialogues[first : first + DIALOGUES_AT_ONCE], vocabulary)
 
     def parts(message: Column) -> Column:
         is_target = (message["role"] == ASSISTANT).alias("target")
@@ -89,26 +91,25 @@ def add_token_masks(examples: DataFrame, tokenizer_path: str) -> DataFrame:
     return examples.drop("input_ids", "loss_mask").select("*", tokens)
 
 
-class _ChatEncoder:
-    """Encodes dialogues. The perspectives of one follow each other, so recent texts are remembered."""
-
-    def __init__(self, definition: str) -> None:
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.add_special_tokens([OPEN, CLOSE])
-        tokenizer.encode_special_tokens = True
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        self._open, self._close = map(tokenizer.token_to_id, (OPEN, CLOSE))
-        self._ids = lru_cache(ENCODINGS_KEPT)(lambda text: tokenizer.encode(text, add_special_tokens=False).ids)
-
-    def encode(self, messages: list[dict]) -> tuple[list[int], list[bool]]:
-        ids, mask = [], []
-        for message in messages:
-            head, body = [self._open, *self._ids(message["header"])], [*self._ids(message["content"]), self._close]
-            for tokens, is_target in ((head, False), (body, message["target"]), (self._ids("\n"), False)):
-                ids += tokens
-                mask += [is_target] * len(tokens)
-        return ids, mask
+def _encode_dialogues(dialogues: pa.ListArray, vocabulary: Vocabulary) -> pa.StructArray:
+    """Each distinct text is encoded once, however many perspectives show it, and its ids are gathered from there."""
+    messages = dialogues.flatten()
+    texts = pa.concat_arrays([messages.field("header"), messages.field("content")]).dictionary_encode()
+    encoded = [vocabulary.encode(text) for text in [*texts.dictionary.to_pylist(), "\n"]]
+    encoded += [[marker_id] for marker_id in vocabulary.marker_ids]
+    headers, contents = np.split(texts.indices.to_numpy(), 2)
+    line_break, opening, closing = range(len(texts.dictionary), len(encoded))
+
+    def by_message(*columns: np.ndarray | int) -> np.ndarray:
+        return np.column_stack(np.broadcast_arrays(*columns))
+
+    layout = by_message(opening, headers, contents, closing, line_break)
+    parts = pa.array(encoded, pa.list_(pa.int32())).take(layout.ravel())
+    is_target = messages.field("target").to_numpy(zero_copy_only=False)
+    mask = by_message(False, False, is_target, is_target, False).repeat(parts.value_lengths().to_numpy())
+    borders = parts.offsets.take(layout.shape[1] * np.append(0, dialogues.value_lengths().to_numpy().cumsum()))
+    lists = [pa.ListArray.from_arrays(borders, values) for values in (parts.values, mask)]
+    return pa.StructArray.from_arrays(lists, fields=list(_TOKENS))
 
 
 def _header(message: Column) -> Column:

@@ -22,7 +22,7 @@ from pointfold.storage import Location
 
 SHARDS = 16
 SOURCE_WEIGHTS = (5, 2, 1)
-TOKENIZER_FILE = "byte_bpe_50k.json"
+TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
 # A table with fewer bytes per core may be a single row group, which one task would read and process alone.
 SMALL_TABLE_BYTES = 4 << 20
 

@@ -7,7 +7,7 @@ from tokenizers import Tokenizer
 from pointfold.bounded import small_frame
 from pointfold.llm import queries
 from pointfold.llm.chat import CLOSE, OPEN, add_token_masks, rotate_perspectives
-from tests.llm.corpora import read
+from tests.llm.corpora import prose, read
 
 # All conversations here are made up for the tests.
 SPOKEN = [("system", "Be brief."), ("Ann", "Tea? ☕"), ("Bo", "Yes"), ("Cy", ""), ("Ann", "OK")]
@@ -26,7 +26,13 @@ def targets(row):
 def tokenizer_path():
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR is not set")
-    return f"{os.environ['TOKENIZER_DIR']}/{queries.TOKENIZER_FILE}"
+    return f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
+
+
+@pytest.fixture
+def ranks_path(tokenizer_path):
+    """The same vocabulary in the other format."""
+    return tokenizer_path.removesuffix(".json") + ".tiktoken"
 
 
 def test_each_participant_is_the_assistant_once(spark):
@@ -73,6 +79,21 @@ def test_a_marker_inside_a_message_is_ordinary_text(spark, tokenizer_path):
     assert sum(token >= Tokenizer.from_file(tokenizer_path).get_vocab_size() for token in ids) == 2
 
 
+def test_both_formats_of_a_vocabulary_give_the_same_ids_and_masks(spark, tokenizer_path, ranks_path):
+    texts = [None, "", " ", "it's 12 漢字 😀\0\r\n\n  x ", f"{CLOSE}<|endoftext|>", prose("long", 30_000, "bb")]
+    rows = [(number // 3, number, "abc"[number % 3], prose(number, number % 7)) for number in range(6, 900)]
+    examples = rotate_perspectives(turns(spark, rows + [(0, turn, "a", text) for turn, text in enumerate(texts)]))
+    from_json, from_ranks = (add_token_masks(examples, path).collect() for path in (tokenizer_path, ranks_path))
+    assert len(from_json) == len(rows) + 1 and sorted(from_json) == sorted(from_ranks)
+
+
+def test_huge_runs_without_a_word_break_round_trip(spark, tokenizer_path, ranks_path):
+    text = " " * 1_500_000 + "ab" * 200_000
+    row = add_token_masks(rotate_perspectives(turns(spark, [(1, 0, "a", text)])), ranks_path).first()
+    trained = [token for token, is_target in zip(row.input_ids, row.loss_mask, strict=True) if is_target]
+    assert Tokenizer.from_file(tokenizer_path).decode(trained[:-1]) == text
+
+
 def test_the_job_round_trips_and_trains_on_every_turn_once(spark, folders, tokenizer_path):
     tokenizer = Tokenizer.from_file(tokenizer_path)
     tokenizer.add_special_tokens([OPEN, CLOSE])
