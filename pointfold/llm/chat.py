@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from pointfold.llm.documents import whole_text
+from pointfold.llm.shuffles import hot_keys, settle
 from pointfold.llm.vocabularies import Vocabulary, load_vocabulary
 from pointfold.operators.ranking import number_rows
 from pointfold.storage import Location
@@ -39,31 +40,12 @@ def rotate_perspectives(turns: DataFrame, speaker: str = "role", max_turns: int
     """
     if max_turns < 1:
         raise ValueError("a segment must have at least one turn")
-    name, perspective = F.col("speaker"), F.col("perspective")
-    participants = F.collect_set(F.when(name != SYSTEM, name)).over(Window.partitionBy("conv_id", "segment"))
-    role = F.when(name == SYSTEM, SYSTEM).when(name == perspective, ASSISTANT).otherwise(USER)
-    message = F.struct(role.alias("role"), F.when(role == USER, name).alias("name"), "content")
-    rendered = F.concat(F.lit(OPEN), _header(F.col("message")), "content", F.lit(CLOSE + "\n"))
-
-    view = ["conv_id", "segment", "perspective"]
-    end = F.sum(F.length("rendered")).over(Window.partitionBy(*view).orderBy("row_no")) - 1
-    target = F.struct((end - F.length("content") - len(CLOSE)).alias("start"), end.alias("end"))
-    return (
-        _segment_turns(turns, speaker, max_turns)
-        .withColumn("participants", participants)
-        .withColumn("perspective", F.explode_outer("participants"))
-        .withColumn("message", message)
-        .withColumn("rendered", rendered)
-        .withColumn("target", F.when(name == perspective, target))
-        .groupBy(*view)
-        .agg(F.sort_array(F.collect_list(F.struct("row_no", "message", "rendered", "target"))).alias("turns"))
-        .select(
-            *view,
-            F.col("turns.message").alias("messages"),
-            F.concat_ws("", "turns.rendered").alias("text"),
-            F.array_compact("turns.target").alias("loss_spans"),
-        )
-    )
+    keyed = _ordered_turns(turns, speaker)
+    huge = F.broadcast(settle(hot_keys(keyed, ["conversation"], "ways"), "huge-conversations"))
+    views = _render(_number_in_one_task(keyed.join(huge, "conversation", "left_anti")), max_turns)
+    if huge.isEmpty():
+        return views
+    return views.union(_render(_number_across_tasks(keyed.join(huge, "conversation", "left_semi")), max_turns))
 
 
 def add_token_masks(examples: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -116,12 +98,27 @@ def _header(message: Column) -> Column:
     return F.concat(F.concat_ws(" name=", message["role"], message["name"]), F.lit("\n"))
 
 
-def _segment_turns(turns: DataFrame, speaker: str, max_turns: int) -> DataFrame:
-    """Number the turns without their texts, over as many tasks as a conversation needs."""
+def _ordered_turns(turns: DataFrame, speaker: str) -> DataFrame:
+    """Each turn's `conversation`, which is never null, its `order` there and its `content`."""
     name = F.nullif(F.trim(F.regexp_replace(F.col(speaker).cast("string"), r"\s+", " ")), F.lit(""))
     name = F.coalesce(name, F.lit(UNKNOWN_SPEAKER)).alias("speaker")
     order = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", name, F.xxhash64(whole_text()).alias("digest"))
-    keyed = turns.select(F.struct("conv_id").alias("conversation"), order.alias("order"), whole_text().alias("content"))
+    return turns.select(F.struct("conv_id").alias("conversation"), order.alias("order"), whole_text().alias("content"))
+
+
+def _number_in_one_task(keyed: DataFrame) -> DataFrame:
+    """The distinct turns with their `row_no`. This one shuffle by conversation also serves the rendering."""
+    in_order = Window.partitionBy("conv_id").orderBy("order")
+    is_repeat = F.lag("order").over(in_order).eqNullSafe(F.col("order"))
+    return (
+        keyed.select("conversation.conv_id", "order", "content")
+        .withColumns({"row_no": F.dense_rank().over(in_order), "is_repeat": is_repeat})
+        .where("NOT is_repeat")
+    )
+
+
+def _number_across_tasks(keyed: DataFrame) -> DataFrame:
+    """The same for conversations that would overload a task. They are numbered by range, without their texts."""
     place = ["conversation", "order"]
     numbers = number_rows(keyed.select(*place).distinct(), ["order"], within=["conversation"])
     # With exactly the types of the numbers, the shuffle that removes repeats also serves the join.
@@ -129,6 +126,34 @@ def _segment_turns(turns: DataFrame, speaker: str, max_turns: int) -> DataFrame:
         keyed.withColumns({key: F.col(key).cast(numbers.schema[key].dataType) for key in place})
         .dropDuplicates(place)
         .join(numbers, place)
+        .withColumn("conv_id", F.col("conversation.conv_id"))
+    )
+
+
+def _render(numbered: DataFrame, max_turns: int) -> DataFrame:
+    name, perspective = F.col("speaker"), F.col("perspective")
+    participants = F.collect_set(F.when(name != SYSTEM, name)).over(Window.partitionBy("conv_id", "segment"))
+    role = F.when(name == SYSTEM, SYSTEM).when(name == perspective, ASSISTANT).otherwise(USER)
+    message = F.struct(role.alias("role"), F.when(role == USER, name).alias("name"), "content")
+    rendered = F.concat(F.lit(OPEN), _header(F.col("message")), "content", F.lit(CLOSE + "\n"))
+
+    view = ["conv_id", "segment", "perspective"]
+    end = F.sum(F.length("rendered")).over(Window.partitionBy(*view).orderBy("row_no")) - 1
+    target = F.struct((end - F.length("content") - len(CLOSE)).alias("start"), end.alias("end"))
+    return (
+        numbered.select("conv_id", "row_no", "order.speaker", "content")
         .withColumn("segment", F.floor((F.col("row_no") - 1) / max_turns))
-        .select("conversation.conv_id", "segment", "row_no", "order.speaker", "content")
+        .withColumn("participants", participants)
+        .withColumn("perspective", F.explode_outer("participants"))
+        .withColumn("message", message)
+        .withColumn("rendered", rendered)
+        .withColumn("target", F.when(name == perspective, target))
+        .groupBy(*view)
+        .agg(F.sort_array(F.collect_list(F.struct("row_no", "message", "rendered", "target"))).alias("turns"))
+        .select(
+            *view,
+            F.col("turns.message").alias("messages"),
+            F.concat_ws("", "turns.rendered").alias("text"),
+            F.array_compact("turns.target").alias("loss_spans"),
+        )
     )

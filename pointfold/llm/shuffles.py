@@ -29,6 +29,21 @@ def settle(frame: DataFrame, purpose: str, folder: str | None = None) -> DataFra
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def hot_keys(rows: DataFrame, keys: Sequence[str], ways: str, counts: DataFrame | None = None) -> DataFrame:
+    """The keys that have more than half of an even partition's rows, and in how many `ways` to split each.
+
+    There are at most twice as many of those as there are partitions, so their list can be broadcast.
+    `counts` may give the keys with their number of rows `n`. Otherwise `rows` is counted here, and
+    should be cheap to read.
+    """
+    if counts is None:
+        total, counts = rows.count(), rows.groupBy(*keys).agg(F.count("*").alias("n"))
+    else:
+        total = counts.agg(F.sum("n")).first()[0] or 0
+    share = max(MIN_ROWS_PER_SALT, total / (2 * shuffle_partitions(rows.sparkSession)))
+    return counts.where(F.col("n") > share).select(*keys, F.ceil(F.col("n") / share).alias(ways))
+
+
 def join_skewed(
     rows: DataFrame,
     lookup: DataFrame,
@@ -39,20 +54,10 @@ def join_skewed(
 ) -> DataFrame:
     """An inner, left, semi or anti join that salts the keys of `rows` that would overload a task.
 
-    A key is hot if it has more than half of an even partition's rows. There are at most twice as
-    many of those as there are partitions, so their list can be broadcast. Their rows are dealt out
-    by `spread_by`, and only their part of `lookup` is replicated.
-
-    `counts` may give the keys with their number of rows `n`. Otherwise `rows` is counted here, and
-    should be cheap to read.
+    The rows of the `hot_keys` are dealt out by `spread_by`, and only their part of `lookup` is replicated.
     """
     keys, ways, salt = list(keys), unused_name(), unused_name()
-    if counts is None:
-        total, counts = rows.count(), rows.groupBy(*keys).agg(F.count("*").alias("n"))
-    else:
-        total = counts.agg(F.sum("n")).first()[0] or 0
-    share = max(MIN_ROWS_PER_SALT, total / (2 * shuffle_partitions(rows.sparkSession)))
-    hot = F.broadcast(counts.where(F.col("n") > share).select(*keys, F.ceil(F.col("n") / share).alias(ways)))
+    hot = F.broadcast(hot_keys(rows, keys, ways, counts))
     salts = F.coalesce(F.col(ways).cast("int"), F.lit(1))
     salted = rows.join(hot, keys, "left").withColumn(salt, F.pmod(F.hash(spread_by), salts))
     replicated = lookup.join(hot, keys, "left").withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
