@@ -6,6 +6,7 @@ depends on the window alone, and neighbouring windows mostly have the same one.
 
 import math
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +24,9 @@ from pointfold.llm.shuffles import settle
 MAX_WINDOWS = 26
 TEXT_BYTES_PER_BUCKET = 4 << 20
 TEXT_BYTES_AT_ONCE = 4 << 20
+# One shuffle deals a batch of tags into at most this many parcels, so each still holds dozens of them.
+MAX_PARCELS = 1 << 13
+_TAG_COLUMNS = ("tags", "digests", "known")
 
 
 class Fragments(NamedTuple):
@@ -108,7 +112,13 @@ def _deal_tags(texts: DataFrame, window: int, buckets: int) -> DataFrame:
 
     A frequent anchor is seen to be shared within one batch. Only one of its occurrences there goes
     to its own bucket, and the others are spread by text, so no bucket gets a hot passage whole.
+
+    Terabytes of text have more buckets than a batch has tags, which would leave one tag per row.
+    Tags then travel in parcels for a `width` of buckets, and each further shuffle splits those.
     """
+    widths = [1]
+    while widths[0] * MAX_PARCELS < buckets:
+        widths.insert(0, widths[0] * MAX_PARCELS)
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece, contents in text_pieces(batches, TEXT_BYTES_AT_ONCE):
@@ -119,18 +129,41 @@ def _deal_tags(texts: DataFrame, window: int, buckets: int) -> DataFrame:
             known, starts = _in_several_texts(anchors, digests)
             routes = np.where(known, digests, anchors)
             routes[starts] = anchors[starts]
-            routes = ((routes >> 32) % buckets).astype(np.min_scalar_type(buckets))
-            order = routes.argsort(kind="stable")
-            starts = run_starts(routes[order])
-            lists = [as_lists(column[order], starts) for column in (anchors.astype(np.int32), digests, known)]
-            yield pa.record_batch([routes[order[starts]].astype(np.int64), *lists], names=schema.names)
+            yield _pack((routes >> 32) % buckets, [anchors.astype(np.int32), digests, known], widths[0])
+
+    parcels = texts.select(f"{KEY}.digest", "text").mapInArrow(deal, _parcel_schema(widths[0]))
+    return reduce(_split_parcels, widths[1:], parcels)
+
+
+def _parcel_schema(width: int) -> str:
+    """A parcel for several buckets names the first, and gives each tag's own as an offset from it."""
+    offsets = ", offsets array<int>" if width > 1 else ""
+    return f"bucket long, tags array<int>, digests array<long>, known array<boolean>{offsets}"
+
+
+def _pack(buckets: np.ndarray, columns: list[np.ndarray], width: int) -> pa.RecordBatch:
+    parcels = buckets // width
+    order = parcels.astype(np.min_scalar_type(parcels.max(initial=0))).argsort(kind="stable")
+    starts = run_starts(parcels[order])
+    named = dict(zip(_TAG_COLUMNS, columns)) | ({"offsets": (buckets % width).astype(np.int32)} if width > 1 else {})
+    lists = {name: as_lists(column[order], starts) for name, column in named.items()}
+    return pa.record_batch({"bucket": parcels[order[starts]] * width, **lists})
+
+
+def _split_parcels(parcels: DataFrame, width: int) -> DataFrame:
+    """Bring the parcels for the same buckets together, and repack them, batch by batch, into narrower ones."""
+
+    def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            firsts = batch["bucket"].to_numpy().repeat(batch["offsets"].value_lengths().to_numpy())
+            columns = [batch[name].flatten().to_numpy(zero_copy_only=False) for name in _TAG_COLUMNS]
+            yield _pack(firsts + batch["offsets"].flatten().to_numpy(), columns, width)
 
-    schema = StructType.fromDDL("bucket long, tags array<int>, digests array<long>, known array<boolean>")
-    return texts.select(f"{KEY}.digest", "text").mapInArrow(deal, schema)
+    return parcels.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(split, _parcel_schema(width))
 
 
 def _shared_tags(bucket: pa.Table) -> pa.Table:
-    tags, digests, known = (pc.list_flatten(bucket[name]).to_numpy() for name in ("tags", "digests", "known"))
+    tags, digests, known = (pc.list_flatten(bucket[name]).to_numpy() for name in _TAG_COLUMNS)
     order = tags.argsort()
     is_shared, starts = _in_several_texts(tags[order], digests[order])
     is_shared |= np.logical_or.reduceat(known[order], starts).repeat(np.diff(starts, append=len(tags)))

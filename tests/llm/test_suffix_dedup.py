@@ -69,6 +69,14 @@ def test_removal_equals_brute_force_with_a_hot_passage(spark, fragmented, monkey
     assert by_document(cleaned, "removed_spans", "kept_bytes") == brute_force.repeated_bytes(rows, window)
 
 
+def test_tags_that_take_several_shuffles_to_their_buckets_give_the_same_result(spark, fragmented, monkeypatch):
+    monkeypatch.setattr(anchors, "TEXT_BYTES_PER_BUCKET", 1000)
+    monkeypatch.setattr(anchors, "MAX_PARCELS", 4)
+    rows = [(doc_id, f"{prose(doc_id, 20)} {prose(f'pair {doc_id % 90}', 12)}") for doc_id in range(150)] + [(150, "")]
+    cleaned = remove_repeated_substrings(documents(spark, rows))
+    assert by_document(cleaned, "removed_spans", "kept_bytes") == brute_force.repeated_bytes(rows, 50)
+
+
 def test_odd_rows_equal_brute_force(spark):
     rows = [*odd_rows(), (20, prose("long", 160_000)[120_000:280_000]), (21, "a " + "ha " * 40)]
     cleaned = remove_repeated_substrings(documents(spark, rows))
