@@ -117,9 +117,13 @@ class IncrementalRun:
         state.progress.adopted_parts = list(parts.values())
         self._journal.commit(self._record(state))
 
+    def adopted_ids(self) -> DataFrame:
+        """The `point_id` of every point that came with `adopt`."""
+        return self._journal.read(self._load().progress.adopted_parts, "point_id long")
+
     def without_adopted(self, points: DataFrame) -> DataFrame:
         """The points whose ids were not adopted. Those are stored once, and a small chunk does not shuffle them."""
-        adopted = self._journal.read(self._load().progress.adopted_parts, "point_id long")
+        adopted = self.adopted_ids()
         return points.join(adopted.join(points.select("point_id"), "point_id", "left_semi"), "point_id", "left_anti")
 
     def add_table(self, points: DataFrame) -> None:

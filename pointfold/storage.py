@@ -196,6 +196,13 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def bucketed(frame: DataFrame, key: str) -> DataFrame:
+    """A `checkpoint` that is partitioned and sorted by a key, so that no join on it shuffles or sorts it again."""
+    # An adaptive plan does not tell a checkpoint how its rows are partitioned.
+    with overridden(frame.sparkSession, "spark.sql.adaptive.enabled", "false"):
+        return checkpoint(frame.repartition(key).sortWithinPartitions(key))
+
+
 def write_table(frame: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Write a new Parquet table. Rows that are held locally, such as a model's, make one file."""
     (frame.coalesce(1) if frame.isLocal() else frame).write.parquet(path, partitionBy=partition_by)

@@ -5,6 +5,8 @@ would funnel all points through one task. The run keeps its own state instead, a
 micro-batch goes through the same code as a batch job.
 """
 
+from functools import cache
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,6 +17,7 @@ from pointfold.operators.seeding import check_cluster_count
 from pointfold.plans.incremental_run import IncrementalRun
 from pointfold.sources.journal import Journal
 from pointfold.sources.text import with_positions
+from pointfold.storage import bucketed
 from pointfold.streaming.rounds import start_rounds
 from pointfold.streaming.runner import start
 
@@ -54,11 +57,17 @@ def cluster_file_stream(
 def cluster_chunk_stream(points: DataFrame, run: IncrementalRun, every: str | None = None) -> StreamingQuery:
     """Cluster a stream of (point_id, round_no, features), one chunk per complete round (see `start_rounds`).
 
-    Points that the run adopted from a saved one are skipped.
+    Points that the run adopted from a saved one are skipped. Their ids are bucketed once after the
+    stream starts, so however many they are, each further round shuffles only its own points.
     """
 
+    @cache
+    def adopted_ids() -> DataFrame:
+        return bucketed(run.adopted_ids(), "point_id")
+
     def take(chunk: DataFrame, round_no: int) -> None:
         if not run.has_reached(round_no):
-            run.add_table(run.without_adopted(chunk).selectExpr("*", f"{round_no} AS round_no"))
+            unseen = chunk.join(adopted_ids(), "point_id", "left_anti")
+            run.add_table(unseen.selectExpr("*", f"{round_no} AS round_no"))
 
     return start_rounds(points, run.settings.dimension, run.path, take, every)

@@ -15,6 +15,7 @@ from pointfold.operators.incremental import Settings
 from pointfold.operators.iteration import iterate, refine
 from pointfold.operators.seeding import Traversal, traverse
 from pointfold.plans.incremental_run import IncrementalRun
+from pointfold.storage import bucketed
 from tests import brute_force, made_up
 from tests.helpers import assert_rows, point_frame, run_on_chunks
 
@@ -57,6 +58,16 @@ def test_scoring_reads_two_columns_and_neither_joins_nor_shuffles(plan_of, name)
     assert not re.search("Exchange|Join|Cartesian|BatchEvalPython", plan)
 
 
+def test_a_join_neither_shuffles_nor_sorts_bucketed_ids_and_they_outlive_executors(spark, capsys, fragmented):
+    known = bucketed(spark.range(0, 3000, 3).toDF("point_id"), "point_id")
+    lose_executor_data(spark)
+    unseen = spark.range(100).toDF("point_id").join(known, "point_id", "left_anti")
+    unseen.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == plan.count("Sort [") == 1
+    assert sorted(row.point_id for row in unseen.collect()) == [number for number in range(100) if number % 3]
+
+
 def test_filtering_on_a_score_does_not_score_twice(plan_of):
     assert len(re.findall(r"\) ArrowEvalPython", plan_of("top_outliers"))) == 1
 
