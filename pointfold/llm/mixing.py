@@ -141,6 +141,8 @@ def route_words(
                     flows[source][giver] += amount
                 for source, giver in handovers:
                     flows[source][giver] -= amount
+                    if not flows[source][giver]:
+                        del flows[source][giver]
                 supply, room[last] = supply - amount, room[last] - amount
     return flows
 
@@ -150,15 +152,17 @@ def _augmenting_path(
 ) -> list[tuple[Pattern, Source]]:
     """The arcs from patterns to sources on a way to free quota. Sources that have no such way join `sated`."""
     paths = {source: [(start, source)] for source in start if source not in sated}
+    if direct := next((path for source, path in paths.items() if room[source]), None):
+        return direct
     waiting = deque(paths)
     while waiting:
         source = waiting.popleft()
-        if room[source]:
-            return paths[source]
-        for giver in +flows[source]:
+        for giver in flows[source]:
             for other in giver:
                 if other not in paths and other not in sated:
                     paths[other] = [*paths[source], (giver, other)]
+                    if room[other]:
+                        return paths[other]
                     waiting.append(other)
     sated.update(paths)
     return []

@@ -34,6 +34,14 @@ def test_the_flow_is_maximal_at_every_price(patterns, quotas):
         )
 
 
+def test_thousands_of_overlapping_patterns_fill_every_quota():
+    generator, names = random.Random(0), [f"source {number}" for number in range(60)]
+    patterns = {tuple(sorted(generator.sample(names, 3))): generator.randint(100, 10**6) for _ in range(3000)}
+    quotas = {name: sum(patterns.values()) * weight // 160 for name, weight in queries.cyclic_weights(names).items()}
+    flows = route_words(patterns, quotas, max_epochs=3)
+    assert {name: flows[name].total() for name in names} == quotas
+
+
 def test_the_excess_of_a_capped_target_is_shared_until_none_is_above():
     targets = capped_targets({"a": 10, "b": 100, "c": 890, "d": 5}, {"a": 5, "b": 2, "c": 1}, 1000, 3)
     assert targets == {"a": 30, "b": 300, "c": 670, "d": 0}

@@ -20,6 +20,7 @@ from pointfold.llm.toxicity import fit_toxicity_model, score_toxicity
 from pointfold.llm.unit_dedup import remove_repeated_units
 from tests.llm.corpora import documents, odd_rows
 from tests.test_scaling import failing_once, lose_executor_data
+
 OPERATORS = {
     "contaminated": lambda table: flag_contamination(table, table.selectExpr("1 AS item_id", "text")),
     "n_words": add_text_statistics,
