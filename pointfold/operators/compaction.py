@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pointfold.models import MAIN, OUTLIER, SIDE, Gate, Summaries, Tiers
 from pointfold.operators.families import families
+from pointfold.operators.joins import join_group_facts
 from pointfold.storage import materialize
 
 # A side cluster, and the cluster that it went into.
@@ -75,7 +76,7 @@ def compact(tiers: Tiers, limits: Compaction, gate: Gate) -> tuple[Tiers, list[M
 def follow_moves(placements: DataFrame, moves: DataFrame) -> DataFrame:
     """Redirect placements in side clusters to wherever a table of moves took those clusters in the end.
 
-    Each join of the moves with themselves halves the longest chain. Spark broadcasts them only while they are few.
+    Each join of the moves with themselves halves the longest chain.
     """
     while not moves.join(_by_origin(moves), ["tier", "cluster_id"], "left_semi").isEmpty():
         moves = materialize(_redirect(moves, moves), "moves")
@@ -99,12 +100,12 @@ def _by_origin(moves: DataFrame) -> DataFrame:
 
 
 def _redirect(rows: DataFrame, moves: DataFrame) -> DataFrame:
-    """Only rows of side clusters enter the join, so the large main clusters are never shuffled."""
-    is_side = F.col("tier") == SIDE
-    moved = (
-        rows.where(is_side)
-        .join(_by_origin(moves), ["tier", "cluster_id"], "left")
-        .withColumns({"tier": F.coalesce("_tier", "tier"), "cluster_id": F.coalesce("_id", "cluster_id")})
+    """Only rows of side clusters enter the join, and however many moves there are, no large cluster is shuffled."""
+    place, is_side = ["tier", "cluster_id"], F.expr(f"tier = '{SIDE}' AND cluster_id IS NOT NULL")
+    side = rows.where(is_side)
+    fates = side.groupBy(*place).agg(F.count("*").alias("_size")).join(_by_origin(moves), place, "left")
+    moved = join_group_facts(side, fates, place, "_size", values_per_group=8).withColumns(
+        {"tier": F.coalesce("_tier", "tier"), "cluster_id": F.coalesce("_id", "cluster_id")}
     )
     return rows.where(~is_side).unionByName(moved.select(*rows.columns))
 

@@ -7,10 +7,12 @@ import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 
+from pointfold.bounded import small_frame
 from pointfold.cli import table_jobs
 from pointfold.operators import blocks as packing
 from pointfold.operators import lloyd, routing
 from pointfold.operators.blocks import packed
+from pointfold.operators.compaction import MOVE_SCHEMA, follow_moves
 from pointfold.operators.incremental import Settings
 from pointfold.operators.iteration import iterate, refine
 from pointfold.operators.seeding import Traversal, traverse
@@ -68,6 +70,16 @@ def test_a_join_neither_shuffles_nor_sorts_bucketed_ids_and_they_outlive_executo
     assert sorted(row.point_id for row in unseen.collect()) == [number for number in range(100) if number % 3]
 
 
+def test_a_dominant_side_cluster_follows_a_chain_of_moves_without_a_shuffle(spark, capsys, fragmented):
+    moves = small_frame(spark, [(1, "CS", 2), (2, "CS", 3), (3, "DS", 0)], MOVE_SCHEMA)
+    staying = [(-1, "DS", 1), (-2, "CS", 9), (-3, "CS", None), (-4, "RS", None)]
+    rows = staying + [(number, "CS", 1) for number in range(500)]
+    moved = follow_moves(small_frame(spark, rows, "point_id long, tier string, cluster_id long"), moves)
+    moved.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert sorted(moved.collect()) == sorted(staying + [(number, "DS", 0) for number in range(500)])
+
+
 def test_filtering_on_a_score_does_not_score_twice(plan_of):
     assert len(re.findall(r"\) ArrowEvalPython", plan_of("top_outliers"))) == 1
 
