@@ -8,20 +8,18 @@ from pointfold.llm.shuffles import join_skewed, settle
 from pointfold.llm.units import split_units, without_units
 
 
-def remove_repeated_units(
-    documents: DataFrame, unit: str = "line", min_chars: int = 30, rank: Column | str | None = None
-) -> DataFrame:
+def remove_repeated_units(documents: DataFrame, unit: str = "line", rank: Column | str | None = None) -> DataFrame:
     """Remove every line or paragraph that came earlier in the corpus, or earlier in the same text.
 
-    Units are compared by a 128-bit digest that ignores case, punctuation and spacing. Those with
-    fewer than `min_chars` characters after that repeat by chance and always stay. Documents are
+    Units are compared by a 128-bit digest that ignores case, punctuation and spacing, however short
+    they are. Those without a letter or digit, such as blank lines, are layout and stay. Documents are
     ordered by `rank`, null last, then by `doc_id`, and different texts under one id by their hash.
 
     Adds `removed_spans` (each removed unit's number, and its `start` and exclusive `end` in code
     points of the original text), `removed_chars` and `kept_text`, which is empty for a null text.
     """
     details = [] if rank is None else [F.col(rank) if isinstance(rank, str) else rank]
-    units = settle(_digest_units(documents, unit, min_chars, details), "units")
+    units = settle(_digest_units(documents, unit, details), "units")
     repeated = settle(
         units.where(F.col("digest").isNotNull())
         .groupBy("digest")
@@ -43,11 +41,11 @@ def remove_repeated_units(
     )
 
 
-def _digest_units(documents: DataFrame, unit: str, min_chars: int, ranks: list[Column]) -> DataFrame:
-    """One row per unit of each document: `digest` (null if too short), its `place` in the corpus and its span."""
+def _digest_units(documents: DataFrame, unit: str, ranks: list[Column]) -> DataFrame:
+    """One row per unit of each document: `digest` (null for layout), its `place` in the corpus and its span."""
 
     def digest(content: Column) -> Column:
-        return F.when(F.length(content) >= max(min_chars, 1), F.unhex(F.md5(content)))
+        return F.when(content != "", F.unhex(F.md5(content)))
 
     def describe(text: Column) -> Column:
         digested = F.transform(F.array(normalised(text)), digest)[0]
