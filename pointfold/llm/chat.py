@@ -22,7 +22,7 @@ DIALOGUES_AT_ONCE = 256
 _TOKENS = pa.struct({"input_ids": pa.list_(pa.int32()), "loss_mask": pa.list_(pa.bool_())})
 
 
-def rotate_perspectives(turns: DataFrame, speaker: str = "role", max_turns: int = 512) -> DataFrame:
+def rotate_perspectives(turns: DataFrame, speaker: str = "role", max_turns: int | None = None) -> DataFrame:
     """Render each conversation once per participant, as the assistant among named users.
 
     `turns` has `conv_id`, `turn`, `text` and the speaker's name; other columns are ignored. The
@@ -30,17 +30,21 @@ def rotate_perspectives(turns: DataFrame, speaker: str = "role", max_turns: int
     speaker is "unknown", and turns without a `conv_id` are one conversation. Repeated rows count
     once. Unnumbered turns come last, and ties are ordered by speaker and a hash of the text.
 
-    A conversation is cut into segments of `max_turns` turns, so that no row or task holds more. A
-    segment is rendered for everyone who speaks in it, which makes each participant's turn a target
-    exactly once. If nobody does, it is rendered once, with a null perspective and no target.
+    By default a conversation is one segment, however long, so every reply follows all that came
+    before it, and one task renders it. If `max_turns` is given, it is cut into segments of that many
+    turns, which share no context, so that no row or task holds more. A segment is rendered for
+    everyone who speaks in it, which makes each participant's turn a target exactly once. If nobody
+    does, it is rendered once, with a null perspective and no target.
 
     Returns `conv_id`, `segment` (from 0), `perspective`, `messages` (role, name, content), the
     ChatML `text`, and `loss_spans`: the `start` and exclusive `end`, in code points, of the content
     and closing marker of each assistant message.
     """
-    if max_turns < 1:
+    if max_turns is not None and max_turns < 1:
         raise ValueError("a segment must have at least one turn")
     keyed = _ordered_turns(turns, speaker)
+    if max_turns is None:
+        return _render(_number_in_one_task(keyed), None)
     huge = F.broadcast(settle(hot_keys(keyed, ["conversation"], "ways"), "huge-conversations"))
     views = _render(_number_in_one_task(keyed.join(huge, "conversation", "left_anti")), max_turns)
     if huge.isEmpty():
@@ -130,8 +134,9 @@ def _number_across_tasks(keyed: DataFrame) -> DataFrame:
     )
 
 
-def _render(numbered: DataFrame, max_turns: int) -> DataFrame:
+def _render(numbered: DataFrame, max_turns: int | None) -> DataFrame:
     name, perspective = F.col("speaker"), F.col("perspective")
+    segment = F.lit(0).cast("long") if max_turns is None else F.floor((F.col("row_no") - 1) / max_turns)
     participants = F.collect_set(F.when(name != SYSTEM, name)).over(Window.partitionBy("conv_id", "segment"))
     role = F.when(name == SYSTEM, SYSTEM).when(name == perspective, ASSISTANT).otherwise(USER)
     message = F.struct(role.alias("role"), F.when(role == USER, name).alias("name"), "content")
@@ -142,7 +147,7 @@ def _render(numbered: DataFrame, max_turns: int) -> DataFrame:
     target = F.struct((end - F.length("content") - len(CLOSE)).alias("start"), end.alias("end"))
     return (
         numbered.select("conv_id", "row_no", "order.speaker", "content")
-        .withColumn("segment", F.floor((F.col("row_no") - 1) / max_turns))
+        .withColumn("segment", segment)
         .withColumn("participants", participants)
         .withColumn("perspective", F.explode_outer("participants"))
         .withColumn("message", message)

@@ -64,6 +64,17 @@ def test_odd_turns(spark):
     assert rotate_perspectives(turns(spark, [])).collect() == []
 
 
+def test_every_participant_sees_all_of_a_long_conversation(spark):
+    # This conversation is made up for the test.
+    spoken = [("system", "Be brief."), ("early", "Hello"), *(("ab"[turn % 2], f"turn {turn}") for turn in range(1200))]
+    views = rotate_perspectives(turns(spark, [(7, turn, *said) for turn, said in enumerate(spoken)])).collect()
+    assert sorted((row.segment, row.perspective) for row in views) == [(0, "a"), (0, "b"), (0, "early")]
+    for row in views:
+        assert row.text.startswith(f"{OPEN}system\nBe brief.{CLOSE}")
+        assert [message.content for message in row.messages] == [text for _, text in spoken]
+        assert targets(row) == [text for name, text in spoken if name == row.perspective]
+
+
 def test_a_dominant_conversation_is_cut_into_segments_without_loss(spark, fragmented):
     rows = [(7, 3 * turn, "abc"[turn % 3], f"turn {turn}") for turn in range(1000)]
     views = rotate_perspectives(turns(spark, rows + MEETING), max_turns=64).where("conv_id = 7 AND perspective = 'b'")
