@@ -15,12 +15,14 @@ def remove_frequent_lines(
     max_share: float = 0.001,
     min_chars: int = 40,
     min_kept_share: float = 0.5,
+    always_above: int = 50,
 ) -> DataFrame:
     """Remove each host's boilerplate, and reject the documents that are little else.
 
     Lines are compared without case, punctuation, spacing or the values of numbers. A line goes,
     everywhere in its host, if it is in more than `max_documents` distinct documents of that host
-    and in more than `max_share` of those that have any line. Lines without a letter or digit stay.
+    and in more than `max_share` of those that have any line. One that is in more than
+    `always_above` goes however large its host is. Lines without a letter or digit stay.
     Documents with a null host form one host. Many copies of a page look like boilerplate, so
     remove duplicates first if one of them should survive.
 
@@ -30,7 +32,7 @@ def remove_frequent_lines(
     """
     host = (F.col(host) if isinstance(host, str) else host).cast("string")
     lines = settle(_hash_lines(documents, host), "lines")
-    frequent = settle(_frequent_lines(lines, max_documents, max_share), "frequent-lines")
+    frequent = settle(_frequent_lines(lines, max_documents, max_share, always_above), "frequent-lines")
     removed = (
         join_skewed(lines, frequent, ["host", "line"], KEY, "left_semi")
         .dropDuplicates([KEY, "line_no"])
@@ -64,13 +66,13 @@ def _hash_lines(documents: DataFrame, host: Column) -> DataFrame:
     )
 
 
-def _frequent_lines(lines: DataFrame, max_documents: int, max_share: float) -> DataFrame:
+def _frequent_lines(lines: DataFrame, max_documents: int, max_share: float, always_above: int) -> DataFrame:
     """Distinct counts are shuffled by document first, so no task gets all of a host or of a line."""
     hosts = lines.groupBy("host").agg(F.count_distinct(KEY).alias("host_documents"))
     counts = lines.groupBy("host", "line").agg(F.count_distinct(KEY).alias("documents"))
-    common = settle(counts.where(F.col("documents") > max_documents), "common-lines")
+    common = settle(counts.where(F.col("documents") > min(max_documents, always_above)), "common-lines")
     return (
         join_skewed(common, hosts, ["host"], "line")
-        .where(F.col("documents") > max_share * F.col("host_documents"))
+        .where(F.col("documents") > F.least(max_share * F.col("host_documents"), F.lit(always_above)))
         .select("host", "line")
     )

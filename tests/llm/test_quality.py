@@ -2,6 +2,8 @@ import random
 import re
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from pointfold.llm import line_frequency, queries
 from pointfold.llm.line_frequency import remove_frequent_lines
 from pointfold.llm.text_statistics import MEASURES, add_text_statistics
@@ -9,7 +11,7 @@ from tests.llm import brute_force
 from tests.llm.corpora import by_document, by_id, documents, odd_rows, prose, read
 
 
-def expected_verdicts(rows, max_documents=5, max_share=0.001):
+def expected_verdicts(rows, max_documents=5, max_share=0.001, always_above=50):
     def lines(text):
         return re.findall(r"[^\n]*\n|[^\n]+", text or "")
 
@@ -22,7 +24,7 @@ def expected_verdicts(rows, max_documents=5, max_share=0.001):
             hosts[host].add((doc_id, text))
             holders[host, line].add((doc_id, text))
     for doc_id, text, _, host in rows:
-        limit = max(max_documents, max_share * len(hosts[host]))
+        limit = min(max(max_documents, max_share * len(hosts[host])), always_above)
         kept = "".join(line for line in lines(text) if len(holders[host, content(line)]) <= limit)
         verdicts[doc_id, text] = kept, len(kept) >= max(40, len(text or "") / 2)
     return verdicts
@@ -48,6 +50,14 @@ def test_lines_are_counted_by_distinct_document_within_their_host(spark):
     assert [doc_id for doc_id, kept in by_id(judged, "kept").items() if not kept] == [21]
 
 
+def test_the_default_limit_stops_growing_with_the_host(spark):
+    # A made-up host of 60,000 pages, on which neither template reaches a share of 0.1%.
+    own = F.translate(F.sha2(F.col("id").cast("string"), 256), "0123456789", "ghijklmnop")
+    text = F.when(F.col("id") < 51, prose("frequent", 12)).when(F.col("id") < 101, prose("rare", 12)).otherwise(own)
+    pages = spark.range(60_000).select(F.col("id").alias("doc_id"), text.alias("text"), F.lit("big").alias("source"))
+    assert by_id(remove_frequent_lines(pages).where("NOT kept"), "removed_lines") == dict.fromkeys(range(51), [0])
+
+
 def test_verdicts_equal_brute_force_with_a_hot_host_and_line(spark, fragmented):
     generator = random.Random(3)
     common = [prose(f"common {number}", 9) for number in range(12)]
