@@ -1,6 +1,6 @@
 """Finding benchmark passages in training documents with spaced seeds, even after words were replaced."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -44,17 +44,23 @@ class SpacedSeeds:
             if not any(placement.isdisjoint(changed) for placement in placements):
                 raise ValueError(f"the masks miss an overlap with substitutions at {changed}")
 
+    @property
+    def shortest(self) -> int:
+        """The fewest words that any mask fits on."""
+        return min(map(len, self.masks))
+
     @property
     def reach(self) -> int:
         """How many words before a seed an overlap around it can begin."""
-        return self.window - min(map(len, self.masks))
+        return self.window - self.shortest
 
 
 def flag_contamination(documents: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds | None = None) -> DataFrame:
     """Mark the documents that overlap an item of `benchmark`, which has `item_id` and `text`.
 
     Words are compared without case or punctuation. An item shorter than the window must occur
-    whole and unchanged, and one that is shorter than every mask, or null, matches nothing.
+    whole and unchanged. One that is shorter than every mask is its own seed, so even an item of a
+    single word flags every document that has the word. An item without words matches nothing.
 
     The seeds of both sides are joined, and the words around each hit are compared. A Bloom filter
     of bounded size keeps nearly all of the corpus's seeds out of the join and never holds back a
@@ -65,14 +71,15 @@ def flag_contamination(documents: DataFrame, benchmark: DataFrame, seeds: Spaced
     """
     seeds = seeds or SpacedSeeds()
     tests = settle(
-        _seed_rows(benchmark.select("item_id", text_bytes().alias("text")), seeds, None)
+        _seed_rows(benchmark.select("item_id", text_bytes().alias("text")), seeds, range(1, seeds.shortest), None)
         .groupBy("seed", F.col("context").alias("expected"), F.least("words", F.lit(seeds.window)).alias("width"))
         .agg(F.min("item_id").alias("item_id")),
         "benchmark-seeds",
     )
+    short = [row.width for row in tests.where(F.col("width") < seeds.shortest).select("width").distinct().collect()]
     bloom = documents.sparkSession.sparkContext.broadcast(_bloom_filter(tests))
     texts = documents.select(document_key().alias(KEY), text_bytes().alias("text"))
-    candidates = settle(_seed_rows(texts, seeds, bloom).drop("words"), "candidate-seeds")
+    candidates = settle(_seed_rows(texts, seeds, short, bloom).drop("words"), "candidate-seeds")
     bloom.destroy()
 
     overlaps = settle(
@@ -135,8 +142,12 @@ def _hash_seeds(words: np.ndarray, mask: str) -> np.ndarray:
     return mix(hashes).view(np.int64)
 
 
-def _seed_rows(texts: DataFrame, seeds: SpacedSeeds, bloom: Broadcast | None) -> DataFrame:
-    """A row per seed: the first column of `texts`, `seed`, `position`, the text's `words` and hashed `context`."""
+def _seed_rows(texts: DataFrame, seeds: SpacedSeeds, short: Sequence[int], bloom: Broadcast | None) -> DataFrame:
+    """A row per seed: the first column of `texts`, `seed`, `position`, the text's `words` and hashed `context`.
+
+    Runs of as many words as `short` lists are seeds too: whole texts in a benchmark, which comes
+    without `bloom`, and any such runs in a corpus.
+    """
     added = StructType.fromDDL("seed long, position int, words int, context array<int>")
     schema = StructType([texts.schema[0], *added])
     around = np.arange(-seeds.reach, seeds.window)
@@ -145,10 +156,12 @@ def _seed_rows(texts: DataFrame, seeds: SpacedSeeds, bloom: Broadcast | None) ->
         for piece, contents in text_pieces(batches):
             owners, (words,) = hash_words(contents)
             firsts = np.searchsorted(owners, np.arange(len(contents) + 1)).astype(np.int32)
-            for mask in seeds.masks:
+            for mask in (*seeds.masks, *("1" * length for length in short)):
                 hashes = _hash_seeds(words, mask)
                 found = np.arange(len(hashes)) if bloom is None else _passing(bloom.value, hashes)
                 found = found[owners[found] == owners[found + len(mask) - 1]]
+                if bloom is None and len(mask) < seeds.shortest:
+                    found = found[np.diff(firsts)[owners[found]] == len(mask)]
                 for at in np.split(found, range(SEEDS_AT_ONCE, len(found), SEEDS_AT_ONCE)):
                     positions, lengths = at.astype(np.int32) - firsts[owners[at]], np.diff(firsts)[owners[at]]
                     places = positions[:, None] + around

@@ -66,7 +66,7 @@ def overlaps(text, items):
     for item in items:
         other = re.findall(r"[^\W_]+", (item or "").lower())
         width, allowed = (13, 2) if len(other) >= 13 else (len(other), 0)
-        for at in range(len(own) - width + 1 if width >= 8 else 0):
+        for at in range(len(own) - width + 1 if width else 0):
             for start in range(len(other) - width + 1):
                 if sum(map(str.__ne__, own[at : at + width], other[start : start + width])) <= allowed:
                     covered.update(range(at, at + width))

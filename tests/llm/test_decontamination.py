@@ -44,6 +44,18 @@ def test_overlaps_equal_brute_force_whatever_the_filter_lets_through(spark, frag
     assert 30 < sum(map(bool, found.values())) < 140
 
 
+def test_items_shorter_than_every_mask_are_found_whole(spark):
+    # The items and their altered copies are made up for the test.
+    items = {length: " ".join(f"w{length}x{place}" for place in range(length)) for length in range(1, 8)}
+    rows, expected = [], {}
+    for length, item in items.items():
+        texts = [item, f"{prose(length, 20)} {item.upper()}!", replaced(item, [length - 1]), item.partition(" ")[2]]
+        rows += enumerate(texts, 10 * length)
+        expected |= {10 * length: ([(0, length)], [length]), 10 * length + 1: ([(20, 20 + length)], [length])}
+    found = flag_contamination(documents(spark, rows), benchmark(spark, list(items.items()))).where("contaminated")
+    assert {row.doc_id: (row.overlaps, row.item_ids) for row in found.collect()} == expected
+
+
 def test_an_overlap_never_spans_two_documents(spark):
     halves = prose("first", 7), prose("second", 7)
     table = documents(spark, list(enumerate(halves))).coalesce(1).sortWithinPartitions("doc_id")
