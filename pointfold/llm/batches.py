@@ -37,13 +37,13 @@ def _character_class(character: str) -> int:
 _CHARACTER_CLASSES = np.array([*map(_character_class, map(chr, range(1 << 16))), _IDEOGRAPH], dtype=np.uint8)
 
 
-def pieces(texts: pa.Array, limit: int = PIECE_BYTES) -> Iterator[slice]:
-    """Cut a batch into runs of at most `limit` bytes and `PIECE_TEXTS` texts. A longer text stands alone."""
+def pieces(texts: pa.Array, limit: int = PIECE_BYTES, max_texts: int = PIECE_TEXTS) -> Iterator[slice]:
+    """Cut a batch into runs of at most `limit` bytes and `max_texts` texts. A longer text stands alone."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
     start = 0
     while start < len(texts):
         fitting = int(np.searchsorted(ends, (ends[start - 1] if start else 0) + limit, side="right"))
-        stop = min(max(fitting, start + 1), start + PIECE_TEXTS)
+        stop = min(max(fitting, start + 1), start + max_texts)
         yield slice(start, stop)
         start = stop
 
@@ -57,18 +57,29 @@ def text_pieces(
             yield batch[piece], batch["text"][piece].to_pylist()
 
 
-def add_text_columns(documents: DataFrame, derive: Callable[[list[bytes]], Sequence], schema: pa.Schema) -> DataFrame:
+def add_text_columns(
+    documents: DataFrame, derive: Callable[[list[bytes]], Sequence], schema: pa.Schema, limit: int = PIECE_BYTES
+) -> DataFrame:
     """Add the columns that `derive` makes from a list of UTF-8 texts. Only the text goes to Python."""
 
     @F.arrow_udf(from_arrow_schema(schema))
     def derived(texts: pa.Array) -> pa.Array:
-        parts = [pa.record_batch(list(derive(texts[piece].to_pylist())), schema=schema) for piece in pieces(texts)]
+        contents = (texts[piece].to_pylist() for piece in pieces(texts, limit))
+        parts = [pa.record_batch(list(derive(own)), schema=schema) for own in contents]
         return pa.chunked_array([part.to_struct_array() for part in parts], pa.struct(schema)).combine_chunks()
 
     # Behind a generator, a filter on the new columns does not get its own copy of the function to evaluate.
     return documents.drop(*schema.names).select("*", F.inline(F.array(derived(text_bytes()))))
 
 
+def split_words(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
+    """The words between the ASCII white space of binary texts, and how many precede each text and the end."""
+    fields = pc.ascii_split_whitespace(texts.cast(pa.binary()).view(pa.string()))
+    words, firsts = fields.flatten(), fields.offsets.to_numpy()
+    is_word = pc.binary_length(words).to_numpy() > 0
+    return words if is_word.all() else words.filter(is_word), firsts - np.flatnonzero(~is_word).searchsorted(firsts)
+
+
 def mix(hashes: np.ndarray) -> np.ndarray:
     """Spread every bit of unsigned 64-bit values over all others."""
     for multiplier in MIXERS:
