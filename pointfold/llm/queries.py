@@ -1,5 +1,6 @@
 """The corpus operators, with their production settings, as jobs over a folder of the standard tables."""
 
+import hashlib
 import os
 from itertools import cycle
 
@@ -12,17 +13,24 @@ from pointfold.llm.documents import text_bytes, total_length
 from pointfold.llm.language_id import fit_language_model, identify_languages
 from pointfold.llm.line_frequency import remove_frequent_lines
 from pointfold.llm.mixing import Source, mix_sources
+from pointfold.llm.periodic_runs import collapse_periodic_runs, most_repeated
 from pointfold.llm.sharding import assign_shards
+from pointfold.llm.shuffles import settle
 from pointfold.llm.simhash import group_near_duplicates
 from pointfold.llm.suffix_dedup import remove_repeated_substrings
 from pointfold.llm.text_statistics import MEASURES, add_text_statistics
+from pointfold.llm.token_files import read_token_files, write_token_files
 from pointfold.llm.toxicity import fit_toxicity_model, score_toxicity
 from pointfold.llm.unit_dedup import remove_repeated_units
-from pointfold.storage import Location
+from pointfold.llm.vector_codes import compress_vectors
+from pointfold.operators.joins import join_group_facts
+from pointfold.storage import Location, Outputs
 
 SHARDS = 16
 SOURCE_WEIGHTS = (5, 2, 1)
-TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
+CHAT_TOKENIZER = "byte_bpe_50k.tiktoken"
+CORPUS_TOKENIZER = "word_bpe_49k.json"
+END_ID = 2
 # A table with fewer bytes per core may be a single row group, which one task would read and process alone.
 SMALL_TABLE_BYTES = 4 << 20
 
@@ -70,7 +78,7 @@ def chat_perspectives(spark: SparkSession, folder: str, tokenizer_path: str | No
 
     The tokenizer is by default a file in the local folder that `TOKENIZER_DIR` names.
     """
-    tokenizer_path = tokenizer_path or f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{TOKENIZER_FILE}"
+    tokenizer_path = tokenizer_path or _default_tokenizer(CHAT_TOKENIZER)
     return add_token_masks(rotate_perspectives(read_table(spark, folder, "conversations")), tokenizer_path)
 
 
@@ -118,6 +126,61 @@ def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def token_manifest(
+    spark: SparkSession, folder: str, tokenizer_path: str | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Write the documents as the token folder `tokens`, and tell from it each one's place, length and checksum.
+
+    The tokenizer is by default a file in the local folder that `TOKENIZER_DIR` names.
+    """
+    tokenizer_path = tokenizer_path or _default_tokenizer(CORPUS_TOKENIZER)
+    path = Outputs(spark, output_dir).path("tokens")
+    write_token_files(spark.read.parquet(f"{folder}/documents.parquet"), path, tokenizer_path, END_ID)
+    written = read_token_files(spark, path, packed=True)
+    return written.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def summarize_periodic_runs(documents: DataFrame) -> DataFrame:
+    """Per document: its number of runs, the most repeated one, and digests of all runs and of the collapsed text."""
+
+    def line(run: Column) -> Column:
+        return F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n"))
+
+    collapsed = collapse_periodic_runs(documents.select("doc_id", "text"))
+    return collapsed.withColumn("best", most_repeated()).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.*",
+        F.expr("1000 * best.length DIV best.period AS exponent_milli"),
+        F.sha2(F.concat_ws("", F.transform("runs", line)), 256).alias("runs_sha256"),
+        F.sha2("collapsed_text", 256).alias("collapsed_sha256"),
+    )
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per usable embedding: its 8 entries of 16, the error of that code and of its label, and the codebooks' digest."""
+    embeddings = spark.read.parquet(f"{folder}/embeddings.parquet").select("vec_id", "embedding", "label")
+    coded, codebooks, _ = compress_vectors(embeddings)
+    # Within a struct, null labels are equal.
+    coded = settle(coded.drop("embedding").withColumn("label", F.struct("label")), "codes")
+    labels = coded.groupBy("label").agg(F.try_sum("error").alias("label_error"), F.count("*").alias("n"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return join_group_facts(coded, labels, ["label"], "n").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(digest).alias("codebooks_sha256"),
+        "evaluations",
+    )
+
+
+def _default_tokenizer(file_name: str) -> str:
+    if "TOKENIZER_DIR" not in os.environ:
+        raise ValueError(f"give a tokenizer_path, or set TOKENIZER_DIR to a local folder that holds {file_name}")
+    return f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{file_name}"
+
+
 def _fold(folds: int) -> Column:
     """A document's fold, from a checksum of its id. A row without an id is in fold 0."""
     return F.zeroifnull(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds)

@@ -1,9 +1,11 @@
 """The corpus operators by their definitions, in plain Python."""
 
+import math
 import re
-from collections import Counter
-from itertools import groupby
+from collections import Counter, defaultdict
+from itertools import batched, groupby
 
+import numpy as np
 import xxhash
 
 
@@ -71,3 +73,35 @@ def overlaps(text, items):
                 if sum(map(str.__ne__, own[at : at + width], other[start : start + width])) <= allowed:
                     covered.update(range(at, at + width))
     return runs(covered)
+
+
+def periodic_runs(own, min_words=6, min_periods=4):
+    """The runs of a list of words, trying every period, and the words that they leave."""
+    numbers, found = np.unique(np.array(own, dtype=object), return_inverse=True)[1], {}
+    for period in range(1, len(own) // min_periods + 1):
+        borders = np.flatnonzero(np.diff(numbers[period:] == numbers[:-period], prepend=False, append=False))
+        starts, lengths = borders[::2], borders[1::2] - borders[::2] + period
+        for at in np.flatnonzero(lengths >= max(min_words, min_periods * period)):
+            found.setdefault((int(starts[at]), int(lengths[at])), period)
+    listed = sorted(((*span, period) for span, period in found.items()), key=lambda run: (run[0], run[2]))
+    dropped = {at for start, length, period in listed for at in range(start + period, start + length)}
+    return listed, [word for at, word in enumerate(own) if at not in dropped]
+
+
+def product_codes(vectors, parts=8, entries=16, rounds=6):
+    """The codebooks, and each vector's code and error, comparing every part with every entry. Vectors come in order."""
+    cut = [list(batched((math.floor(4096 * x) for x in vector), len(vector) // parts)) for vector in vectors]
+    codebooks = [[own[place] for own in cut[:entries]] for place in range(parts)]
+
+    def nearest(part, codebook):
+        return min((sum((x - y) ** 2 for x, y in zip(part, entry)), index) for index, entry in enumerate(codebook))
+
+    for _ in range(rounds):
+        for place, codebook in enumerate(codebooks):
+            members = defaultdict(list)
+            for own in cut:
+                members[nearest(own[place], codebook)[1]].append(own[place])
+            for index, group in members.items():
+                codebook[index] = tuple(sum(values) // len(group) for values in zip(*group))
+    found = [list(zip(*map(nearest, own, codebooks))) for own in cut]
+    return codebooks, [(bytes(code), sum(errors)) for errors, code in found]

@@ -1,4 +1,3 @@
-import os
 from collections import Counter
 
 import pytest
@@ -23,10 +22,8 @@ def targets(row):
 
 
 @pytest.fixture
-def tokenizer_path():
-    if "TOKENIZER_DIR" not in os.environ:
-        pytest.skip("TOKENIZER_DIR is not set")
-    return f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
+def tokenizer_path(tokenizer_dir):
+    return f"{tokenizer_dir}/byte_bpe_50k.json"
 
 
 @pytest.fixture

@@ -10,6 +10,7 @@ from pointfold.llm.decontamination import flag_contamination
 from pointfold.llm.language_id import fit_language_model, identify_languages
 from pointfold.llm.line_frequency import remove_frequent_lines
 from pointfold.llm.mixing import mix_sources
+from pointfold.llm.periodic_runs import collapse_periodic_runs
 from pointfold.llm.queries import cyclic_weights
 from pointfold.llm.sharding import assign_shards
 from pointfold.llm.shuffles import join_skewed
@@ -32,6 +33,7 @@ OPERATORS = {
     "kept_text": remove_repeated_units,
     "predicted": lambda table: score_toxicity(table, fit_toxicity_model(table)),
     "kept_bytes": remove_repeated_substrings,
+    "runs": collapse_periodic_runs,
 }
 WORKING_NAMES = "doc_key n count start end host line item weight pattern draw digest label target pos col a.b".split()
 
