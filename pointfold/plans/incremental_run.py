@@ -1,12 +1,14 @@
 """A chunk-by-chunk clustering whose state lives in a folder and is saved after every chunk."""
 
+from copy import copy
 from dataclasses import asdict, dataclass, field
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointfold.models import RETAINED, SIDE, Tiers
+from pointfold.bounded import small_frame
+from pointfold.models import RETAINED, Summaries, Tiers
 from pointfold.operators.adaptive import route_adaptively
 from pointfold.operators.compaction import MOVE_SCHEMA, Compaction, compact, follow_moves, label_archived
 from pointfold.operators.incremental import Settings, found_tiers, regroup
@@ -15,23 +17,19 @@ from pointfold.operators.placements import latest_placements
 from pointfold.operators.routing import PENDING, SETTLED, TOTALS, add_up, route_and_tally
 from pointfold.operators.scoring import route
 from pointfold.operators.statistics import summarize_routed
-from pointfold.sources.chunks import stage_table, stage_text
-from pointfold.sources.growing_table import GrowingTable
+from pointfold.sources.chunks import Chunks, stage_table, stage_text
 from pointfold.sources.journal import Journal
 from pointfold.sources.model_store import SUMMARY_SCHEMA
-from pointfold.sources.report_csv import REPORT_SCHEMA
+from pointfold.sources.report_csv import REPORT_COLUMNS, REPORT_SCHEMA
 from pointfold.sources.saved_state import save_state
 from pointfold.sources.tables import Tables
 from pointfold.storage import Outputs, temporary_path
 
 # A point came in chunk `round_id` and took its place in chunk `placed_in`. Only retained points keep their vectors.
 _PLACEMENT_SCHEMA = "round_id int, placed_in int, point_id long, tier string, cluster_id long, features array<double>"
-_HISTORY_SCHEMAS = {
-    "placements": _PLACEMENT_SCHEMA,
-    "moves": MOVE_SCHEMA,
-    "archive": SUMMARY_SCHEMA,
-    "report": f"{REPORT_SCHEMA}, points_seen long, n_retired long, n_archived long, file_name string, n_rejected long",
-}
+_REPORT_SCHEMA = (
+    f"{REPORT_SCHEMA}, points_seen long, n_retired long, n_archived long, file_name string, n_rejected long"
+)
 
 
 class ChangedInputError(ValueError):
@@ -53,27 +51,28 @@ class _Progress:
 
 @dataclass
 class _State:
-    """What one chunk hands to the next."""
+    """What one chunk hands to the next, and the parts that it has `appended` to the run's tables."""
 
     tiers: Tiers
     progress: _Progress
-    history: dict[str, GrowingTable]
+    appended: list[str] = field(default_factory=list)
 
 
 class IncrementalRun:
     """Start or continue the clustering kept at `path`.
 
-    Placements are only ever appended: a chunk costs the same however many came before it. A chunk
-    counts once its record is committed. If it is offered again it is recognised by its contents and
-    skipped, so a stopped job is continued by running it again; if its points have changed, that is
-    a `ChangedInputError`. Labels can be read between any two chunks.
+    Each chunk adds partitions to Parquet tables. A settled point is written once and never again, so a
+    chunk costs the same however many came before it. A chunk counts once its record is committed. If
+    it is offered again it is recognised by its contents and skipped, so a stopped job is continued by
+    running it again; if its points have changed, that is a `ChangedInputError`. Labels can be read
+    between any two chunks, and `as_of` any earlier one.
 
     `compaction` is saved with the run, and holds until another is given.
     """
 
     def __init__(self, spark: SparkSession, path: str, settings: Settings, compaction: Compaction | None = None):
         self.settings = settings
-        self._spark = spark
+        self.spark = spark
         self._journal = Journal(spark, path)
         saved = self._journal.latest or {"settings": asdict(settings), "compaction": None}
         if saved["settings"] != asdict(settings):
@@ -88,6 +87,12 @@ class IncrementalRun:
             raise FileNotFoundError(f"no chunk has been clustered at {path}")
         return cls(spark, path, Settings.from_record(record["settings"]))
 
+    def as_of(self, round_id: int) -> Self:
+        """The run, for reading, as it stood when that round was over. Later partitions are not opened."""
+        earlier = copy(self)
+        earlier._journal = Journal(self.spark, self.path, self._last_step(round_id))
+        return earlier
+
     @property
     def path(self) -> str:
         return self._journal.path
@@ -105,18 +110,31 @@ class IncrementalRun:
         """Whether a chunk with this number or a later one has been clustered."""
         return self.started and self._journal.latest["delivery"] >= 0 and round_no <= self._load().progress.round_id
 
-    def adopt(self, tiers: Tiers, placement_log: DataFrame, retained: DataFrame) -> None:
-        """Start from the tables that another run saved. Does nothing once this run has started."""
+    def adopt(self, saved: Tables) -> None:
+        """Start from the tables that another run exported. Does nothing once this run has started."""
         if self.started:
             return
-        clustered = latest_placements(placement_log).where(F.col("tier") != RETAINED)
-        loose = retained.select("point_id", "features", F.lit(RETAINED).alias("tier"))
-        state = self._load()
-        state.tiers, state.progress.n_retained = tiers, retained.count()
-        parts = self._log_arrivals(state, clustered.unionByName(loose, allowMissingColumns=True))
-        state.progress.adopted_parts = list(parts.values())
+        state, pool, archived = self._load(), saved.marked("retained_points"), saved.archived()
+        state.tiers, progress = saved.tiers(), state.progress
+        progress.n_retained, progress.n_retired = pool.selectExpr("count_if(NOT retired)", "count_if(retired)").first()
+        totals = archived.selectExpr("zeroifnull(sum(n))", "zeroifnull(max(cluster_id) + 1)")
+        progress.n_archived, progress.next_side_id = totals.first()
+        if progress.n_archived:
+            state.appended.append(self._journal.write("archive", archived))
+
+        clustered = latest_placements(saved["placements"]).where(F.col("tier") != RETAINED)
+        clustered = clustered.selectExpr("*", "0 AS round_id", f"'{SETTLED}' AS kind")
+        kind = f"IF(retired, '{SETTLED}', '{PENDING}') AS kind"
+        loose = pool.selectExpr("point_id", "features", f"'{RETAINED}' AS tier", "came_in AS round_id", kind)
+        parts = self._log(state, clustered.unionByName(loose, allowMissingColumns=True))
+        progress.adopted_parts = list(parts.values())
         self._journal.commit(self._record(state))
 
+    def start_from(self, tiers: Tiers) -> None:
+        """Start from known clusters, without any of their points. Does nothing once this run has started."""
+        if not self.started:
+            self._journal.commit(self._record(_State(tiers, _Progress())))
+
     def adopted_ids(self) -> DataFrame:
         """The `point_id` of every point that came with `adopt`."""
         return self._journal.read(self._load().progress.adopted_parts, "point_id long")
@@ -128,19 +146,20 @@ class IncrementalRun:
 
     def add_table(self, points: DataFrame) -> None:
         """Work through a point table, one chunk per `round_no` in ascending order."""
-        with temporary_path(self._spark, "chunks") as staging:
-            chunks = stage_table(points, staging)
-            replayed = [round_no for round_no in chunks.ids if self.has_reached(round_no)]
-            done = self._journal.items_done(0) if replayed else {}
-            if changed := [number for number in replayed if done.get(str(number)) != chunks.signatures[number]]:
-                raise ChangedInputError(
-                    f"the run at {self.path} is past round {changed[0]}, which now has other points:"
-                    " give new points a later round_no, or start a new run"
-                )
-            for round_no in chunks.ids[len(replayed) :]:
-                state = self._advance(chunks[round_no], round_no, order="point_id")
-                state.history["report"].add_rows([(*_counts(state), None, None)])
-                self._journal.commit(self._record(state), 0, round_no, chunks.signatures[round_no])
+        with temporary_path(self.spark, "chunks") as staging:
+            self._add_rounds(stage_table(points, staging))
+
+    def add_chunk(self, points: DataFrame, round_no: int) -> None:
+        """Like `add_table` for one chunk, which may also bring further points of the last round.
+
+        Those are matched against the clusters as that round left them, and its report is revised.
+        """
+        with temporary_path(self.spark, "chunks") as staging:
+            chunks = stage_table(points.withColumn("round_no", F.lit(round_no)), staging)
+            if not (chunks.ids and self.started and self._journal.latest["item"] == str(round_no)):
+                self._add_rounds(chunks)
+            elif self._journal.latest["signature"] != chunks.signatures[round_no]:
+                self._add_round(chunks, round_no)
 
     def add_text(self, lines: DataFrame, delivery: int = 0) -> None:
         """Like `add_table` for a line table: one chunk per file with valid lines, in name order.
@@ -148,7 +167,7 @@ class IncrementalRun:
         `delivery` numbers successive inputs, such as micro-batches, each with files of its own.
         """
         done = self._journal.items_done(delivery)
-        with temporary_path(self._spark, "chunks") as staging:
+        with temporary_path(self.spark, "chunks") as staging:
             chunks, files = stage_text(lines, self.settings.dimension, staging, self.settings.adaptive, skip=done)
             if changed := [file.file_name for file in files if file.file_name in done]:
                 raise ChangedInputError(
@@ -157,16 +176,19 @@ class IncrementalRun:
                 )
             for number, file in zip(chunks.ids, files):
                 state = self._advance(chunks[number], self._load().progress.round_id + 1, order="position")
-                state.history["report"].add_rows([(*_counts(state), file.file_name, file.n_rejected)])
-                self._journal.commit(self._record(state), delivery, file.file_name, file.signature)
+                report = _report(state) | {"file_name": file.file_name, "n_rejected": file.n_rejected}
+                self._journal.commit(self._record(state, report), delivery, file.file_name, file.signature)
 
-    def labels(self) -> DataFrame:
+    def labels(self, after: int | None = None) -> DataFrame:
         """Every point's label if the run ended now. Reading them does not change the run.
 
         Columns: round_id (the chunk it came in), point_id, tier, tier_cluster, cluster_id, outcome.
+        `after` leaves out the points that came up to that round, without opening those rounds' partitions.
         """
         state = self._load()
-        labels = final_labels(self._standing(state).drop("placed_in", "features"), state.tiers, self.settings.gate)
+        standing = self._standing(state, 0 if after is None else self._last_step(after))
+        standing = standing if after is None else standing.where(F.col("round_id") > after)
+        labels = final_labels(standing.drop("placed_in", "features", "kind"), state.tiers, self.settings.gate)
         return label_archived(labels, state.tiers) if state.progress.n_archived else labels
 
     def retained(self) -> DataFrame:
@@ -175,20 +197,22 @@ class IncrementalRun:
 
     def archived(self) -> DataFrame:
         """The summaries of the side clusters that compaction has closed."""
-        return self._load().history["archive"].read()
+        return self._journal.table("archive", SUMMARY_SCHEMA)
 
     def report(self) -> DataFrame:
-        """One row per chunk: the size of each tier after it, `points_seen`, `n_retired` and `n_archived`.
+        """One row per round: the size of each tier after it, `points_seen`, `n_retired` and `n_archived`.
 
         Chunks that came from text also tell their `file_name` and `n_rejected` invalid lines.
         """
-        return self._load().history["report"].read()
+        steps = self._journal.history(f"report struct<{_REPORT_SCHEMA}>").where("report IS NOT NULL")
+        return steps.groupBy("report.round_id").agg(F.max_by("report", "version").alias("last")).select("last.*")
 
     def export(self, folder: str | None) -> Tables:
         """Save the run as the tables that the jobs for a saved run read, replacing an earlier export.
 
         A point has a row for the chunk in which it came and one for that in which it left the pool.
         Those tables know a point by its id alone, so ids should not repeat from chunk to chunk.
+        A compacted run also exports the `MARKS` of what it has archived and retired.
         """
         state = self._load()
         standing, is_loose = self._standing(state), F.col("tier") == RETAINED
@@ -196,8 +220,26 @@ class IncrementalRun:
         arrivals = in_pool.selectExpr("point_id", "round_id AS round_no", f"'{RETAINED}' AS tier")
         clustered = standing.where(~is_loose).selectExpr("point_id", "placed_in AS round_no", "tier", "cluster_id")
         log = clustered.unionByName(arrivals, allowMissingColumns=True)
-        summaries = state.tiers.to_frame(self._spark).union(self.archived())
-        return save_state(Outputs(self._spark, folder), summaries, log, standing.where(is_loose))
+        summaries = state.tiers.to_frame(self.spark).selectExpr("*", "false AS archived")
+        summaries = summaries.union(self.archived().selectExpr("*", "true"))
+        pool = standing.where(is_loose).selectExpr("*", f"kind = '{SETTLED}' AS retired", "round_id AS came_in")
+        is_compacted = bool(self.compaction or state.progress.n_archived or state.progress.n_retired)
+        return save_state(Outputs(self.spark, folder), summaries, log, pool, marked=is_compacted)
+
+    def _add_rounds(self, chunks: Chunks) -> None:
+        replayed = [round_no for round_no in chunks.ids if self.has_reached(round_no)]
+        done = self._journal.items_done(0) if replayed else {}
+        if changed := [number for number in replayed if done.get(str(number)) != chunks.signatures[number]]:
+            raise ChangedInputError(
+                f"the run at {self.path} is past round {changed[0]}, which now has other points:"
+                " give new points a later round_no, or start a new run"
+            )
+        for round_no in chunks.ids[len(replayed) :]:
+            self._add_round(chunks, round_no)
+
+    def _add_round(self, chunks: Chunks, round_no: int) -> None:
+        state = self._advance(chunks[round_no], round_no, order="point_id")
+        self._journal.commit(self._record(state, _report(state)), 0, round_no, chunks.signatures[round_no])
 
     def _advance(self, chunk: DataFrame, round_id: int, order: str) -> _State:
         """Place a chunk and return the state to commit. `order` is the column that adaptive routing follows."""
@@ -250,8 +292,11 @@ class IncrementalRun:
         state.progress.next_side_id = max(state.progress.next_side_id, state.tiers.side.next_id)
         state.tiers, moves, archived = compact(state.tiers, self.compaction, self.settings.gate)
         state.progress.n_archived += archived.n_points
-        state.history["moves"].add_rows(moves)
-        state.history["archive"].add_rows((SIDE, *row.values()) for row in archived.to_rows())
+        if moves:
+            state.appended.append(self._journal.write("moves", small_frame(self.spark, moves, MOVE_SCHEMA)))
+        if len(archived):
+            closed = Tiers(Summaries.empty(archived.dimension), archived)
+            state.appended.append(self._journal.write("archive", closed.to_frame(self.spark)))
 
     def _log_arrivals(self, state: _State, placed: DataFrame) -> dict[str, str]:
         return self._log(state, placed.withColumn("round_id", F.lit(state.progress.round_id)))
@@ -275,7 +320,7 @@ class IncrementalRun:
         )
         parts = self._journal.write_split("placements", rows, "kind")
         if SETTLED in parts:
-            state.history["placements"].add_part(parts[SETTLED])
+            state.appended.append(parts[SETTLED])
         if PENDING in parts:
             state.progress.pool_parts.append(parts[PENDING])
         return parts
@@ -283,33 +328,40 @@ class IncrementalRun:
     def _pool(self, state: _State) -> DataFrame:
         return self._journal.read(state.progress.pool_parts, "round_id int, point_id long, features array<double>")
 
-    def _standing(self, state: _State) -> DataFrame:
-        """One placement per point, as it stands."""
-        settled = state.history["placements"].read()
-        if self.compaction:
-            settled = follow_moves(settled, state.history["moves"].read())
-        return settled.unionByName(self._journal.read(state.progress.pool_parts, _PLACEMENT_SCHEMA))
+    def _standing(self, state: _State, after_step: int = 0) -> DataFrame:
+        """One placement per point, as it stands, with its `kind`."""
+        settled = self._journal.table("placements", f"{_PLACEMENT_SCHEMA}, kind string", after_step)
+        if self._journal.appended("moves"):
+            settled = follow_moves(settled, self._journal.table("moves", MOVE_SCHEMA))
+        pool = self._journal.read(state.progress.pool_parts, _PLACEMENT_SCHEMA)
+        return settled.unionByName(pool.withColumn("kind", F.lit(PENDING)))
+
+    def _last_step(self, round_id: int) -> int:
+        """The last step that dealt with no later round."""
+        steps = self._journal.history("report struct<round_id int>")
+        return steps.where(f"report IS NULL OR report.round_id <= {round_id}").agg(F.max("version")).first()[0] or 0
 
     def _load(self) -> _State:
         record = self._journal.latest or {"tiers": [], "progress": {}}
         progress = _Progress(**record["progress"])
         progress.pool_parts = list(progress.pool_parts)
-        history = {name: GrowingTable(self._journal, name, schema) for name, schema in _HISTORY_SCHEMAS.items()}
-        return _State(Tiers.from_rows(record["tiers"], self.settings.dimension), progress, history)
+        return _State(Tiers.from_rows(record["tiers"], self.settings.dimension), progress)
 
-    def _record(self, state: _State) -> dict:
+    def _record(self, state: _State, report: dict | None = None) -> dict:
         return {
             "settings": asdict(self.settings),
             "compaction": self.compaction and asdict(self.compaction),
             "tiers": state.tiers.to_rows(),
             "progress": asdict(state.progress),
-            **{name: table.contents for name, table in state.history.items()},
+            "appended": state.appended,
+            "report": report,
         }
 
 
-def _counts(state: _State) -> tuple[int, ...]:
-    """A chunk's row of the report, up to the columns about its file."""
+def _report(state: _State) -> dict[str, int]:
+    """A chunk's row of the report, without the columns about its file."""
     main, side, progress = state.tiers.main, state.tiers.side, state.progress
     seen = state.tiers.n_points + progress.n_retained + progress.n_retired + progress.n_archived
-    tiers = len(main), main.n_points, len(side), side.n_points, progress.n_retained
-    return progress.round_id, *tiers, seen, progress.n_retired, progress.n_archived
+    tiers = progress.round_id, len(main), main.n_points, len(side), side.n_points, progress.n_retained
+    compacted = {"n_retired": progress.n_retired, "n_archived": progress.n_archived}
+    return dict(zip(REPORT_COLUMNS, tiers), points_seen=seen, **compacted)

@@ -1,14 +1,16 @@
 """Chunk-by-chunk clustering: whole runs, and each of their stages on its own."""
 
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pointfold.bounded import small_frame
+from pointfold.bounded import collect_bounded, small_frame
 from pointfold.models import OUTLIER, RETAINED, Summaries, Tiers
 from pointfold.operators.adaptive import route_adaptively
 from pointfold.operators.classes import agreement, settled_classes
+from pointfold.operators.compaction import Compaction, label_archived
 from pointfold.operators.hierarchy import label_at_cuts, ward_tree
 from pointfold.operators.incremental import Settings, found_main, overcluster
 from pointfold.operators.joins import join_group_facts
@@ -28,6 +30,7 @@ from pointfold.sources.tables import DIMENSION, Tables
 from pointfold.storage import Outputs, cached, scratch_path, temporary_path, write_and_read
 
 SETTINGS = Settings(k=6, dimension=DIMENSION)
+TIGHT_LIMITS = Compaction(max_main_clusters=2 * SETTINGS.k, max_side_clusters=SETTINGS.k, patience=1)
 TREE_CUTS = (3, 6, 12)
 
 _NO_CLUSTERS = Summaries.empty(DIMENSION)
@@ -62,9 +65,7 @@ def incremental_state_export(spark: SparkSession, tables_dir: str, output_dir: s
     """
     run = IncrementalRun(spark, scratch_path(spark, "incremental"), replace(SETTINGS, require_main=False))
     run.add_table(Tables(spark, tables_dir).points())
-    exported = run.export(output_dir)
-    if problem := saved_state_audit(spark, exported.folder).where("finding IS NOT NULL").first():
-        raise ValueError(f"the tables at {exported.folder} disagree: {problem}")
+    exported = _export_checked(run, output_dir)
     sizes = exported["cluster_summaries"].selectExpr("tier", "cluster_id", "n AS cluster_n")
     pooled = exported["retained_points"].selectExpr("point_id", "true AS pooled")
     labels = final_labels(latest_placements(exported["placements"]), exported.tiers())
@@ -78,6 +79,44 @@ def incremental_state_export(spark: SparkSession, tables_dir: str, output_dir: s
     )
 
 
+def compacted_state_export(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Cluster chunk by chunk within tight limits on the state, export the run, and finish it from the export alone.
+
+    Returns the run's own labels again, and whether each point had been `retired` as an outlier for good.
+    """
+    run = IncrementalRun(spark, scratch_path(spark, "incremental"), SETTINGS, TIGHT_LIMITS)
+    run.add_table(Tables(spark, tables_dir).points())
+    exported = _export_checked(run, output_dir)
+    pool = exported.marked("retained_points").select("point_id", "retired")
+    labels = final_merge(spark, exported.folder, exported.folder)
+    return labels.join(pool, "point_id", "left").fillna({"retired": False})
+
+
+def incremental_label_history(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Cluster chunk by chunk, and tell how far the labels that could be read after each round held to the end.
+
+    Per round: the points so far, their outliers and labels, the outliers that a cluster took later
+    (`n_rescued`), and the other points whose label is different in the end (`n_relabelled`).
+    """
+    run = IncrementalRun(spark, Outputs(spark, output_dir).path("state"), replace(SETTINGS, require_main=False))
+    run.add_table(Tables(spark, tables_dir).points())
+    rounds = [row.round_id for row in collect_bounded(run.report(), 1, "the rounds")] or [0]
+    earlier = [run.as_of(number).labels().withColumn("round_id", F.lit(number)) for number in rounds]
+    final = run.labels().selectExpr("point_id", "cluster_id AS final_label")
+    return (
+        reduce(DataFrame.union, earlier)
+        .join(final, "point_id")
+        .groupBy("round_id")
+        .agg(
+            F.count("*").alias("n_points"),
+            F.expr(f"count_if(cluster_id = {OUTLIER}) AS n_outliers"),
+            F.expr(f"count(DISTINCT nullif(cluster_id, {OUTLIER})) AS n_labels"),
+            F.expr(f"count_if(cluster_id = {OUTLIER} AND final_label != cluster_id) AS n_rescued"),
+            F.expr(f"count_if(cluster_id != {OUTLIER} AND final_label != cluster_id) AS n_relabelled"),
+        )
+    )
+
+
 def method_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How well chunk-by-chunk clustering and k-means with the same k recover the hand-given classes.
 
@@ -95,7 +134,7 @@ def method_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
 def saved_run(tables: Tables, state_path: str) -> IncrementalRun:
     """The run at `state_path`, started from the saved summaries, placements and pool if it is new."""
     run = IncrementalRun(tables.spark, state_path, SETTINGS)
-    run.adopt(tables.tiers(), tables["placements"], tables["retained_points"])
+    run.adopt(tables)
     return run
 
 
@@ -165,7 +204,8 @@ def merge_compression(spark: SparkSession, tables_dir: str, output_dir: str | No
     tables, outputs = Tables(spark, tables_dir), Outputs(spark, output_dir)
     with cached(tables.members().select("point_id", "cluster_id", "features")) as members:
         groups = Summaries.from_frame(summarize(members, DIMENSION), DIMENSION)
-        side, decided = merge_groups(tables.tiers().side, groups, spark=spark)
+        (unused_id,) = tables.archived().selectExpr("zeroifnull(max(cluster_id) + 1)").first()
+        side, decided = merge_groups(tables.tiers().side, groups, min_new_id=unused_id, spark=spark)
         decisions = spark.createDataFrame(decided.append_column("n", [groups.counts]))
         moved = join_group_facts(members.withColumnRenamed("cluster_id", "group_id"), decisions, ["group_id"], "n")
         outputs.write("memberships", moved.where("cluster_id IS NOT NULL").select("point_id", "cluster_id"))
@@ -174,9 +214,13 @@ def merge_compression(spark: SparkSession, tables_dir: str, output_dir: str | No
 
 
 def final_merge(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Finish the saved run without changing it: write every placed point's final label."""
+    """Finish the saved run without changing it: write every placed point's final label.
+
+    Clusters that a compacted run has archived keep the labels that the run itself gives them.
+    """
     tables = Tables(spark, tables_dir)
-    labels = final_labels(latest_placements(tables["placements"]), tables.tiers())
+    tiers = tables.tiers()
+    labels = label_archived(final_labels(latest_placements(tables["placements"]), tiers), tiers)
     return Outputs(spark, output_dir).write("labels", labels.select("point_id", "cluster_id", "outcome"))
 
 
@@ -189,7 +233,7 @@ def final_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def side_cluster_consolidation(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Join overlapping side clusters, write their summed summaries and relabel their members."""
     tables = Tables(spark, tables_dir)
-    side, relabelled = consolidate(latest_placements(tables["placements"]), tables.tiers().side)
+    side, relabelled = consolidate(latest_placements(tables["placements"]), tables.tiers(with_archived=True).side)
     Outputs(spark, output_dir).write("cluster_summaries.parquet", Tiers(_NO_CLUSTERS, side).to_frame(spark))
     return relabelled
 
@@ -197,7 +241,7 @@ def side_cluster_consolidation(spark: SparkSession, tables_dir: str, output_dir:
 def cluster_hierarchy(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Join the saved clusters into a tree; write it, and every point's label where 3, 6 and 12 groups are left."""
     tables, outputs = Tables(spark, tables_dir), Outputs(spark, output_dir)
-    tiers = tables.tiers()
+    tiers = tables.tiers(with_archived=True)
     joins, names = ward_tree(tiers), [(row["tier"], row["cluster_id"]) for row in tiers.to_rows()]
     rows = [(step, *names[join.first], *names[join.second], join.cost, join.n) for step, join in enumerate(joins, 1)]
     schema = "step int, first_tier string, first_id long, second_tier string, second_id long, cost double, n long"
@@ -224,6 +268,13 @@ def _fit(tables: Tables, outputs: Outputs, settings: Settings) -> DataFrame:
     return _publish_labels(outputs, run)
 
 
+def _export_checked(run: IncrementalRun, folder: str | None) -> Tables:
+    exported = run.export(folder)
+    if problem := saved_state_audit(run.spark, exported.folder).where("finding IS NOT NULL").first():
+        raise ValueError(f"the tables at {exported.folder} disagree: {problem}")
+    return exported
+
+
 def _publish_labels(outputs: Outputs, run: IncrementalRun) -> DataFrame:
     """A run can be continued, so its labels are a table that takes new versions."""
     return publish(run.labels().select("point_id", "tier", "cluster_id"), outputs.path("labels"))

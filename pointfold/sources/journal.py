@@ -5,26 +5,30 @@ from bisect import bisect_left
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from pointfold.bounded import small_frame
+from pointfold.bounded import collect_bounded, small_frame
 from pointfold.storage import Location, OwnFolder, write_table
 
 
 class Journal:
-    """Numbered JSON records, and the Parquet parts that they name.
+    """Numbered JSON records, and plain Parquet tables with a partition `step=N/attempt=<id>` for each write.
 
-    A step writes its parts to new folders and then commits one small record. Until the record
-    exists the step has not happened, so a job can be stopped anywhere and repeat the step.
+    A step writes its parts and then commits one small record that names them. Until the record exists
+    the step has not happened, so a job can be stopped anywhere and repeat the step as another attempt.
     Nothing is overwritten. One process at a time may write to a journal.
+
+    With a `version`, the journal is seen as that step left it.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, version: int | None = None) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self._records = Location(spark, f"{self.path}/commits")
         self._own_parts: dict[str, OwnFolder] = {}
-        self.version = self._last_version()
+        self.version = self._last_version() if version is None else version
         self.latest: dict | None = None
+        self._appended: list[tuple[int, str]] | None = None if self.version else []
         if self.version:
             self.latest = json.loads((self._records / _file_name(self.version)).read_text())
 
@@ -32,11 +36,14 @@ class Journal:
         """Finish a step. The stored record gains a `version`, counted from 1.
 
         `delivery` and `item` say which input the step dealt with, such as a micro-batch and a file
-        in it, and `signature` what that held. Deliveries are numbered in rising order.
+        in it, and `signature` what that held. Deliveries are numbered in rising order. The parts
+        that the record lists as `appended` become rows of their `table`.
         """
         record = dict(record, version=self.version + 1, delivery=delivery, item=str(item), signature=signature)
         self._records.publish_text(_file_name(record["version"]), json.dumps(record))
         self.version, self.latest = record["version"], record
+        if self._appended is not None:
+            self._appended += [(self.version, part) for part in record.get("appended", [])]
 
     def items_done(self, delivery: int) -> dict[str, str]:
         """The signature of each item of a delivery that a committed step dealt with. Free for a new delivery."""
@@ -45,7 +52,7 @@ class Journal:
         if self.latest["delivery"] > delivery:
             raise ValueError(f"{self.path} is past delivery {delivery}: continue it with its own stream and checkpoint")
         done = self.history("delivery long, item string, signature string").where(f"delivery = {delivery}")
-        return {step.item: step.signature for step in done.toLocalIterator()}
+        return {step.item: step.signature for step in collect_bounded(done, 8, "the items of a delivery")}
 
     def history(self, fields: str) -> DataFrame:
         """The `version` and the declared fields of every record up to `latest`."""
@@ -54,9 +61,10 @@ class Journal:
 
     def write(self, table: str, frame: DataFrame, partition_by: str | None = None) -> str:
         """Write a new part of a table and return its name, for the next record to refer to."""
-        folder = OwnFolder(self.spark, f"{self.path}/{table}", f"{self.version + 1:06d}")
+        step = f"{table}/step={self.version + 1}"
+        folder = OwnFolder(self.spark, f"{self.path}/{step}", "attempt=id")
         write_table(frame, folder.path, partition_by)
-        part = f"{table}/{folder.name}"
+        part = f"{step}/{folder.name}"
         self._own_parts[part] = folder
         return part
 
@@ -69,6 +77,19 @@ class Journal:
     def read(self, parts: Iterable[str], schema: str) -> DataFrame:
         return self._load("parquet", [f"{self.path}/{part}" for part in parts], schema)
 
+    def appended(self, table: str, after: int = 0) -> list[str]:
+        """The parts that committed steps have appended to a table since step `after`."""
+        if self._appended is None:
+            named = self.history("appended array<string>").selectExpr("version", "explode(appended)")
+            self._appended = collect_bounded(named, 8, "the names of the appended parts")
+        return [part for version, part in self._appended if version > after and part.startswith(f"{table}/")]
+
+    def table(self, name: str, schema: str, after: int = 0) -> DataFrame:
+        """The rows of the `appended` parts. `schema` may ask for partition columns, such as `step long`."""
+        paths = [f"{self.path}/{part}" for part in self.appended(name, after)]
+        rows = self._load("parquet", paths, schema, basePath=f"{self.path}/{name}")
+        return rows.select(StructType.fromDDL(schema).names)
+
     def size(self, part: str) -> int:
         """Bytes that a part takes."""
         return Location(self.spark, f"{self.path}/{part}").size()
@@ -90,10 +111,10 @@ class Journal:
             beyond *= 2
         return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_missing)
 
-    def _load(self, file_format: str, paths: list[str], schema: str) -> DataFrame:
+    def _load(self, file_format: str, paths: list[str], schema: str, **options: str) -> DataFrame:
         if not paths:
             return small_frame(self.spark, [], schema)
-        return self.spark.read.load(paths, format=file_format, schema=schema)
+        return self.spark.read.load(paths, format=file_format, schema=schema, **options)
 
 
 def _file_name(version: int) -> str:

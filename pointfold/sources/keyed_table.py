@@ -7,18 +7,15 @@ from pyspark.sql import functions as F
 
 from pointfold.sources.journal import Journal
 
-# More waiting upserts than this are joined into one, so that reading stays quick.
-MAX_WAITING_PARTS = 32
-
 
 class KeyedTable:
     """A stored table plus the upserts that have not been folded into it yet.
 
-    An upsert writes only its own rows. The table is rewritten once the waiting upserts reach
+    An upsert appends one partition. The table is rewritten once the waiting upserts reach
     `rewrite_fraction` of its size, so the cost per upserted row does not grow with the table.
 
     A key's last upsert wins. If the SQL expression `recency` is given, its row with the highest
-    value wins instead, in whatever order they came.
+    value wins instead, in whatever order they came. No column may be named `step` or `attempt`.
     """
 
     def __init__(
@@ -44,11 +41,13 @@ class KeyedTable:
             raise FileNotFoundError(f"no table has been written to {self._journal.path}")
         state = self._journal.latest
         stored = self._journal.read(state["rows"], state["schema"])
-        if not state["upserts"]:
+        if state["version"] == state["stored_in"]:
             return stored
-        newer = self._newest_upserts(state).drop("_version")
+        newer = self._journal.table("upserts", f"{state['schema']}, step long", after=state["stored_in"])
         if state["recency"]:
-            return _newest(newer.unionByName(stored), state["key"], state["recency"])
+            return _newest(newer.drop("step").unionByName(stored), state["key"], state["recency"])
+        is_single = state["version"] == state["stored_in"] + 1
+        newer = (newer if is_single else _newest(newer, state["key"], "step")).drop("step")
         return newer.unionByName(stored.join(newer, state["key"], "left_anti"))
 
     def create_if_absent(self, rows: DataFrame) -> Self:
@@ -68,41 +67,27 @@ class KeyedTable:
         if not self.exists or not self._journal.latest["rows"]:
             self.replace(rows)
             return
-        state = self._journal.latest
-        self._add_upserts(state, rows.withColumn("_version", F.lit(state["version"]).cast("long")))
-        state = self._journal.latest
-        if state["waiting_bytes"] >= self._rewrite_fraction * state["bytes"]:
+        state, part = self._journal.latest, self._journal.write("upserts", rows)
+        waiting = state["waiting_bytes"] + self._journal.size(part)
+        self._journal.commit({**state, "appended": [part], "waiting_bytes": waiting})
+        if waiting >= self._rewrite_fraction * state["bytes"]:
             self.replace(self.read())
-        elif len(state["upserts"]) > MAX_WAITING_PARTS:
-            self._add_upserts({**state, "upserts": [], "waiting_bytes": 0}, self._newest_upserts(state))
-            self._supersede(state["upserts"])
 
     def replace(self, rows: DataFrame) -> None:
         """Publish a new version of the whole table. Readers see the old or the new one, never a mix."""
-        replaced = self._journal.latest
+        old = self._journal.latest
+        replaced = old["rows"] if old else []
+        if old and old["waiting_bytes"]:
+            replaced = replaced + self._journal.appended("upserts", after=old["stored_in"])
         self._commit_version(rows, [self._journal.write("rows", rows)])
-        self._supersede(replaced["rows"] + replaced["upserts"] if replaced else [])
+        # Readers may still be on the parts just replaced, so only those replaced before them go.
+        self._journal.discard(self._superseded)
+        self._superseded = replaced
 
     def _commit_version(self, like: DataFrame, parts: list[str]) -> None:
         schema = ", ".join(f"`{name}` {data_type}" for name, data_type in like.dtypes)
         stored = {**self._layout, "schema": schema, "rows": parts, "bytes": sum(map(self._journal.size, parts))}
-        self._journal.commit({**stored, "upserts": [], "waiting_bytes": 0})
-
-    def _add_upserts(self, state: dict, rows: DataFrame) -> None:
-        part = self._journal.write("upserts", rows)
-        waiting = state["waiting_bytes"] + self._journal.size(part)
-        self._journal.commit({**state, "upserts": [*state["upserts"], part], "waiting_bytes": waiting})
-
-    def _newest_upserts(self, state: dict) -> DataFrame:
-        upserts = self._journal.read(state["upserts"], f"{state['schema']}, _version long")
-        if len(state["upserts"]) == 1:
-            return upserts
-        return _newest(upserts, state["key"], state["recency"] or "_version")
-
-    def _supersede(self, parts: list[str]) -> None:
-        # Readers may still be on the parts just replaced, so only those replaced before them go.
-        self._journal.discard(self._superseded)
-        self._superseded = parts
+        self._journal.commit({**stored, "stored_in": self._journal.version + 1, "waiting_bytes": 0})
 
 
 def publish(rows: DataFrame, path: str, key: str = "point_id") -> DataFrame:

@@ -6,15 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from pointfold.session import concurrently
-from pointfold.sources.tables import SCHEMAS, Tables
+from pointfold.sources.tables import MARKS, SCHEMAS, Tables
 from pointfold.storage import Outputs
 
 
-def save_state(outputs: Outputs, summaries: DataFrame, placement_log: DataFrame, retained: DataFrame) -> Tables:
-    """Write `cluster_summaries`, `placements` and `retained_points` as standard tables, replacing earlier ones."""
+def save_state(
+    outputs: Outputs, summaries: DataFrame, placement_log: DataFrame, retained: DataFrame, marked: bool = False
+) -> Tables:
+    """Write `cluster_summaries`, `placements` and `retained_points` as standard tables, replacing earlier ones.
+
+    If `marked`, they keep the columns of `MARKS` too.
+    """
     frames = {"cluster_summaries": summaries.coalesce(1), "placements": placement_log, "retained_points": retained}
+    schemas = SCHEMAS | {name: f"{SCHEMAS[name]}, {marks}" for name, marks in MARKS.items() if marked}
     writes = [
-        partial(outputs.write, f"{name}.parquet", frame.to(StructType.fromDDL(SCHEMAS[name])))
+        partial(outputs.write, f"{name}.parquet", frame.to(StructType.fromDDL(schemas[name])))
         for name, frame in frames.items()
     ]
     concurrently(summaries.sparkSession, *writes)

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pointfold.models import Centroids, Tiers
 from pointfold.operators.labels import members
@@ -29,6 +30,8 @@ SCHEMAS = {
     "placements": "point_id long, round_no int, tier string, cluster_id long",
     "retained_points": "point_id long, features array<double>",
 }
+# Further columns in the export of a compacted run. A table without them has nothing archived or retired.
+MARKS = {"cluster_summaries": "archived boolean", "retained_points": "retired boolean, came_in int"}
 
 
 @dataclass(frozen=True)
@@ -41,6 +44,12 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
+    def marked(self, name: str) -> DataFrame:
+        """A table of a saved run with its `MARKS`, which are false or 0 where it has none."""
+        table = self.spark.read.schema(f"{SCHEMAS[name]}, {MARKS[name]}").parquet(f"{self.folder}/{name}.parquet")
+        marks = dict(mark.split() for mark in MARKS[name].split(","))
+        return table.withColumns({mark: F.coalesce(mark, F.lit(0).cast(kind)) for mark, kind in marks.items()})
+
     def points(self) -> DataFrame:
         """The points that have a valid vector."""
         return as_points(self["points"], DIMENSION)
@@ -52,5 +61,11 @@ class Tables:
     def model(self, name: str) -> Centroids:
         return load_model(self["centroids"], name, DIMENSION)
 
-    def tiers(self) -> Tiers:
-        return Tiers.from_frame(self["cluster_summaries"], DIMENSION)
+    def tiers(self, with_archived: bool = False) -> Tiers:
+        """The saved clusters that still accept points, or all of them."""
+        summaries = self.marked("cluster_summaries")
+        return Tiers.from_frame(summaries if with_archived else summaries.where("NOT archived"), DIMENSION)
+
+    def archived(self) -> DataFrame:
+        """The summaries of the saved side clusters that accept no more points."""
+        return self.marked("cluster_summaries").where("archived").drop("archived")

@@ -5,6 +5,7 @@ would funnel all points through one task. The run keeps its own state instead, a
 micro-batch goes through the same code as a batch job.
 """
 
+from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import DataFrame
@@ -18,7 +19,7 @@ from pointfold.plans.incremental_run import IncrementalRun
 from pointfold.sources.journal import Journal
 from pointfold.sources.text import with_positions
 from pointfold.storage import bucketed
-from pointfold.streaming.rounds import start_rounds
+from pointfold.streaming.rounds import Chunk, Inbox, start_rounds
 from pointfold.streaming.runner import start
 
 
@@ -60,14 +61,17 @@ def cluster_chunk_stream(points: DataFrame, run: IncrementalRun, every: str | No
     Points that the run adopted from a saved one are skipped. Their ids are bucketed once after the
     stream starts, so however many they are, each further round shuffles only its own points.
     """
+    return start_rounds(points, run.settings.dimension, run.path, _taker(run), every)
 
+
+def finish_chunk_stream(run: IncrementalRun) -> None:
+    """Cluster the points that a stopped `cluster_chunk_stream` still holds back, as if their round had ended."""
+    Inbox(run.spark, run.path).flush(_taker(run))
+
+
+def _taker(run: IncrementalRun) -> Callable[[Chunk], None]:
     @cache
     def adopted_ids() -> DataFrame:
         return bucketed(run.adopted_ids(), "point_id")
 
-    def take(chunk: DataFrame, round_no: int) -> None:
-        if not run.has_reached(round_no):
-            unseen = chunk.join(adopted_ids(), "point_id", "left_anti")
-            run.add_table(unseen.selectExpr("*", f"{round_no} AS round_no"))
-
-    return start_rounds(points, run.settings.dimension, run.path, take, every)
+    return lambda chunk: run.add_chunk(chunk.points.join(adopted_ids(), "point_id", "left_anti"), chunk.round_no)

@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pointfold.operators.lines import BLANK, parse_lines, rejected_lines, valid_points
 from pointfold.session import concurrently
-from pointfold.sources.growing_table import GrowingTable
 from pointfold.sources.journal import Journal
 from pointfold.sources.text import with_line_numbers, with_positions
 from pointfold.storage import temporary_path, write_and_read
@@ -40,17 +39,14 @@ def ingest_stream(lines: DataFrame, dimension: int, path: str, every: str | None
                 "files": _account(parsed),
             }
             parts = concurrently(journal.spark, *(partial(journal.write, *table) for table in tables.items()))
-        grown = {name: GrowingTable(journal, name, _SCHEMAS[name]) for name in tables}
-        for table, part in zip(grown.values(), parts):
-            table.add_part(part)
-        journal.commit({name: table.contents for name, table in grown.items()}, number)
+        journal.commit({"appended": parts}, number)
 
     return start(lines, path, process, every)
 
 
 def read_ingested(spark: SparkSession, path: str, table: str) -> DataFrame:
     """The `points`, the `quarantine` of rejected lines, or the line counts of all `files`."""
-    return GrowingTable(Journal(spark, path), table, _SCHEMAS[table]).read()
+    return Journal(spark, path).table(table, _SCHEMAS[table])
 
 
 def _account(parsed: DataFrame) -> DataFrame:

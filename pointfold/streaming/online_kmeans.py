@@ -1,19 +1,19 @@
 """One-pass k-means: each centre is the mean of all points that it has ever received."""
 
-from itertools import repeat
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pointfold.models import Centroids, Summaries
 from pointfold.operators.scoring import nearest_centroid
 from pointfold.operators.statistics import summarize
-from pointfold.sources.growing_table import GrowingTable
 from pointfold.sources.journal import Journal
-from pointfold.streaming.rounds import start_rounds
+from pointfold.streaming.rounds import Chunk, Inbox, start_rounds
 
-_PUBLISHED_SCHEMA = "round_no int, cluster_id long, centroid array<double>, n long"
+_PUBLISHED_SCHEMA = "round_no int, cluster_id long, centroid array<double>, n long, step long"
 
 
 def learn_from_stream(points: DataFrame, model: Centroids, path: str, every: str | None = None) -> StreamingQuery:
@@ -22,30 +22,33 @@ def learn_from_stream(points: DataFrame, model: Centroids, path: str, every: str
     A chunk is assigned to the centres as they stood before it and is never looked at again. See
     `start_rounds` for when a round is complete, and `published_models` for the model after each.
     """
-    journal = Journal(points.sparkSession, path)
+    learn = partial(_learn, Journal(points.sparkSession, path), model)
+    return start_rounds(points, model.dimension, path, learn, every)
 
-    def take(chunk: DataFrame, round_no: int) -> None:
-        if not journal.latest or journal.latest["round_no"] < round_no:
-            journal.commit(_learn(journal, model, chunk, round_no))
 
-    return start_rounds(points, model.dimension, path, take, every)
+def finish_learning(spark: SparkSession, model: Centroids, path: str) -> None:
+    """Learn from the points that a stopped `learn_from_stream` still holds back, as if their round had ended."""
+    Inbox(spark, path).flush(partial(_learn, Journal(spark, path), model))
 
 
 def published_models(spark: SparkSession, path: str) -> DataFrame:
-    """(round_no, cluster_id, centroid, n points so far) as each chunk left the model."""
-    return GrowingTable(Journal(spark, path), "models", _PUBLISHED_SCHEMA).read()
+    """(round_no, cluster_id, centroid, n points so far) as each round, with any late points, left the model."""
+    models = Journal(spark, path).table("models", _PUBLISHED_SCHEMA).groupBy("round_no", "cluster_id")
+    return models.agg(F.max_by("centroid", "step").alias("centroid"), F.max("n").alias("n"))
 
 
-def _learn(journal: Journal, initial: Centroids, chunk: DataFrame, round_no: int) -> dict:
+def _learn(journal: Journal, initial: Centroids, chunk: Chunk) -> None:
+    if journal.latest and journal.latest["delivery"] >= chunk.number:
+        return
     dimension = initial.dimension
     received = Summaries(initial.ids, np.zeros((len(initial), 2 * dimension + 1)))
     if journal.latest:
         received = Summaries.from_rows(journal.latest["received"], dimension)
-    assigned = nearest_centroid(chunk, _centres(initial, received))
+    assigned = nearest_centroid(chunk.points, _centres(initial, received))
     received += Summaries.from_frame(summarize(assigned, dimension), dimension)
-    models, centres = GrowingTable(journal, "models", _PUBLISHED_SCHEMA), _centres(initial, received).centres
-    models.add_rows(zip(repeat(round_no), initial.ids.tolist(), centres.tolist(), received.counts.tolist()))
-    return {"round_no": round_no, "received": received.to_rows(), "models": models.contents}
+    model = _centres(initial, received).to_frame(journal.spark, n=received.counts).coalesce(1)
+    part = journal.write("models", model.withColumn("round_no", F.lit(chunk.round_no)))
+    journal.commit({"received": received.to_rows(), "appended": [part]}, chunk.number, chunk.round_no)
 
 
 def _centres(initial: Centroids, received: Summaries) -> Centroids:

@@ -1,7 +1,7 @@
-"""Holding back the rows of a stream until their round is complete, however many micro-batches it spans."""
+"""Holding back the rows of a stream until their round is complete, and finding a chunk for those that miss it."""
 
-import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,70 +12,131 @@ from pointfold.operators.points import as_points
 from pointfold.sources.journal import Journal
 from pointfold.streaming.runner import start
 
-logger = logging.getLogger(__name__)
-
-_POINT_SCHEMA = "point_id long, features array<double>"
+_POINT_SCHEMA = "point_id long, features array<double>, round_no int"
+_LATE_SCHEMA = "point_id long, round_no int, closed_up_to int"
 _MARKER = "end"
+_NO_ROUND = -(2**63)
+
+
+class Chunk(NamedTuple):
+    """The `number`-th set of points that a stream hands over. Late points may follow under the same `round_no`."""
+
+    points: DataFrame
+    round_no: int
+    number: int
 
 
 def end_marker(spark: SparkSession, round_no: int) -> DataFrame:
     """The row that tells a stream that all points up to this round have been sent: it has no id and no vector."""
-    return small_frame(spark, [(None, None, round_no)], f"{_POINT_SCHEMA}, round_no int")
+    return small_frame(spark, [(None, None, round_no)], _POINT_SCHEMA)
 
 
 def start_rounds(
-    points: DataFrame, dimension: int, path: str, take: Callable[[DataFrame, int], None], every: str | None
+    points: DataFrame, dimension: int, path: str, take: Callable[[Chunk], None], every: str | None
 ) -> StreamingQuery:
     """Start a stream of (point_id, round_no, features) that hands each complete round to `take`, in order.
 
-    A round is complete once a point of a later round or its `end_marker` has arrived. Until then
-    its points wait below `path`. Points that come after their round was handed over are not lost,
-    but go with the next round. Broken vectors and points without a round are skipped. After a
-    failure the last rounds may be handed over again, with the same points.
+    A round is complete once a point of a later round or its `end_marker` has arrived. Until then its
+    points wait in the `Inbox` below `path`. Points that come after that are listed as `late_points`
+    and still handed over. Broken vectors and points without a round are skipped.
     """
-    inbox = _Inbox(Journal(points.sparkSession, f"{path}/inbox"))
+    inbox = Inbox(points.sparkSession, path)
     is_marker = F.expr("point_id IS NULL AND features IS NULL")
     rows = as_points(points.withColumn("is_marker", is_marker), dimension, on_invalid="null")
     rows = rows.where("round_no IS NOT NULL AND (is_marker OR point_id IS NOT NULL AND features IS NOT NULL)")
-    pile = F.expr(f"concat(IF(is_marker, '{_MARKER}', ''), round_no) AS pile")
 
     def process(batch: DataFrame, number: int) -> None:
-        inbox.receive(batch, number)
-        inbox.hand_over(take)
+        inbox.advance(number, lambda: inbox.receive(batch, number), take)
+
+    return start(rows.select("point_id", "features", "round_no"), path, process, every)
 
-    return start(rows.select("point_id", "features", pile), path, process, every)
 
+def late_points(spark: SparkSession, path: str) -> DataFrame:
+    """(point_id, round_no, closed_up_to) for each point that came when its round was already closed."""
+    return Inbox(spark, path).table("late", _LATE_SCHEMA)
 
-class _Inbox:
-    """`waiting` lists rounds with their parts. Rounds up to `complete` may go, and those up to `taken` have gone."""
 
-    def __init__(self, journal: Journal) -> None:
-        self._journal = journal
+def arrival_report(spark: SparkSession, path: str) -> DataFrame:
+    """Per `round_no` that has any: how many of its points came late, and how many are still waiting."""
+    late = late_points(spark, path).selectExpr("round_no", "true AS is_late")
+    rows = late.union(Inbox(spark, path).waiting().selectExpr("round_no", "false")).groupBy("round_no")
+    return rows.agg(F.expr("count_if(is_late) AS n_late"), F.expr("count_if(NOT is_late) AS n_waiting"))
+
+
+class Inbox:
+    """The points that the stream at `path` has received but not handed over.
+
+    A late point goes with the open round. If none is open, late points are a further chunk of the
+    round that went last. So a point waits only while the sender has yet to end a round. After a
+    failure the last chunk may be handed over again, with the same points and number.
+    """
 
-    def receive(self, batch: DataFrame, number: int) -> None:
-        if self._journal.items_done(number):
-            return
-        state = self._journal.latest or {"waiting": [], "complete": -(2**63), "taken": -(2**63)}
-        waiting, complete = list(state["waiting"]), state["complete"]
-        for pile, part in self._journal.write_split("points", batch, "pile").items():
-            round_no, is_marker = int(pile.removeprefix(_MARKER)), pile.startswith(_MARKER)
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._journal = Journal(spark, f"{path}/inbox")
+
+    @property
+    def notes(self) -> dict:
+        """What the receiver saved with the last micro-batch."""
+        return self._state["notes"]
+
+    def advance(self, number: int, receive: Callable[[], None], take: Callable[[Chunk], None]) -> None:
+        """Finish what a failure interrupted. Then, unless the micro-batch is a replay, receive it and hand over."""
+        self._hand_over(take)
+        if not self._journal.items_done(number):
+            receive()
+            self._hand_over(take)
+
+    def receive(
+        self, batch: DataFrame, number: int, tables: Mapping[str, DataFrame] | None = None, notes: dict | None = None
+    ) -> None:
+        """Store a micro-batch of points and end markers, in one step with further rows for `tables` and `notes`."""
+        state, tables = self._state, dict(tables or {})
+        pile = F.expr(f"concat(IF(point_id IS NULL, '{_MARKER}', ''), round_no) AS pile")
+        rows = batch.select("point_id", "features", F.col("round_no").cast("int"), pile)
+        arrived, complete = [], state["complete"]
+        for name, part in self._journal.write_split("points", rows, "pile").items():
+            round_no, is_marker = int(name.removeprefix(_MARKER)), name.startswith(_MARKER)
             complete = max(complete, round_no if is_marker else round_no - 1)
-            if not is_marker:
-                waiting.append((round_no, part))
-                if round_no <= state["taken"]:
-                    logger.warning("Points of round %d came late and will go with the next round", round_no)
-        self._journal.commit({**state, "waiting": waiting, "complete": complete}, number)
-
-    def hand_over(self, take: Callable[[DataFrame, int], None]) -> None:
-        state = self._journal.latest
-        waiting = state["waiting"]
-        ready = sorted({round_no for round_no, _ in waiting if state["taken"] < round_no <= state["complete"]})
-        for round_no in ready:
-            take(self._journal.read([part for own, part in waiting if own <= round_no], _POINT_SCHEMA), round_no)
-            waiting = [(own, part) for own, part in waiting if own > round_no]
-        if ready:
-            self._journal.commit({**state, "waiting": waiting, "taken": ready[-1]}, state["delivery"])
-            self._journal.discard(_batches(state["waiting"]) - _batches(waiting))
+            arrived += [] if is_marker else [(round_no, part)]
+        if late := [part for round_no, part in arrived if round_no <= state["complete"]]:
+            listed = self._journal.read(late, _POINT_SCHEMA).drop("features")
+            tables["late"] = listed.withColumn("closed_up_to", F.lit(state["complete"]))
+        appended = [self._journal.write(name, frame) for name, frame in tables.items()]
+        changes = {"waiting": state["waiting"] + arrived, "complete": complete, "notes": notes or {}}
+        self._journal.commit({**state, **changes, "appended": appended}, number)
+
+    def flush(self, take: Callable[[Chunk], None]) -> None:
+        """End the open round and hand everything over. The stream must not be running, but may be started again."""
+        if waiting := self._state["waiting"]:
+            self._amend(complete=max(self._state["complete"], *(own for own, _ in waiting)))
+            self._hand_over(take)
+
+    def waiting(self) -> DataFrame:
+        """The (point_id, features, round_no) that have not been handed over."""
+        return self._journal.read([part for _, part in self._state["waiting"]], _POINT_SCHEMA)
+
+    def table(self, name: str, schema: str) -> DataFrame:
+        return self._journal.table(name, schema)
+
+    @property
+    def _state(self) -> dict:
+        """`waiting` lists rounds with their parts. Rounds up to `complete` may go, and those up to `taken` have."""
+        empty = {"waiting": [], "complete": _NO_ROUND, "taken": _NO_ROUND, "chunks": 0, "notes": {}}
+        return self._journal.latest or empty
+
+    def _hand_over(self, take: Callable[[Chunk], None]) -> None:
+        while waiting := (state := self._state)["waiting"]:
+            round_no = min((own for own, _ in waiting if own > state["taken"]), default=state["taken"])
+            if round_no > state["complete"]:
+                return
+            points = self._journal.read([part for own, part in waiting if own <= round_no], _POINT_SCHEMA)
+            take(Chunk(points.drop("round_no"), round_no, state["chunks"] + 1))
+            rest = [(own, part) for own, part in waiting if own > round_no]
+            self._amend(waiting=rest, taken=round_no, chunks=state["chunks"] + 1)
+            self._journal.discard(_batches(waiting) - _batches(rest))
+
+    def _amend(self, **changes: object) -> None:
+        self._journal.commit({**self._state, **changes, "appended": []}, self._state["delivery"])
 
 
 def _batches(waiting: list[tuple[int, str]]) -> set[str]:

@@ -3,6 +3,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from pointfold.session import build_session
 from pointfold.sources.journal import Journal
@@ -85,3 +86,16 @@ def fail_commit(monkeypatch):
         monkeypatch.setattr(Journal, "commit", failing)
 
     return arm
+
+
+@pytest.fixture
+def crash_and_restart(fail_commit):
+    """Run a stream until its n-th commit fails, and then again to its end."""
+
+    def run(start, at_commit=1):
+        fail_commit(at_commit)
+        with pytest.raises(StreamingQueryException, match="made-up failure"):
+            start().awaitTermination()
+        start().awaitTermination()
+
+    return run

@@ -6,7 +6,6 @@ import pytest
 from pointfold.bounded import small_frame
 from pointfold.plans.merges import upsert_points
 from pointfold.queries import incremental, labels, preparation
-from pointfold.sources import growing_table, keyed_table
 from pointfold.sources.journal import Journal
 from pointfold.sources.keyed_table import KeyedTable
 from pointfold.storage import scratch_path, scratch_root, temporary_path
@@ -44,15 +43,19 @@ def test_journal_is_reopened_at_its_last_record(spark, tmp_path):
         assert Journal(spark, tmp_path).latest["version"] == number
 
 
-def test_growing_table_keeps_every_row_in_few_parts(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(growing_table, "FAN_IN", 2)
-    for number in range(15):
+def test_a_table_holds_just_the_attempts_that_were_committed(spark, tmp_path):
+    for number in range(1, 6):
         journal = Journal(spark, tmp_path)
-        table = growing_table.GrowingTable(journal, "labels", LABELS)
-        table.add_rows([(number, None)])
-        journal.commit({"labels": table.contents})
-    assert_rows(table.read(), [(number, None) for number in range(15)])
-    assert [len(level) for level in table.contents["levels"]] == [1, 1, 1]
+        journal.write("labels", small_frame(spark, [(number, -1)], LABELS))
+        parts = [journal.write("labels", small_frame(spark, [(number, None)], LABELS))] if number != 3 else []
+        journal.commit({"appended": parts})
+    journal.write("labels", small_frame(spark, [(6, -1)], LABELS))
+    assert_rows(journal.table("labels", f"{LABELS}, step long"), [(number, None, number) for number in (1, 2, 4, 5)])
+    assert journal.table("others", LABELS).isEmpty()
+
+    between = Journal(spark, tmp_path, version=4).table("labels", LABELS, after=1)
+    assert_rows(between, [(2, None), (4, None)])
+    assert sorted(Path(file).parts[-3] for file in between.inputFiles()) == ["step=2", "step=4"]
 
 
 def test_journal_refuses_input_that_starts_over(spark, tmp_path):
@@ -75,16 +78,15 @@ def test_latest_upsert_wins_before_and_after_a_rewrite(spark, tmp_path, rewrite_
     for rows in ([(1, 1), (2, 1), (3, 1)], [(2, 2), (4, 2)], [], [(2, None), (3, 4)]):
         table.upsert(small_frame(spark, rows, LABELS))
     assert_rows(KeyedTable(spark, tmp_path).read(), [(1, 1), (2, None), (3, 4), (4, 2)])
-    assert len(list((tmp_path / "rows").iterdir())) == versions_on_disk
+    assert len(list(tmp_path.glob("rows/step=*/attempt=*"))) == versions_on_disk
 
 
-def test_many_small_upserts_are_joined(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed_table, "MAX_WAITING_PARTS", 2)
-    table = KeyedTable(spark, tmp_path, rewrite_fraction=100)
+def test_many_small_upserts_leave_the_stored_rows_alone(spark, tmp_path):
     for number in range(5):
+        table = KeyedTable(spark, tmp_path, rewrite_fraction=100)
         table.upsert(small_frame(spark, [(number, number), (-1, number)], LABELS))
     assert_rows(table.read(), [(-1, 4), *((number, number) for number in range(5))])
-    assert len(Journal(spark, tmp_path).latest["upserts"]) == 2
+    assert spark.read.parquet(f"{tmp_path}/rows").count() + spark.read.parquet(f"{tmp_path}/upserts").count() == 10
 
 
 @pytest.mark.parametrize("job", [preparation.points_upsert, incremental.pool_append, incremental.cluster_stats_update])

@@ -6,14 +6,12 @@ from datetime import datetime
 
 import numpy as np
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from pointfold.models import DEFAULT_GATE, Gate, Tiers
 from pointfold.operators.compaction import Compaction, compact
 from pointfold.operators.incremental import Settings
 from pointfold.plans.incremental_run import IncrementalRun
 from pointfold.queries.incremental import SETTINGS, saved_run
-from pointfold.sources import growing_table
 from pointfold.sources.keyed_table import KeyedTable
 from pointfold.sources.report_csv import REPORT_COLUMNS
 from pointfold.sources.tables import SCHEMAS, Tables
@@ -32,17 +30,6 @@ def tables(spark, folders):
     return Tables(spark, folders["awkward"])
 
 
-@pytest.fixture
-def crash_and_restart(fail_commit):
-    def run(start, at_commit=1):
-        fail_commit(at_commit)
-        with pytest.raises(StreamingQueryException, match="made-up failure"):
-            start().awaitTermination()
-        start().awaitTermination()
-
-    return run
-
-
 @pytest.fixture
 def feed(spark, tables, tmp_path, crash_and_restart):
     """Deliver a table to the stream that `start` makes of it."""
@@ -135,8 +122,8 @@ def test_rounds_stay_whole_across_micro_batches_and_a_restart(spark, tables, tmp
 def test_points_that_miss_their_round_go_with_the_next(spark, tmp_path):
     taken = []
 
-    def take(chunk, round_no):
-        taken.append((round_no, sorted(row.point_id for row in chunk.collect())))
+    def take(chunk):
+        taken.append((chunk.round_no, sorted(row.point_id for row in chunk.points.collect())))
 
     (tmp_path / "inbox").mkdir()
     stream = spark.readStream.schema(SCHEMAS["points"]).parquet(f"{tmp_path}/inbox")
@@ -166,9 +153,8 @@ def test_compaction_merges_joins_promotes_and_archives_what_the_gate_rejects():
 
 @pytest.mark.parametrize(("max_main", "alpha", "must_archive"), [(7, 2.0, False), (2, 0.7, True)])
 def test_compacted_stream_stays_bounded_and_labels_agree_with_summaries(
-    spark, tables, tmp_path, feed, monkeypatch, max_main, alpha, must_archive
+    spark, tables, tmp_path, feed, max_main, alpha, must_archive
 ):
-    monkeypatch.setattr(growing_table, "FAN_IN", 2)
     limits = Compaction(max_main_clusters=max_main, max_side_clusters=2, patience=1)
     settings, state = Settings(2, 9, retained_per_cluster=2, retained_fraction=0, gate=Gate(alpha)), tmp_path / "state"
     feed("points", lambda stream: cluster_chunk_stream(stream, IncrementalRun(spark, state, settings, limits)))
