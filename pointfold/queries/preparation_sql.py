@@ -78,3 +78,24 @@ repaired AS (
 )
 SELECT * FROM (SELECT point_id FROM points) LEFT JOIN repaired USING (point_id)
 """
+
+# Each usable update with its weekly round, that round's Monday, and whether it came late.
+WEEKLY_ROUNDS = f"""
+clocked AS (
+    SELECT *, date_trunc('week', measured_at)::DATE AS week,
+           max(week) OVER (ORDER BY update_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS clock
+    FROM (SELECT DISTINCT * FROM point_updates WHERE point_id IS NOT NULL AND {is_valid("features")})
+),
+weekly_rounds AS (
+    SELECT *, (1 + count(*) FILTER (week > clock) OVER (ORDER BY update_id))::INT AS round_id,
+           greatest(week, clock) AS period, week IS NULL OR coalesce(week < clock, false) AS is_late
+    FROM clocked
+)"""
+
+FEED_LATENESS = f"""
+WITH {WEEKLY_ROUNDS}
+SELECT round_id, max(period) AS period, count(*) AS n_updates, count(*) FILTER (is_late) AS n_late,
+       count(*) FILTER (week IS NULL) AS n_undated,
+       max(period - measured_at::DATE) FILTER (is_late)::INT AS max_days_late
+FROM weekly_rounds GROUP BY round_id
+"""

@@ -110,7 +110,7 @@ class Incremental:
     def add(self, round_id, chunk):
         """Process a chunk. Points are known by (id, round_id) from here on."""
         chunk = {(id_, round_id): vector for id_, vector in chunk.items()}
-        if self.places:
+        if self.places or self.main:
             for piece in [{key: vector} for key, vector in chunk.items()] if self.one_by_one else [chunk]:
                 self.route(piece)
             seen = len(self.loose) + self.size(self.main) + self.size(self.side)

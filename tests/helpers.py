@@ -2,6 +2,7 @@
 
 import math
 from collections import defaultdict
+from datetime import timedelta
 
 import duckdb
 import numpy as np
@@ -80,6 +81,23 @@ def run_on_chunks(k, chunks, one_by_one=False):
     return run
 
 
+def weekly_labels(folder, updates=None):
+    """(update_id, point_id, round_id, is_late, tier, cluster_id), taking the updates one by one."""
+    saved, chunks, arrivals, clock, round_id = read_saved_run(folder), defaultdict(dict), {}, None, 1
+    distinct = {row[0]: row for row in (read_rows(folder, "point_updates") if updates is None else updates)}
+    for update_id, point_id, at, vector in map(distinct.get, sorted(distinct)):
+        if point_id is not None and is_valid(vector):
+            week = at and at.date() - timedelta(at.weekday())
+            if week and (clock is None or week > clock):
+                clock, round_id = week, round_id + (clock is not None)
+            chunks[round_id][update_id] = np.array(vector)
+            arrivals[update_id] = (update_id, point_id, round_id, week is None or week < clock)
+    run = brute_force.Incremental(k=6, main=saved.main, side=saved.side)
+    for round_id, chunk in chunks.items():
+        run.add(round_id, chunk)
+    return [(*arrivals[id_], tier, label) for _, id_, tier, _, label in run.labels()]
+
+
 def summaries_of(*clusters):
     """Summaries, numbered from 0, of clusters that are given as lists of vectors."""
     totals = [[len(cluster), *brute_force.summary(cluster)[1:].ravel()] for cluster in clusters]
