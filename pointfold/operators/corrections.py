@@ -8,33 +8,29 @@ from pointfold.bounded import collect_bounded
 from pointfold.models import DEFAULT_GATE, OUTLIER, Gate, Summaries
 from pointfold.operators.scoring import match_summary
 from pointfold.operators.statistics import summarize
-from pointfold.operators.updates import newest_updates
-from pointfold.storage import materialize, temporary_path, write_and_read
+from pointfold.storage import materialize
 
 
 def correct_clusters(
-    members: DataFrame, updates: DataFrame, dimension: int, gate: Gate = DEFAULT_GATE
+    members: DataFrame, newest: DataFrame, dimension: int, gate: Gate = DEFAULT_GATE
 ) -> tuple[DataFrame, DataFrame]:
-    """Take each updated id out of its cluster, and let its newest vector join the one that accepts it.
+    """Take each updated id out of its cluster, and let its one vector in `newest` join the one that accepts it.
 
     Vectors are matched against the clusters as they were. Returns (cluster_id, n, sums, sumsqs,
     n_removed, n_added) for each of those, and (point_id, cluster_id) for the updated ids, with -1
     where none accepts. Members that stay are summed apart from those that leave, so a far vector
     leaves no rounding residue behind.
     """
-    spark = members.sparkSession
-    with temporary_path(spark, "updates") as path:
-        newest = write_and_read(newest_updates(updates).select("point_id", "features"), path)
-        marked = members.join(newest.selectExpr("point_id", "true AS leaves"), "point_id", "left")
-        halves = summarize(marked, dimension, ["cluster_id", "leaves"])
-        rows = collect_bounded(halves, 2 * dimension + 1, "the cluster summaries")
-        staying = Summaries.from_rows([row for row in rows if not row.leaves], dimension)
-        leaving = Summaries.from_rows([row for row in rows if row.leaves], dimension)
-        before = staying + leaving
-        matched = materialize(match_summary(newest, before, gate).drop("distance"), "corrections")
+    marked = members.join(newest.selectExpr("point_id", "true AS leaves"), "point_id", "left")
+    halves = summarize(marked, dimension, ["cluster_id", "leaves"])
+    rows = collect_bounded(halves, 2 * dimension + 1, "the cluster summaries")
+    staying = Summaries.from_rows([row for row in rows if not row.leaves], dimension)
+    leaving = Summaries.from_rows([row for row in rows if row.leaves], dimension)
+    before = staying + leaving
+    matched = materialize(match_summary(newest, before, gate).select("point_id", "features", "cluster_id"), "matches")
     joining = Summaries.from_frame(summarize(matched.where(F.col("cluster_id") != OUTLIER), dimension), dimension)
     nothing = Summaries(before.ids, np.zeros_like(before.totals))
     table = (nothing + staying + joining).to_table()
     for name, moved in (("n_removed", leaving), ("n_added", joining)):
         table = table.append_column(name, [(nothing + moved).counts])
-    return spark.createDataFrame(table), matched.drop("features")
+    return members.sparkSession.createDataFrame(table), matched.drop("features")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pointfold.operators import classes, quality
 from pointfold.operators.corrections import correct_clusters
 from pointfold.operators.statistics import by_dimension, centroids, moments, summarize
-from pointfold.operators.updates import usable_updates
+from pointfold.operators.updates import RECENCY, newest_updates, usable_updates
 from pointfold.sources.keyed_table import KeyedTable
 from pointfold.sources.tables import DIMENSION, Tables
 from pointfold.storage import Outputs
@@ -29,10 +29,14 @@ def cluster_moments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cluster_corrections(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Move re-measured points between the clusters; write the summaries and merge their labels into a stored copy."""
+    """Move re-measured points between the clusters; write the summaries and merge their labels into a stored copy.
+
+    Both come from a stored table of each id's newest update, so successive feeds act as one.
+    """
     tables, outputs = Tables(spark, tables_dir), Outputs(spark, output_dir)
-    updates = usable_updates(tables["point_updates"], DIMENSION)
-    summaries, labels = correct_clusters(tables.members(), updates, DIMENSION)
+    applied = KeyedTable(spark, outputs.path("updates"), recency=RECENCY)
+    applied.upsert(newest_updates(usable_updates(tables["point_updates"], DIMENSION)))
+    summaries, labels = correct_clusters(tables.members(), applied.read(), DIMENSION)
     KeyedTable(spark, outputs.path("assignments")).create_if_absent(tables["assignments"]).upsert(labels)
     per_coordinate = by_dimension(outputs.write("summaries", summaries), sum_x="sums", sum_sq="sumsqs")
     return per_coordinate.select("cluster_id", "dim", "n_removed", "n_added", "n", "sum_x", "sum_sq")

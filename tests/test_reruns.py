@@ -1,5 +1,6 @@
 """A job that is run again in its folder takes in what is new, or says why it cannot."""
 
+from collections import Counter
 from itertools import permutations
 
 import pytest
@@ -104,6 +105,20 @@ def test_corrections_are_stored_and_a_second_run_changes_nothing(spark, folders,
     assert_rows(KeyedTable(spark, tmp_path / "assignments").read(), expected.items())
 
 
+def test_two_feeds_of_corrections_act_as_one_and_labels_agree_with_summaries(spark, folders, tmp_path):
+    tables = made_up.awkward_tables()
+    for odd in (1, 0):
+        feed = [row for row in tables["point_updates"] if row[0] % 2 == odd]
+        folder = made_up.write_tables(tmp_path, tables | {"point_updates": feed})
+        summaries = clusters.cluster_corrections(spark, folder, tmp_path / "out").collect()
+    assert_rows(summaries, clusters.cluster_corrections(spark, folders["awkward"], tmp_path / "whole"))
+    stored = KeyedTable(spark, tmp_path / "out" / "assignments").read().collect()
+    assert_rows(stored, KeyedTable(spark, tmp_path / "whole" / "assignments").read())
+    measured = read_points(folder).keys() | {row[1] for row in tables["point_updates"]}
+    sizes = Counter(label for id_, label in stored if id_ in measured)
+    assert all(row.n == sizes[row.cluster_id] for row in summaries)
+
+
 def test_a_partitioned_output_is_replaced(spark, folders, tmp_path):
     first = labels.member_lookup(spark, folders["awkward"], tmp_path).collect()
     assert_rows(labels.member_lookup(spark, folders["awkward"], tmp_path), first)
