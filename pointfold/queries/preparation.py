@@ -1,13 +1,17 @@
-"""Checking, cleaning, merging and sampling points."""
+"""Checking, cleaning, merging, reducing and sampling points."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pointfold.functions.vectors import constant_array
 from pointfold.operators.imputation import impute, is_repairable
 from pointfold.operators.lines import last_lines, parse_lines, rejected_lines, repeated_ids, visible_files
-from pointfold.operators.points import flag_sample, profile, random_point, split_sample
-from pointfold.operators.updates import usable_updates
+from pointfold.operators.periods import assign_rounds, lateness_report
+from pointfold.operators.points import as_points, flag_sample, profile, random_point, split_sample
+from pointfold.operators.projection import fit_axes, project
+from pointfold.operators.statistics import by_dimension
+from pointfold.operators.updates import distinct_updates, usable_updates
 from pointfold.plans.merges import upsert_points
-from pointfold.sources.tables import DIMENSION, Tables
+from pointfold.sources.tables import DIMENSION, WIDE_DIMENSION, Tables
 from pointfold.storage import Outputs, materialize
 
 SAMPLE_FRACTION = 0.1
@@ -52,6 +56,23 @@ def points_impute(spark: SparkSession, tables_dir: str, output_dir: str | None =
     return repaired.drop("source_id", "round_no").unionByName(unusable, allowMissingColumns=True)
 
 
+def feed_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per weekly round of the feed: how many measurements came late or undated, and the longest delay."""
+    updates = usable_updates(Tables(spark, tables_dir)["point_updates"], DIMENSION)
+    assigned, _ = assign_rounds(updates.select("update_id", "measured_at"))
+    return lateness_report(distinct_updates(assigned))
+
+
+def wide_points_reduce(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Reduce the long vectors to their nine principal coordinates; write those and the axes, for later vectors."""
+    points, outputs = as_points(Tables(spark, tables_dir)["wide_points"], WIDE_DIMENSION), Outputs(spark, output_dir)
+    model = fit_axes(points, WIDE_DIMENSION, DIMENSION)
+    outputs.write("axes", model.to_frame(spark))
+    reduced = outputs.write("points", project(points, model))
+    with_shares = reduced.withColumn("shares", constant_array(model.variance_shares.tolist(), "double"))
+    return by_dimension(with_shares, value="features", variance_share="shares")
+
+
 def sample_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each point falls in a repeatable random tenth."""
     return flag_sample(Tables(spark, tables_dir).points(), SAMPLE_FRACTION).select("point_id", "sampled")
