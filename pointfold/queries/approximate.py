@@ -5,11 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pointfold.operators.codebook import learn_codebook, nearby_centroid
 from pointfold.operators.coreset import refit_on_coreset
+from pointfold.operators.neighbours import NeighbourIndex
+from pointfold.operators.points import as_points
 from pointfold.operators.quality import distance_quantiles
 from pointfold.operators.reduction import spread_seeds
 from pointfold.operators.scoring import coverage, nearest_centroid
 from pointfold.operators.silhouette import silhouettes
 from pointfold.operators.statistics import by_dimension
+from pointfold.operators.updates import distinct_updates
 from pointfold.sources.model_store import model_frame
 from pointfold.sources.tables import DIMENSION, Tables
 from pointfold.storage import Outputs
@@ -53,3 +56,12 @@ def approx_distance_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame
 def approx_silhouette(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The estimated mean silhouette of each cluster of the stored labelling."""
     return silhouettes(Tables(spark, tables_dir).members(), DIMENSION)
+
+
+def approx_neighbour_search(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the points as a search index, and from it the ten most similar points to every measurement."""
+    tables, outputs = Tables(spark, tables_dir), Outputs(spark, output_dir)
+    index = NeighbourIndex.build(tables.points(), DIMENSION, outputs.path("index"))
+    updates = distinct_updates(as_points(tables["point_updates"], DIMENSION).select("update_id", "features"))
+    neighbours = index.search(updates.withColumnRenamed("update_id", "request_id"), count=10)
+    return outputs.write("neighbours", neighbours.withColumnRenamed("request_id", "update_id"))
