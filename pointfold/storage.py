@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from datetime import UTC, datetime
 from typing import Self
 
@@ -18,6 +19,7 @@ logger = logging.getLogger(__name__)
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _scratch_roots: dict[tuple[str, str | None], str] = {}
+_scratch_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 class Location:
@@ -151,8 +153,19 @@ def replacing(spark: SparkSession, path: str) -> Iterator[str]:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A new path in the cluster's shared folder. Its contents last until the application ends."""
-    return f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """A new path in the cluster's shared folder. Its contents last until the application or `scratch_scope` ends."""
+    return f"{_scratch_scope.get() or scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession, purpose: str) -> Iterator[None]:
+    """Remove the scratch tables that this thread makes within the `with` as soon as it ends."""
+    with temporary_path(spark, purpose) as folder:
+        outer = _scratch_scope.set(folder)
+        try:
+            yield
+        finally:
+            _scratch_scope.reset(outer)
 
 
 @contextmanager

@@ -8,7 +8,7 @@ from pointfold.plans.merges import upsert_points
 from pointfold.queries import incremental, labels, preparation
 from pointfold.sources.journal import Journal
 from pointfold.sources.keyed_table import KeyedTable
-from pointfold.storage import scratch_path, scratch_root, temporary_path
+from pointfold.storage import materialize, scratch_path, scratch_root, scratch_scope, temporary_path
 from tests.helpers import assert_rows, point_frame, read_rows
 
 LABELS = "point_id long, cluster_id long"
@@ -21,6 +21,13 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert not Path(path).exists()
 
 
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    before, outside = materialize(spark.range(2), "before"), set(Path(scratch_root(spark)).iterdir())
+    with scratch_scope(spark, "stage"):
+        assert materialize(before, "within").count() == 2
+    assert set(Path(scratch_root(spark)).iterdir()) == outside and materialize(before, "after").count() == 2
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(applicationId="made-up", master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match=r"spark\.checkpoint\.dir"):
