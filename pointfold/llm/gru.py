@@ -11,6 +11,9 @@ PADDING = 256
 UPDATE, RESET, CANDIDATE = range(3)
 # The step of a slice that runs through a sequence forwards, and backwards.
 DIRECTIONS = (1, -1)
+# Every byte opens the update gate at least this far, so no unit can freeze at what it read long ago.
+MIN_UPDATE = 1 / 16
+_LEAST_UPDATES = np.append(np.full(PADDING, MIN_UPDATE), 0).astype(np.float32)
 
 
 class _Step(NamedTuple):
@@ -45,16 +48,26 @@ class ByteNetwork(NamedTuple):
         return cls(*(weights.astype(np.float32) for weights in (inputs, recurrent, readout, np.zeros((classes, 1)))))
 
     def probabilities(self, symbols: np.ndarray) -> np.ndarray:
-        """An array of time by class by batch."""
-        logits = np.tile(self.bias, (len(symbols), 1, symbols.shape[1]))
+        """An array of time by class by batch, for sequences that are whole."""
+        return self.read(symbols, self.blank_states(symbols.shape[1]))[0]
+
+    def read(self, symbols: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """`probabilities` for stretches that each direction enters in given `states`, and the states it leaves in."""
+        logits, reached = np.tile(self.bias, (len(symbols), 1, symbols.shape[1])), list(states)
         for side, order in enumerate(DIRECTIONS):
-            for logit, step in zip(logits[::order], self._steps(side, symbols[::order])):
+            for logit, step in zip(logits[::order], self._steps(side, symbols[::order], states[side])):
                 logit += self.readout[side] @ step.state.T
-        return _softmax(logits)
+                reached[side] = step.state
+        return _softmax(logits), np.stack(reached)
+
+    def blank_states(self, count: int) -> np.ndarray:
+        """The states, by direction, at the ends of so many sequences."""
+        return np.zeros((len(DIRECTIONS), count, self.inputs.shape[-1]), dtype=self.inputs.dtype)
 
     def gradients(self, symbols: np.ndarray, classes: np.ndarray) -> Self:
         """The gradient of the mean cross-entropy, if all of a sequence's bytes have that sequence's class."""
-        traces = [list(self._steps(side, symbols[::order])) for side, order in enumerate(DIRECTIONS)]
+        blank = self.blank_states(len(classes))
+        traces = [list(self._steps(side, symbols[::order], blank[side])) for side, order in enumerate(DIRECTIONS)]
         states = np.array([[step.state for step in trace[::order]] for trace, order in zip(traces, DIRECTIONS)])
         errors = _softmax((self.readout[:, None] @ states.swapaxes(2, 3)).sum(axis=0) + self.bias)
         errors[:, classes, np.arange(len(classes))] -= 1
@@ -76,13 +89,14 @@ class ByteNetwork(NamedTuple):
             norm = np.sqrt(sum(np.square(gradient).sum() for gradient in gradients))
             optimiser.step([gradient / max(norm, 1) for gradient in gradients])
 
-    def _steps(self, side: int, symbols: np.ndarray) -> Iterator[_Step]:
-        state = np.zeros((symbols.shape[1], self.inputs.shape[-1]), dtype=self.inputs.dtype)
+    def _steps(self, side: int, symbols: np.ndarray, state: np.ndarray) -> Iterator[_Step]:
+        least_updates = _LEAST_UPDATES[:, None].repeat(state.shape[1], axis=1)
         for column in symbols:
             fed, remembered = self.inputs[side].take(column, axis=1), state @ self.recurrent[side]
             gates, candidate = fed[:CANDIDATE], fed[CANDIDATE]
             gates += remembered[:CANDIDATE]
             gates.clip(0, 1, out=gates)
+            np.maximum(gates[UPDATE], least_updates.take(column, axis=0), out=gates[UPDATE])
             candidate += gates[RESET] * remembered[CANDIDATE]
             candidate /= 1 + np.abs(candidate)
             before, state = state, state + gates[UPDATE] * (candidate - state)
@@ -97,7 +111,7 @@ class ByteNetwork(NamedTuple):
             error = own_error + carried
             to_candidate = error * step.gates[UPDATE] * (1 - np.abs(step.candidate)) ** 2
             to_gates = np.stack([error * (step.candidate - step.before), to_candidate * step.memory])
-            to_gates *= (step.gates > 0) & (step.gates < 1)
+            to_gates *= (step.gates > [[[MIN_UPDATE]], [[0]]]) & (step.gates < 1)
             to_remembered = np.stack([*to_gates, to_candidate * step.gates[RESET]])
             fed_errors.append(np.stack([*to_gates, to_candidate], axis=1))
             recurrent += step.before.T @ to_remembered

@@ -10,16 +10,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pointfold.bounded import check_model_size, collect_bounded, small_frame
+from pointfold.functions.kernels import sums_by_label
 from pointfold.llm.batches import add_text_columns, run_starts
 from pointfold.llm.documents import uniform, whole_text
 from pointfold.llm.gru import PADDING, ByteNetwork
 
 UNDETERMINED = "und"
-# Texts are read in consecutive windows, which keeps memory flat and lets many windows advance together.
-WINDOW_BYTES = 128
-WINDOWS_AT_ONCE = 2048
-EXCERPT_CHARS = 512
-TRAINING_BYTES = 48
+# Texts are read in windows, many at a time, which hand their states on. That keeps memory flat.
+WINDOW_BYTES = 512
+TEXT_BYTES_AT_ONCE = 8 << 20
+PROBABILITIES_AT_ONCE = 1 << 22
+# States that differ by no more than this are equal up to rounding.
+STATE_TOLERANCE = 1e-6
+# States that have not settled after so many sweeps carry far, so from then on a window waits for its neighbour.
+EAGER_SWEEPS = 4
+CUTS_PER_TEXT = 4
 TRAINING_BATCH = 128
 UPPER_CASE_SHARE = 0.1
 
@@ -34,30 +39,31 @@ class LanguageModel(NamedTuple):
 
 
 def fit_language_model(
-    documents: DataFrame, max_per_language: int = 2000, hidden: int = 8, steps: int = 300, seed: int = 42
+    documents: DataFrame, max_cuts: int = 40_000, cut_bytes: int = 48, hidden: int = 8, steps: int = 300, seed: int = 42
 ) -> LanguageModel:
-    """Learn from `text` and `lang`, by backpropagation through time.
+    """Learn from `text` and `lang`, by backpropagation through time over cuts of `cut_bytes`.
 
-    The network is fitted on a bounded sample: one excerpt of 512 characters from each of at most
-    `max_per_language` distinct texts per language, whatever the size of the corpus. Rows with a
-    null `lang` or without a letter are left out. The same rows and seed give the same model.
+    The network is fitted on a bounded sample of at most `max_cuts` cuts, whatever the size of the
+    corpus. The languages share them equally, and each is drawn from anywhere in a whole text. Rows
+    with a null `lang` or without a letter are left out. The same rows and seed give the same model.
     """
-    excerpts = _sample_excerpts(documents, max_per_language, seed)
-    languages = tuple(sorted({language for language, _ in excerpts})) or (UNDETERMINED,)
+    cuts = _sample_cuts(documents, max_cuts, cut_bytes, seed)
+    languages = tuple(sorted({language for language, _ in cuts})) or (UNDETERMINED,)
     generator = np.random.default_rng(seed)
     network = ByteNetwork.random(hidden, len(languages), generator)
     if len(languages) > 1:
-        classes = np.array([languages.index(language) for language, _ in excerpts])
-        network.train(_training_batches([text for _, text in excerpts], classes, generator), steps, rate=0.03)
+        classes = np.array([languages.index(language) for language, _ in cuts])
+        network.train(_training_batches([text for _, text in cuts], classes, cut_bytes, generator), steps, rate=0.03)
     return LanguageModel(languages, network)
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel, with_spans: bool = False) -> DataFrame:
     """Add `lang_pred`, the language with the highest mean probability over all bytes, and that `score`.
 
-    A text that is null or has no letter is "und" with score 0. `with_spans` also adds `lang_spans`,
-    the label of every byte as runs with a `start` and an exclusive `end`, for texts that mix
-    languages. Nothing is shuffled.
+    Both directions run through the whole text. Of tied languages the first by code point wins. A text
+    that is null or has no letter is "und" with score 0. `with_spans` also adds `lang_spans`, the label
+    of every byte as runs with a `start` and an exclusive `end`, for texts that mix languages. Nothing
+    is shuffled.
     """
 
     def identify(texts: list[bytes]) -> list[list]:
@@ -70,7 +76,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel, with_spans: b
         return [names, scores, [_spans(own, model.languages) for own in np.split(labels, lengths.cumsum()[:-1])]]
 
     columns = {"lang_pred": pa.string(), "score": pa.float64()} | ({"lang_spans": _SPANS} if with_spans else {})
-    return add_text_columns(documents, identify, pa.schema(columns))
+    return add_text_columns(documents, identify, pa.schema(columns), TEXT_BYTES_AT_ONCE)
 
 
 def _has_letter(text: bytes) -> bool:
@@ -85,17 +91,35 @@ def _as_windows(contents: bytes, filled: np.ndarray, width: int) -> np.ndarray:
 
 
 def _read_texts(network: ByteNetwork, texts: list[bytes], with_labels: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's sum of probabilities by class and, if asked for, the class of each byte."""
-    windows = [(owner, text[at : at + WINDOW_BYTES]) for owner, text in enumerate(texts) for at in _offsets(text)]
-    pooled, labels = np.zeros((len(texts), len(network.bias))), [np.zeros(0, dtype=np.int32)]
-    for first in range(0, len(windows), WINDOWS_AT_ONCE):
-        owners, contents = zip(*windows[first : first + WINDOWS_AT_ONCE])
-        symbols = _as_windows(b"".join(contents), np.array([len(content) for content in contents]), WINDOW_BYTES)
-        probabilities, is_byte = network.probabilities(symbols), symbols != PADDING
-        np.add.at(pooled, list(owners), np.einsum("tcw,tw->wc", probabilities, is_byte.astype(np.float32)))
-        if with_labels:
-            labels.append(probabilities.argmax(axis=1).T[is_byte.T].astype(np.int32))
-    return pooled, np.concatenate(labels)
+    """Each text's sum of probabilities by class and, if asked for, the class of each byte.
+
+    All windows are first read from blank states. A window is read again for as long as a neighbour
+    hands it another state, so in the end they agree with one pass through the text in each direction.
+    """
+    windows = [text[at : at + WINDOW_BYTES] for text in texts for at in _offsets(text)]
+    owners = np.arange(len(texts)).repeat([len(_offsets(text)) for text in texts])
+    sums, labels = np.zeros((len(windows), len(network.bias))), [np.zeros(0, dtype=np.int32)] * (len(windows) + 1)
+    entering, leaving = network.blank_states(len(windows)), network.blank_states(len(windows))
+    joints, stale = np.flatnonzero(owners[1:] == owners[:-1]), np.arange(len(windows))
+    at_once = max(1, PROBABILITIES_AT_ONCE // (WINDOW_BYTES * len(network.bias)))
+    sweeps = 0
+    while len(stale):
+        for batch in np.array_split(stale, -(-len(stale) // at_once)):
+            filled = np.array([len(windows[number]) for number in batch])
+            symbols = _as_windows(b"".join(windows[number] for number in batch), filled, filled.max())
+            probabilities, leaving[:, batch] = network.read(symbols, entering[:, batch])
+            sums[batch] = np.einsum("tcw,tw->wc", probabilities, (symbols != PADDING).astype(np.float32))
+            for number, own, count in zip(batch, probabilities.argmax(axis=1).T if with_labels else [], filled):
+                labels[number] = own[:count].astype(np.int32)
+        handed = network.blank_states(len(windows))
+        handed[0, joints + 1], handed[1, joints] = leaving[0, joints], leaving[1, joints + 1]
+        differs, sweeps = (np.abs(handed - entering) > STATE_TOLERANCE).any(axis=2), sweeps + 1
+        if sweeps > EAGER_SWEEPS:
+            differs[0, joints + 1] &= ~differs[0, joints]
+            differs[1, joints] &= ~differs[1, joints + 1]
+        stale = np.flatnonzero(differs.any(axis=0))
+        entering[:, stale] = handed[:, stale]
+    return sums_by_label(owners, sums, len(texts)), np.concatenate(labels)
 
 
 def _offsets(text: bytes) -> range:
@@ -107,36 +131,42 @@ def _spans(labels: np.ndarray, languages: Sequence[str]) -> list[tuple[int, int,
     return [(start, end, languages[labels[start]]) for start, end in zip(starts, [*starts[1:], len(labels)])]
 
 
-def _sample_excerpts(documents: DataFrame, limit: int, seed: int) -> list[tuple[str, str]]:
-    """Thin each language to about twice the limit before ranking, so that no task sees a whole language."""
+def _sample_cuts(documents: DataFrame, max_cuts: int, length: int, seed: int) -> list[tuple[str, str]]:
+    """Pairs of a language and so many characters. Texts are thinned first, so that no task sees a whole language."""
+    check_model_size(max_cuts * length // 2, "the training sample")
     text = F.col("text")
     usable = documents.select(F.col("lang").cast("string"), whole_text().alias("text"))
     usable = usable.where(F.col("lang").isNotNull() & text.rlike(r"\p{L}")).withColumn("draw", uniform(seed, text))
-    counts = collect_bounded(usable.groupBy("lang").agg(F.approx_count_distinct("draw")), limit, "the languages")
-    check_model_size(sum(min(count, limit) for _, count in counts) * EXCERPT_CHARS // 8, "the training sample")
+    counts = collect_bounded(usable.groupBy("lang").agg(F.approx_count_distinct("draw")), 2, "the languages")
+    share = max_cuts // max(len(counts), 1)
+    if not share:
+        raise ValueError(f"{max_cuts} cuts are too few for {len(counts)} languages")
 
-    start = F.floor(uniform(seed, "draw") * F.greatest(F.length(text) - EXCERPT_CHARS, F.lit(0))).cast("int")
+    cuts_per_text = F.greatest(F.ceil(share / F.col("texts")), F.lit(CUTS_PER_TEXT))
+    start = F.ceil(F.col("cut_draw") * F.greatest(F.length(text) - length + 1, F.lit(1))).cast("int")
     sample = (
         usable.join(F.broadcast(small_frame(documents.sparkSession, counts, "lang string, texts long")), "lang")
-        .where(F.col("draw") * F.col("texts") <= 2 * limit)
-        .select("lang", "draw", F.substring(text, start + 1, F.lit(EXCERPT_CHARS)).alias("excerpt"))
-        .distinct()
-        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw", "excerpt")))
-        .where(F.col("place") <= limit)
+        .where(F.col("draw") * F.col("texts") <= share / CUTS_PER_TEXT + 8)
+        .dropDuplicates(["lang", "draw"])
+        .withColumn("cut_no", F.explode(F.sequence(F.lit(1), cuts_per_text)))
+        .withColumn("cut_draw", uniform(seed, "draw", "cut_no"))
+        .select("lang", "cut_no", "draw", F.substring(text, start, F.lit(length)).alias("cut"))
+        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("cut_no", "draw")))
+        .where(F.col("place") <= share)
     )
-    return sorted(map(tuple, sample.select("lang", "excerpt").collect()))
+    return sorted(map(tuple, sample.select("lang", "cut").collect()))
 
 
 def _training_batches(
-    excerpts: list[str], classes: np.ndarray, generator: np.random.Generator
+    samples: list[str], classes: np.ndarray, width: int, generator: np.random.Generator
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Random cuts of the excerpts. Some are short or in capitals, as some texts are."""
+    """Random ones of the sampled cuts. Some are shortened or in capitals, as some texts are."""
     while True:
-        chosen = generator.integers(len(excerpts), size=TRAINING_BATCH)
-        lengths = generator.integers(4, 2 * TRAINING_BYTES, size=TRAINING_BATCH).clip(max=TRAINING_BYTES)
+        chosen = generator.integers(len(samples), size=TRAINING_BATCH)
+        lengths = generator.integers(min(4, width), 2 * width, size=TRAINING_BATCH).clip(max=width)
         cuts = []
-        for excerpt, length, (case, place) in zip(chosen, lengths, generator.random((TRAINING_BATCH, 2))):
-            content = (excerpts[excerpt].upper() if case < UPPER_CASE_SHARE else excerpts[excerpt]).encode()
+        for sample, length, (case, place) in zip(chosen, lengths, generator.random((TRAINING_BATCH, 2))):
+            content = (samples[sample].upper() if case < UPPER_CASE_SHARE else samples[sample]).encode()
             start = int(place * max(len(content) - length + 1, 1))
             cuts.append(content[start : start + length])
-        yield _as_windows(b"".join(cuts), np.array([len(cut) for cut in cuts]), TRAINING_BYTES), classes[chosen]
+        yield _as_windows(b"".join(cuts), np.array([len(cut) for cut in cuts]), width), classes[chosen]

@@ -3,9 +3,9 @@ import zlib
 import numpy as np
 import pytest
 
-from pointfold.llm import queries
+from pointfold.llm import language_id, queries
 from pointfold.llm.gru import PADDING, ByteNetwork
-from pointfold.llm.language_id import fit_language_model, identify_languages
+from pointfold.llm.language_id import LanguageModel, fit_language_model, identify_languages
 from tests.llm.corpora import SYLLABLES, by_document, by_id, documents, odd_rows, prose, read
 
 TRAINING = [(number, prose(number, 40, lang), lang, "web") for number, lang in enumerate(list(SYLLABLES) * 40)]
@@ -13,7 +13,7 @@ TRAINING = [(number, prose(number, 40, lang), lang, "web") for number, lang in e
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return fit_language_model(documents(spark, TRAINING + odd_rows()), max_per_language=25, steps=60)
+    return fit_language_model(documents(spark, TRAINING + odd_rows()), max_cuts=1000, steps=60)
 
 
 def test_backpropagation_equals_finite_differences():
@@ -51,6 +51,53 @@ def test_the_whole_text_counts_and_its_parts_are_labelled(spark, model):
     assert np.mean([found == wanted for found, wanted in zip(labels, truth, strict=True)]) > 0.98
 
 
+def plain_pass(network, content):
+    """The probabilities by byte and class, from one step after the other in double precision."""
+    inputs, recurrent, readout, bias = (weights.astype(float) for weights in network)
+    logits = np.tile(bias.T, (len(content), 1))
+    for side, places in enumerate([range(len(content)), range(len(content) - 1, -1, -1)]):
+        state = np.zeros(inputs.shape[-1])
+        for place in places:
+            fed, remembered = inputs[side, :, content[place]], state @ recurrent[side]
+            update, reset = np.clip(fed[:2] + remembered[:2], [[1 / 16], [0]], 1)
+            candidate = fed[2] + reset * remembered[2]
+            state = (1 - update) * state + update * candidate / (1 + abs(candidate))
+            logits[place] += readout[side] @ state
+    return np.exp(logits) / np.exp(logits).sum(axis=1, keepdims=True)
+
+
+@pytest.mark.parametrize("long_memory", [False, True])
+def test_many_windows_equal_one_plain_pass(spark, model, monkeypatch, long_memory):
+    monkeypatch.setattr(language_id, "WINDOW_BYTES", 16)
+    network = ByteNetwork(*map(np.copy, model.network))
+    # With the update gates nearly shut for all but one byte, a state lasts through many windows.
+    network.inputs[:, 0, np.arange(257) != ord("q")] -= 9 * long_memory
+    rows = [(1, f"q{prose(1, 60, 'bb')} {prose(2, 60, 'cc')}q"), (2, "ka"), (3, prose(3, 9))]
+    for row in identify_languages(documents(spark, rows).coalesce(1), model._replace(network=network), True).collect():
+        expected = plain_pass(network, row.text.encode())
+        assert row.score == pytest.approx(expected.mean(axis=0).max(), abs=1e-5)
+        labels = [span.lang for span in row.lang_spans for _ in range(span.start, span.end)]
+        assert labels == [model.languages[best] for best in expected.argmax(axis=1)]
+
+
+def test_training_reaches_the_far_end_of_long_texts(spark):
+    rows = [(1, "0 " * 5000 + prose(lang, 1500, lang), lang, "web") for lang in SYLLABLES]
+    learned = fit_language_model(documents(spark, rows), max_cuts=1500, steps=60)
+    unseen = documents(spark, [(number, prose(number, 30, lang)) for number, lang in enumerate(SYLLABLES)])
+    assert by_id(identify_languages(unseen, learned), "lang_pred") == dict(enumerate(SYLLABLES))
+
+
+def test_many_languages_share_the_sample(spark):
+    table = spark.range(150 * 2200).selectExpr("id AS doc_id", "'text ' || id AS text", "string(id % 150) AS lang")
+    assert len(fit_language_model(table, steps=1).languages) == 150
+
+
+def test_of_tied_languages_the_first_wins(spark, model):
+    undecided = LanguageModel(model.languages, ByteNetwork(*map(np.zeros_like, model.network)))
+    row = identify_languages(documents(spark, [(1, "text")]), undecided).first()
+    assert (row.lang_pred, row.score) == ("aa", pytest.approx(1 / 3))
+
+
 def test_odd_rows(spark, model):
     found = by_document(identify_languages(documents(spark, odd_rows()), model, with_spans=True), "lang_pred", "score")
     for (_, text), (language, score) in found.items():
@@ -66,7 +113,7 @@ def test_with_fewer_than_two_languages_there_is_nothing_to_choose(spark, lang):
 
 def test_the_model_depends_on_neither_ids_nor_partitions(spark, model):
     rows = [(None, *rest) for _, *rest in TRAINING + odd_rows()]
-    again = fit_language_model(documents(spark, rows[::-1]).repartition(5), max_per_language=25, steps=60)
+    again = fit_language_model(documents(spark, rows[::-1]).repartition(5), max_cuts=1000, steps=60)
     assert all(map(np.array_equal, model.network, again.network))
 
 
