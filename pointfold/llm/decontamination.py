@@ -1,5 +1,6 @@
 """Finding benchmark passages in training documents with spaced seeds, even after words were replaced."""
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import combinations
@@ -21,6 +22,8 @@ MAX_FILTER_CELLS = 1 << 22
 # Where a seed's hash has the numbers of the three bits that it sets in its cell.
 BIT_FIELDS = (40, 46, 52)
 SEEDS_AT_ONCE = 1 << 16
+# The masks for a short item compare this many of its interleaved classes of places, and ignore the others.
+COMPARED_CLASSES = 3
 
 
 @dataclass(frozen=True)
@@ -54,50 +57,95 @@ class SpacedSeeds:
         """How many words before a seed an overlap around it can begin."""
         return self.window - self.shortest
 
+    def allowed(self, width: int) -> int:
+        """How many of so many words may differ: no larger a share than in a whole window."""
+        return width * self.substitutions // self.window
+
+    def opening_masks(self, width: int) -> list[str]:
+        """Lossless masks for the start of an item that is shorter than the window. Many widths share them."""
+        allowed = self.allowed(width)
+        length = next(own for own in range(width + 1) if self.allowed(own) == allowed) or width
+        classes = allowed + COMPARED_CLASSES
+        return [
+            "".join("0" if place % classes in ignored else "1" for place in range(length))
+            for ignored in combinations(range(classes), allowed)
+        ]
+
 
-def flag_contamination(documents: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds | None = None) -> DataFrame:
+def flag_contamination(
+    documents: DataFrame,
+    benchmark: DataFrame,
+    seeds: SpacedSeeds | None = None,
+    common_texts: int = 20,
+    common_share: float = 1e-5,
+) -> DataFrame:
     """Mark the documents that overlap an item of `benchmark`, which has `item_id` and `text`.
 
-    Words are compared without case or punctuation. An item shorter than the window must occur
-    whole and unchanged. One that is shorter than every mask is its own seed, so even an item of a
-    single word flags every document that has the word. An item without words matches nothing.
+    Words are compared without case or punctuation. An item shorter than the window must occur whole,
+    with no larger a share of its words replaced: by default one from 7 words up. An item without
+    words matches nothing.
+
+    A short item may be an everyday phrase. If it is in more than `common_texts` different texts, and
+    those are more than `common_share` of the rows, it is only listed in `common_item_ids` and
+    contaminates nothing. An item that fills the window always counts, however often it was copied.
 
     The seeds of both sides are joined, and the words around each hit are compared. A Bloom filter
     of bounded size keeps nearly all of the corpus's seeds out of the join and never holds back a
-    hit, so the benchmark may be of any size.
+    hit, so the benchmark may be of any size. Items that agree around a seed are compared once.
 
-    Adds `contaminated`, `overlaps` (`start` and exclusive `end` in words), `overlap_words` and
-    `item_ids`. Of items that agree around a hit, only the smallest id is listed.
+    Adds `contaminated`, `overlaps` (`start` and exclusive `end` in words), `overlap_words` and the
+    `item_ids` of all items that overlap. A null id is not listed.
     """
     seeds = seeds or SpacedSeeds()
     tests = settle(
-        _seed_rows(benchmark.select("item_id", text_bytes().alias("text")), seeds, range(1, seeds.shortest), None)
+        _seed_rows(benchmark.select("item_id", text_bytes().alias("text")), seeds, range(1, seeds.window), None)
         .groupBy("seed", F.col("context").alias("expected"), F.least("words", F.lit(seeds.window)).alias("width"))
-        .agg(F.min("item_id").alias("item_id")),
+        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+        .withColumn("items", F.xxhash64("item_ids", F.when(F.col("width") < seeds.window, F.col("expected")))),
         "benchmark-seeds",
     )
-    short = [row.width for row in tests.where(F.col("width") < seeds.shortest).select("width").distinct().collect()]
+    short = [row.width for row in tests.where(F.col("width") < seeds.window).select("width").distinct().collect()]
     bloom = documents.sparkSession.sparkContext.broadcast(_bloom_filter(tests))
     texts = documents.select(document_key().alias(KEY), text_bytes().alias("text"))
     candidates = settle(_seed_rows(texts, seeds, short, bloom).drop("words"), "candidate-seeds")
     bloom.destroy()
 
     overlaps = settle(
-        join_skewed(candidates, tests, ["seed"], F.struct(KEY, "position"))
-        .select(KEY, "item_id", "width", F.explode(F.array(_verified_starts(seeds))).alias("starts"))
+        join_skewed(candidates, tests.drop("item_ids"), ["seed"], F.struct(KEY, "position"))
+        .select(KEY, "items", "width", F.explode(F.array(_verified_starts(seeds))).alias("starts"))
         .where("size(starts) > 0")
-        .selectExpr(KEY, "item_id", "array_min(starts) AS start", "array_max(starts) + width AS end"),
+        .selectExpr(KEY, "items", "width", "array_min(starts) AS start", "array_max(starts) + width AS end"),
         "overlaps",
-    )
-    items = overlaps.groupBy(KEY).agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
-    findings = settle(merge_spans(overlaps, "overlaps").join(items, KEY), "contaminated")
+    ).withColumn("is_common", F.lit(False))
+    if short:
+        overlaps = _mark_common(overlaps, seeds.window, max(common_texts, common_share * documents.count()))
+    spans = merge_spans(overlaps.where("NOT is_common").select(KEY, "start", "end"), "overlaps")
     return (
-        attach(documents, findings)
-        .withColumns({name: or_empty(name) for name in ("overlaps", "item_ids")})
+        attach(documents, settle(_name_items(overlaps, tests).join(spans, KEY, "left"), "contaminated"))
+        .withColumns({name: or_empty(name) for name in ("overlaps", "item_ids", "common_item_ids")})
         .withColumns({"overlap_words": total_length("overlaps"), "contaminated": F.size("overlaps") > 0})
     )
 
 
+def _mark_common(overlaps: DataFrame, window: int, max_texts: float) -> DataFrame:
+    """Set `is_common` for the overlaps with a short item that more than so many different texts have."""
+    is_common = (F.count_distinct(f"{KEY}.digest") > max_texts).alias("is_common")
+    verdicts = overlaps.where(F.col("width") < window).groupBy("items").agg(is_common)
+    marked = join_skewed(overlaps.drop("is_common"), verdicts, ["items"], F.struct(KEY, "start"), "left")
+    return settle(marked.fillna({"is_common": False}), "marked-overlaps")
+
+
+def _name_items(overlaps: DataFrame, tests: DataFrame) -> DataFrame:
+    """Each document's ids of items, the common ones apart. Until here, a set of items travels as one hash."""
+
+    def listed(is_wanted: Column) -> Column:
+        return F.sort_array(F.array_distinct(F.flatten(F.collect_list(F.when(is_wanted, F.col("item_ids"))))))
+
+    met = settle(overlaps.select(KEY, "items", "is_common").distinct(), "items-met")
+    named = join_skewed(met, tests.select("items", "item_ids").distinct(), ["items"], KEY).groupBy(KEY)
+    return named.agg(listed(~F.col("is_common")).alias("item_ids"), listed(F.col("is_common")).alias("common_item_ids"))
+
+
 def _compared(mask: str) -> list[int]:
     return [place for place, mark in enumerate(mask) if mark == "1"]
 
@@ -105,7 +153,7 @@ def _compared(mask: str) -> list[int]:
 def _verified_starts(seeds: SpacedSeeds) -> Column:
     """The positions at which an overlap starts near a hit. Words beyond a text's ends are null and spoil it."""
     width = F.col("width")
-    allowed = F.when(width == seeds.window, seeds.substitutions).otherwise(0)
+    allowed = F.floor(width * seeds.substitutions / seeds.window)
 
     def is_overlap(start: Column) -> Column:
         def count_change(changes: Column, place: Column) -> Column:
@@ -145,23 +193,27 @@ def _hash_seeds(words: np.ndarray, mask: str) -> np.ndarray:
 def _seed_rows(texts: DataFrame, seeds: SpacedSeeds, short: Sequence[int], bloom: Broadcast | None) -> DataFrame:
     """A row per seed: the first column of `texts`, `seed`, `position`, the text's `words` and hashed `context`.
 
-    Runs of as many words as `short` lists are seeds too: whole texts in a benchmark, which comes
-    without `bloom`, and any such runs in a corpus.
+    Items of as many words as `short` lists have their `opening_masks` instead. Those apply only to
+    the start of such an item in a benchmark, which comes without `bloom`, and everywhere in a corpus.
     """
     added = StructType.fromDDL("seed long, position int, words int, context array<int>")
     schema = StructType([texts.schema[0], *added])
-    around = np.arange(-seeds.reach, seeds.window)
+    around, widths_of = np.arange(-seeds.reach, seeds.window), defaultdict(list)
+    for width in (seeds.window, *short):
+        for mask in seeds.masks if width == seeds.window else seeds.opening_masks(width):
+            widths_of[mask].append(width)
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece, contents in text_pieces(batches):
             owners, (words,) = hash_words(contents)
             firsts = np.searchsorted(owners, np.arange(len(contents) + 1)).astype(np.int32)
-            for mask in (*seeds.masks, *("1" * length for length in short)):
+            for mask, widths in widths_of.items():
                 hashes = _hash_seeds(words, mask)
                 found = np.arange(len(hashes)) if bloom is None else _passing(bloom.value, hashes)
                 found = found[owners[found] == owners[found + len(mask) - 1]]
-                if bloom is None and len(mask) < seeds.shortest:
-                    found = found[np.diff(firsts)[owners[found]] == len(mask)]
+                if bloom is None:
+                    own = np.diff(firsts)[owners[found]].clip(max=seeds.window)
+                    found = found[np.isin(own, widths) & ((own == seeds.window) | (found == firsts[owners[found]]))]
                 for at in np.split(found, range(SEEDS_AT_ONCE, len(found), SEEDS_AT_ONCE)):
                     positions, lengths = at.astype(np.int32) - firsts[owners[at]], np.diff(firsts)[owners[at]]
                     places = positions[:, None] + around

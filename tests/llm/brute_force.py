@@ -67,7 +67,7 @@ def overlaps(text, items):
     own, covered = re.findall(r"[^\W_]+", (text or "").lower()), set()
     for item in items:
         other = re.findall(r"[^\W_]+", (item or "").lower())
-        width, allowed = (13, 2) if len(other) >= 13 else (len(other), 0)
+        width, allowed = (13, 2) if len(other) >= 13 else (len(other), int(len(other) >= 7))
         for at in range(len(own) - width + 1 if width else 0):
             for start in range(len(other) - width + 1):
                 if sum(map(str.__ne__, own[at : at + width], other[start : start + width])) <= allowed:

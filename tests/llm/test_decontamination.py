@@ -39,7 +39,7 @@ def test_overlaps_equal_brute_force_whatever_the_filter_lets_through(spark, frag
         passage = " ".join(passage.split()[generator.choice([0, 0, 1, 9]) :])
         rows.append((doc_id, f"{prose(doc_id, doc_id % 4)} {passage.upper().replace(' ', ',\n')} {prose(-doc_id, 2)}"))
     table = benchmark(spark, [*enumerate(items), (None, items[2]), (20, None), (21, ""), (22, items[-1])])
-    found = by_id(flag_contamination(documents(spark, rows), table), "overlaps")
+    found = by_id(flag_contamination(documents(spark, rows), table, common_texts=len(rows)), "overlaps")
     assert found == {doc_id: brute_force.overlaps(text, items) for doc_id, text in rows}
     assert 30 < sum(map(bool, found.values())) < 140
 
@@ -52,10 +52,37 @@ def test_items_shorter_than_every_mask_are_found_whole(spark):
         texts = [item, f"{prose(length, 20)} {item.upper()}!", replaced(item, [length - 1]), item.partition(" ")[2]]
         rows += enumerate(texts, 10 * length)
         expected |= {10 * length: ([(0, length)], [length]), 10 * length + 1: ([(20, 20 + length)], [length])}
+    expected[72] = expected[70]
     found = flag_contamination(documents(spark, rows), benchmark(spark, list(items.items()))).where("contaminated")
     assert {row.doc_id: (row.overlaps, row.item_ids) for row in found.collect()} == expected
 
 
+def test_a_short_item_tolerates_one_substitution_anywhere_and_no_second(spark):
+    items = {length: prose(f"item {length}", length) for length in range(7, 13)}
+    cases = [(length, places) for length in items for count in (1, 2) for places in combinations(range(length), count)]
+    rows = [(number, f"so {replaced(items[length], places)} then") for number, (length, places) in enumerate(cases)]
+    found = by_id(flag_contamination(documents(spark, rows), benchmark(spark, list(items.items()))), "item_ids")
+    assert found == {number: [length] * (len(places) == 1) for number, (length, places) in enumerate(cases)}
+
+
+def test_an_everyday_item_is_reported_but_flags_nothing_whereas_much_copied_leaks_do(spark):
+    short, long = prose("short", 5), prose("long", 13)
+    rows = [(number, f"The {prose(number, 9)} {long * (number % 2)}") for number in range(60)]
+    rows += [(number, f"{short}, the end") for number in range(60, 100)]
+    found = flag_contamination(documents(spark, rows), benchmark(spark, [(1, "The"), (2, short), (3, long)])).collect()
+    for row in found:
+        expected = [2] if row.doc_id >= 60 else [3] * (row.doc_id % 2)
+        assert (row.contaminated, row.item_ids, row.common_item_ids) == (bool(expected), expected, [1])
+
+
+def test_every_item_of_a_template_is_named(spark):
+    template = prose("template", 30)
+    items = [(number, f"{template} {prose(number, 20)}") for number in range(50)] + [(50, prose(7, 20))]
+    rows = [(1, f"{template} unrelated"), (2, prose(7, 20)), (3, prose("other", 40))]
+    found = by_id(flag_contamination(documents(spark, rows), benchmark(spark, items)), "item_ids")
+    assert found == {1: list(range(50)), 2: [7, 50], 3: []}
+
+
 def test_an_overlap_never_spans_two_documents(spark):
     halves = prose("first", 7), prose("second", 7)
     table = documents(spark, list(enumerate(halves))).coalesce(1).sortWithinPartitions("doc_id")
