@@ -72,10 +72,11 @@ def kind_of(terms: np.ndarray) -> np.ndarray:
     return terms & (1 << KIND_BITS) - 1
 
 
-def telling_terms(sample: DataFrame, max_terms: int, listed: Sequence[int] = ()) -> TermTable:
-    """Count all terms of a written sample with `draw`, `target` and a binary `text`, and collect only the best.
+def telling_terms(sample: DataFrame, listed: Sequence[int] = ()) -> TermTable:
+    """Count all terms of a written sample with `draw`, `target` and a binary `text`, and collect all that tell.
 
-    The `listed` terms are kept in any case, with no evidence unless they are among the best.
+    The `listed` terms are kept in any case, with no evidence unless they tell. No term is dropped
+    to save room: a sample with too many is a `ModelTooLargeError`.
     Targets must be multiples of a power of two, so that their sums do not depend on the order.
     """
     size, positives = sample.agg(F.count("*"), F.zeroifnull(F.sum("target"))).first()
@@ -83,16 +84,16 @@ def telling_terms(sample: DataFrame, max_terms: int, listed: Sequence[int] = ())
     hits, documents = F.col("positives"), F.col("documents")
     precision = (hits + base_rate / 100) / (documents + 1 / 100)
     evidence = hits * F.log(precision / base_rate) + (documents - hits) * F.log((1 - precision) / (1 - base_rate))
-    best = (
+    telling = settle(
         sample.mapInArrow(_count_terms, "term long, positives double, documents long")
         .groupBy("term")
         .agg(F.sum(hits).alias("positives"), F.sum(documents).alias("documents"))
         .where((hits >= MIN_POSITIVES) & (precision >= max(MIN_PRECISION, math.sqrt(base_rate))))
-        .select("term", "documents", evidence.alias("evidence"))
-        .orderBy(F.desc("evidence"), "term")
-        .limit(max_terms)
-        .toArrow()
+        .select("term", evidence.alias("evidence")),
+        "telling-terms",
     )
+    check_model_size(2 * telling.count(), "the sample's telling terms")
+    best = telling.toArrow()
     terms = np.union1d(best["term"].to_numpy(), np.array(listed, dtype=np.int64))
     ratios = np.bincount(terms.searchsorted(best["term"].to_numpy()), best["evidence"].to_numpy(), len(terms))
 

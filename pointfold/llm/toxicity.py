@@ -39,7 +39,6 @@ def fit_toxicity_model(
     labels: DataFrame | None = None,
     panel: Panel | None = None,
     max_examples: int = 30_000,
-    max_terms: int = 8192,
     seed: int = 42,
 ) -> ToxicityModel:
     """Learn from voters and, if there are any, from `labels` with `doc_id` and `toxic` (0 or 1).
@@ -49,9 +48,9 @@ def fit_toxicity_model(
        is fitted to the counts of their distinct rows of votes.
     3. A linear classifier over words and stems is trained on that model's posterior labels.
 
-    Steps 1 and 3 each fit on a seeded sample of at most `max_examples` documents, reduced to at most
-    `max_terms` terms. Null labels and labels without a document are ignored, and of conflicting
-    ones toxic wins. The same rows and seed give the same model.
+    Steps 1 and 3 each fit on a seeded sample of at most `max_examples` documents, with every term
+    that tells its classes apart. Null labels and labels without a document are ignored, and of
+    conflicting ones toxic wins. The same rows and seed give the same model.
     """
     spark = documents.sparkSession
     labels = small_frame(spark, [], "doc_id long, toxic int") if labels is None else labels
@@ -62,11 +61,11 @@ def fit_toxicity_model(
 
     panel = Panel.of(LEXICONS, PATTERNS | STYLE_PATTERNS) if panel is None else panel
     listed = panel.vocabulary
-    panel = panel.with_mined(telling_terms(_sample(texts, labelled, max_examples, seed), max_terms))
+    panel = panel.with_mined(telling_terms(_sample(texts, labelled, max_examples, seed)))
     ballots = settle(_with_labels(_cast_votes(texts, panel), known), "votes")
     label_model, posteriors = _weigh_votes(ballots, panel)
     examples = _sample(texts, ballots.join(F.broadcast(posteriors), ["votes", "label"]), max_examples, seed + 1)
-    return ToxicityModel(*_fit_logistic(telling_terms(examples, max_terms, listed), listed), panel, label_model)
+    return ToxicityModel(*_fit_logistic(telling_terms(examples, listed), listed), panel, label_model)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:

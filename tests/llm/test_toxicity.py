@@ -1,12 +1,17 @@
+import math
+import shutil
 import zlib
+from itertools import product
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from pointfold.bounded import small_frame
 from pointfold.llm import queries
 from pointfold.llm.label_model import UNLABELLED, fit_label_model
-from pointfold.llm.terms import Terms
+from pointfold.llm.terms import Terms, telling_terms
 from pointfold.llm.toxicity import fit_toxicity_model, score_toxicity
 from pointfold.llm.voters import LEXICONS, PATTERNS, STYLE_PATTERNS, Panel
 from tests.llm.corpora import by_id, documents, odd_rows, prose, read
@@ -37,6 +42,28 @@ def test_the_label_model_recovers_accuracies_and_sees_through_copies():
     assert copies_only < 0.05 and two_independent > 0.9
 
 
+def test_posteriors_equal_enumerating_the_joint_distribution():
+    outcomes = np.array(list(product([0, 1], repeat=5)))
+    counts = 1 + 400 * (outcomes[:, 0] == outcomes[:, 1]) * (1 + outcomes.sum(axis=1) % 3) * (1 + outcomes[:, 4])
+    model = fit_label_model(outcomes, counts, np.full(32, UNLABELLED), outcomes.mean(axis=1))
+
+    def joint(votes, toxic):
+        given = [votes[parent] if parent >= 0 else 0 for parent in model.parents]
+        chances = [model.chances[voter, toxic, given[voter], vote] for voter, vote in enumerate(votes)]
+        return math.prod(chances) * (model.positive_share if toxic else 1 - model.positive_share)
+
+    table = np.array([[joint(votes, toxic) for toxic in (0, 1)] for votes in outcomes])
+    assert (model.parents >= 0).any() and table.sum() == pytest.approx(1)
+    assert model.posterior(outcomes) == pytest.approx(table[:, 1] / table.sum(axis=1))
+
+
+def test_no_telling_term_is_dropped_however_many_there_are(spark):
+    slang = " ".join(f"w{number}" for number in range(20_000)).encode()
+    rows = [(number / 100, float(number < 2), slang if number < 2 else b"calm") for number in range(100)]
+    found = telling_terms(small_frame(spark, rows, "draw double, target double, text binary"))
+    assert set(found.terms) == set(Terms([slang]).terms) and len(found.terms) > 20_000
+
+
 def test_each_kind_of_voter_fires_on_its_own_sign():
     # Abuse that is made up for the test.
     texts = [b"You are such an IDIOT.", b"i will hurt you", b"oh sh*t, SHUT UP NOW!!", b"oxymoron in Scunthorpe", b""]
@@ -55,6 +82,11 @@ def test_few_labels_teach_unlisted_slang_and_discount_shouting(spark, fragmented
     labels = label_table(spark, [*list(truth.items())[:200] * 2, (None, 1), (5000, 1), (899, None), (100, 0)])
     model = fit_toxicity_model(documents(spark, rows), labels, max_examples=500)
     assert by_id(score_toxicity(documents(spark, rows), model), "predicted") == truth
+    weights = dict(zip(model.terms, model.weights))
+    scores = by_id(score_toxicity(documents(spark, rows), model), "score")
+    for key, text in rows[:40]:
+        logit = model.bias + sum(weights.get(term, 0) for term in Terms([text.encode()]).terms)
+        assert scores[key] == pytest.approx(1 / (1 + math.exp(-logit)))
     accuracies = dict(zip(model.panel.names, model.label_model.accuracies))
     assert accuracies["shouting"] < 0.1 and accuracies["stupidity"] > 0.9
 
@@ -82,3 +114,12 @@ def test_the_job_is_accurate_on_held_out_documents(spark, folders):
     judged = [(row.predicted, truth[row.doc_id]) for row in rows if row.held_out and row.doc_id in truth]
     predicted, toxic = np.array(judged).T
     assert 2 * (predicted @ toxic) / (predicted.sum() + toxic.sum()) > 0.85
+
+
+def test_flipping_the_held_out_labels_changes_no_score(spark, folders, tmp_path):
+    labels = read(folders["tiny"], "labels")
+    flipped = [row | {"toxic": row["toxic"] ^ (zlib.crc32(b"%d" % row["doc_id"]) % 3 == 1)} for row in labels]
+    pq.write_table(pa.Table.from_pylist(flipped), tmp_path / "labels.parquet")
+    shutil.copy(f"{folders['tiny']}/documents.parquet", tmp_path)
+    first, second = (sorted(queries.toxicity_scores(spark, str(own)).collect()) for own in (folders["tiny"], tmp_path))
+    assert flipped != labels and first == second
