@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from pointfold.llm.documents import whole_text
-from pointfold.llm.shuffles import hot_keys, settle
+from pointfold.llm.shuffles import hot_keys, join_skewed, settle
 from pointfold.llm.vocabularies import Vocabulary, load_vocabulary
 from pointfold.operators.ranking import number_rows
 from pointfold.storage import Location
@@ -19,6 +19,8 @@ OPEN, CLOSE = "<|im_start|>", "<|im_end|>"
 SYSTEM, ASSISTANT, USER = "system", "assistant", "user"
 UNKNOWN_SPEAKER = "unknown"
 DIALOGUES_AT_ONCE = 256
+# The load of a conversation is counted in rendered pieces of this size.
+LOAD_BYTES = 1024
 _TOKENS = pa.struct({"input_ids": pa.list_(pa.int32()), "loss_mask": pa.list_(pa.bool_())})
 
 
@@ -31,10 +33,10 @@ def rotate_perspectives(turns: DataFrame, speaker: str = "role", max_turns: int
     once. Unnumbered turns come last, and ties are ordered by speaker and a hash of the text.
 
     By default a conversation is one segment, however long, so every reply follows all that came
-    before it, and one task renders it. If `max_turns` is given, it is cut into segments of that many
-    turns, which share no context, so that no row or task holds more. A segment is rendered for
-    everyone who speaks in it, which makes each participant's turn a target exactly once. If nobody
-    does, it is rendered once, with a null perspective and no target.
+    before it. Where its views together would overload a task, each is rendered apart. If `max_turns`
+    is given, it is cut into segments of that many turns, which share no context, so that no row holds
+    more. A segment is rendered for everyone who speaks in it, which makes each participant's turn a
+    target exactly once. If nobody does, it is rendered once, with a null perspective and no target.
 
     Returns `conv_id`, `segment` (from 0), `perspective`, `messages` (role, name, content), the
     ChatML `text`, and `loss_spans`: the `start` and exclusive `end`, in code points, of the content
@@ -43,13 +45,14 @@ def rotate_perspectives(turns: DataFrame, speaker: str = "role", max_turns: int
     if max_turns is not None and max_turns < 1:
         raise ValueError("a segment must have at least one turn")
     keyed = _ordered_turns(turns, speaker)
-    if max_turns is None:
-        return _render(_number_in_one_task(keyed), None)
-    huge = F.broadcast(settle(hot_keys(keyed, ["conversation"], "ways"), "huge-conversations"))
-    views = _render(_number_in_one_task(keyed.join(huge, "conversation", "left_anti")), max_turns)
+    loads = settle(_loads(keyed), "loads") if max_turns is None else None
+    huge = F.broadcast(settle(hot_keys(keyed, ["conversation"], "ways", loads), "huge-conversations"))
+    ordinary, heavy = (keyed.join(huge, "conversation", how) for how in ("left_anti", "left_semi"))
+    views = _render(_with_perspectives(_number_in_one_task(ordinary), max_turns))
     if huge.isEmpty():
         return views
-    return views.union(_render(_number_across_tasks(keyed.join(huge, "conversation", "left_semi")), max_turns))
+    spread = _number_by_view(heavy) if max_turns is None else _with_perspectives(_number_across_tasks(heavy), max_turns)
+    return views.union(_render(spread))
 
 
 def add_token_masks(examples: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -110,12 +113,27 @@ def _ordered_turns(turns: DataFrame, speaker: str) -> DataFrame:
     return turns.select(F.struct("conv_id").alias("conversation"), order.alias("order"), whole_text().alias("content"))
 
 
-def _number_in_one_task(keyed: DataFrame) -> DataFrame:
-    """The distinct turns with their `row_no`. This one shuffle by conversation also serves the rendering."""
-    in_order = Window.partitionBy("conv_id").orderBy("order")
+def _loads(keyed: DataFrame) -> DataFrame:
+    """The size `n` of all views of each conversation together."""
+    size = F.sum(F.octet_length("content") + len(OPEN + CLOSE)).alias("size")
+    speakers = keyed.groupBy("conversation", "order.speaker").agg(size)
+    return speakers.groupBy("conversation").agg((F.sum("size") / LOAD_BYTES * F.count("*")).alias("n"))
+
+
+def _number_by_view(keyed: DataFrame) -> DataFrame:
+    """Give every turn to each participant before the shuffle, so that no task holds all views of a conversation."""
+    speakers = keyed.select("conversation", F.col("order.speaker").alias("perspective"))
+    participants = speakers.where(F.col("perspective") != SYSTEM).distinct()
+    copies = join_skewed(keyed, participants, ["conversation"], "order", "left")
+    return _number_in_one_task(copies, "perspective").withColumn("segment", F.lit(0).cast("long"))
+
+
+def _number_in_one_task(keyed: DataFrame, *apart: str) -> DataFrame:
+    """The distinct turns with their `row_no`. This one shuffle, by conversation and `apart`, also serves rendering."""
+    in_order = Window.partitionBy("conv_id", *apart).orderBy("order")
     is_repeat = F.lag("order").over(in_order).eqNullSafe(F.col("order"))
     return (
-        keyed.select("conversation.conv_id", "order", "content")
+        keyed.select("conversation.conv_id", *apart, "order", "content")
         .withColumns({"row_no": F.dense_rank().over(in_order), "is_repeat": is_repeat})
         .where("NOT is_repeat")
     )
@@ -134,10 +152,17 @@ def _number_across_tasks(keyed: DataFrame) -> DataFrame:
     )
 
 
-def _render(numbered: DataFrame, max_turns: int | None) -> DataFrame:
-    name, perspective = F.col("speaker"), F.col("perspective")
+def _with_perspectives(numbered: DataFrame, max_turns: int | None) -> DataFrame:
+    """Each turn with its `segment`, once for every `perspective` on that."""
+    name = F.col("order.speaker")
     segment = F.lit(0).cast("long") if max_turns is None else F.floor((F.col("row_no") - 1) / max_turns)
     participants = F.collect_set(F.when(name != SYSTEM, name)).over(Window.partitionBy("conv_id", "segment"))
+    segmented = numbered.withColumn("segment", segment).withColumn("participants", participants)
+    return segmented.withColumn("perspective", F.explode_outer("participants"))
+
+
+def _render(numbered: DataFrame) -> DataFrame:
+    name, perspective = F.col("speaker"), F.col("perspective")
     role = F.when(name == SYSTEM, SYSTEM).when(name == perspective, ASSISTANT).otherwise(USER)
     message = F.struct(role.alias("role"), F.when(role == USER, name).alias("name"), "content")
     rendered = F.concat(F.lit(OPEN), _header(F.col("message")), "content", F.lit(CLOSE + "\n"))
@@ -146,10 +171,7 @@ def _render(numbered: DataFrame, max_turns: int | None) -> DataFrame:
     end = F.sum(F.length("rendered")).over(Window.partitionBy(*view).orderBy("row_no")) - 1
     target = F.struct((end - F.length("content") - len(CLOSE)).alias("start"), end.alias("end"))
     return (
-        numbered.select("conv_id", "row_no", "order.speaker", "content")
-        .withColumn("segment", segment)
-        .withColumn("participants", participants)
-        .withColumn("perspective", F.explode_outer("participants"))
+        numbered.select(*view, "row_no", "order.speaker", "content")
         .withColumn("message", message)
         .withColumn("rendered", rendered)
         .withColumn("target", F.when(name == perspective, target))

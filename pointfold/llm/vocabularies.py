@@ -3,6 +3,7 @@
 import base64
 import re
 from collections.abc import Callable, Sequence
+from functools import cache
 from itertools import chain
 from typing import NamedTuple
 
@@ -12,9 +13,10 @@ from tokenizers import Tokenizer
 RANKS_SUFFIX = ".tiktoken"
 # How byte-level BPE splits a text into words before merging. A file of ranks does not say so itself.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Matching that pattern overflows a stack on a huge run of white space, so texts are encoded in stretches.
-# A stretch ends before the space that follows a word, which no token crosses, unless it has no such place.
-STRETCH = re.compile(r"(?s).{1,65536}(?:\Z|(?<=\S)(?= ))|.{65536}")
+# Matching that pattern overflows a stack on a huge run of white space. The word that it makes of such a run is
+# found here instead: all of the run but the last space before other text. These are Unicode's white space characters.
+_SPACE = r"[^\S\x1c-\x1f]"
+HUGE_SPACE = re.compile(rf"(?<!{_SPACE})({_SPACE}{{4096,}})(?={_SPACE}|\Z)")
 
 
 class Vocabulary(NamedTuple):
@@ -35,8 +37,13 @@ def _from_ranks(definition: str, markers: Sequence[str]) -> Vocabulary:
     ranks = dict(zip(map(base64.b64decode, fields[::2]), map(int, fields[1::2])))
     encoding = tiktoken.Encoding("ranks", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
+    @cache
+    def unsplit() -> tiktoken.Encoding:
+        return tiktoken.Encoding("one word", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
+
     def encode(text: str) -> list[int]:
-        return list(chain.from_iterable(map(encoding.encode_ordinary, STRETCH.findall(text))))
+        parts = enumerate(HUGE_SPACE.split(text))
+        return list(chain(*((unsplit() if at % 2 else encoding).encode_ordinary(part) for at, part in parts)))
 
     return Vocabulary(encode, [encoding.n_vocab + 1 + number for number in range(len(markers))])
 

@@ -1,11 +1,14 @@
-from collections import Counter
+from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from pointfold.bounded import small_frame
 from pointfold.llm import queries, shuffles
 from pointfold.llm.chat import CLOSE, OPEN, add_token_masks, rotate_perspectives
+from tests.helpers import assert_rows
 from tests.llm.corpora import prose, read
 
 # All conversations here are made up for the tests.
@@ -72,6 +75,30 @@ def test_every_participant_sees_all_of_a_long_conversation(spark):
         assert targets(row) == [text for name, text in spoken if name == row.perspective]
 
 
+def plain_views(rows):
+    """(conv_id, perspective, text, loss spans), written out one message after the other."""
+    conversations = defaultdict(list)
+    for conv_id, _, name, content in sorted(set(rows), key=lambda row: row[1]):
+        conversations[conv_id].append((name, content))
+    for conv_id, spoken in conversations.items():
+        for perspective in {name for name, _ in spoken} - {"system"} or [None]:
+            text, spans = "", []
+            for name, content in spoken:
+                text += OPEN + {"system": "system", perspective: "assistant"}.get(name, f"user name={name}") + "\n"
+                spans += [(len(text), len(text + content + CLOSE))] * (name == perspective)
+                text += f"{content}{CLOSE}\n"
+            yield conv_id, perspective, text, spans
+
+
+def test_the_views_of_a_crowded_conversation_are_spread_and_equal_a_plain_renderer(spark, fragmented):
+    rows = [(None, turn, f"p{turn % 40}" if turn else "system", prose(turn, 12, "cc")) for turn in range(200)]
+    rows += [(10 + number // 5, -number, "abc"[number % 3], prose(number, 4)) for number in range(150)]
+    rows += rows[:30] + MEETING
+    views = rotate_perspectives(turns(spark, rows)).withColumn("task", F.spark_partition_id()).collect()
+    assert_rows([(row.conv_id, row.perspective, row.text, row.loss_spans) for row in views], plain_views(rows))
+    assert max(Counter(row.task for row in views if row.conv_id is None).values()) <= 16
+
+
 def test_a_dominant_conversation_is_cut_into_segments_without_loss(spark, fragmented):
     rows = [(7, 3 * turn, "abc"[turn % 3], f"turn {turn}") for turn in range(1000)]
     views = rotate_perspectives(turns(spark, rows + MEETING), max_turns=64).where("conv_id = 7 AND perspective = 'b'")
@@ -106,11 +133,11 @@ def test_both_formats_of_a_vocabulary_give_the_same_ids_and_masks(spark, tokeniz
     assert len(from_json) == len(rows) + 1 and sorted(from_json) == sorted(from_ranks)
 
 
-def test_huge_runs_without_a_word_break_round_trip(spark, tokenizer_path, ranks_path):
-    text = " " * 1_500_000 + "ab" * 200_000
+def test_huge_runs_without_a_word_break_get_the_ids_of_the_uncut_text(spark, tokenizer_path, ranks_path):
+    text = " " * 1_500_000 + "abc" * 400_000 + "\n" * 70_001 + "\x1c" + "\n\xa0" * 3000
     row = add_token_masks(rotate_perspectives(turns(spark, [(1, 0, "a", text)])), ranks_path).first()
     trained = [token for token, is_target in zip(row.input_ids, row.loss_mask, strict=True) if is_target]
-    assert Tokenizer.from_file(tokenizer_path).decode(trained[:-1]) == text
+    assert np.array_equal(trained[:-1], Tokenizer.from_file(tokenizer_path).encode(text).ids)
 
 
 def test_the_job_round_trips_and_trains_on_every_turn_once(spark, folders, tokenizer_path):
