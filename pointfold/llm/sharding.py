@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pointfold.bounded import check_model_size
-from pointfold.llm.documents import uniform, unused_name, whole_text
+from pointfold.llm.documents import document_key, uniform, unused_name, whole_text
 from pointfold.llm.shuffles import join_skewed, settle, shuffle_partitions
 
 # A group with more than this share of a shard is never bundled with others.
@@ -35,21 +35,23 @@ def assign_shards(
     size is its UTF-8 bytes plus one separator. Rows with a null `group` are one group, and a null
     `size` is 0. A group larger than a fair shard gets a shard to itself.
 
-    Slots count each shard's rows from 0 in an order that is shuffled by `seed`. Repeated rows get
-    consecutive slots.
+    Slots count each shard's rows from 0 in an order that is shuffled by `seed`. Each copy of a repeated
+    row is shuffled on its own, so a document that is taken twice is not read twice in a row. The places
+    are worked out on narrow rows, which meet the texts at the end.
     """
     if shards < 1 or fan_in < 2:
         raise ValueError("there must be at least one shard, and fan_in must be at least 2")
-    item, draw = unused_name(), unused_name()
+    item, key, row = unused_name(), unused_name(), unused_name()
     size = F.octet_length(whole_text()) + 1 if size is None else F.zeroifnull(size)
-    group_hash = F.xxhash64(whole_text() if group is None else group)
-    added = {item: group_hash, draw: uniform(seed, "doc_id", group_hash), "size": size.cast("long")}
-    rows = documents.withColumns(added).drop("shard", "slot")
+    added = {item: F.xxhash64(whole_text() if group is None else group), key: document_key(), "size": size.cast("long")}
+    copy_no = F.row_number().over(Window.partitionBy(item, key).orderBy("size"))
+    rows = documents.withColumns(added).withColumn(row, F.struct(item, key, copy_no)).drop("shard", "slot", key)
 
-    groups = settle(rows.groupBy(item).agg(F.sum("size").alias("weight"), F.count("*").alias("n")), "groups")
-    placed = settle(balance_groups(groups.select(F.col(item).alias("item"), "weight"), shards, fan_in), "shards")
-    sharded = join_skewed(rows, placed.withColumnRenamed("item", item), [item], draw, counts=groups)
-    return _add_slots(sharded, shards, draw).drop(item, draw)
+    narrow = settle(rows.select(row, F.col(item).alias("item"), "size", uniform(seed, row).alias("draw")), "rows")
+    groups = settle(narrow.groupBy("item").agg(F.sum("size").alias("weight"), F.count("*").alias("n")), "groups")
+    placed = settle(balance_groups(groups.drop("n"), shards, fan_in), "shards")
+    slots = _add_slots(join_skewed(narrow, placed, ["item"], "draw", counts=groups), shards, row)
+    return rows.join(settle(slots.select(row, "shard", "slot"), "slots"), row).drop(item, row)
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
@@ -133,15 +135,13 @@ def _difference_nodes(parts: DataFrame, nodes: int, shards: int) -> DataFrame:
     return settle(dealt.applyInArrow(combine, "item long, part int, weight long, node long, shard int"), "differences")
 
 
-def _add_slots(sharded: DataFrame, shards: int, draw: str) -> DataFrame:
-    """Number rows within stretches of the draw, and broadcast where each of the few stretches starts."""
-    stretch, before = unused_name(), unused_name()
+def _add_slots(sharded: DataFrame, shards: int, tiebreak: str) -> DataFrame:
+    """Number rows within stretches of their `draw`, and broadcast where each of the few stretches starts."""
     stretches = math.ceil(16 * shuffle_partitions(sharded.sparkSession) / math.sqrt(shards))
     check_model_size(3 * shards * stretches, "the stretches of so many shards")
-    rows = sharded.withColumn(stretch, F.ceil(F.col(draw) * stretches))
-    ended = F.sum("count").over(Window.partitionBy("shard").orderBy(stretch))
-    offsets = rows.groupBy("shard", stretch).count().select("shard", stretch, (ended - F.col("count")).alias(before))
-    number = F.row_number().over(Window.partitionBy("shard", stretch).orderBy(draw, "doc_id"))
-    numbered = rows.join(F.broadcast(settle(offsets, "slot-offsets")), ["shard", stretch])
-    slot = (F.col(before) + number - 1).alias("slot")
-    return numbered.select(F.expr(f"* EXCEPT (shard, {stretch}, {before})"), "shard", slot)
+    rows, place = sharded.withColumn("stretch", F.ceil(F.col("draw") * stretches)), ["shard", "stretch"]
+    ended = F.sum("count").over(Window.partitionBy("shard").orderBy("stretch"))
+    offsets = rows.groupBy(*place).count().select(*place, (ended - F.col("count")).alias("before"))
+    number = F.row_number().over(Window.partitionBy(*place).orderBy("draw", tiebreak))
+    numbered = rows.join(F.broadcast(settle(offsets, "slot-offsets")), place)
+    return numbered.withColumn("slot", F.col("before") + number - 1)

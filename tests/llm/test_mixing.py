@@ -84,13 +84,19 @@ def test_odd_rows(spark):
 
 def test_the_job_comes_near_every_target(spark, folders):
     source_of = {row["doc_id"]: row["source"] for row in read(folders["given"])}
+    size_of = {row["doc_id"]: len(brute_force.words(row["text"])) for row in read(folders["given"])}
     rows, taken, sizes = queries.source_mix(spark, folders["given"]).collect(), Counter(), Counter()
     for row in rows:
         taken[source_of[row.doc_id]] += row.taken
-        sizes[source_of[row.doc_id]] += row.size
+        sizes[source_of[row.doc_id]] += size_of[row.doc_id]
     weights = {source: (5, 2, 1)[place % 3] for place, source in enumerate(sorted(sizes))}
-    targets = capped_targets(sizes, weights, sizes.total(), 3)
-    assert len(rows) == len(source_of)
+    # Raise all targets in proportion to their weights, each up to its cap, until they add up to the corpus.
+    low, high = 0, sizes.total()
+    for _ in range(80):
+        level = (low + high) / 2
+        targets = {source: min(level * weights[source], 3 * size) for source, size in sizes.items()}
+        low, high = (level, high) if sum(targets.values()) < sizes.total() else (low, level)
+    assert sorted((row.doc_id, row.size) for row in rows) == sorted(size_of.items())
     for row in rows:
         source = source_of[row.doc_id]
         assert (row.source_size, row.target) == (sizes[source], pytest.approx(targets[source]))

@@ -32,13 +32,26 @@ def test_differencing_beats_greedy_filling_on_the_textbook_case():
     assert differenced([8, 7, 6, 5, 4], 3) == [8, 11, 11]
 
 
-@given(st.lists(st.integers(0, 10**6), min_size=1, max_size=60), st.integers(1, 7))
-def test_differencing_equals_its_definition(weights, shards):
+def by_definition(weights, shards):
     partials = [(age, [0] * (shards - 1) + [weight]) for age, weight in enumerate(weights)]
     while len(partials) > 1:
         (age, first), (_, second), *rest = sorted(partials, key=lambda one: (one[1][0] - one[1][-1], one[0]))
         partials = [(age, sorted(map(sum, zip(first, reversed(second))))), *rest]
-    assert differenced(weights, shards) == partials[0][1]
+    return partials[0][1]
+
+
+@given(st.lists(st.integers(0, 10**6), min_size=1, max_size=60), st.integers(1, 7))
+def test_differencing_equals_its_definition(weights, shards):
+    assert differenced(weights, shards) == by_definition(weights, shards)
+
+
+def test_the_job_equals_plain_differencing_of_its_groups(spark, tmp_path):
+    generator = random.Random(2)
+    copies = {"é" * length: generator.randint(1, 3) for length in generator.sample(range(2000, 9000), 70)}
+    rows = enumerate(text for text, count in copies.items() for _ in range(count))
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    weights = [count * (len(text.encode()) + 1) for text, count in copies.items()]
+    assert loads(queries.shard_manifest(spark, str(tmp_path)).collect()) == by_definition(weights, 16)
 
 
 @pytest.mark.parametrize(("copies", "fan_in"), [(0, 16), (40, 16), (300, 64), (1500, 4096)])
@@ -60,6 +73,14 @@ def test_places_do_not_depend_on_the_partitioning(spark, sql_settings):
     assert sorted(assign_shards(table.repartition(7), 5, fan_in=16).collect()) == first
 
 
+def test_copies_of_a_row_are_spread_over_their_shard(spark):
+    slots = defaultdict(list)
+    for row in assign_shards(documents(spark, [(number, str(number)) for number in range(300)] * 2), 2).collect():
+        slots[row.doc_id, row.shard].append(row.slot)
+    gaps = sorted(abs(first - second) for first, second in slots.values())
+    assert len(gaps) == 300 and gaps.count(1) < 10 and gaps[150] > 60
+
+
 def test_odd_rows_with_given_groups_and_sizes(spark):
     rows = assign_shards(documents(spark, odd_rows()), 16, group="source", size=F.length("text")).collect()
     assert len(loads(rows)) == len({(row.source, row.shard) for row in rows}) == 4
