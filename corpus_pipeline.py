@@ -2,6 +2,7 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder that holds
 the `labels` and `benchmark` tables. All but the last return exactly the columns they were given.
+Every stage reads whole texts, however long.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,21 +15,32 @@ from pointfold.llm.sharding import assign_shards
 from pointfold.llm.shuffles import settle
 from pointfold.llm.simhash import drop_near_duplicates
 from pointfold.llm.toxicity import fit_toxicity_model, score_toxicity
+from pointfold.storage import OwnFolder, scratch_root, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier, trained on these documents, finds toxic. Null and empty texts stay."""
+    """Drop what a classifier, trained on these documents, finds toxic.
+
+    Null and empty texts stay, repeated rows stay or go together, and an empty table stays empty.
+    """
     model = fit_toxicity_model(docs, toxicity_training_labels(spark, sf_dir))
     return choose_rows(docs, lambda rows: score_toxicity(rows, model).where("predicted = 0"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first row of each group of copies and near copies. Texts without words are one group."""
+    """Keep one row, with the smallest id, of each group whose SimHash fingerprints lie within two bits in a chain.
+
+    That finds all copies, but only near copies with very few changes for their length. Repeated rows
+    are copies, texts without words are one group, and an empty table stays empty.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that overlap a benchmark item. Null and empty texts stay."""
+    """Drop the documents that overlap a benchmark item, unless that is just an everyday phrase.
+
+    Null and empty texts stay, repeated rows stay or go together, and an empty table stays empty.
+    """
     benchmark = read_table(spark, sf_dir, "benchmark")
     return choose_rows(docs, lambda rows: flag_contamination(rows, benchmark).where("NOT contaminated"))
 
@@ -36,13 +48,18 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document a row per copy, from none to three, so that sources weigh 5, 2, 1 in turn.
 
-    A null source is the last source, and texts without words are dropped.
+    A null source is the last source, and texts without words are dropped. Repeated rows count as one
+    document and each get its copies. An empty table stays empty.
     """
     return choose_rows(docs, lambda rows: repeat_documents(mix_sources(rows, cyclic_weights).documents))
 
 
 def place_in_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add `size`, `shard` and `slot` to every row. Equal texts share a shard, and each copy has its own slot."""
+    """Give every row `size`, `shard` and `slot`, in place of any columns of those names.
+
+    Equal texts share a shard, with null counting as empty, and repeated rows are spread over its
+    slots. An empty table stays empty.
+    """
     return assign_shards(docs, SHARDS)
 
 
@@ -56,8 +73,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`. Each result is written as Parquet to the shared folder and read again."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply all stages to `documents`. Each result is written as Parquet to the shared folder and read again.
+
+    A stage's working tables, and the result before it, are removed as soon as its own is written.
+    """
+    docs, earlier = read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir), name)
+        folder = OwnFolder(spark, scratch_root(spark), name)
+        with scratch_scope(spark, "stage"):
+            docs = settle(stage(spark, docs, sf_dir), "documents", folder.path)
+        if earlier:
+            earlier.remove()
+        earlier = folder
     return docs
