@@ -1,9 +1,11 @@
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 import corpus_pipeline
 from pointfold.llm.shuffles import settle
+from pointfold.storage import scratch_root
 from tests.llm import brute_force
 from tests.llm.corpora import documents, odd_rows, read
 
@@ -38,11 +40,17 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, folders):
     # Among twenty sources of similar size, the heaviest weight comes to a little under two epochs.
     assert set(mixed) < set(clean) and set(ids(mixed).values()) == {1, 2}
     assert Counter(row[:5] for row in sharded) == Counter(map(tuple, mixed))
+    scratch = set(Path(scratch_root(spark)).iterdir())
     assert sorted(corpus_pipeline.run(spark, folder).collect()) == sorted(sharded)
+    assert len(set(Path(scratch_root(spark)).iterdir()) - scratch) == 1
 
 
 @pytest.mark.parametrize("is_empty", [False, True])
 def test_odd_rows_and_extra_columns_pass_through_all_stages(spark, folders, is_empty):
     docs = documents(spark, [] if is_empty else odd_rows()).selectExpr("*", "'own' AS score", "'own' AS copies")
-    sharded = stage_results(spark, docs, folders["tiny"])["sharding"]
+    results = stage_results(spark, docs.selectExpr("*", "'own' AS size"), folders["tiny"])
+    sharded = results["sharding"]
+    assert all(row.size == "own" for row in results["mixing"])
+    assert all(row.size == len(row.text.encode()) + 1 for row in sharded)
+    assert [ids(results[name])[5] for name in ("toxicity", "near_duplicates")] == ([0, 0] if is_empty else [2, 1])
     assert {(row.score, row.copies) for row in sharded} == (set() if is_empty else {("own", "own")})
