@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pointfold.llm.documents import KEY, attach, document_key, normalised, or_empty, unused_name, whole_text
 from pointfold.llm.shuffles import join_skewed, settle
-from pointfold.llm.units import split_units, without_units
+from pointfold.llm.units import split_lines, without_lines
 
 
 def remove_frequent_lines(
@@ -46,7 +46,7 @@ def remove_frequent_lines(
     return (
         attach(documents.withColumn(length, F.length(whole_text())), removed, host)
         .withColumns({"removed_lines": or_empty("removed_lines"), "removed_chars": F.zeroifnull("removed_chars")})
-        .withColumn("kept_text", without_units(whole_text(), "line", F.col("removed_lines")))
+        .withColumn("kept_text", without_lines(whole_text(), F.col("removed_lines")))
         .withColumn("kept", (remaining >= min_chars) & (remaining >= min_kept_share * F.col(length)))
         .drop(length)
     )
@@ -57,7 +57,7 @@ def _hash_lines(documents: DataFrame, host: Column) -> DataFrame:
         content = F.regexp_replace(normalised(line), "[0-9]+", "0")
         return F.struct(F.xxhash64(content).alias("line"), F.length(line).alias("chars"))
 
-    described = F.transform(split_units(whole_text(), "line"), describe)
+    described = F.transform(split_lines(whole_text()), describe)
     return (
         documents.select(document_key(host).alias(KEY), F.xxhash64(host).alias("host"), described.alias("lines"))
         .select(KEY, "host", F.posexplode_outer("lines").alias("line_no", "found"))

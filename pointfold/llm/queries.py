@@ -31,6 +31,7 @@ SOURCE_WEIGHTS = (5, 2, 1)
 CHAT_TOKENIZER = "byte_bpe_50k.tiktoken"
 CORPUS_TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
+PASSAGE_WORDS = 20
 # A table with fewer bytes per core may be a single row group, which one task would read and process alone.
 SMALL_TABLE_BYTES = 4 << 20
 
@@ -55,7 +56,7 @@ def toxicity_training_labels(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: whether it shares 13 words, two of which may differ, with a benchmark item, and where."""
     flagged = flag_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
-    return flagged.select("doc_id", "contaminated", "overlap_words", "overlaps", "item_ids")
+    return flagged.select("doc_id", "contaminated", "overlap_words", "overlaps", "item_ids", "common_item_ids")
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,8 +104,8 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: its text without the lines that came earlier in the corpus, and where those were."""
-    cleaned = remove_repeated_units(read_table(spark, folder, "documents"))
+    """Per document: its text without passages of 20 words whose lines or clauses came earlier, and their places."""
+    cleaned = remove_repeated_units(read_table(spark, folder, "documents"), "clause", min_words=PASSAGE_WORDS)
     return cleaned.select("doc_id", "removed_chars", "removed_spans", "kept_text")
 
 

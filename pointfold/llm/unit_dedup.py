@@ -1,64 +1,105 @@
-"""Keeping only the first occurrence of each line or paragraph in a corpus."""
+"""Keeping only the first occurrence of each paragraph, line or clause of a line in a corpus."""
 
-from pyspark.sql import Column, DataFrame, Window
+import re
+from itertools import accumulate
+
+import pyarrow as pa
+import xxhash
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from pointfold.llm.documents import KEY, attach, document_key, normalised, or_empty, total_length, whole_text
+from pointfold.llm.batches import add_text_columns
+from pointfold.llm.documents import KEY, attach, document_key, text_bytes, unused_name
 from pointfold.llm.shuffles import join_skewed, settle
-from pointfold.llm.units import split_units, without_units
+from pointfold.storage import temporary_path
+
+MARKS = ".,;:!?"
+# Each unit includes the breaks that end it: a blank line, a line break, or for a clause also a mark with spaces.
+UNITS = {
+    "paragraph": re.compile(r"(?=.).*?(?:\n[ \t-\r]*\n|\Z)", re.DOTALL),
+    "line": re.compile(r"[^\n]*\n|.+"),
+    "clause": re.compile(rf"(?=.)(?:[^\n{MARKS}]++|[{MARKS}](?! ))*+(?:\n|. +|\Z)", re.DOTALL),
+}
+_LETTER_OR_DIGIT = re.compile(r"[^\W_]")
+_SPAN = pa.struct({"unit_no": pa.int32(), "start": pa.int64(), "end": pa.int64()})
+_RESULTS = pa.struct({"removed_spans": pa.list_(_SPAN), "removed_chars": pa.int64(), "kept_text": pa.string()})
+
 
+def remove_repeated_units(
+    documents: DataFrame, unit: str = "line", rank: Column | str | None = None, min_words: int = 0
+) -> DataFrame:
+    """Remove the paragraphs, lines or clauses of lines that came earlier in the corpus or in the same text.
 
-def remove_repeated_units(documents: DataFrame, unit: str = "line", rank: Column | str | None = None) -> DataFrame:
-    """Remove every line or paragraph that came earlier in the corpus, or earlier in the same text.
+    Every unit gets a 128-bit digest, however short it is. That ignores case, spacing and the
+    punctuation at a unit's ends, but no other sign. Units without a letter or digit, such as blank
+    lines, are layout and stay. Documents are ordered by `rank`, null last, then by `doc_id`, and
+    different texts under one id by their hash.
 
-    Units are compared by a 128-bit digest that ignores case, punctuation and spacing, however short
-    they are. Those without a letter or digit, such as blank lines, are layout and stay. Documents are
-    ordered by `rank`, null last, then by `doc_id`, and different texts under one id by their hash.
+    Repeats that follow each other, with at most layout between them, are one passage. It is removed
+    if it has `min_words` words or more. With 0 every repeat goes, even a single word that recurs by
+    chance. Clauses also find a passage that was pasted into the middle of a line.
 
     Adds `removed_spans` (each removed unit's number, and its `start` and exclusive `end` in code
     points of the original text), `removed_chars` and `kept_text`, which is empty for a null text.
     """
-    details = [] if rank is None else [F.col(rank) if isinstance(rank, str) else rank]
-    units = settle(_digest_units(documents, unit, details), "units")
-    repeated = settle(
-        units.where(F.col("digest").isNotNull())
-        .groupBy("digest")
-        .agg(F.min("place").alias("first_place"), F.count("*").alias("n"))
-        .where("n > 1"),
-        "repeated-units",
-    )
-    later = (
-        join_skewed(units, repeated.drop("n"), ["digest"], "place", counts=repeated)
-        .where(F.col("place") != F.col("first_place"))
-        .groupBy(F.col("place")[KEY].alias(KEY))
-        .agg(F.sort_array(F.collect_list(F.struct("place.unit_no", "start", "end"))).alias("removed_spans"))
-    )
-    return (
-        attach(documents, settle(later, "later-units"), *details)
-        .withColumn("removed_spans", or_empty("removed_spans"))
-        .withColumn("removed_chars", total_length("removed_spans"))
-        .withColumn("kept_text", without_units(whole_text(), unit, F.col("removed_spans.unit_no")))
-    )
+    if unit not in UNITS:
+        raise ValueError(f"unit must be one of {', '.join(UNITS)}, got {unit!r}")
+    details, repeats = [] if rank is None else [F.col(rank) if isinstance(rank, str) else rank], unused_name()
+    with temporary_path(documents.sparkSession, "units") as folder:
+        units = settle(_digest_units(documents, UNITS[unit], details), "all", folder)
+        counted = units.groupBy("digest").agg(F.min("place").alias("first_place"), F.count("*").alias("n"))
+        repeated = settle(counted.where("n > 1"), "repeated", folder)
+        later = settle(
+            join_skewed(units, repeated.drop("n"), ["digest"], "place", counts=repeated)
+            .where(F.col("place") != F.col("first_place"))
+            .groupBy(F.col("place")[KEY].alias(KEY))
+            .agg(F.sort_array(F.collect_set("place.unit_no")).alias(repeats)),
+            "later-units",
+        )
+
+    @F.arrow_udf(from_arrow_type(_RESULTS))
+    def cut(texts: pa.Array, numbers: pa.Array) -> pa.Array:
+        split = (UNITS[unit].findall(text.as_py().decode(errors="replace")) for text in texts)
+        listed = (own.values.to_numpy().tolist() if own.is_valid else [] for own in numbers)
+        return pa.array((_without_passages(*row, min_words) for row in zip(split, listed)), _RESULTS, size=len(texts))
 
+    marked = attach(documents, later, *details).drop(*_RESULTS.names)
+    return marked.select("*", F.inline(F.array(cut(text_bytes(), repeats)))).drop(repeats)
 
-def _digest_units(documents: DataFrame, unit: str, ranks: list[Column]) -> DataFrame:
-    """One row per unit of each document: `digest` (null for layout), its `place` in the corpus and its span."""
 
-    def digest(content: Column) -> Column:
-        return F.when(content != "", F.unhex(F.md5(content)))
+def _digest_units(documents: DataFrame, pattern: re.Pattern, ranks: list[Column]) -> DataFrame:
+    """One row per unit of each document that is not layout: its `digest` and its `place` in the corpus."""
 
-    def describe(text: Column) -> Column:
-        digested = F.transform(F.array(normalised(text)), digest)[0]
-        return F.struct(digested.alias("digest"), F.length(text).alias("chars"))
+    def digests(text: bytes) -> list[bytes | None]:
+        units = pattern.findall(text.decode(errors="replace").lower())
+        return [xxhash.xxh3_128_digest(content) if content else None for content in map(_content, units)]
 
     rank = F.struct(ranks[0].isNull().alias("unranked"), ranks[0].alias("value")) if ranks else F.lit(0)
-    described = F.transform(split_units(whole_text(), unit), describe)
-    end = F.sum("chars").over(Window.partitionBy(KEY).orderBy("unit_no"))
+    ranked = documents.select(document_key(*ranks).alias(KEY), rank.alias("rank"), "text")
     return (
-        documents.select(document_key(*ranks).alias(KEY), rank.alias("rank"), described.alias("units"))
-        .dropDuplicates([KEY])
-        .select(KEY, "rank", F.posexplode("units").alias("unit_no", "found"))
-        .select(KEY, "rank", "unit_no", "found.*")
-        .withColumns({"start": end - F.col("chars"), "end": end})
-        .select("digest", F.struct("rank", KEY, "unit_no").alias("place"), "start", "end")
+        add_text_columns(ranked, lambda texts: [list(map(digests, texts))], pa.schema({"all": pa.list_(pa.binary())}))
+        .select(KEY, "rank", F.posexplode("all").alias("unit_no", "digest"))
+        .where(F.col("digest").isNotNull())
+        .select("digest", F.struct("rank", KEY, "unit_no").alias("place"))
     )
+
+
+def _content(unit: str) -> bytes:
+    """A unit's words with single spaces and no marks at the ends. Layout has no content."""
+    return " ".join(unit.split()).strip(f" {MARKS}").encode() if _LETTER_OR_DIGIT.search(unit) else b""
+
+
+def _without_passages(units: list[str], repeats: list[int], min_words: int) -> tuple[list[tuple], int, str]:
+    """The result columns for a text's units, given the sorted numbers of those that are repeats."""
+    passages = []
+    for number in repeats:
+        if not passages or any(map(_LETTER_OR_DIGIT.search, units[passages[-1][-1] + 1 : number])):
+            passages.append([])
+        passages[-1].append(number)
+    starts, spans = [0, *accumulate(map(len, units))], {}
+    for passage in passages:
+        if sum(len(_content(units[number]).split()) for number in passage) >= min_words:
+            spans |= {number: (number, starts[number], starts[number + 1]) for number in passage}
+    kept = "".join(unit for number, unit in enumerate(units) if number not in spans)
+    return list(spans.values()), starts[-1] - len(kept), kept

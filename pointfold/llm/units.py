@@ -1,17 +1,11 @@
-"""Cutting a text into lines or paragraphs, and putting some of them together again."""
+"""Cutting a text into lines, and putting some of them together again."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PARAGRAPH = r"(?s)(?=.).*?(?:\n\s*\n|\z)"
 
-
-def split_units(text: Column, unit: str) -> Column:
-    """The units of a text, each with the breaks that end it. Joined without a separator they are the text again."""
-    if unit == "paragraph":
-        return F.regexp_extract_all(text, F.lit(PARAGRAPH), 0)
-    if unit != "line":
-        raise ValueError(f"unit must be 'line' or 'paragraph', got {unit!r}")
+def split_lines(text: Column) -> Column:
+    """The lines of a text, each with the break that ends it. Joined without a separator they are the text again."""
 
     def with_breaks(lines: Column) -> Column:
         breaks = F.array_repeat(F.lit("\n"), F.size(lines) - 1)
@@ -21,11 +15,11 @@ def split_units(text: Column, unit: str) -> Column:
     return F.transform(F.array(F.split(text, "\n")), with_breaks)[0]
 
 
-def without_units(text: Column, unit: str, numbers: Column) -> Column:
-    """The text without the units that have the given numbers, counted from 0."""
+def without_lines(text: Column, numbers: Column) -> Column:
+    """The text without the lines that have the given numbers, counted from 0."""
 
     def rejoin(units: Column) -> Column:
         staying = F.array_except(F.sequence(F.lit(0), F.size(units) - 1), numbers)
         return F.concat_ws("", F.transform(staying, lambda number: units[number]))
 
-    return F.when(F.size(numbers) == 0, text).otherwise(F.transform(F.array(split_units(text, unit)), rejoin)[0])
+    return F.when(F.size(numbers) == 0, text).otherwise(F.transform(F.array(split_lines(text)), rejoin)[0])
