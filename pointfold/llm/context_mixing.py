@@ -15,8 +15,8 @@ from pointfold.llm.batches import BASE, run_starts
 
 # A context gives from 1 to 32 thirty-seconds of its probability to the order below.
 WEIGHT_BITS = 5
-# What each count gives up to the order below, in eighths. A gram that was seen once gives up everything.
-DISCOUNT = 7
+# What each count gives up to the order below, in eighths. A gram that was seen too rarely gives up everything.
+DISCOUNT, MIN_COUNT = 7, 3
 # With these, all bounds of intervals fit in 32 bits.
 MAX_SYMBOL_BITS, MAX_ORDER_ZERO_BITS = 19, 20
 _GUIDE_BITS = 3
@@ -56,7 +56,7 @@ class Mixture:
     def __init__(self, below: "OrderZero | Mixture", grams: np.ndarray, counts: np.ndarray) -> None:
         self._below, self.symbol_bits = below, below.symbol_bits
         self.order, self.bits = below.order + 1, below.bits + WEIGHT_BITS
-        seen, repeated = run_starts(grams >> self.symbol_bits), np.flatnonzero(counts > 1)
+        seen, repeated = run_starts(grams >> self.symbol_bits), np.flatnonzero(counts >= MIN_COUNT)
         grams, masses = grams[repeated], 8 * counts[repeated] - DISCOUNT
         firsts = run_starts(grams >> self.symbol_bits)
         totals = np.add.reduceat(counts, seen)[seen.searchsorted(repeated[firsts], side="right") - 1]
@@ -112,8 +112,10 @@ class Mixture:
     def _rows_of(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The first entry and the size of each context's row, and the weight that it gives to the order below."""
         contexts = contexts & (1 << self.order * self.symbol_bits) - 1
-        rows = _gather(self._table, self._slots(contexts)).T.copy()
-        rows[:3] *= (rows[3] == contexts.astype(np.int32)).astype(np.int32)
+        slots = self._slots(contexts)
+        rows = _gather(self._table, slots).T.copy()
+        if slots is not contexts:
+            rows[:3] *= (rows[3] == contexts.astype(np.int32)).astype(np.int32)
         return rows[0], rows[1], (1 << WEIGHT_BITS) - rows[2]
 
 

@@ -14,16 +14,15 @@ The bytes of a block, with all numbers little-endian:
 
 import struct
 import zlib
-from collections.abc import Iterator
-from itertools import pairwise
+from collections.abc import Callable, Iterator
 
 import numpy as np
 
 from pointfold.llm.context_mixing import MAX_SYMBOL_BITS, Mixture, floor_divide, learn, symbol_bits
 
 MAGIC, VERSION = b"PFRC", 1
-LANE_IDS = 512
-LEARNING_STEPS = (1, 4, 16, 64, 192)
+LANE_IDS = 384
+LEARNING_STEPS = (2, 8, 24, 96)
 MAX_ID = (1 << MAX_SYMBOL_BITS) - 1
 
 # A coder looks at three 16-bit words, and moves on by one whenever its range fits in two.
@@ -69,14 +68,23 @@ def decode_block(block: bytes) -> np.ndarray:
     return ids
 
 
-def _steps(grams: np.ndarray, alphabet: int) -> Iterator[tuple[int, Mixture, np.ndarray]]:
-    """Each step with its model and each lane's last two symbols. The caller fills in the step's row of `grams`."""
-    contexts, last_two = np.zeros(grams.shape[1], dtype=np.int64), (1 << 2 * symbol_bits(alphabet)) - 1
-    for first, end in pairwise([0, *(step for step in LEARNING_STEPS if step < len(grams)), len(grams)]):
-        model = learn(grams[:first], alphabet)
-        for step in range(first, end):
-            yield step, model, contexts
-            contexts = grams[step] & last_two
+def _steps(by_step: np.ndarray, alphabet: int) -> Iterator[tuple[np.ndarray, Mixture, np.ndarray]]:
+    """Each step's row of symbols, which a decoder fills in, with the model and the contexts that precede it."""
+    bits, lanes = symbol_bits(alphabet), by_step.shape[1]
+    contexts, seen = np.zeros(lanes, dtype=np.int64), np.empty((LEARNING_STEPS[-1], lanes), dtype=np.int64)
+    for step, symbols in enumerate(by_step):
+        if step in (0, *LEARNING_STEPS):
+            model = learn(seen[:step], alphabet)
+        yield symbols, model, contexts
+        grams = contexts << bits | symbols
+        seen[step : step + 1], contexts = grams, grams & (1 << 2 * bits) - 1
+
+
+def _widen(ranges: np.ndarray, shift: Callable[[np.ndarray], None]) -> None:
+    """Let the lanes whose range has become narrow move on, word by word."""
+    while len(narrow := (is_narrow := ranges < _BOTTOM).nonzero()[0]):
+        shift(narrow)
+        ranges <<= is_narrow * np.uint8(_WORD_BITS)
 
 
 def _encode_lanes(symbols: np.ndarray, alphabet: int) -> tuple[np.ndarray, np.ndarray]:
@@ -91,16 +99,12 @@ def _encode_lanes(symbols: np.ndarray, alphabet: int) -> tuple[np.ndarray, np.nd
         words[own_places], places[narrow] = own_lows >> 2 * _WORD_BITS, own_places + lanes
         lows[narrow] = (own_lows & _BOTTOM - 1) << _WORD_BITS
 
-    grams, by_step = np.empty((steps, lanes), dtype=np.int64), symbols.T.copy()
-    for step, model, contexts in _steps(grams, alphabet):
-        own = by_step[step].astype(np.int64)
-        grams[step], (starts, ends) = contexts << model.symbol_bits | own, model.intervals(contexts, own)
+    for own, model, contexts in _steps(symbols.T.copy(), alphabet):
+        starts, ends = model.intervals(contexts, own.astype(np.int64))
         ranges >>= model.bits
         lows += ranges * starts
         ranges *= ends - starts
-        while len(narrow := np.flatnonzero(ranges < _BOTTOM)):
-            shift_out(narrow)
-            ranges[narrow] <<= _WORD_BITS
+        _widen(ranges, shift_out)
     # Rounded up to two words, the code stays in its interval whatever the decoder reads after them.
     lows += (1 << _WORD_BITS) - 1
     for _ in range(2):
@@ -124,14 +128,11 @@ def _decode_lanes(sizes: np.ndarray, words: np.ndarray, steps: int, alphabet: in
 
     for _ in range(3):
         shift_in(np.arange(len(sizes)))
-    grams, by_step = (np.empty((steps, len(sizes)), dtype=kind) for kind in (np.int64, np.min_scalar_type(alphabet)))
-    for step, model, contexts in _steps(grams, alphabet):
+    by_step = np.empty((steps, len(sizes)), dtype=np.min_scalar_type(alphabet))
+    for own, model, contexts in _steps(by_step, alphabet):
         ranges >>= model.bits
-        symbols, (starts, ends) = model.locate(contexts, floor_divide(codes, ranges))
-        grams[step], by_step[step] = contexts << model.symbol_bits | symbols, symbols
+        own[:], (starts, ends) = model.locate(contexts, floor_divide(codes, ranges))
         codes -= ranges * starts
         ranges *= ends - starts
-        while len(narrow := np.flatnonzero(ranges < _BOTTOM)):
-            shift_in(narrow)
-            ranges[narrow] <<= _WORD_BITS
+        _widen(ranges, shift_in)
     return by_step.T

@@ -2,8 +2,9 @@
 
 import json
 import re
+import string
 import zlib
-from collections.abc import Iterable
+from collections.abc import Callable
 from functools import cached_property
 
 import numpy as np
@@ -23,19 +24,18 @@ _LOCAL_NORMALIZERS = [
     {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 ]
-_BYTE_SPELLING = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
-# Splitters that drop white space, and part a run of letters from the run of punctuation after it.
-_WORD_SPLITTERS = [
-    {"type": "Whitespace"},
+# A pre-tokenizer that drops white space, parts runs of letters, digits and runs of signs, and spells them in bytes.
+_WORD_SPLITTER = [
     {
         "type": "Split",
         "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
         "behavior": "Removed",
         "invert": True,
     },
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
-# Latin, Greek and Cyrillic letters, and the marks that end a clause.
-_LETTERS, _MARKS = "".join(filter(str.isalpha, map(chr, range(0x500)))), ".,;:!?"
+# Latin, Greek and Cyrillic letters, and the ASCII signs that start neither a contraction nor an added token.
+_LETTERS, _SIGNS = "".join(filter(str.isalpha, map(chr, range(0x500)))), re.sub(r"['<\[]", "", string.punctuation)
 _IDS = pa.list_(pa.int32())
 
 
@@ -57,8 +57,7 @@ class TextEncoder:
         if self._memory.nbytes > MAX_REMEMBERED_BYTES:
             del self._memory
         words, firsts = split_words(texts)
-        numbered = words.view(pa.binary()).dictionary_encode()
-        ids = self._memory.look_up(numbered.dictionary).take(numbered.indices)
+        ids = self._memory.ids_of(words.view(pa.binary()))
         return ids.values.to_numpy(), ids.offsets.to_numpy()[firsts[1:]]
 
     @cached_property
@@ -74,41 +73,61 @@ class TextEncoder:
 
 
 class _WordMemory:
-    """Words with their ids. A hash points to the last word that had it, which is then compared."""
+    """Words with their ids. A hash points to the last word that had it, which is then compared.
+
+    A new word of plain characters is split here as the tokenizer would split it. Its pieces are
+    remembered like words, and new ones go straight to the tokenizer's model.
+    """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self._tokenizer, self._rows = tokenizer, np.zeros(WORD_SLOTS, dtype=np.int32)
         self._words, self._ids = pa.array([b""]), pa.array([[]], _IDS)
         normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
         letters = "".join(letter for letter in _LETTERS if normalize(letter).isalpha())
-        self._plain_word = re.compile(f"([{letters}]+)([{_MARKS}]+)?")
-        self._spelling = {
-            ord(sign): tokenizer.pre_tokenizer.pre_tokenize_str(normalize(sign))[0][0] for sign in letters + _MARKS
-        }
+        plain, spell = letters + string.digits + _SIGNS, tokenizer.pre_tokenizer.pre_tokenize_str
+        self._is_plain = re.compile(f"[{re.escape(plain)}]+").fullmatch
+        self._pieces = re.compile(f"[{letters}]+|[0-9]|[{re.escape(_SIGNS)}]+").findall
+        self._fold = bytes.lower if normalize("A") == "a" else bytes
+        self._spelling = {ord(sign): spell(normalize(sign))[0][0] for sign in plain}
 
     @property
     def nbytes(self) -> int:
         return self._words.nbytes + self._ids.nbytes
 
-    def look_up(self, words: pa.BinaryArray) -> pa.ListArray:
-        """The ids of some distinct words."""
-        contents = words.to_numpy(zero_copy_only=False)
-        slots = np.fromiter(map(zlib.crc32, contents), np.int64, len(words)) & WORD_SLOTS - 1
+    def ids_of(self, words: pa.BinaryArray) -> pa.ListArray:
+        return self._look_up(words, self._encode_words)
+
+    def _look_up(self, words: pa.BinaryArray, encode: Callable[[np.ndarray], pa.ListArray]) -> pa.ListArray:
+        numbered = words.dictionary_encode()
+        distinct, contents = numbered.dictionary, numbered.dictionary.to_numpy(zero_copy_only=False)
+        slots = np.fromiter(map(zlib.crc32, contents), np.int64, len(distinct)) & WORD_SLOTS - 1
         rows = self._rows[slots]
-        new = np.flatnonzero(pc.not_equal(self._words.take(rows), words))
-        self._ids = pa.concat_arrays([self._ids, pa.array(self._encode(contents[new]), _IDS, size=len(new))])
-        self._rows[slots[new]] = rows[new] = len(self._words) + np.arange(len(new))
-        self._words = pa.concat_arrays([self._words, words.take(new)])
-        return self._ids.take(rows)
-
-    def _encode(self, words: Iterable[bytes]) -> Iterable[list[int]]:
-        """Plain words go straight to the tokenizer's model, since the steps before it take most of its time."""
-        match, tokenize, spelling = self._plain_word.fullmatch, self._tokenizer.model.tokenize, self._spelling
-        for word in words:
-            if plain := match(word.decode(errors="replace")):
-                yield [token.id for part in plain.groups() if part for token in tokenize(part.translate(spelling))]
-            else:
-                yield _whole_ids(self._tokenizer, word)
+        if len(new := np.flatnonzero(pc.not_equal(self._words.take(rows), distinct))):
+            ids, rows[new] = encode(contents[new]), self._rows[slots[new]]
+            # A word that is its own only piece has just been remembered as that.
+            is_missing = pc.not_equal(self._words.take(rows[new]), distinct.take(new))
+            ids, new = ids.filter(is_missing), new[np.flatnonzero(is_missing)]
+            self._rows[slots[new]] = rows[new] = len(self._words) + np.arange(len(new))
+            self._words = pa.concat_arrays([self._words, distinct.take(new)])
+            self._ids = pa.concat_arrays([self._ids, ids])
+        return self._ids.take(rows).take(numbered.indices)
+
+    def _encode_words(self, words: np.ndarray) -> pa.ListArray:
+        folded = self._fold(b" ".join(words)).decode(errors="replace").split(" ")
+        split = (self._pieces(text) if self._is_plain(text) else [word] for word, text in zip(words, folded))
+        pieces = pa.array(split, pa.list_(pa.binary()), size=len(words))
+        ids = self._look_up(pieces.values, self._encode_pieces)
+        return pa.ListArray.from_arrays(ids.offsets.take(pieces.offsets), ids.values)
+
+    def _encode_pieces(self, pieces: np.ndarray) -> pa.ListArray:
+        tokenize = self._tokenizer.model.tokenize
+
+        def encode(piece: bytes) -> list[int]:
+            if self._is_plain(text := piece.decode(errors="replace")):
+                return [token.id for token in tokenize(text if text.isascii() else text.translate(self._spelling))]
+            return _whole_ids(self._tokenizer, piece)
+
+        return pa.array(map(encode, pieces), _IDS, size=len(pieces))
 
 
 def _whole_ids(tokenizer: Tokenizer, text: bytes) -> list[int]:
@@ -119,11 +138,9 @@ def _encodes_words_alone(definition: dict) -> bool:
     def steps(stage: str, listed: str) -> list[dict]:
         return definition[stage].get(listed, [definition[stage]]) if definition.get(stage) else []
 
-    splitter, *later = steps("pre_tokenizer", "pretokenizers") or [None]
     return (
         all(step in _LOCAL_NORMALIZERS for step in steps("normalizer", "normalizers"))
-        and splitter in _WORD_SPLITTERS
-        and later in ([], [_BYTE_SPELLING])
+        and steps("pre_tokenizer", "pretokenizers") == _WORD_SPLITTER
         and all(re.fullmatch(r"[<\[]\S+", token["content"]) for token in definition.get("added_tokens", []))
         and not definition["model"].get("dropout")
     )

@@ -78,7 +78,7 @@ def test_intervals_tile_the_range_and_equal_the_blend_of_the_three_orders():
         if not context:
             return unigrams / unigrams.sum()
         seen = np.array([counts[len(context)][*context, symbol] for symbol in range(alphabet)])
-        own = np.where(seen > 1, seen - 7 / 8, 0)
+        own = np.where(seen >= 3, seen - 7 / 8, 0)
         weight = np.floor(32 * own.sum() / max(seen.sum(), 1)) / 32
         return weight * own / max(own.sum(), 1) + (1 - weight) * blend(context[1:])
 
@@ -105,6 +105,7 @@ def test_remembering_words_changes_no_id(tokenizer_dir, monkeypatch, name, by_wo
     monkeypatch.setattr(text_encoder, "MAX_REMEMBERED_BYTES", 30_000)
     generator, path = random.Random(0), f"{tokenizer_dir}/{name}"
     signs = [*" \t\n\r\x0b\x0c\x1c\x85\xa0 ́\0ΣσİaE1'.#漢😀가", "'s", "<|endoftext|>", "the", " "]
+    signs += [*'J\u030cÉßж"\\]^-_[<', "<|ENDOFTEXT|>", "'S"]
     with open(path) as file:
         encoder = TextEncoder(file.read())
     assert encoder.by_word == by_word
