@@ -67,10 +67,10 @@ def shared_fragments(texts: DataFrame, originals: DataFrame, window: int, folder
     `text`, and `originals` the key and `length` of one document per text; only those are cut. Anchors
     are compared as 32-bit tags within buckets, packed into arrays; a false match only adds a fragment.
     """
-    total = originals.agg(F.sum("length")).first()[0] or 1
-    tagged = _deal_tags(texts, window, math.ceil(total / TEXT_BYTES_PER_BUCKET))
+    buckets = math.ceil((originals.agg(F.sum("length")).first()[0] or 1) / TEXT_BYTES_PER_BUCKET)
+    tagged = _deal_tags(texts.join(originals.select(KEY), KEY, "left_semi"), window, buckets)
     shared = settle(tagged.groupBy("bucket").applyInArrow(_shared_tags, "digest long, tags array<int>"), "tags", folder)
-    by_text = shared.groupBy("digest").agg(F.flatten(F.collect_list("tags")).alias("tags"))
+    by_text = shared.groupBy("digest").agg(F.array_distinct(F.flatten(F.collect_list("tags"))).alias("tags"))
     by_document = originals.select(KEY, f"{KEY}.digest").join(by_text, "digest").drop("digest")
     schema = StructType([texts.schema[KEY], *StructType.fromDDL("start int, anchor long, fragment binary")])
 

@@ -77,6 +77,21 @@ def test_tags_that_take_several_shuffles_to_their_buckets_give_the_same_result(s
     assert by_document(cleaned, "removed_spans", "kept_bytes") == brute_force.repeated_bytes(rows, 50)
 
 
+def test_copies_of_a_text_add_no_tags(spark, fragmented, monkeypatch):
+    counts, settle = [], anchors.settle
+
+    def counting(*arguments):
+        tags = settle(*arguments)
+        counts.append(tags.selectExpr("sum(size(tags))").first()[0])
+        return tags
+
+    monkeypatch.setattr(anchors, "settle", counting)
+    for copies in (1, 32):
+        rows = [(0, f"{prose(1, 200)} end"), *((1 + copy, prose(1, 200)) for copy in range(copies))]
+        remove_repeated_substrings(documents(spark, rows).repartition(8))
+    assert counts[0] == counts[1] > 0
+
+
 def test_odd_rows_equal_brute_force(spark):
     rows = [*odd_rows(), (20, prose("long", 160_000)[120_000:280_000]), (21, "a " + "ha " * 40)]
     cleaned = remove_repeated_substrings(documents(spark, rows))
