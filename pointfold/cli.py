@@ -18,7 +18,7 @@ from pointfold.plans.kmeans_job import FirstSeed, run_kmeans_job
 from pointfold.queries import approximate, clusters, incremental, kmeans, labels, preparation, scoring
 from pointfold.session import build_session
 from pointfold.sources.text import stream_lines
-from pointfold.storage import Outputs
+from pointfold.storage import Outputs, replacing, write_table
 from pointfold.streaming.incremental import cluster_file_stream
 
 _LIMITS = ("max_main_clusters", "max_side_clusters", "patience")
@@ -92,12 +92,20 @@ def _watch(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _export(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Write the labels and the tier report of a run as they stand, even while it goes on."""
-    export_run(IncrementalRun.open(spark, arguments.state), arguments.labels, arguments.report)
+    export_run(_open_run(spark, arguments), arguments.labels, arguments.report)
+
+
+def _changes(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Write the labels that are new or different since a version of a run, and print the version reached."""
+    run = IncrementalRun.open(spark, arguments.state)
+    with replacing(spark, arguments.changes) as draft:
+        write_table(run.changes(arguments.since), draft)
+    print(run.version)
 
 
 def _save(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Write a run as the standard tables that the jobs for a saved run read."""
-    IncrementalRun.open(spark, arguments.state).export(arguments.tables)
+    _open_run(spark, arguments).export(arguments.tables)
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -108,6 +116,11 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     Outputs(spark, arguments.output).write("result", result)
 
 
+def _open_run(spark: SparkSession, arguments: argparse.Namespace) -> IncrementalRun:
+    run = IncrementalRun.open(spark, arguments.state)
+    return run if arguments.as_of is None else run.as_of(arguments.as_of)
+
+
 def _tuning(arguments: argparse.Namespace) -> dict:
     return {"seed": arguments.seed, "gate": Gate(arguments.alpha), "adaptive": arguments.adaptive}
 
@@ -124,6 +137,9 @@ def _parser() -> argparse.ArgumentParser:
         "labels": {"help": "folder for the JSON object of labels"},
         "report": {"help": "folder for the CSV tier report"},
         "state": {"help": "folder that keeps the run, so that it can be continued"},
+        "as-of": {"type": int, "help": "read the run as it stood after this round"},
+        "changes": {"help": "folder for the Parquet table of changed labels"},
+        "since": {"type": int, "default": 0, "help": "the version that the last call printed (default: the start)"},
         "first-seed": {"type": _first_seed, "default": "random", "help": "a point id, 'lowest' or 'random'"},
         "seed": {"type": int, "default": DEFAULT_SEED, "help": "seed of the random choices"},
         "alpha": {"type": float, "default": DEFAULT_GATE.alpha, "help": "the gate is alpha * sqrt(dimension)"},
@@ -145,8 +161,9 @@ def _parser() -> argparse.ArgumentParser:
             "input k state --dimension --every --seed --alpha --adaptive"
             " --compact --max-main-clusters --max-side-clusters --patience",
         ),
-        "export": (_export, "state labels report"),
-        "save": (_save, "state tables"),
+        "export": (_export, "state labels report --as-of"),
+        "changes": (_changes, "state changes --since"),
+        "save": (_save, "state tables --as-of"),
         "run": (_run, "job tables output"),
     }
     parser = argparse.ArgumentParser(prog="pointfold", description=__doc__)

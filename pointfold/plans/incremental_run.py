@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pointfold.bounded import small_frame
-from pointfold.models import RETAINED, Summaries, Tiers
+from pointfold.models import RETAINED, SIDE, Summaries, Tiers
 from pointfold.operators.adaptive import route_adaptively
 from pointfold.operators.compaction import MOVE_SCHEMA, Compaction, compact, follow_moves, label_archived
 from pointfold.operators.incremental import Settings, found_tiers, regroup
+from pointfold.operators.label_changes import arrivals_and_rescues, relabelled_members
 from pointfold.operators.merging import final_labels
 from pointfold.operators.placements import latest_placements
 from pointfold.operators.routing import PENDING, SETTLED, TOTALS, add_up, route_and_tally
@@ -23,7 +24,7 @@ from pointfold.sources.model_store import SUMMARY_SCHEMA
 from pointfold.sources.report_csv import REPORT_COLUMNS, REPORT_SCHEMA
 from pointfold.sources.saved_state import save_state
 from pointfold.sources.tables import Tables
-from pointfold.storage import Outputs, temporary_path
+from pointfold.storage import Outputs, materialize, temporary_path
 
 # A point came in chunk `round_id` and took its place in chunk `placed_in`. Only retained points keep their vectors.
 _PLACEMENT_SCHEMA = "round_id int, placed_in int, point_id long, tier string, cluster_id long, features array<double>"
@@ -89,10 +90,21 @@ class IncrementalRun:
 
     def as_of(self, round_id: int) -> Self:
         """The run, for reading, as it stood when that round was over. Later partitions are not opened."""
+        return self.at_version(self._last_step(round_id))
+
+    def at_version(self, version: int) -> Self:
+        """The run, for reading, as it stood when it had that `version`."""
+        if not 0 <= version <= self.version:
+            raise ValueError(f"the run at {self.path} has the versions 0 to {self.version}, not {version}")
         earlier = copy(self)
-        earlier._journal = Journal(self.spark, self.path, self._last_step(round_id))
+        earlier._journal = Journal(self.spark, self.path, version)
         return earlier
 
+    @property
+    def version(self) -> int:
+        """How many steps the run has taken. Unlike the round, it also rises with a chunk of late points."""
+        return self._journal.version
+
     @property
     def path(self) -> str:
         return self._journal.path
@@ -185,11 +197,24 @@ class IncrementalRun:
         Columns: round_id (the chunk it came in), point_id, tier, tier_cluster, cluster_id, outcome.
         `after` leaves out the points that came up to that round, without opening those rounds' partitions.
         """
-        state = self._load()
-        standing = self._standing(state, 0 if after is None else self._last_step(after))
-        standing = standing if after is None else standing.where(F.col("round_id") > after)
-        labels = final_labels(standing.drop("placed_in", "features", "kind"), state.tiers, self.settings.gate)
-        return label_archived(labels, state.tiers) if state.progress.n_archived else labels
+        standing = self._standing(self._load(), 0 if after is None else self._last_step(after))
+        return self._label(standing if after is None else standing.where(F.col("round_id") > after))
+
+    def changes(self, since: int) -> DataFrame:
+        """The rows that bring the `labels` of an earlier `version` up to date. Since version 0, all points are new.
+
+        Columns: round_id and point_id, which name a point; change (new, rescued or relabelled);
+        old_label (null if new); cluster_id. Of the earlier partitions, only rows in side clusters are needed.
+        """
+        earlier = self.at_version(since)
+        recent = arrivals_and_rescues(self._label(self._standing(self._load(), since)), earlier.retained())
+        if since in (0, self.version):
+            return recent
+        members = earlier._settled().where(F.col("tier") == SIDE).withColumn("side_id", F.col("cluster_id"))
+        sizes = members.groupBy("side_id", "tier", "cluster_id").agg(F.count("*").alias("n"))
+        clusters = materialize(sizes, "side-clusters")
+        before, after = (run._label(run._moved(clusters)) for run in (earlier, self))
+        return recent.union(relabelled_members(members, before, after))
 
     def retained(self) -> DataFrame:
         """The loose points that may still join a cluster: (round_id, point_id, features)."""
@@ -330,11 +355,22 @@ class IncrementalRun:
 
     def _standing(self, state: _State, after_step: int = 0) -> DataFrame:
         """One placement per point, as it stands, with its `kind`."""
-        settled = self._journal.table("placements", f"{_PLACEMENT_SCHEMA}, kind string", after_step)
-        if self._journal.appended("moves"):
-            settled = follow_moves(settled, self._journal.table("moves", MOVE_SCHEMA))
         pool = self._journal.read(state.progress.pool_parts, _PLACEMENT_SCHEMA)
-        return settled.unionByName(pool.withColumn("kind", F.lit(PENDING)))
+        return self._moved(self._settled(after_step)).unionByName(pool.withColumn("kind", F.lit(PENDING)))
+
+    def _settled(self, after_step: int = 0) -> DataFrame:
+        """The placements for good as they were written, whatever compaction has done to their clusters since."""
+        return self._journal.table("placements", f"{_PLACEMENT_SCHEMA}, kind string", after_step)
+
+    def _moved(self, placed: DataFrame) -> DataFrame:
+        if not self._journal.appended("moves"):
+            return placed
+        return follow_moves(placed, self._journal.table("moves", MOVE_SCHEMA))
+
+    def _label(self, standing: DataFrame) -> DataFrame:
+        state = self._load()
+        labels = final_labels(standing.drop("placed_in", "features", "kind"), state.tiers, self.settings.gate)
+        return label_archived(labels, state.tiers) if state.progress.n_archived else labels
 
     def _last_step(self, round_id: int) -> int:
         """The last step that dealt with no later round."""

@@ -117,6 +117,20 @@ def incremental_label_history(spark: SparkSession, tables_dir: str, output_dir:
     )
 
 
+def incremental_label_changes(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Cluster chunk by chunk, and write what each chunk did to the labels, for readers that keep a copy of them.
+
+    A row per point that is new, rescued or relabelled in a `version` of the run, with its old and
+    new label. Applying the versions in order gives the labels as they stood after each.
+    """
+    outputs = Outputs(spark, output_dir)
+    run = IncrementalRun(spark, outputs.path("state"), replace(SETTINGS, require_main=False))
+    run.add_table(Tables(spark, tables_dir).points())
+    steps = [(version - 1, version) for version in range(1, run.version + 1)] or [(0, 0)]
+    feeds = [run.at_version(new).changes(old).select(F.lit(new).alias("version"), "*") for old, new in steps]
+    return outputs.write("label_changes", reduce(DataFrame.union, feeds), partition_by="version")
+
+
 def method_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How well chunk-by-chunk clustering and k-means with the same k recover the hand-given classes.
 
