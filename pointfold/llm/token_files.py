@@ -4,7 +4,8 @@ A token folder holds two Parquet tables, which gives it Spark's atomic commits a
 
 - `blocks` has a row per block: its `payload` (see `range_coder`), the `doc_ids` and `lengths` of its
   documents, its `part` and `offset` there, and a `checksum` that ties those to the payload.
-- `parts` gives each part's `start` in the stream. It is written last, so it marks a folder as whole.
+- `parts` gives each part's `start` in the stream and its `size`. It is written last, so it marks a
+  folder as whole, and it shows if blocks are lost afterwards.
 """
 
 import zlib
@@ -38,7 +39,7 @@ _BLOCKS = pa.schema(
         "payload": pa.binary(),
     }
 )
-_PARTS = "part int, start long"
+_PARTS = "part int, start long, size long"
 
 
 def write_token_files(
@@ -87,7 +88,7 @@ def write_token_files(
 
     sizes = spark.read.parquet(f"{path}/blocks").groupBy("part").agg(F.max("end").alias("size"))
     start = F.sum("size").over(Window.orderBy("part")) - F.col("size")
-    sizes.select("part", start.alias("start")).write.parquet(f"{path}/parts")
+    sizes.select("part", start.alias("start"), "size").write.parquet(f"{path}/parts")
 
 
 def read_token_files(
@@ -97,10 +98,14 @@ def read_token_files(
 
     `ids` is an array, or if `packed` the bytes of little-endian uint32 values. `between` gives the
     first and last `doc_id` to return, and only their blocks are decoded. Nothing is shuffled. A block
-    that fails a checksum stops the job with a `DamagedBlockError`.
+    that fails a checksum stops the job with a `DamagedBlockError`. So does a folder that has lost or
+    gained blocks, before anything is read; `audit_token_files` tells where.
     """
     parts = collect_bounded(spark.read.schema(_PARTS).parquet(f"{path}/parts"), 2, "the parts of the stream")
     blocks = spark.read.parquet(f"{path}/blocks")
+    (stored,), written = blocks.selectExpr("zeroifnull(sum(end - offset))").first(), sum(part.size for part in parts)
+    if stored != written:
+        raise DamagedBlockError(f"the blocks at {path} hold {stored} ids, but {written} were written")
     if between:
         blocks = blocks.where((F.col("last_doc_id") >= between[0]) & (F.col("first_doc_id") <= between[1]))
 
@@ -115,6 +120,36 @@ def read_token_files(
     return read.where(F.col("doc_id").between(*between)) if between else read
 
 
+def audit_token_files(spark: SparkSession, path: str) -> DataFrame:
+    """The stretches of a token folder that are not as written: `part`, `start` in the stream, `n_tokens`, `fault`.
+
+    A stretch is `unreadable` if its blocks are missing or fail a checksum, and `repeated` for each
+    further copy of a block. Every block is decoded, and only the places of the sound ones are shuffled.
+    A sound folder, an empty one included, gives no rows.
+    """
+
+    def sound_places(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number in range(len(batch)):
+                if _is_sound(row := batch.slice(number, 1).to_pylist()[0]):
+                    place = {"part": row["part"], "offset": row["offset"], "end": row["offset"] + sum(row["lengths"])}
+                    yield pa.RecordBatch.from_pylist([place])
+
+    blocks = spark.read.schema(from_arrow_schema(_BLOCKS)).parquet(f"{path}/blocks")
+    parts = spark.read.schema(_PARTS).parquet(f"{path}/parts")
+    # An empty block closes each part, so that a loss at its end is a gap like any other.
+    closing = parts.selectExpr("part", "size AS offset", "size AS end")
+    places = blocks.mapInArrow(sound_places, "part long, offset long, end long").union(closing)
+    reached = F.lag("end", default=0).over(Window.partitionBy("part").orderBy("offset"))
+    breaks = places.withColumn("reached", reached).where("offset != reached")
+    return parts.join(breaks, "part").selectExpr(
+        "part",
+        "start + least(offset, reached) AS start",
+        "abs(offset - reached) AS n_tokens",
+        "IF(offset > reached, 'unreadable', 'repeated') AS fault",
+    )
+
+
 def _fill_blocks(batches: Iterable[pa.RecordBatch], block_ids: int) -> Iterator[pa.RecordBatch]:
     """Regroup documents, in order, into batches of at most so many `ids`. A longer document stands alone."""
     waiting = None
@@ -136,10 +171,22 @@ def _checksum(row: dict) -> int:
     return zlib.crc32(",".join("" if field is None else str(field) for field in fields).encode() + row["payload"][-4:])
 
 
-def _expand_block(row: dict, packed: bool) -> pa.RecordBatch:
+def _is_sound(row: dict) -> bool:
+    try:
+        _checked_ids(row)
+    except DamagedBlockError:
+        return False
+    return True
+
+
+def _checked_ids(row: dict) -> np.ndarray:
     if _checksum(row) != row["checksum"]:
         raise DamagedBlockError(f"the documents at {row['offset']} in part {row['part']} do not match their checksum")
-    ids, borders = decode_block(row["payload"]), np.cumsum([0, *row["lengths"]])
+    return decode_block(row["payload"])
+
+
+def _expand_block(row: dict, packed: bool) -> pa.RecordBatch:
+    ids, borders = _checked_ids(row), np.cumsum([0, *row["lengths"]])
     if packed:
         buffers = [None, pa.py_buffer((ids.itemsize * borders).astype(np.int32)), pa.py_buffer(ids)]
         column = pa.Array.from_buffers(pa.binary(), len(borders) - 1, buffers)

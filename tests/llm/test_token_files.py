@@ -16,7 +16,7 @@ from pointfold.llm import queries, text_encoder
 from pointfold.llm.context_mixing import learn
 from pointfold.llm.range_coder import MAX_ID, DamagedBlockError, decode_block, encode_block
 from pointfold.llm.text_encoder import TextEncoder
-from pointfold.llm.token_files import read_token_files, write_token_files
+from pointfold.llm.token_files import audit_token_files, read_token_files, write_token_files
 from tests.llm.corpora import documents, odd_rows, prose, read
 from tests.test_scaling import failing_once
 
@@ -137,7 +137,7 @@ def test_a_dominant_row_is_spread_over_parts(spark, fragmented, tokenizer_path,
 
 def test_an_empty_table_is_an_empty_stream(spark, tokenizer_path, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path), tokenizer_path, end_id=2)
-    assert read_token_files(spark, str(tmp_path)).collect() == []
+    assert read_token_files(spark, str(tmp_path)).collect() == audit_token_files(spark, str(tmp_path)).collect() == []
 
 
 @pytest.mark.parametrize("column", ["payload", "lengths"])
@@ -156,6 +156,25 @@ def test_a_damaged_block_fails_and_leaves_the_others_readable(spark, tokenizer_p
     assert [row.ids for row in last] == plain_ids(tokenizer_path, [text for _, text in rows[10:]])
 
 
+def test_lost_blocks_stop_a_read_and_an_audit_places_every_fault(spark, tokenizer_path, tmp_path):
+    rows = [(doc_id, prose(doc_id, 5 + doc_id)) for doc_id in range(8)]
+    write_token_files(documents(spark, rows), f"{tmp_path}/whole", tokenizer_path, end_id=2, block_ids=1)
+    assert audit_token_files(spark, f"{tmp_path}/whole").collect() == []
+    # The damage is made up for the test: the first and last blocks are lost, one is spoilt and one is copied.
+    spoilt = "IF(first_doc_id = 2, concat(X'00', payload), payload) AS payload"
+    blocks = spark.read.parquet(f"{tmp_path}/whole/blocks").selectExpr("* EXCEPT (payload)", spoilt)
+    blocks = blocks.where("first_doc_id NOT IN (0, 7)").union(blocks.where("first_doc_id = 4"))
+    blocks.write.parquet(f"{tmp_path}/damaged/blocks")
+    spark.read.parquet(f"{tmp_path}/whole/parts").write.parquet(f"{tmp_path}/damaged/parts")
+    with pytest.raises(DamagedBlockError, match="were written"):
+        read_token_files(spark, f"{tmp_path}/damaged")
+
+    lengths = list(map(len, plain_ids(tokenizer_path, [text for _, text in rows])))
+    faults = {0: "unreadable", 2: "unreadable", 4: "repeated", 7: "unreadable"}
+    expected = [(sum(lengths[:doc_id]), lengths[doc_id], fault) for doc_id, fault in faults.items()]
+    assert sorted(audit_token_files(spark, f"{tmp_path}/damaged").drop("part").collect()) == expected
+
+
 def test_the_job_equals_encoding_each_text(spark, folders, tokenizer_path, tmp_path):
     rows = sorted(read(folders["given"]), key=lambda row: row["doc_id"])
     encoded = [np.array(ids, "<u4") for ids in plain_ids(tokenizer_path, [row["text"] for row in rows])]
