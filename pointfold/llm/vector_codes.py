@@ -5,14 +5,14 @@ Vidal, 1994). All decisions are made on integers, so they do not depend on how t
 """
 
 from collections.abc import Iterable, Iterator
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pointfold.bounded import check_model_size
+from pointfold.bounded import check_model_size, small_frame
 from pointfold.functions.kernels import spread_out, tiles, to_matrix, to_vectors
 from pointfold.functions.vectors import constant_array, is_finite
 from pointfold.llm.documents import unused_name
@@ -23,6 +23,7 @@ MAX_COMPONENT = 1 << 40
 ROUNDING_SLACK = 2
 _MAX_LONG = np.iinfo(np.int64).max
 _RESULTS = {"code": "binary", "error": "long", "evaluations": "int"}
+CODEBOOK_SCHEMA = "part int, entry int, components array<long>, scale long"
 
 
 class Compression(NamedTuple):
@@ -41,6 +42,12 @@ class Compression(NamedTuple):
 
         return F.flatten(F.transform(table, entry))
 
+    def codebook_table(self) -> DataFrame:
+        """The codebooks with a row per entry, to be stored beside the codes and given to `encode_vectors`."""
+        places = np.ndindex(self.codebooks.shape[:2])
+        rows = [(*place, self.codebooks[place].tolist(), self.scale) for place in places]
+        return small_frame(self.vectors.sparkSession, rows, CODEBOOK_SCHEMA)
+
 
 def compress_vectors(
     vectors: DataFrame, parts: int = 8, entries: int = 16, rounds: int = 6, scale: int = 4096, pivots: int = 6
@@ -72,8 +79,7 @@ def compress_vectors(
 
     codebooks = _cut(np.array([row[0] for row in first], dtype=float), parts, scale)
     check_model_size(2 * codebooks.size, "the codebooks")
-    spread = [codebook[np.resize(spread_out(codebook.astype(float), pivots), pivots)] for codebook in codebooks]
-    search, distances = _PivotSearch(np.array(spread), scale), unused_name()
+    search, distances = _PivotSearch.among(codebooks, pivots, scale), unused_name()
     measured = settle(usable.withColumn(distances, search.measure(F.col("embedding"))), "pivot-distances")
     for _ in range(rounds):
         codebooks = search.improve(measured.select("embedding", distances), codebooks)
@@ -81,6 +87,23 @@ def compress_vectors(
     return Compression(measured.select("*", coded).drop(distances), codebooks, scale)
 
 
+def encode_vectors(vectors: DataFrame, codebook_table: DataFrame, pivots: int = 6) -> Compression:
+    """Code further rows with a stored `codebook_table`, so that their codes mean the same as the earlier ones.
+
+    Nothing is learned or written, and the rows are not shuffled. Results and odd rows are as in
+    `compress_vectors`, except that the codebooks say how long a vector must be. A table that is
+    empty, or that has a gap or repeat among its entries, is a `ValueError`.
+    """
+    if pivots < 1:
+        raise ValueError("pivots must be positive")
+    codebooks, scale = _load_codebooks(codebook_table)
+    parts, _, width = codebooks.shape
+    usable = _usable_rows(vectors.where(F.size("embedding") == parts * width), parts, scale).drop(*_RESULTS)
+    search, embedding = _PivotSearch.among(codebooks, pivots, scale), F.col("embedding")
+    coded = F.inline(F.array(search.encode(embedding, search.measure(embedding), codebooks)))
+    return Compression(usable.select("*", coded), codebooks, scale)
+
+
 def pivot_distances(parts: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     """The Euclidean distance from each part to each pivot, rounded down."""
     return np.stack([_root(_squared_distances(parts, pivot)) for pivot in pivots], axis=1)
@@ -116,6 +139,12 @@ class _PivotSearch(NamedTuple):
     pivots: np.ndarray
     scale: int
 
+    @classmethod
+    def among(cls, codebooks: np.ndarray, pivots: int, scale: int) -> Self:
+        """The pivots are entries that lie far apart."""
+        spread = [codebook[np.resize(spread_out(codebook.astype(float), pivots), pivots)] for codebook in codebooks]
+        return cls(np.array(spread), scale)
+
     def measure(self, vectors: Column) -> Column:
         @F.arrow_udf("array<long>")
         def measured(batch: pa.Array) -> pa.Array:
@@ -173,6 +202,17 @@ class _PivotSearch(NamedTuple):
                 yield place, rows, parts[rows], found
 
 
+def _load_codebooks(table: DataFrame) -> tuple[np.ndarray, int]:
+    check_model_size(table.selectExpr("zeroifnull(sum(3 + size(components)))").first()[0], "the codebooks")
+    rows = sorted(table.select("part", "entry", "components", "scale").collect())
+    if len({(row.scale, len(row.components)) for row in rows}) != 1:
+        raise ValueError("the codebooks must have entries, all of one scale and length")
+    shape = rows[-1].part + 1, rows[-1].entry + 1
+    if shape[1] > 256 or [row[:2] for row in rows] != list(np.ndindex(shape)):
+        raise ValueError("every part must have the same entries, at most 256, each once and numbered from 0")
+    return np.array([row.components for row in rows], dtype=np.int64).reshape(*shape, -1), rows[0].scale
+
+
 def _usable_rows(vectors: DataFrame, parts: int, scale: int) -> DataFrame:
     length = F.size("embedding")
     finite = vectors.where(is_finite("embedding") & (length % parts == 0))

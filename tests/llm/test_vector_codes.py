@@ -11,7 +11,7 @@ from hypothesis.extra.numpy import arrays
 
 from pointfold.bounded import small_frame
 from pointfold.llm import queries
-from pointfold.llm.vector_codes import compress_vectors, nearest_entries, pivot_distances
+from pointfold.llm.vector_codes import compress_vectors, encode_vectors, nearest_entries, pivot_distances
 from tests.helpers import is_valid
 from tests.llm import brute_force
 from tests.llm.corpora import read
@@ -104,3 +104,25 @@ def test_the_job_equals_brute_force(spark, folders, tmp_path, count):
         (row["vec_id"], code.hex(), error, label_errors[row["label"]], digest)
         for row, (code, error) in zip(kept, codes)
     ]
+
+
+def test_stored_codebooks_code_old_rows_alike_and_new_rows_by_their_nearest_entries(spark, fragmented, tmp_path):
+    def frame(vectors):
+        return spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+
+    old, new = np.random.default_rng(5).integers(-3, 4, size=(2, 60, 6)) / 4
+    learned = compress_vectors(frame(old.tolist()), parts=3, entries=5, rounds=2, scale=4)
+    learned.codebook_table().write.parquet(f"{tmp_path}/codebooks")
+    stored = spark.read.parquet(f"{tmp_path}/codebooks")
+    again = encode_vectors(learned.vectors, stored).vectors
+    assert sorted(again.drop("evaluations").collect()) == sorted(learned.vectors.drop("evaluations").collect())
+
+    unusable = [None, [], [None] * 6, [float("nan")] * 6, *[[0.0] * 3] * 70]
+    coded = encode_vectors(frame(new.tolist() + unusable), stored).vectors
+    distances = (((4 * new).reshape(60, 3, 1, 2) - learned.codebooks) ** 2).sum(axis=3)
+    expected = zip(range(60), map(bytes, distances.argmin(axis=2).tolist()), distances.min(axis=2).sum(axis=1))
+    assert sorted(coded.select("vec_id", "code", "error").collect()) == list(expected)
+    assert encode_vectors(frame([]), stored).vectors.collect() == []
+    for incomplete in (stored.limit(0), stored.where("part != 1 OR entry != 2"), stored.union(stored)):
+        with pytest.raises(ValueError, match="must have"):
+            encode_vectors(frame([]), incomplete)
