@@ -12,14 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pointfold.functions.draws import DEFAULT_SEED
 from pointfold.models import DEFAULT_GATE, Gate
 from pointfold.operators.compaction import Compaction
+from pointfold.operators.incremental import Settings
+from pointfold.operators.periods import WEEK
 from pointfold.plans.incremental_job import export_run, run_incremental_job
 from pointfold.plans.incremental_run import IncrementalRun
 from pointfold.plans.kmeans_job import FirstSeed, run_kmeans_job
 from pointfold.queries import approximate, clusters, incremental, kmeans, labels, preparation, scoring
 from pointfold.session import build_session
+from pointfold.sources.tables import stream_table
 from pointfold.sources.text import stream_lines
 from pointfold.storage import Outputs, replacing, write_table
-from pointfold.streaming.incremental import cluster_file_stream
+from pointfold.streaming.fates import point_fates
+from pointfold.streaming.feed import FeedClustering
+from pointfold.streaming.incremental import cluster_chunk_stream, cluster_file_stream, finish_chunk_stream
 
 _LIMITS = ("max_main_clusters", "max_side_clusters", "patience")
 
@@ -78,18 +83,41 @@ def _incremental(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _watch(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Cluster files as they arrive in a folder."""
-    limits = {name: value for name in _LIMITS if (value := getattr(arguments, name)) is not None}
     cluster_file_stream(
         stream_lines(spark, arguments.input),
         arguments.k,
         arguments.state,
         dimension=arguments.dimension,
-        compaction=Compaction.for_clusters(arguments.k, **limits) if arguments.compact or limits else None,
+        compaction=_compaction(arguments),
         every=arguments.every,
         **_tuning(arguments),
     ).awaitTermination()
 
 
+def _rounds(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Cluster arriving Parquet files of point_id, round_no and features, one round at a time."""
+    run = _streamed_run(spark, arguments)
+    cluster_chunk_stream(stream_table(spark, arguments.arrivals, "points"), run, arguments.every).awaitTermination()
+    if arguments.finish:
+        finish_chunk_stream(run)
+
+
+def _feed(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Cluster arriving Parquet files of update_id, point_id, measured_at and features, one period at a time."""
+    feed = FeedClustering(_streamed_run(spark, arguments), arguments.days)
+    feed.start(stream_table(spark, arguments.arrivals, "point_updates"), arguments.every).awaitTermination()
+    if arguments.finish:
+        feed.finish()
+
+
+def _fates(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Write what became of each row that a stopped `rounds` or `feed` received, and print the counts."""
+    with replacing(spark, arguments.fates) as draft:
+        write_table(point_fates(IncrementalRun.open(spark, arguments.state)), draft)
+    for fate, count in sorted(spark.read.parquet(arguments.fates).groupBy("fate").count().collect()):
+        print(fate, count)
+
+
 def _export(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Write the labels and the tier report of a run as they stand, even while it goes on."""
     export_run(_open_run(spark, arguments), arguments.labels, arguments.report)
@@ -121,6 +149,18 @@ def _open_run(spark: SparkSession, arguments: argparse.Namespace) -> Incremental
     return run if arguments.as_of is None else run.as_of(arguments.as_of)
 
 
+def _streamed_run(spark: SparkSession, arguments: argparse.Namespace) -> IncrementalRun:
+    if arguments.finish and arguments.every:
+        raise ValueError("--finish needs a stream that ends, so leave out --every")
+    settings = Settings(arguments.k, arguments.dimension, **_tuning(arguments))
+    return IncrementalRun(spark, arguments.state, settings, _compaction(arguments))
+
+
+def _compaction(arguments: argparse.Namespace) -> Compaction | None:
+    limits = {name: value for name in _LIMITS if (value := getattr(arguments, name)) is not None}
+    return Compaction.for_clusters(arguments.k, **limits) if arguments.compact or limits else None
+
+
 def _tuning(arguments: argparse.Namespace) -> dict:
     return {"seed": arguments.seed, "gate": Gate(arguments.alpha), "adaptive": arguments.adaptive}
 
@@ -132,6 +172,7 @@ def _first_seed(text: str) -> FirstSeed:
 def _parser() -> argparse.ArgumentParser:
     options = {
         "input": {"help": "headerless text with one point per line: id,x1,...,xd"},
+        "arrivals": {"help": "folder in which Parquet files arrive"},
         "k": {"type": int, "help": "number of clusters"},
         "dimension": {"type": int, "help": "coordinates per point"},
         "labels": {"help": "folder for the JSON object of labels"},
@@ -139,12 +180,15 @@ def _parser() -> argparse.ArgumentParser:
         "state": {"help": "folder that keeps the run, so that it can be continued"},
         "as-of": {"type": int, "help": "read the run as it stood after this round"},
         "changes": {"help": "folder for the Parquet table of changed labels"},
+        "fates": {"help": "folder for the Parquet table of fates"},
         "since": {"type": int, "default": 0, "help": "the version that the last call printed (default: the start)"},
         "first-seed": {"type": _first_seed, "default": "random", "help": "a point id, 'lowest' or 'random'"},
         "seed": {"type": int, "default": DEFAULT_SEED, "help": "seed of the random choices"},
         "alpha": {"type": float, "default": DEFAULT_GATE.alpha, "help": "the gate is alpha * sqrt(dimension)"},
         "adaptive": {"action": "store_true", "help": "let the summaries follow the points within a file"},
         "every": {"help": "look for files at this interval, such as '1 minute', instead of once"},
+        "days": {"type": int, "default": WEEK, "help": "days per round (default: a week from Monday)"},
+        "finish": {"action": "store_true", "help": "at the end, also cluster the round that is still open"},
         "compact": {"action": "store_true", "help": "keep the number of clusters and loose points bounded"},
         "max-main-clusters": {"type": int, "help": "compact, promoting no more than this (default: 4 * k)"},
         "max-side-clusters": {"type": int, "help": "compact, archiving side clusters beyond this (default: 5 * k)"},
@@ -153,14 +197,14 @@ def _parser() -> argparse.ArgumentParser:
         "tables": {"help": "folder of <table>.parquet"},
         "output": {"help": "folder for the result and the job's other tables"},
     }
+    streaming = "--every --seed --alpha --adaptive --compact --max-main-clusters --max-side-clusters --patience"
     commands = {
         "kmeans": (_kmeans, "input k labels --dimension --first-seed --seed"),
         "incremental": (_incremental, "input k labels report --dimension --state --seed --alpha --adaptive"),
-        "watch": (
-            _watch,
-            "input k state --dimension --every --seed --alpha --adaptive"
-            " --compact --max-main-clusters --max-side-clusters --patience",
-        ),
+        "watch": (_watch, f"input k state --dimension {streaming}"),
+        "rounds": (_rounds, f"arrivals k dimension state --finish {streaming}"),
+        "feed": (_feed, f"arrivals k dimension state --days --finish {streaming}"),
+        "fates": (_fates, "state fates"),
         "export": (_export, "state labels report --as-of"),
         "changes": (_changes, "state changes --since"),
         "save": (_save, "state tables --as-of"),

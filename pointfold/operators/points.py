@@ -44,6 +44,13 @@ def as_points(
     return frame.withColumns({"point_id": F.col("point_id").cast("long"), "features": features})
 
 
+def vector_fault(dimension: int) -> Column:
+    """Why `features` is not a valid vector: missing, wrong_length or not_finite. Null if it is one."""
+    length = F.zeroifnull(F.array_size("features"))
+    by_length = F.when(length == 0, "missing").when(length != dimension, "wrong_length")
+    return by_length.when(~is_finite("features"), "not_finite")
+
+
 def profile(frame: DataFrame) -> DataFrame:
     """One row that counts an unchecked point table, infers its dimension and classifies its faults.
 

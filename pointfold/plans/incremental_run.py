@@ -200,6 +200,14 @@ class IncrementalRun:
         standing = self._standing(self._load(), 0 if after is None else self._last_step(after))
         return self._label(standing if after is None else standing.where(F.col("round_id") > after))
 
+    def classify(self, points: DataFrame) -> DataFrame:
+        """Give valid points the label of the cluster that would accept them now, or -1, without adding them.
+
+        Adds `tier`, `tier_cluster`, `cluster_id` and `outcome` as in `labels`. The points are not shuffled.
+        """
+        unlabelled = points.drop("tier", "tier_cluster", "cluster_id", "outcome")
+        return final_labels(route(unlabelled, self.tiers, self.settings.gate), self.tiers, self.settings.gate)
+
     def changes(self, since: int) -> DataFrame:
         """The rows that bring the `labels` of an earlier `version` up to date. Since version 0, all points are new.
 

@@ -69,3 +69,8 @@ class Tables:
     def archived(self) -> DataFrame:
         """The summaries of the saved side clusters that accept no more points."""
         return self.marked("cluster_summaries").where("archived").drop("archived")
+
+
+def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The Parquet files that arrive in a folder, as a stream with the columns of a standard table."""
+    return spark.readStream.schema(SCHEMAS[name]).parquet(folder)

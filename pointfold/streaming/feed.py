@@ -3,13 +3,15 @@
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pointfold.operators.periods import WEEK, Clock, assign_rounds, lateness_report
-from pointfold.operators.updates import distinct_updates, usable_updates
+from pointfold.operators.points import vector_fault
+from pointfold.operators.updates import distinct_updates
 from pointfold.plans.incremental_run import IncrementalRun
 from pointfold.storage import Outputs, temporary_path, write_and_read
-from pointfold.streaming.rounds import Chunk, Inbox
+from pointfold.streaming.rounds import NO_ID, Chunk, Inbox, rejected_points
 from pointfold.streaming.runner import start
 
 _ARRIVAL_SCHEMA = "update_id long, point_id long, measured_at timestamp_ntz, round_id int, period date, is_late boolean"
@@ -21,6 +23,8 @@ class FeedClustering:
     Each usable update is a point of its own, known by its `update_id`, and its copies are ignored. See
     `assign_rounds` for the rounds. The clock and the open round are saved with every micro-batch, so as
     long as updates arrive by ascending id, neither the batches nor restarts have any bearing on the result.
+    Updates that name no point or lack a valid vector are `rejected`. They do not move the clock, and
+    may be mended and sent again under the same id.
     """
 
     def __init__(self, run: IncrementalRun, days: int = WEEK) -> None:
@@ -38,26 +42,38 @@ class FeedClustering:
                 fresh = write_and_read(batch, staging)
                 inbox.advance(number, lambda: self._receive(inbox, fresh, number), self._take)
 
-        usable = usable_updates(updates, self.run.settings.dimension)
-        usable = usable.selectExpr("update_id", "point_id", "CAST(measured_at AS timestamp_ntz)", "features")
-        return start(distinct_updates(usable), self.run.path, process, every)
+        fault = F.when(F.isnull("point_id"), NO_ID).otherwise(vector_fault(self.run.settings.dimension))
+        judged = updates.selectExpr(
+            "update_id",
+            "CAST(point_id AS long)",
+            "CAST(measured_at AS timestamp_ntz)",
+            "CAST(features AS array<double>)",
+        ).withColumn("fault", fault)
+        rows = distinct_updates(judged.where("fault IS NULL")).union(judged.where("fault IS NOT NULL"))
+        return start(rows, self.run.path, process, every)
 
     def finish(self) -> None:
         """Cluster the open round, once the stream has stopped. Should more come later, it is added to that round."""
         self._inbox().flush(self._take)
 
     def arrivals(self) -> DataFrame:
-        """Every update so far, without its vector, with its `round_id`, that round's `period` and `is_late`."""
+        """Each usable update, without its vector, with its `round_id`, that round's `period` and `is_late`."""
         return self._inbox().table("arrivals", _ARRIVAL_SCHEMA)
 
+    def rejected(self) -> DataFrame:
+        """(update_id, features, fault) of the unusable updates, without copies. See `rejected_points`."""
+        rows = rejected_points(self.run.spark, self.run.path)
+        return rows.selectExpr("point_id AS update_id", "features", "fault").distinct()
+
     def labels(self) -> DataFrame:
         """(update_id, point_id, round_id, is_late, tier, cluster_id). The last two are null while the round is open."""
         placed = self.run.labels().selectExpr("point_id AS update_id", "tier", "cluster_id")
         return self.arrivals().drop("measured_at", "period").join(placed, "update_id", "left")
 
     def export(self, folder: str | None) -> DataFrame:
-        """Write the `late_updates`, their counts per round as `lateness`, and the `labels`, which are returned."""
+        """Write `rejected_updates`, `late_updates`, the latter's counts as `lateness`, and the returned `labels`."""
         outputs, arrivals = Outputs(self.run.spark, folder), self.arrivals()
+        outputs.write("rejected_updates", self.rejected())
         outputs.write("late_updates", arrivals.where("is_late").drop("is_late"))
         outputs.write("lateness", lateness_report(arrivals))
         return outputs.write("labels", self.labels())
@@ -66,10 +82,12 @@ class FeedClustering:
         return Inbox(self.run.spark, self.run.path)
 
     def _receive(self, inbox: Inbox, updates: DataFrame, number: int) -> None:
-        assigned, clock = assign_rounds(updates, self.days, Clock(**inbox.notes.get("clock", {})))
-        points = assigned.selectExpr("update_id AS point_id", "features", "round_id AS round_no")
+        usable, unusable = updates.where("fault IS NULL"), updates.where("fault IS NOT NULL")
+        assigned, clock = assign_rounds(usable, self.days, Clock(**inbox.notes.get("clock", {})))
+        rows = assigned.unionByName(unusable, allowMissingColumns=True)
+        points = rows.selectExpr("update_id AS point_id", "features", "round_id AS round_no", "fault")
         notes = {"days": self.days, "clock": asdict(clock)}
-        inbox.receive(points, number, tables={"arrivals": assigned.drop("features")}, notes=notes)
+        inbox.receive(points, number, tables={"arrivals": assigned.drop("features", "fault")}, notes=notes)
 
     def _take(self, chunk: Chunk) -> None:
         self.run.add_chunk(chunk.points, chunk.round_no)

@@ -8,13 +8,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pointfold.bounded import small_frame
-from pointfold.operators.points import as_points
+from pointfold.operators.points import vector_fault
 from pointfold.sources.journal import Journal
 from pointfold.streaming.runner import start
 
+NO_ID = "no_id"
+NO_ROUND = "no_round"
+
 _POINT_SCHEMA = "point_id long, features array<double>, round_no int"
+_REJECTED_SCHEMA = f"{_POINT_SCHEMA}, fault string"
 _LATE_SCHEMA = "point_id long, round_no int, closed_up_to int"
 _MARKER = "end"
+_REJECTED = "rejected"
 _NO_ROUND = -(2**63)
 
 
@@ -38,17 +43,18 @@ def start_rounds(
 
     A round is complete once a point of a later round or its `end_marker` has arrived. Until then its
     points wait in the `Inbox` below `path`. Points that come after that are listed as `late_points`
-    and still handed over. Broken vectors and points without a round are skipped.
+    and still handed over. Rows without an id, a valid vector or a round become `rejected_points`;
+    they neither open nor close a round.
     """
     inbox = Inbox(points.sparkSession, path)
-    is_marker = F.expr("point_id IS NULL AND features IS NULL")
-    rows = as_points(points.withColumn("is_marker", is_marker), dimension, on_invalid="null")
-    rows = rows.where("round_no IS NOT NULL AND (is_marker OR point_id IS NOT NULL AND features IS NOT NULL)")
+    is_marker = F.expr("point_id IS NULL AND features IS NULL AND round_no IS NOT NULL")
+    faults = F.when(F.isnull("point_id"), NO_ID), vector_fault(dimension), F.when(F.isnull("round_no"), NO_ROUND)
+    rows = points.selectExpr("CAST(point_id AS long)", "CAST(features AS array<double>)", "round_no")
 
     def process(batch: DataFrame, number: int) -> None:
         inbox.advance(number, lambda: inbox.receive(batch, number), take)
 
-    return start(rows.select("point_id", "features", "round_no"), path, process, every)
+    return start(rows.withColumn("fault", F.when(~is_marker, F.coalesce(*faults))), path, process, every)
 
 
 def late_points(spark: SparkSession, path: str) -> DataFrame:
@@ -56,6 +62,14 @@ def late_points(spark: SparkSession, path: str) -> DataFrame:
     return Inbox(spark, path).table("late", _LATE_SCHEMA)
 
 
+def rejected_points(spark: SparkSession, path: str) -> DataFrame:
+    """(point_id, features, round_no) of each row that no round could take, as it came, so that it can be mended.
+
+    Its `fault` is the first that applies of no_id, missing, wrong_length, not_finite and no_round.
+    """
+    return Inbox(spark, path).table(_REJECTED, _REJECTED_SCHEMA)
+
+
 def arrival_report(spark: SparkSession, path: str) -> DataFrame:
     """Per `round_no` that has any: how many of its points came late, and how many are still waiting."""
     late = late_points(spark, path).selectExpr("round_no", "true AS is_late")
@@ -89,12 +103,18 @@ class Inbox:
     def receive(
         self, batch: DataFrame, number: int, tables: Mapping[str, DataFrame] | None = None, notes: dict | None = None
     ) -> None:
-        """Store a micro-batch of points and end markers, in one step with further rows for `tables` and `notes`."""
+        """Store a micro-batch of points, end markers and rows with a `fault`, which is read only once.
+
+        Further rows for `tables`, and `notes`, are saved in the same step.
+        """
         state, tables = self._state, dict(tables or {})
-        pile = F.expr(f"concat(IF(point_id IS NULL, '{_MARKER}', ''), round_no) AS pile")
-        rows = batch.select("point_id", "features", F.col("round_no").cast("int"), pile)
+        pile = f"IF(fault IS NULL, concat(IF(point_id IS NULL, '{_MARKER}', ''), round_no), '{_REJECTED}') AS pile"
+        rows = batch.selectExpr("point_id", "features", "CAST(round_no AS int)", "fault", pile)
+        piles = self._journal.write_split("points", rows, "pile")
+        if _REJECTED in piles:
+            tables[_REJECTED] = self._journal.read([piles.pop(_REJECTED)], _REJECTED_SCHEMA)
         arrived, complete = [], state["complete"]
-        for name, part in self._journal.write_split("points", rows, "pile").items():
+        for name, part in piles.items():
             round_no, is_marker = int(name.removeprefix(_MARKER)), name.startswith(_MARKER)
             complete = max(complete, round_no if is_marker else round_no - 1)
             arrived += [] if is_marker else [(round_no, part)]

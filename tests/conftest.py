@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from pointfold.session import build_session
 from pointfold.sources.journal import Journal
+from pointfold.sources.tables import stream_table
 from tests import made_up
 
 
@@ -99,3 +100,16 @@ def crash_and_restart(fail_commit):
         start().awaitTermination()
 
     return run
+
+
+@pytest.fixture
+def deliver(spark, tmp_path):
+    """Let rows of a table arrive as one more file, and return the stream of all that have."""
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+
+    def add(table, rows):
+        made_up.write_table(inbox / str(len(list(inbox.iterdir()))), table, rows)
+        return stream_table(spark, str(inbox), table)
+
+    return add

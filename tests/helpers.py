@@ -2,6 +2,7 @@
 
 import math
 from collections import defaultdict
+from dataclasses import replace
 from datetime import timedelta
 
 import duckdb
@@ -67,6 +68,16 @@ def placed_without_cluster(folder):
     return {id_ for (id_, _), place in read_saved_run(folder).places.items() if place in (("DS", None), ("CS", None))}
 
 
+def classified(run, points):
+    """(point_id, tier, cluster_id) that a brute-force run gives points without taking them in."""
+    places = {(id_, None): run.place_for(vector) for id_, vector in points.items()}
+    return [(id_, tier, label) for _, id_, tier, _, label in replace(run, places=places).labels()]
+
+
+def clustered_fates(run):
+    return [(id_, round_id, "clustered", tier, label) for round_id, id_, tier, _, label in run.labels()]
+
+
 def continue_saved_run(folder):
     run = read_saved_run(folder)
     for round_no, chunk in read_chunks(folder):

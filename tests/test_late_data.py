@@ -13,36 +13,14 @@ from pointfold.plans.incremental_run import IncrementalRun
 from pointfold.queries.incremental import SETTINGS
 from pointfold.queries.preparation_sql import FEED_LATENESS
 from pointfold.sources.report_csv import REPORT_COLUMNS
-from pointfold.sources.tables import SCHEMAS, Tables
+from pointfold.sources.tables import Tables
 from pointfold.streaming.feed import FeedClustering
 from pointfold.streaming.incremental import cluster_chunk_stream, finish_chunk_stream
 from pointfold.streaming.online_kmeans import finish_learning, learn_from_stream, published_models
 from pointfold.streaming.rounds import arrival_report, late_points, start_rounds
 from tests import brute_force, helpers, made_up
 from tests.helpers import assert_matches_sql, assert_rows, read_rows, run_on_chunks
-
-
-@pytest.fixture
-def deliver(spark, tmp_path):
-    """Let rows of a table arrive as one more file, and return the stream of all that have."""
-    inbox = tmp_path / "inbox"
-    inbox.mkdir()
-
-    def add(table, rows):
-        made_up.write_table(inbox / str(len(list(inbox.iterdir()))), table, rows)
-        return spark.readStream.schema(SCHEMAS[table]).parquet(str(inbox))
-
-    return add
-
-
-def point_rows(*chunks):
-    """Rows for pairs of a round and its points. A round without points stands for its end marker."""
-    rows = [(id_, 0, round_no, list(vector)) for round_no, own in chunks for id_, vector in own.items()]
-    return rows + [(None, None, round_no, None) for round_no, own in chunks if not own]
-
-
-def thirds(chunk):
-    return [dict(list(chunk.items())[part::3]) for part in range(3)]
+from tests.made_up import point_rows, thirds
 
 
 def test_late_points_are_listed_and_wait_only_for_an_open_round(spark, tmp_path, deliver):
