@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from pointfold.llm.batches import SLICE_BYTES, SpanHashes, as_lists, mix, run_starts, text_pieces
 from pointfold.llm.documents import KEY
-from pointfold.llm.shuffles import settle
+from pointfold.llm.shuffles import group_in_turn, settle
 
 # A fragment has at most this many windows. More would mean fewer anchors, but shorter ones that repeat by chance.
 MAX_WINDOWS = 26
@@ -69,7 +69,8 @@ def shared_fragments(texts: DataFrame, originals: DataFrame, window: int, folder
     """
     buckets = math.ceil((originals.agg(F.sum("length")).first()[0] or 1) / TEXT_BYTES_PER_BUCKET)
     tagged = _deal_tags(texts.join(originals.select(KEY), KEY, "left_semi"), window, buckets)
-    shared = settle(tagged.groupBy("bucket").applyInArrow(_shared_tags, "digest long, tags array<int>"), "tags", folder)
+    by_bucket = group_in_turn(tagged, "bucket", buckets)
+    shared = settle(by_bucket.applyInArrow(_shared_tags, "digest long, tags array<int>"), "tags", folder)
     by_text = shared.groupBy("digest").agg(F.array_distinct(F.flatten(F.collect_list("tags"))).alias("tags"))
     by_document = originals.select(KEY, f"{KEY}.digest").join(by_text, "digest").drop("digest")
     schema = StructType([texts.schema[KEY], *StructType.fromDDL("start int, anchor long, fragment binary")])

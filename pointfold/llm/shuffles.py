@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from pointfold.llm.documents import unused_name
@@ -29,6 +29,15 @@ def settle(frame: DataFrame, purpose: str, folder: str | None = None) -> DataFra
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def group_in_turn(rows: DataFrame, number: str, groups: int) -> GroupedData:
+    """Group by a column that numbers so many `groups` from 0, and deal those out to the tasks in turn.
+
+    With only a few large groups per task, hashing would give some tasks several times their share.
+    """
+    tasks = min(groups, shuffle_partitions(rows.sparkSession))
+    return rows.withColumn(number, F.col(number).cast("int")).repartitionById(tasks, F.col(number)).groupBy(number)
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str], ways: str, counts: DataFrame | None = None) -> DataFrame:
     """The keys that have more than half of an even partition's rows, and in how many `ways` to split each.
 

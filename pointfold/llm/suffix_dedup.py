@@ -16,7 +16,7 @@ from pointfold.llm.anchors import shared_fragments
 from pointfold.llm.batches import run_starts
 from pointfold.llm.collection_bwt import lay_out, sort_suffixes
 from pointfold.llm.documents import KEY, attach, document_key, merge_spans, or_empty, text_bytes
-from pointfold.llm.shuffles import join_skewed, settle
+from pointfold.llm.shuffles import group_in_turn, join_skewed, settle
 from pointfold.storage import Location, temporary_path
 
 FRAGMENTS_PER_COLLECTION = 1 << 14
@@ -151,12 +151,10 @@ def _index_collections(fragments: DataFrame, window: int, folder: str) -> DataFr
         return found.filter(origins < collection["last_id"].to_numpy()[owners])
 
     collections = max(math.ceil(fragments.count() / FRAGMENTS_PER_COLLECTION), 1)
-    return (
-        _named(fragments)
-        .select(*_NAME, "fragment", "first_id", "last_id", F.pmod("anchor", F.lit(collections)).alias("collection"))
-        .groupBy("collection")
-        .applyInArrow(index, "anchor long, digest long, since int, until int, origin long")
-    )
+    collection = F.pmod("anchor", F.lit(collections)).alias("collection")
+    numbered = _named(fragments).select(*_NAME, "fragment", "first_id", "last_id", collection)
+    by_collection = group_in_turn(numbered, "collection", collections)
+    return by_collection.applyInArrow(index, "anchor long, digest long, since int, until int, origin long")
 
 
 @contextmanager
