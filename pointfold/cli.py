@@ -172,7 +172,7 @@ def _first_seed(text: str) -> FirstSeed:
 def _parser() -> argparse.ArgumentParser:
     options = {
         "input": {"help": "headerless text with one point per line: id,x1,...,xd"},
-        "arrivals": {"help": "folder in which Parquet files arrive"},
+        "arrivals": {"help": "folder in which Parquet files arrive, or 'folder/*' if they come in subfolders"},
         "k": {"type": int, "help": "number of clusters"},
         "dimension": {"type": int, "help": "coordinates per point"},
         "labels": {"help": "folder for the JSON object of labels"},

@@ -72,5 +72,8 @@ class Tables:
 
 
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream with the columns of a standard table."""
+    """The Parquet files that arrive in a folder, as a stream with the columns of a standard table.
+
+    Partitions such as `round_no=3` are read too. Other subfolders need a pattern such as `folder/*`.
+    """
     return spark.readStream.schema(SCHEMAS[name]).parquet(folder)
