@@ -7,23 +7,24 @@ short, by as much as an exact search for a sample of the requests shows to be ha
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pointfold.bounded import collect_bounded, max_model_rows
+from pointfold.functions.boxes import Box, paired_squares
 from pointfold.functions.draws import DEFAULT_SEED, uniform
 from pointfold.functions.kernels import squared_distances, tiles, to_matrix
 from pointfold.models import Centroids
 from pointfold.operators.codebook import learn_codebook
 from pointfold.operators.joins import join_group_facts
 from pointfold.operators.lloyd import StopRule
-from pointfold.operators.scoring import nearest_centroid
+from pointfold.operators.scoring import add_columns, nearest_centroid
 from pointfold.storage import Outputs, materialize, temporary_path, write_and_read
 
 # The centres are fitted on a sample of this many points per cluster. Every point is indexed.
@@ -32,8 +33,11 @@ SAMPLE_PER_CLUSTER = 64
 GROUP_ROWS = 1 << 14
 # About this many requests are searched exactly, to measure how far the others need to look.
 EXACT_REQUESTS = 1000
+# A task gathers this many bytes of points or visits before it packs them into blocks by cluster.
+PACK_BYTES = 1 << 24
 
-_FOUND_SCHEMA = "request_id long, distance double, neighbour_id long, reach double"
+_BLOCK_SCHEMA = "cluster_id long, first_id long, size long, records binary"
+_FOUND_SCHEMA = "request_id long, found array<struct<distance double, neighbour_id long, reach double>>"
 
 
 @dataclass(frozen=True, eq=False)
@@ -56,18 +60,15 @@ class NeighbourIndex:
     ) -> Self:
         """Write the tables `points` and `clusters` to a folder. n points with distinct ids get about √n clusters."""
         spark, points = points.sparkSession, points.select("point_id", "features")
-        copy_no = F.row_number().over(Window.partitionBy("features").orderBy("point_id"))
         with temporary_path(spark, "indexing") as path:
-            # Spark applies a limit on the rank before it shuffles, so no task gets all copies of a vector.
-            first_copies = points.withColumn("copy_no", copy_no).where(F.col("copy_no") <= max_neighbours)
-            searchable = write_and_read(first_copies, f"{path}/searchable")
+            spare = _spare_ids(points, max_neighbours, path).withColumn("is_spare", F.lit(True))
+            marked = points.join(spare, "point_id", "left").fillna(False, "is_spare")
+            searchable = marked.where("NOT is_spare")
             count = searchable.count()
             k = max(1, min(math.isqrt(count), max_model_rows(8 * dimension)))
             sample = searchable.where(uniform("point_id", seed) * count < SAMPLE_PER_CLUSTER * k)
             model = learn_codebook(sample, k, dimension, StopRule(max_iterations=3), seed).model
-            marked = points.join(searchable.drop("features"), "point_id", "left")
-            marked = marked.selectExpr("point_id", "features", "copy_no IS NULL AS is_spare")
-            assigned = write_and_read(nearest_centroid(marked, model), f"{path}/assigned")
+            assigned = write_and_read(_with_home(marked, model), f"{path}/assigned")
             order, outputs = ["cluster_id", "is_spare", "point_id"], Outputs(spark, folder)
             stored = outputs.write("points", assigned.repartitionByRange(*order).sortWithinPartitions(*order))
         extents = F.expr("count_if(NOT is_spare) AS n"), F.expr("max(distance) AS radius")
@@ -94,8 +95,9 @@ class NeighbourIndex:
         requests = requests.select("request_id", "features")
         distinct = requests.groupBy("features").agg(F.min("request_id").alias("request_id"), F.count("*").alias("n"))
         with temporary_path(requests.sparkSession, "search") as path:
-            asked = write_and_read(nearest_centroid(distinct, self.model).drop("distance").dropna(), f"{path}/asked")
-            at_home = self._compare(asked.selectExpr("*", "double('inf') AS limit", "0D AS reach"), count)
+            asked = write_and_read(_with_home(distinct, self.model).drop("distance").dropna(), f"{path}/asked")
+            visits = _row_blocks(asked, "request_id", self.model.dimension, limit=np.inf, reach=0.0)
+            at_home = self._compare(write_and_read(visits, f"{path}/home"), count)
             begun = write_and_read(asked.join(_best(at_home, count), "request_id"), f"{path}/begun")
 
             # A vector's chance grows with its copies, so one that many requests share is always searched exactly.
@@ -105,32 +107,36 @@ class NeighbourIndex:
             if total > EXACT_REQUESTS and recall < 1:
                 needed = answers.select(F.explode("found.reach")).agg(F.percentile("col", recall)).first()[0]
                 answers = answers.union(self._widen(begun.where(~is_exact), count, needed, f"{path}/others"))
-        answered = join_group_facts(requests, answers, ["features"], "n", self.model.dimension + 3 * count)
-        ranked = answered.select("request_id", F.posexplode("found"))
+        shared = join_group_facts(requests, answers.where("n > 1"), ["features"], "n", self.model.dimension + 3 * count)
+        own = answers.where("n = 1").selectExpr("first_id AS request_id", "found")
+        ranked = own.union(shared.select("request_id", "found")).select("request_id", F.posexplode("found"))
         return ranked.selectExpr("request_id", "pos + 1 AS neighbour_rank", "col.neighbour_id", "col.distance")
 
     def _widen(self, begun: DataFrame, count: int, reach: float, path: str) -> DataFrame:
         """Improve what was `found` at home from the clusters that begin within `reach` times its farthest distance."""
-        ids, centres, radii, sizes = self.model.ids, self.model.centres, self.radii, self.sizes
-
-        def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in (batch[rows] for batch in batches for rows in tiles(len(batch), len(ids))):
-                vectors, homes = to_matrix(batch["features"], centres.shape[1]), ids.searchsorted(batch["cluster_id"])
-                nearest, farthest = _distance_bounds(vectors, homes, centres, radii)
-                limits = batch["limit"].to_numpy()[:, None]
-                # A request that found too few at home goes on until some cluster is sure to have enough.
-                enough = farthest[:, sizes >= count].min(axis=1, initial=np.inf, keepdims=True)
-                is_wanted = np.where(np.isfinite(limits), nearest < reach * np.nan_to_num(limits), nearest <= enough)
-                rows, clusters = np.nonzero(is_wanted & (np.arange(len(ids)) != homes[:, None]))
-                columns = [*batch.take(rows).columns[:-1], ids[clusters], nearest[rows, clusters] / limits[rows, 0]]
-                yield pa.record_batch(columns, names=[*batch.column_names, "reach"])
+        ids, centres, radii, is_full = self.model.ids, self.model.centres, self.radii, self.sizes >= count
+        box = Box(centres) if len(ids) else None
+
+        def choose(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            vectors, homes = to_matrix(batch["features"], centres.shape[1]), ids.searchsorted(batch["cluster_id"])
+            request_ids, limits = batch["request_id"].to_numpy(), batch["limit"].to_numpy()
+            has_few, horizons = np.isinf(limits), reach * np.nan_to_num(limits)
+            # A request that found too few at home goes on until some cluster is sure to have enough.
+            horizons[has_few] = _covering_distances(vectors[has_few], centres[is_full], radii[is_full])
+            for rows, clusters, nearest in _clusters_around(vectors, homes, horizons, box, radii):
+                is_wanted = np.where(has_few[rows], nearest <= horizons[rows], nearest < horizons[rows])
+                wanted = np.flatnonzero(is_wanted)
+                for pairs in (wanted[tile] for tile in tiles(len(wanted), centres.shape[1])):
+                    asking = rows[pairs]
+                    numbers = {"limit": limits[asking], "reach": nearest[pairs] / limits[asking]}
+                    yield ids[clusters[pairs]], _records(request_ids[asking], vectors[asking], **numbers)
 
         limit = f"coalesce(get(found, {count - 1}).distance, double('inf')) AS limit"
-        schema = "request_id long, features array<double>, limit double, cluster_id long, reach double"
-        visits = begun.selectExpr("request_id", "features", limit, "cluster_id").mapInArrow(choose, schema)
+        visits = _blocks(begun.selectExpr("request_id", "features", limit, "cluster_id"), choose)
         elsewhere = self._compare(write_and_read(visits, path), count)
-        found = _best(elsewhere.union(begun.select("request_id", F.inline("found"))), count)
-        return materialize(begun.drop("found").join(found, "request_id").select("features", "n", "found"), "answers")
+        found = _best(elsewhere.union(begun.select("request_id", "found")), count)
+        asked = begun.selectExpr("request_id", "if(n > 1, features, NULL) AS features", "n")
+        return materialize(asked.join(found, "request_id").withColumnRenamed("request_id", "first_id"), "answers")
 
     def _compare(self, visits: DataFrame, count: int) -> DataFrame:
         """The nearest points of each visit's cluster that beat its `limit`.
@@ -138,59 +144,142 @@ class NeighbourIndex:
         Only visited clusters are shuffled. A large one is cut into pages and a popular one's visits
         into shares, and each pair of those is a group of its own.
         """
-        demand = collect_bounded(visits.groupBy("cluster_id").count(), 2, "the visited clusters")
+        demand = collect_bounded(visits.groupBy("cluster_id").sum("size"), 2, "the visited clusters")
         visited, n_visits = np.array(demand, dtype=np.int64).reshape(-1, 2).T
         n_points = self.sizes[self.model.ids.searchsorted(visited)].astype(np.int64)
         cuts = {"cluster_id": visited, "pages": -(-n_points // GROUP_ROWS), "shares": -(-n_visits // GROUP_ROWS)}
         cuts = F.broadcast(visits.sparkSession.createDataFrame(pa.table(cuts)))
 
-        def dealt(rows: DataFrame, id_column: str, own: str, other: str, *columns: str) -> DataFrame:
-            places = f"pmod(xxhash64({id_column}), {own}s) AS {own}", f"explode(sequence(0L, {other}s - 1)) AS {other}"
-            return rows.join(cuts, "cluster_id").selectExpr("cluster_id", id_column, "features", *columns, *places)
+        def dealt(blocks: DataFrame, own: str, other: str) -> GroupedData:
+            places = f"pmod(xxhash64(first_id), {own}s) AS {own}", f"explode(sequence(0L, {other}s - 1)) AS {other}"
+            placed = blocks.join(cuts, "cluster_id").selectExpr("cluster_id", "records", *places)
+            return placed.groupBy("cluster_id", "page", "share")
+
+        dimension, searchable = self.model.dimension, self.points.where("NOT is_spare")
+        stored = _row_blocks(searchable.join(cuts, "cluster_id", "left_semi"), "point_id", dimension)
+        pairs = dealt(visits, "share", "page").cogroup(dealt(stored, "page", "share"))
+        return pairs.applyInArrow(lambda asked, held: _nearest_in_page(asked, held, dimension, count), _FOUND_SCHEMA)
+
+
+def _layout(dimension: int, *numbers: str) -> np.dtype:
+    return np.dtype([("id", "<i8"), ("vector", "<f8", (dimension,)), *((name, "<f8") for name in numbers)])
+
+
+def _records(ids: np.ndarray, vectors: np.ndarray, **numbers: np.ndarray | float) -> np.ndarray:
+    """One row of bytes for each id, with its vector and further numbers."""
+    records = np.empty(len(ids), _layout(vectors.shape[1], *numbers))
+    for name, values in {"id": ids, "vector": vectors, **numbers}.items():
+        records[name] = values
+    return records.view(np.uint8).reshape(len(ids), records.itemsize)
+
+
+def _blocks(rows: DataFrame, place: Callable[[pa.RecordBatch], Iterator[tuple[np.ndarray, np.ndarray]]]) -> DataFrame:
+    """Pack the cluster ids and `_records` that `place` makes of the rows, so that a shuffle moves them in bulk."""
+    block_rows = max(1, GROUP_ROWS // 64)
+
+    def release(pieces: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        clusters, records = map(np.concatenate, zip(*pieces))
+        order = clusters.argsort(kind="stable")
+        clusters, records = clusters[order], records.take(order, axis=0)
+        starts = np.flatnonzero((np.arange(len(order)) - clusters.searchsorted(clusters)) % block_rows == 0)
+        bounds = np.append(starts, len(order))
+        buffers = [None, pa.py_buffer((bounds * records.shape[1]).astype(np.int32)), pa.py_buffer(records)]
+        packed = pa.Array.from_buffers(pa.binary(), len(starts), buffers)
+        columns = [clusters[starts], records.view("<i8")[starts, 0], np.diff(bounds), packed]
+        return pa.record_batch(columns, names=["cluster_id", "first_id", "size", "records"])
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces, size = [], 0
+        for clusters, records in (piece for batch in batches for piece in place(batch)):
+            pieces.append((clusters, records))
+            size += records.nbytes
+            if size >= PACK_BYTES:
+                yield release(pieces)
+                pieces, size = [], 0
+        if size:
+            yield release(pieces)
+
+    return rows.mapInArrow(pack, _BLOCK_SCHEMA)
+
+
+def _row_blocks(rows: DataFrame, id_column: str, dimension: int, **numbers: float) -> DataFrame:
+    """`_blocks` that hold each row once, under its own `cluster_id`."""
 
-        asking = dealt(visits, "request_id", "share", "page", "limit", "reach").groupBy("cluster_id", "page", "share")
-        stored = dealt(self.points.where("NOT is_spare"), "point_id", "page", "share")
-        pairs = asking.cogroup(stored.groupBy("cluster_id", "page", "share"))
-        return pairs.applyInArrow(lambda requests, points: _nearest_in_page(requests, points, count), _FOUND_SCHEMA)
+    def place(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        ids, vectors = batch[id_column].to_numpy(), to_matrix(batch["features"], dimension)
+        yield batch["cluster_id"].to_numpy(), _records(ids, vectors, **numbers)
+
+    return _blocks(rows.select("cluster_id", id_column, "features"), place)
+
+
+def _spare_ids(points: DataFrame, keep: int, path: str) -> DataFrame:
+    """The ids of each vector's copies after the first `keep`. Only vectors whose hash is that frequent are shuffled."""
+    keyed = points.withColumn("key", F.xxhash64("features"))
+    frequent = write_and_read(keyed.groupBy("key").count().where(F.col("count") > keep), f"{path}/frequent")
+    copies = join_group_facts(keyed, frequent, ["key"], "count").select("point_id", "features")
+    copies = write_and_read(copies, f"{path}/copies")
+    # Spark applies a limit on the rank before it shuffles, so no task gets all copies of a vector.
+    copy_no = F.row_number().over(Window.partitionBy("features").orderBy("point_id"))
+    first_copies = copies.withColumn("copy_no", copy_no).where(F.col("copy_no") <= keep)
+    return write_and_read(copies.select("point_id").join(first_copies, "point_id", "left_anti"), f"{path}/spare")
+
+
+def _with_home(rows: DataFrame, model: Centroids) -> DataFrame:
+    """The result of `nearest_centroid`, from only the centres around each vector."""
+    if not len(model.ids):
+        return nearest_centroid(rows, model)
+    ids, box = model.ids, Box(model.centres)
+
+    def search(vectors: pa.Array) -> pa.Table:
+        matrix = to_matrix(vectors, box.vectors.shape[1])
+        _, distances, homes = box.nearest(matrix, np.full(len(matrix), np.inf), 1, ids)
+        is_given = vectors.is_valid().to_numpy(zero_copy_only=False)
+        places = pa.array(is_given.cumsum() - 1, mask=~is_given)
+        return pa.table({"cluster_id": homes, "distance": distances}).take(places)
+
+    return add_columns(rows, search, pa.schema({"cluster_id": pa.int64(), "distance": pa.float64()}))
 
 
 def _best(found: DataFrame, count: int) -> DataFrame:
-    """Each request's nearest as the array `found`."""
-    rank = F.row_number().over(Window.partitionBy("request_id").orderBy("distance", "neighbour_id"))
-    nearest = found.withColumn("rank", rank).where(F.col("rank") <= count).groupBy("request_id")
-    return nearest.agg(F.sort_array(F.collect_list(F.struct("distance", "neighbour_id", "reach"))).alias("found"))
-
-
-def _distance_bounds(
-    vectors: np.ndarray, homes: np.ndarray, centres: np.ndarray, radii: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """How near and how far a point of each cluster can be from each vector, whose nearest centre is its home."""
-    squares = squared_distances(vectors[:, None], centres)
-    distinct, places = np.unique(homes, return_inverse=True)
-    gaps = np.sqrt(squared_distances(centres[distinct, None], centres))[places]
-    to_planes = (squares - squares[np.arange(len(homes)), homes, None]) / np.where(gaps > 0, 2 * gaps, np.inf)
-    distances = np.sqrt(squares)
-    nearest = np.fmax(np.minimum(to_planes, distances), distances - radii)
-    return np.where(np.isfinite(nearest), nearest, 0).clip(0), distances + radii
-
-
-def _nearest_in_page(requests: pa.Table, points: pa.Table, count: int) -> pa.Table:
-    """A matrix product, with room for its rounding, screens the pairs. Those that pass are measured exactly."""
-    dimension, ids = len(points["features"][0]), points["point_id"].to_numpy()
-    stored, asked = to_matrix(points["features"], dimension), to_matrix(requests["features"], dimension)
-    limits, centred, found = requests["limit"].to_numpy(), stored - stored[0], []
-    norms, last = (centred**2).sum(axis=1), min(count, len(ids)) - 1
-    for tile in tiles(len(asked), len(ids)):
-        shifted = asked[tile] - stored[0]
-        own_norms = (shifted**2).sum(axis=1)
-        scores = norms - 2 * shifted @ centred.T
-        error = 16 * (dimension + 4) * np.finfo(float).eps * (own_norms + norms.max())
-        cutoffs = np.minimum(np.partition(scores, last)[:, last], limits[tile] ** 2 - own_norms) + error
-        rows, columns = np.nonzero(~(scores > cutoffs[:, None]))
-        distances = np.sqrt(squared_distances(asked[tile][rows], stored[columns]))
-        order = np.lexsort([ids[columns], distances, rows])
-        order = order[np.arange(len(rows)) - rows.searchsorted(rows) < count]
-        found.append((tile.start + rows[order], distances[order], ids[columns[order]]))
-    rows, distances, neighbours = map(np.concatenate, zip(*found))
-    columns = [requests["request_id"].take(rows), distances, neighbours, requests["reach"].take(rows)]
-    return pa.table(columns, names=["request_id", "distance", "neighbour_id", "reach"])
+    """Merge each request's arrays `found` into one of the nearest."""
+    merged = F.slice(F.sort_array(F.flatten(F.collect_list("found"))), 1, count)
+    return found.groupBy("request_id").agg(merged.alias("found"))
+
+
+def _covering_distances(vectors: np.ndarray, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
+    """How far each vector has to look to take in some cluster whole."""
+    covering = np.empty(len(vectors))
+    for tile in tiles(len(vectors), len(centres)):
+        farthest = np.sqrt(squared_distances(vectors[tile, None], centres)) + radii
+        covering[tile] = farthest.min(axis=1, initial=np.inf)
+    return covering
+
+
+def _clusters_around(
+    vectors: np.ndarray, homes: np.ndarray, horizons: np.ndarray, box: Box, radii: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(vector, other cluster, how near its points can be) for all clusters that may begin within a vector's horizon."""
+    centres = box.vectors
+    at_home = squared_distances(vectors, centres[homes])
+    # A point is no farther from its own centre than from the vector's, so its centre lies within this limit.
+    for rows, clusters in box.candidates(vectors, np.sqrt(at_home) + 2 * horizons):
+        is_other = clusters != homes[rows]
+        rows, clusters = rows[is_other], clusters[is_other]
+        squares = paired_squares(vectors, rows, centres, clusters)
+        gaps, distances = np.sqrt(paired_squares(centres, homes[rows], centres, clusters)), np.sqrt(squares)
+        to_planes = (squares - at_home[rows]) / np.where(gaps > 0, 2 * gaps, np.inf)
+        nearest = np.fmax(np.minimum(to_planes, distances), distances - radii[clusters])
+        yield rows, clusters, np.where(np.isfinite(nearest), nearest, 0).clip(0)
+
+
+def _nearest_in_page(visit_blocks: pa.Table, point_blocks: pa.Table, dimension: int, count: int) -> pa.Table:
+    """One row for each visit that has points within its limit, with the nearest of them as the array `found`."""
+    visits = np.frombuffer(b"".join(visit_blocks["records"].to_numpy()), _layout(dimension, "limit", "reach"))
+    points = np.frombuffer(b"".join(point_blocks["records"].to_numpy()), _layout(dimension))
+    rows, distances, ids = np.empty(0, dtype=np.intp), np.empty(0), points["id"]
+    if len(points):
+        rows, distances, ids = Box(points["vector"]).nearest(visits["vector"], visits["limit"], count, ids)
+    entries = pa.StructArray.from_arrays([distances, ids, visits["reach"][rows]], ["distance", "neighbour_id", "reach"])
+    starts = np.flatnonzero(np.diff(rows, prepend=-1))
+    found = pa.ListArray.from_arrays(np.append(starts, len(rows)).astype(np.int32), entries)
+    return pa.table({"request_id": visits["id"][rows[starts]], "found": found})

@@ -3,6 +3,9 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from pointfold.functions import boxes
+from pointfold.functions.boxes import Box
+from pointfold.functions.kernels import squared_distances
 from pointfold.operators import neighbours
 from pointfold.operators.neighbours import NeighbourIndex
 from pointfold.queries.approximate import approx_neighbour_search
@@ -62,3 +65,73 @@ def test_every_request_gets_all_it_can_from_clusters_that_are_too_small(spark, m
     assert hit_share(search(spark, tmp_path, points, requests), points, requests, 10) == 1
     with pytest.raises(ValueError, match="from 1 to 10"):
         NeighbourIndex.open(spark, str(tmp_path), 2).search(spark.range(0), count=11)
+
+
+def test_only_the_lowest_ids_of_a_repeated_vector_are_searchable(spark, tmp_path):
+    points = {id_: np.array([0.0 if id_ % 2 else -0.0, 1.0]) for id_ in range(14)}
+    points |= {id_: np.array([5.0, 5.0]) for id_ in range(20, 30)}
+    index = NeighbourIndex.build(point_frame(spark, points), 2, str(tmp_path))
+    assert dict(index.points.select("point_id", "is_spare").collect()) == {id_: 10 <= id_ < 14 for id_ in points}
+
+
+def test_the_rows_that_a_search_stores_do_not_multiply_with_the_visited_clusters(spark, monkeypatch, tmp_path):
+    vectors, write, sizes = np.random.default_rng(0).random((1200, 20)), neighbours.write_and_read, []
+    points, requests = dict(enumerate(vectors[:900])), dict(enumerate(vectors[900:]))
+    index = NeighbourIndex.build(point_frame(spark, points), 20, str(tmp_path))
+
+    def counting(frame, path):
+        written = write(frame, path)
+        sizes.append(written.count())
+        return written
+
+    monkeypatch.setattr(neighbours, "write_and_read", counting)
+    rows = index.search(point_frame(spark, requests).withColumnRenamed("point_id", "request_id"), recall=1).collect()
+    assert hit_share(rows, points, requests, 10) == 1 and max(sizes) <= len(requests)
+
+
+def test_a_request_is_measured_against_only_the_centres_around_it():
+    rng = np.random.default_rng(0)
+    centres, vectors, horizons = rng.random((3000, 3)), rng.random((400, 3)), np.full(400, 0.03)
+    squares = squared_distances(vectors[:, None], centres)
+    homes = squares.argmin(axis=1)
+    gaps = np.sqrt(squared_distances(centres[homes, None], centres))
+    needed = set(zip(*np.nonzero(squares - squares.min(axis=1, keepdims=True) < 2 * gaps * horizons[:, None])))
+    around = neighbours._clusters_around(vectors, homes, horizons, Box(centres), np.ones(3000))
+    measured = [pair for rows, clusters, _ in around for pair in zip(rows, clusters)]
+    assert needed and needed <= set(measured) and len(set(measured)) == len(measured) < squares.size / 100
+
+
+@pytest.mark.parametrize("count", [1, 10, 700])
+@pytest.mark.parametrize("shape", ["even", "ties", "offset", "outliers", "overflow", "underflow"])
+def test_a_box_finds_what_comparing_every_pair_finds(monkeypatch, shape, count):
+    monkeypatch.setattr(boxes, "BOX_VECTORS", 16)
+    monkeypatch.setattr(boxes, "TILE_PAIRS", 64)
+    rng = np.random.default_rng(0)
+    even, is_far = rng.normal(size=(1500, 3)), rng.random((1500, 1)) < 0.05
+    shapes = {"even": even, "ties": even.round(), "offset": even + 1e12, "underflow": even * 1e-162}
+    shapes |= {"outliers": even * np.where(is_far, 1e15, 1), "overflow": even * np.where(is_far, 1e200, 1)}
+    vectors, queries, ids = shapes[shape][:600], shapes[shape][500:], rng.permutation(600)
+    distances = np.sqrt(squared_distances(queries[:, None], vectors))
+    limits = np.where(rng.random(1000) < 0.5, np.inf, np.sort(distances)[np.arange(1000), rng.integers(0, 60, 1000)])
+    expected = [
+        (row, distances[row, column], ids[column])
+        for row in range(1000)
+        for column in np.lexsort([ids, distances[row]])[:count]
+        if distances[row, column] <= limits[row]
+    ]
+    assert list(zip(*Box(vectors).nearest(queries, limits, count, ids))) == expected
+
+
+def test_the_pairs_that_a_box_screens_grow_with_the_vectors_and_not_with_their_square(monkeypatch):
+    screen, pairs = Box._screen, []
+
+    def counting(box, terms, cutoffs):
+        pairs[-1] += len(cutoffs) * len(box.vectors)
+        return screen(box, terms, cutoffs)
+
+    monkeypatch.setattr(Box, "_screen", counting)
+    for size in (8000, 64000):
+        vectors = np.random.default_rng(0).random((size, 3))
+        pairs.append(0)
+        Box(vectors).nearest(vectors[::4], np.full(size // 4, np.inf), 10, np.arange(size))
+    assert pairs[1] < 12 * pairs[0]
